@@ -1,0 +1,47 @@
+"""Folders on the cluster's shared storage, for work that must outlive any one executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="spreadloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder on shared storage that lasts until this application ends."""
+    folder = f"{shared_root(spark).rstrip('/')}/spreadloom-{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a table once onto shared storage, so that several readers need not repeat it."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
