@@ -37,9 +37,9 @@ def series_bit(names: Sequence[str] = STANDARD_SERIES) -> Column:
     return F.expr(f"CASE series {cases} END")
 
 
-def has(name: str) -> Column:
+def has(name: str, mask: str = "series_mask") -> Column:
     """Whether the panel has a column, even if all null. A derived one needs all its inputs."""
-    return F.col("series_mask").bitwiseAND(mask_of(name)) == mask_of(name)
+    return F.expr(f"{mask} & {mask_of(name)} = {mask_of(name)}")
 
 
 def has_any(names: Iterable[str]) -> Column:

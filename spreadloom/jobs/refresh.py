@@ -56,7 +56,7 @@ def on_demand(
     store, table = SnapshotStore(workspace), panels.saved_panel(workspace)
     side_by_side(
         workspace.spark,
-        lambda: store.merge(responses.join(asked, "run_id", "left_semi")),
+        lambda: store.merge(downloads.last_answers(responses).join(asked, "run_id", "left_semi")),
         lambda: workspace.table("update_warnings").overwrite(outcomes.where(~is_ok)),
     )
     before = table.read() if table.exists() else None

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.jobs.parallel import side_by_side
 from spreadloom.operators import downloads, snapshots
 from spreadloom.operators.joins import salted_lookup
 from spreadloom.operators.snapshots import FILE_KEYS
@@ -22,7 +21,6 @@ class SnapshotStore:
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        self.spark = workspace.spark
         self.files = workspace.table("store/files", FILE_KEYS)
         self.chosen = workspace.table("store/chosen", ["source_id"])
 
@@ -31,10 +29,8 @@ class SnapshotStore:
 
         Putting the same files again changes nothing, which is also how a stopped put is repaired.
         """
-        files = files.select(*FILE_KEYS, "content", "modified_at")
-        written, _ = side_by_side(
-            self.spark, lambda: self.files.replace(files), lambda: self._choose_again(files)
-        )
+        written = self.files.replace(files.select(*FILE_KEYS, "content", "modified_at"))
+        self._choose_again(written)
         return written
 
     def merge(self, responses: DataFrame) -> DataFrame:
@@ -78,9 +74,14 @@ def fetch(workspace: Workspace, requests: DataFrame, service: Service) -> DataFr
     return workspace.table("fetch_outcomes").overwrite(outcomes)
 
 
-def report_failures(workspace: Workspace, responses: DataFrame) -> DataFrame:
-    """Save each failed response, with its run, source, status and error, as ``failed_downloads``."""
-    return workspace.table("failed_downloads").overwrite(downloads.failures(responses))
+def report_failures(
+    workspace: Workspace, responses: DataFrame, runs: DataFrame | None = None
+) -> DataFrame:
+    """Save each failed response, of the given runs or of all, as ``failed_downloads``."""
+    failures = downloads.failures(responses)
+    if runs is not None:
+        failures = failures.join(runs, "run_id", "left_semi")
+    return workspace.table("failed_downloads").overwrite(failures)
 
 
 def audit(workspace: Workspace, files: DataFrame) -> DataFrame:

@@ -43,9 +43,9 @@ def entry_rows(entries: DataFrame) -> DataFrame:
 
 
 def align_entries(entries: DataFrame) -> DataFrame:
-    """Resolved entries as aligned panels. They already lie by panel, so nothing is shuffled."""
+    """Resolved entries as aligned panels. A panel's files travel packed, and only once."""
     keys = ["panel_id", "obs_date", "series_mask"]
-    return pivot_series(entry_rows(entries), keys, STANDARD_SERIES)
+    return pivot_series(entry_rows(entries.repartition("panel_id")), keys, STANDARD_SERIES)
 
 
 def panel_problems(entries: DataFrame) -> DataFrame:

@@ -69,6 +69,14 @@ def last_full_runs(runs: DataFrame) -> DataFrame:
     return runs.where(asks_for_all()).groupBy("panel_id").agg(last)
 
 
+def last_answers(responses: DataFrame) -> DataFrame:
+    """Per request and day, the one response that can matter: the last success, else the last."""
+    rest = ["fetched_at", "response_id", "http_status", "error_text", "body"]
+    last = F.max(F.struct(is_success().alias("is_ok"), *rest)).alias("last")
+    folded = responses.groupBy(*REQUEST_KEYS, fetch_day()).agg(last)
+    return folded.select(*REQUEST_KEYS, "last.*").drop("is_ok")
+
+
 def attempts(responses: DataFrame) -> DataFrame:
     """The responses without their bodies: only ``is_ok`` and, if so, ``n_bytes`` are kept."""
     n_bytes = F.when(is_success(), F.octet_length("body").cast("long"))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import NOISE, clip
 from spreadloom.functions.panel import SERIES_KEYS, all_rows, so_far, stack_rows
 from spreadloom.operators.joins import salted_lookup
-from spreadloom.operators.panel import latest_value, usable_rows, with_as_of_date
+from spreadloom.operators.panel import latest_value, to_long, usable_rows, with_as_of_date
 from spreadloom.operators.resample import month_ends
 from spreadloom.operators.rolling import with_zscores
-from spreadloom.series import GRADES, STRETCHED_Z
+from spreadloom.series import CREDIT_SPREADS, GRADES, RATE_SERIES, STRETCHED_Z
 from spreadloom.sources.folders import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -166,25 +166,26 @@ def forward_changes(panel: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def yearly_quantiles(quotes: DataFrame, panels: DataFrame) -> DataFrame:
-    """Estimated quantiles of each series per market and year, from mergeable sketches."""
+def yearly_quantiles(aligned: DataFrame, panels: DataFrame) -> DataFrame:
+    """Estimated quantiles of each rate per market and year, from mergeable sketches."""
     keys = ["market", "series", "obs_year"]
     estimates = F.percentile_approx("value", list(QUANTILES.values()), SKETCH_ACCURACY)
+    named = [F.get("estimates", index).alias(name) for index, name in enumerate(QUANTILES)]
+    placed = with_market(aligned, panels).withColumn("obs_year", F.year("obs_date"))
     return (
-        with_market(quotes, panels)
-        .withColumn("obs_year", F.year("obs_date"))
+        to_long(placed, RATE_SERIES, keep=["market", "obs_year"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
-        .select(*keys, "n_values", *[F.get("estimates", i).alias(q) for i, q in enumerate(QUANTILES)])
+        .select(*keys, "n_values", *named)
     )
 
 
-def market_percentiles(latest: DataFrame, quotes: DataFrame, panels: DataFrame) -> DataFrame:
+def market_percentiles(latest: DataFrame, aligned: DataFrame, panels: DataFrame) -> DataFrame:
     """The estimated rank of each current value among all of its market's values of that series."""
     keys = ["market", "series"]
     steps = F.lit((np.arange(PERCENTILE_STEPS) + 0.5) / PERCENTILE_STEPS)
     grid = F.percentile_approx("value", steps, SKETCH_ACCURACY)
-    pools = with_market(quotes, panels).groupBy(*keys)
+    pools = to_long(with_market(aligned, panels), CREDIT_SPREADS, keep=["market"]).groupBy(*keys)
     pools = pools.agg(F.count("*").alias("n_pool"), grid.alias("grid"))
     passed = F.size(F.filter("grid", lambda point: point <= F.col("value")))
     return salted_lookup(with_market(latest, panels), pools, keys, "panel_id").select(

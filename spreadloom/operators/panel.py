@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,49 +49,63 @@ def usable_rows(rows: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> Dat
     return rows.where(F.col("series").isin(*series)).withColumn("value", finite(F.col("value")))
 
 
-def current_observations(
-    observations: DataFrame, series: Sequence[str] = STANDARD_SERIES
-) -> DataFrame:
-    """The rows of each series' newest snapshot, once each, null values included."""
-    by_day = usable_rows(observations, series).groupBy(*SERIES_KEYS, "obs_date")
-    return newest_snapshot_only(
-        by_day.agg(
-            F.max_by("value", "snapshot_date").alias("value"),
-            F.max("snapshot_date").alias("snapshot_date"),
-        )
-    )
-
-
-def newest_snapshot_only(rows: DataFrame, order: str = "obs_date") -> DataFrame:
-    """Of one row per series and period, drop the periods that only older snapshots knew."""
-    newest = F.max("snapshot_date").over(all_rows(SERIES_KEYS, order))
-    return rows.withColumn("_newest", newest).where("snapshot_date = _newest").drop("_newest")
-
-
 def align(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
     """Put the newest snapshots of a panel's series side by side on the union of their dates.
 
     The table is read once and never joined to itself: each date keeps every series' most recently
     fetched value, and that value stands only if it came with the series' newest snapshot.
     """
-    bits = {name.lower(): mask_of(name) for name in series}
-    freshest = []
-    for c, bit in bits.items():
-        freshest.append(F.expr(f"max_by(value, snapshot_date) FILTER (WHERE bit = {bit}) AS {c}"))
-        freshest.append(F.expr(f"max(snapshot_date) FILTER (WHERE bit = {bit}) AS {c}_seen"))
+    return newest_snapshots(last_sightings(sightings(observations, series)))
+
+
+def sightings(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
+    """Each observation as a wide row, whose ``<series>_seen`` is set for its own series only."""
+    columns = []
+    for name in series:
+        columns.append(f"value AS {name.lower()}")
+        columns.append(f"if(bit = {mask_of(name)}, snapshot_date, NULL) AS {name.lower()}_seen")
     rows = usable_rows(observations, series).withColumn("bit", series_bit(series))
-    by_day = rows.groupBy("panel_id", "obs_date").agg(*freshest)
-    panel = all_rows()
-    dated = by_day.withColumns({f"{c}_newest": F.max(f"{c}_seen").over(panel) for c in bits})
-    is_current = {c: F.col(f"{c}_seen") == F.col(f"{c}_newest") for c in bits}
-    mask = reduce(add, [F.expr(f"if({c}_newest IS NULL, 0, {bit})") for c, bit in bits.items()])
-    return dated.where(reduce(or_, is_current.values())).select(
-        "panel_id",
-        "obs_date",
-        *[F.when(is_current[c], F.col(c)).alias(c) for c in bits],
-        mask.alias("series_mask"),
-        F.array_max(F.array(*[f"{c}_newest" for c in bits])).alias("last_fetched"),
+    return rows.selectExpr("panel_id", "obs_date", *columns)
+
+
+def last_sightings(rows: DataFrame) -> DataFrame:
+    """Fold sightings to one row per panel and date, keeping each series' most recent one."""
+    latest = []
+    for c in columns_of(_held(rows, STANDARD_SERIES)):
+        latest.append(F.expr(f"max_by({c}, {c}_seen) FILTER (WHERE {c}_seen IS NOT NULL) AS {c}"))
+        latest.append(F.expr(f"max({c}_seen) FILTER (WHERE {c}_seen IS NOT NULL) AS {c}_seen"))
+    return rows.groupBy("panel_id", "obs_date").agg(*latest)
+
+
+def newest_snapshots(days: DataFrame) -> DataFrame:
+    """Of the last sightings, keep those that were made in their series' newest snapshot."""
+    bits = {name.lower(): mask_of(name) for name in _held(days, STANDARD_SERIES)}
+    mask = " + ".join(f"if({c}_newest IS NULL, 0, {bit})" for c, bit in bits.items())
+    return (
+        _with_newest(days)
+        .where(" OR ".join(f"{c}_seen = {c}_newest" for c in bits))
+        .select(
+            "panel_id",
+            "obs_date",
+            *[F.expr(f"if({c}_seen = {c}_newest, {c}, NULL) AS {c}") for c in bits],
+            F.expr(mask).alias("series_mask"),
+            F.array_max(F.array(*[f"{c}_newest" for c in bits])).alias("last_fetched"),
+        )
+    )
+
+
+def current_observations(observations: DataFrame) -> DataFrame:
+    """The long rows of each series' newest snapshot, once each, null values included."""
+    cells = stack_rows(
+        {
+            "series": name,
+            "value": F.col(c),
+            "snapshot_date": F.expr(f"if({c}_seen = {c}_newest, {c}_seen, NULL)"),
+        }
+        for name, c in zip(STANDARD_SERIES, columns_of(STANDARD_SERIES))
     )
+    days = _with_newest(last_sightings(sightings(observations)))
+    return days.select("panel_id", "obs_date", cells).where("snapshot_date IS NOT NULL")
 
 
 def pivot_series(
@@ -222,6 +236,12 @@ def convert_units(panel: DataFrame, unit: str, names: Sequence[str] | None = Non
     return panel.withColumns({c: F.col(c) * factor for c in columns_of(_held(panel, names))})
 
 
+def _with_newest(days: DataFrame) -> DataFrame:
+    panel = all_rows()
+    columns = columns_of(_held(days, STANDARD_SERIES))
+    return days.withColumns({f"{c}_newest": F.max(f"{c}_seen").over(panel) for c in columns})
+
+
 def _held(panel: DataFrame, names: Iterable[str]) -> list[str]:
     columns = set(panel.columns)
     return [name for name in names if name.lower() in columns]

@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import month_start
 from spreadloom.functions.numbers import denoise
-from spreadloom.functions.panel import SERIES_KEYS, by_date, value_of
-from spreadloom.operators.panel import (
-    forward_fill,
-    latest_value,
-    newest_snapshot_only,
-    to_long,
-    usable_rows,
-)
+from spreadloom.functions.panel import SERIES_KEYS, all_rows, by_date, value_of
+from spreadloom.operators.panel import forward_fill, latest_value, to_long, usable_rows
 from spreadloom.series import STANDARD_SERIES, columns_of
 
 _FRIDAY = 4
@@ -74,13 +68,14 @@ def monthly_bars(aligned: DataFrame) -> DataFrame:
 
 def monthly_closes(observations: DataFrame, series: Sequence[str]) -> DataFrame:
     """Each series' last current value per month. Days are folded into months before the shuffle."""
-    months = (
+    return (
         usable_rows(observations, series)
         .groupBy(*SERIES_KEYS, month_start("obs_date").alias("month_start"))
-        .agg(latest_value().alias("close_value"), F.max("snapshot_date").alias("snapshot_date"))
+        .agg(latest_value().alias("close_value"), F.max("snapshot_date").alias("seen"))
+        .withColumn("newest", F.max("seen").over(all_rows(SERIES_KEYS, "month_start")))
+        .where("seen = newest AND close_value IS NOT NULL")
+        .drop("seen", "newest")
     )
-    current = newest_snapshot_only(months, "month_start")
-    return current.where(F.col("close_value").isNotNull()).drop("snapshot_date")
 
 
 def monthly_moves(observations: DataFrame, series: Sequence[str]) -> DataFrame:

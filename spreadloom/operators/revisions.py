@@ -1,7 +1,8 @@
 """How the data changed from one snapshot to the next.
 
-These operators need every snapshot, and a busy series may have thousands. Only the list of its
-snapshot dates is ever ordered as a whole; the observations are keyed by snapshot or by date.
+These operators need every snapshot, and a busy panel may have thousands. Only the list of its fetch
+days is ever ordered as a whole. The observations are first folded to one wide row per fetch day and
+date, which also removes repeats, and from then on are keyed by one of those two.
 """
 
 from __future__ import annotations
@@ -17,77 +18,97 @@ from spreadloom.functions.panel import (
     SERIES_KEYS,
     all_rows,
     by_date,
+    has,
     mask_of,
+    series_bit,
     so_far,
     stack_rows,
+    value_of,
 )
-from spreadloom.operators.panel import forward_fill, usable_rows, with_spreads
+from spreadloom.operators.panel import forward_fill, pivot_series, usable_rows, with_spreads
 from spreadloom.operators.summary import FIGURES, year_figures
 from spreadloom.series import HEADLINE_METRICS, RATE_SERIES, STANDARD_SERIES, columns_of, inputs_of
 
+FETCH_KEYS = ["panel_id", "snapshot_date"]
 SNAPSHOT_KEYS = [*SERIES_KEYS, "snapshot_date"]
 
 # A value that changes by a factor in this range has most likely changed its unit.
 SLIP_FACTORS = (50, 200)
 
 
-def snapshot_index(rows: DataFrame) -> DataFrame:
-    """One row per snapshot, with its neighbours and its ``age``: 0 for the newest of its series."""
+def fetched_rows(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
+    """One wide row per panel, fetch day and date; ``row_mask`` tells the series that have a row."""
+    rows = usable_rows(observations, series)
+    return pivot_series(rows, [*FETCH_KEYS, "obs_date"], series, F.bit_or("bit").alias("row_mask"))
+
+
+def snapshot_steps(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
+    """Each step from a ``previous_snapshot`` to the next, with the series that took it together.
+
+    ``age`` counts the snapshots that those series have had since: 0 for their newest.
+    """
     history = by_date(SERIES_KEYS, "snapshot_date")
-    count = F.count("*").over(all_rows(SERIES_KEYS, "snapshot_date"))
+    age = F.count("*").over(all_rows(SERIES_KEYS, "snapshot_date")) - F.row_number().over(history)
     return (
-        rows.select(*SNAPSHOT_KEYS)
+        usable_rows(observations, series)
+        .select(*SNAPSHOT_KEYS)
         .distinct()
-        .withColumns(
-            {
-                "previous_snapshot": F.lag("snapshot_date").over(history),
-                "next_snapshot": F.lead("snapshot_date").over(history),
-                "age": count - F.row_number().over(history),
-            }
-        )
+        .withColumns({"previous_snapshot": F.lag("snapshot_date").over(history), "age": age})
+        .groupBy(*FETCH_KEYS, "previous_snapshot", "age")
+        .agg(F.bit_or(series_bit(series)).alias("series_mask"))
     )
 
 
-def compare_snapshots(
-    observations: DataFrame, series: Sequence[str] = STANDARD_SERIES, include_first: bool = False
-) -> DataFrame:
-    """Each snapshot beside the one before it, date by date, with the kind of ``change``, if any.
+def compare_snapshots(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per step, series and date in either snapshot: both values and the ``change``, if any.
 
-    A row counts as the new side of its own snapshot and as the old side of the next. One
-    aggregation then pairs the sides and folds repeated rows, in place of an outer self-join.
+    A row counts as the new side of the step into its snapshot and as the old side of the step out
+    of it. One aggregation then pairs the sides, in place of an outer self-join.
     """
-    rows = usable_rows(observations, series)
-    index = snapshot_index(rows)
-    is_compared = F.col("previous_snapshot").isNotNull() | F.lit(include_first)
-    if not include_first:
-        index = index.where(is_compared | F.col("next_snapshot").isNotNull())
-    this, age = F.col("snapshot_date"), F.col("age")
+    series = [name for name in STANDARD_SERIES if name.lower() in rows.columns]
+    keys = [*FETCH_KEYS, "obs_date", "previous_snapshot", "age"]
     sides = stack_rows(
-        {"snapshot_date": newer, "previous_snapshot": older, "age": newer_age, "is_new": is_new}
-        for newer, older, newer_age, is_new in [
-            (this, F.col("previous_snapshot"), age, True),
-            (F.col("next_snapshot"), this, age - 1, False),
+        [
+            {"is_new": True, "fetched": F.col("snapshot_date")},
+            {"is_new": False, "fetched": F.col("previous_snapshot")},
         ]
     )
-    is_new, value = F.col("is_new"), F.col("value")
-    old_value, new_value = F.max(F.when(~is_new, value)), F.max(F.when(is_new, value))
+    paired = []
+    for side, is_side in [("new", "is_new"), ("old", "NOT is_new")]:
+        paired.append(f"bit_or(if({is_side}, row_mask & series_mask, 0)) AS {side}_mask")
+        paired += [f"max({c}) FILTER (WHERE {is_side}) AS {side}_{c}" for c in columns_of(series)]
+    cells = stack_rows(
+        {
+            "series": name,
+            "in_old": has(name, "old_mask"),
+            "in_new": has(name, "new_mask"),
+            "old_value": value_of(f"old_{name}"),
+            "new_value": value_of(f"new_{name}"),
+        }
+        for name in series
+    )
     change = (
-        F.when(F.bool_and(is_new), "added")
-        .when(~F.bool_or(is_new), "removed")
-        .when(~old_value.eqNullSafe(new_value), "revised")
+        F.when(~F.col("in_old"), "added")
+        .when(~F.col("in_new"), "removed")
+        .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "revised")
     )
     return (
-        rows.join(index, SNAPSHOT_KEYS)
-        .select(*SERIES_KEYS, "obs_date", "value", sides)
-        .where(this.isNotNull() & is_compared)
-        .groupBy(*SNAPSHOT_KEYS, "obs_date", "previous_snapshot", "age")
-        .agg(change.alias("change"), old_value.alias("old_value"), new_value.alias("new_value"))
+        rows.withColumnRenamed("snapshot_date", "fetched")
+        .join(steps.select("*", sides), ["panel_id", "fetched"])
+        .repartition("panel_id", "obs_date")
+        .groupBy(*keys)
+        .agg(*map(F.expr, paired))
+        .select(*keys, cells)
+        .where("in_old OR in_new")
+        .select(*SNAPSHOT_KEYS, *keys[2:], change.alias("change"), "old_value", "new_value")
     )
 
 
 def revisions(observations: DataFrame) -> DataFrame:
     """The dates that each snapshot added, removed or revised. A first snapshot has none."""
-    return compare_snapshots(observations).where(F.col("change").isNotNull()).drop("age")
+    steps = snapshot_steps(observations).where("previous_snapshot IS NOT NULL")
+    compared = compare_snapshots(fetched_rows(observations), steps)
+    return compared.where("change IS NOT NULL").drop("age")
 
 
 def value_history(observations: DataFrame) -> DataFrame:
@@ -95,10 +116,11 @@ def value_history(observations: DataFrame) -> DataFrame:
 
     Every change to a date closes the version before it and, unless it is a removal, opens one.
     """
-    changes = compare_snapshots(observations, include_first=True).where("change IS NOT NULL")
     versions = by_date([*SERIES_KEYS, "obs_date"], "snapshot_date")
     return (
-        changes.select(
+        compare_snapshots(fetched_rows(observations), snapshot_steps(observations))
+        .where("change IS NOT NULL")
+        .select(
             *SERIES_KEYS,
             "obs_date",
             F.col("snapshot_date").alias("valid_from"),
@@ -123,8 +145,9 @@ def unit_slips(observations: DataFrame) -> DataFrame:
     old, new = F.col("old_value"), F.col("new_value")
     n_up = F.count_if(F.try_divide(new, old).between(*SLIP_FACTORS))
     n_down = F.count_if(F.try_divide(old, new).between(*SLIP_FACTORS))
+    steps = snapshot_steps(observations, RATE_SERIES).where("previous_snapshot IS NOT NULL")
     return (
-        compare_snapshots(observations, RATE_SERIES)
+        compare_snapshots(fetched_rows(observations, RATE_SERIES), steps)
         .where((old != 0) & (new != 0))
         .groupBy(*SNAPSHOT_KEYS, "previous_snapshot")
         .agg(
@@ -137,23 +160,25 @@ def unit_slips(observations: DataFrame) -> DataFrame:
     )
 
 
-def snapshots_in_force(rows: DataFrame) -> DataFrame:
-    """For every day a panel was fetched: each series' newest snapshot then, and the last date."""
-    ends = rows.groupBy(*SNAPSHOT_KEYS).agg(F.max("obs_date").alias("last_date"))
-    fetched = ends.groupBy("panel_id", F.col("snapshot_date").alias("known_on")).agg(
-        *[F.max(F.when(F.col("series") == s, F.col("last_date"))).alias(s) for s in STANDARD_SERIES]
-    )
+def snapshots_in_force(observations: DataFrame) -> DataFrame:
+    """For every day a panel was fetched: which series stood on which fetch, and the last date."""
+    last_dates = [
+        F.expr(f"max(obs_date) FILTER (WHERE bit = {mask_of(s)}) AS {s}") for s in STANDARD_SERIES
+    ]
+    rows = usable_rows(observations).withColumn("bit", series_bit())
+    fetches = rows.groupBy("panel_id", F.col("snapshot_date").alias("known_on")).agg(*last_dates)
     until_then = so_far(order="known_on")
-    last_dates = [F.last(s, ignorenulls=True).over(until_then) for s in STANDARD_SERIES]
+    as_of_date = F.greatest(*[F.last(s, ignorenulls=True).over(until_then) for s in STANDARD_SERIES])
     newest = [
         F.max(F.when(F.col(s).isNotNull(), F.col("known_on"))).over(until_then).alias(s)
         for s in STANDARD_SERIES
     ]
-    snapshots = stack_rows({"series": s, "snapshot_date": F.col(s)} for s in STANDARD_SERIES)
+    snapshots = stack_rows({"bit": mask_of(s), "snapshot_date": F.col(s)} for s in STANDARD_SERIES)
     return (
-        fetched.select("panel_id", "known_on", F.greatest(*last_dates).alias("as_of_date"), *newest)
+        fetches.select("panel_id", "known_on", as_of_date.alias("as_of_date"), *newest)
         .select("panel_id", "known_on", "as_of_date", snapshots)
-        .dropna()
+        .groupBy(*FETCH_KEYS, "known_on", "as_of_date")
+        .agg(F.bit_or("bit").alias("series_mask"))
     )
 
 
@@ -164,18 +189,20 @@ def replay_summaries(observations: DataFrame) -> DataFrame:
     it, so all earlier rows collapse into one before they are shuffled.
     """
     keys = ["panel_id", "known_on"]
-    rows = usable_rows(observations)
+    series = inputs_of(*HEADLINE_METRICS)
     eve = F.date_sub(years_before("as_of_date", 1), 1)
-    quoted_on = F.when(F.col("value").isNotNull(), F.col("obs_date"))
     latest = [
-        F.max_by("value", F.when(F.col("series") == name, F.col("quoted_on"))).alias(name.lower())
-        for name in inputs_of(*HEADLINE_METRICS)
+        F.max_by(c, F.when(has(name) & F.col(c).isNotNull(), F.col("quoted_on"))).alias(c)
+        for name, c in zip(series, columns_of(series))
     ]
     versions = (
-        rows.join(snapshots_in_force(rows), SNAPSHOT_KEYS)
-        .withColumns({"quoted_on": quoted_on, "obs_date": F.greatest("obs_date", eve)})
+        fetched_rows(observations)
+        .join(snapshots_in_force(observations), FETCH_KEYS)
+        .where("row_mask & series_mask != 0")
+        .withColumns({"quoted_on": F.col("obs_date"), "obs_date": F.greatest("obs_date", eve)})
         .groupBy(*keys, "obs_date")
-        .agg(*latest, F.lit(mask_of(*HEADLINE_METRICS)).alias("series_mask"))
+        .agg(*latest)
+        .withColumn("series_mask", F.lit(mask_of(*series)))
     )
     labels = {metric: metric for metric in HEADLINE_METRICS}
     return (

@@ -184,15 +184,13 @@ def _with_halves(
 
 def _with_weights(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the frame's count, the tail's share of it, and the gap between the halves' means."""
-    added = []
+    counts, weights = [], []
     for c in columns:
-        tail_n, gap = f"nvl(_tail_{c}_n, 0)", f"_tail_{c} - _head_{c}"
-        added += [
-            f"_head_{c}_n + {tail_n} AS {c}_n",
-            f"{tail_n} / greatest(_head_{c}_n + {tail_n}, 1) AS _share_{c}",
-            f"if(abs({gap}) > {_SAME_MEAN} * abs(_head_{c}), {gap}, 0) AS _gap_{c}",
-        ]
-    return halves.selectExpr("*", *added)
+        gap = f"_tail_{c} - _head_{c}"
+        counts.append(f"_head_{c}_n + nvl(_tail_{c}_n, 0) AS {c}_n")
+        weights.append(f"nvl(try_divide(_tail_{c}_n, {c}_n), 0) AS _share_{c}")
+        weights.append(f"if(abs({gap}) > {_SAME_MEAN} * abs(_head_{c}), {gap}, 0) AS _gap_{c}")
+    return halves.selectExpr("*", *counts).selectExpr("*", *weights)
 
 
 def _merged_mean(c: str) -> Column:

@@ -67,8 +67,7 @@ FROM ({sql.merged_store()})"""
 def ingest_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's successes and failures; the failures are also saved one by one."""
     runs, responses = _inputs(spark, sf_dir, "fetch_runs", "fetch_responses")
-    known = responses.join(runs, "run_id", "left_semi")
-    store.report_failures(Workspace.scratch(spark, "status"), known)
+    store.report_failures(Workspace.scratch(spark, "status"), responses, runs)
     return downloads.run_status(runs, responses)
 
 

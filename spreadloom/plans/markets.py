@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadloom.operators import families, markets, neighbors
-from spreadloom.operators.panel import quotes
+from spreadloom.operators.panel import align
 from spreadloom.operators.resample import monthly_moves
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_filled_panel, read_observations
@@ -127,7 +127,7 @@ FROM reach GROUP BY panel_id"""
 
 def approx_spread_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated percentile bands of every rate, by market and year."""
-    rates = quotes(read_observations(spark, sf_dir), RATE_SERIES)
+    rates = align(read_observations(spark, sf_dir), RATE_SERIES)
     return markets.yearly_quantiles(rates, _panels(spark, sf_dir))
 
 
@@ -136,7 +136,7 @@ def approx_market_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
     observations = read_observations(spark, sf_dir)
     return markets.market_percentiles(
         markets.latest_quotes(observations, CREDIT_SPREADS),
-        quotes(observations, CREDIT_SPREADS),
+        align(observations, CREDIT_SPREADS),
         _panels(spark, sf_dir),
     )
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most plans begin with the same stages; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM does not compile longer methods; let Spark split such stages instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,14 +11,15 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import unquote
 
-import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
+from spreadloom.sources.errands import for_each_name
 
 _LISTING = "source_id string, file_name string, modified_at timestamp_ntz"
 
@@ -35,44 +36,38 @@ def list_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def list_files(sources: DataFrame, root: str) -> DataFrame:
     """The name and time of each file of the given sources; one without a folder has none."""
+    file_system, base = _open(root)
 
-    def list_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, base = _open(root)
-        for batch in batches:
-            for source_id in batch["source_id"]:
-                folder = fs.FileSelector(f"{base}/{_escape(source_id)}", allow_not_found=True)
-                files = [
-                    (source_id, unquote(entry.base_name), entry.mtime.replace(tzinfo=None))
-                    for entry in file_system.get_file_info(folder)
-                    if entry.is_file
-                ]
-                if files:
-                    yield pd.DataFrame(files)
+    def list_folder(source_id: str) -> list[tuple]:
+        folder = fs.FileSelector(f"{base}/{_escape(source_id)}", allow_not_found=True)
+        return [
+            (source_id, unquote(entry.base_name), entry.mtime.replace(tzinfo=None))
+            for entry in file_system.get_file_info(folder)
+            if entry.is_file
+        ]
 
-    return _spread(sources.select("source_id").distinct()).mapInPandas(list_all, _LISTING)
+    return for_each_name(sources.select("source_id").distinct(), list_folder, _LISTING)
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` of the listed files, byte for byte."""
+    file_system, base = _open(root)
 
-    def read_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, base = _open(root)
-        for batch in batches:
-            for file in batch.itertuples(index=False):
-                path = f"{base}/{_escape(file.source_id)}/{_escape(file.file_name)}"
-                with file_system.open_input_file(path) as stream:
-                    yield pd.DataFrame([(*file, stream.read())])
+    def read(source_id: str, file_name: str, modified_at: datetime) -> list[tuple]:
+        path = f"{base}/{_escape(source_id)}/{_escape(file_name)}"
+        with file_system.open_input_file(path) as stream:
+            return [(source_id, file_name, modified_at, stream.read())]
 
-    listed = _spread(listing.select("source_id", "file_name", "modified_at"))
-    files = listed.mapInPandas(read_all, f"{_LISTING}, content binary")
+    names = listing.select("source_id", "file_name", "modified_at")
+    files = for_each_name(names, read, f"{_LISTING}, content binary")
     return files.select("source_id", "file_name", F.col("content").cast("string"), "modified_at")
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row as a file. It is renamed into place, so it appears whole or not at all."""
+    file_system, base = _open(root)
 
     def write_all(rows: Iterator[Row]) -> None:
-        file_system, base = _open(root)
         for file in rows:
             folder = f"{base}/{_escape(file.source_id)}"
             draft = f"{base}/.{uuid.uuid4().hex}.tmp"
@@ -85,11 +80,6 @@ def write_files(files: DataFrame, root: str) -> None:
     as_bytes.foreachPartition(write_all)
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """Use every core: names are so small that Spark would leave them all in one task."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, *names.columns)
-
-
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root if ":/" in root else os.path.abspath(root))
 

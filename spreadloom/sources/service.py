@@ -6,23 +6,28 @@ the ``fetch_responses`` table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import datetime, timezone
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib import error, parse, request
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.operators.downloads import REQUEST_KEYS, last_answers
 from spreadloom.operators.joins import salted_lookup
+from spreadloom.sources.errands import for_each_name
 from spreadloom.sources.folders import materialize
 
 Service = Callable[[DataFrame], DataFrame]
 
 TIMEOUT_SECONDS = 30
 
+_ANSWERS = (
+    "source_id string, fetched_at timestamp_ntz, http_status int, error_text string, body binary"
+)
+
 
 class Answer(NamedTuple):
     http_status: int | None
@@ -32,7 +37,7 @@ class Answer(NamedTuple):
 
 def recorded_service(responses: DataFrame) -> Service:
     """A service that answers from a log of earlier responses, to reprocess past runs."""
-    return lambda requests: responses.join(requests, ["run_id", "source_id"], "left_semi")
+    return lambda requests: last_answers(responses).join(requests, REQUEST_KEYS, "left_semi")
 
 
 def live_service(
@@ -47,21 +52,14 @@ def live_service(
     if "{source_id}" not in url_template:
         raise ValueError("the URL template needs a {source_id} placeholder")
 
-    def download_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for source_id in batch["source_id"]:
-                url = url_template.replace("{source_id}", parse.quote(source_id, safe=""))
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield pd.DataFrame([(source_id, now, *download(url, timeout))])
+    def answer(source_id: str) -> list[tuple]:
+        url = url_template.replace("{source_id}", parse.quote(source_id, safe=""))
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        return [(source_id, now, *download(url, timeout))]
 
     def serve(requests: DataFrame) -> DataFrame:
-        tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-        sources = requests.select("source_id").distinct().repartition(tasks, "source_id")
-        answers = sources.mapInPandas(
-            download_all,
-            "source_id string, fetched_at timestamp_ntz, http_status int, error_text string, "
-            "body binary",
-        )
+        sources = requests.select("source_id").distinct()
+        answers = for_each_name(sources, answer, _ANSWERS, connections)
         responses = salted_lookup(requests, materialize(answers), ["source_id"], "run_id")
         return responses.withColumns(
             {

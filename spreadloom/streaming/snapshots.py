@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spreadloom.functions.panel import PANEL_KEYS
+from spreadloom.operators import panel
 from spreadloom.operators.downloads import hourly_health
-from spreadloom.operators.panel import current_observations, filled_panel
 from spreadloom.operators.snapshots import FILE_KEYS, choose_files, source_series
 from spreadloom.operators.summary import summarize
 from spreadloom.sources.workspace import Workspace
@@ -64,8 +64,12 @@ class LiveSummary(RecomputedView):
 
     name, source, keys = "live_summary", "observations", PANEL_KEYS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return panel.sightings(stream)
+
     def fold(self, rows: DataFrame) -> DataFrame:
-        return current_observations(rows)
+        return panel.last_sightings(rows)
 
     def derive(self, evidence: DataFrame) -> DataFrame:
-        return summarize(filled_panel(evidence))
+        aligned = panel.newest_snapshots(panel.last_sightings(evidence))
+        return summarize(panel.with_spreads(panel.forward_fill(aligned)))
