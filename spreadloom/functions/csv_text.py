@@ -6,6 +6,8 @@ would silently swap columns. No text makes any of these expressions fail.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,10 +54,14 @@ def field_at(fields: Column, index: Column) -> Column:
     return F.when(field != "", field)
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written as YYYY-MM-DD, else null. A bare cast would also accept ``2024-06``."""
+def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A real day written as YYYY-MM-DD or in one of the other Spark date patterns, else null.
+
+    A bare cast would also accept ``2024-06``, and no format is guessed: ``01/02`` reads two ways.
+    """
     text = F.trim(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    iso = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.coalesce(iso, *[F.try_to_date(text, pattern) for pattern in other_formats])
 
 
 def parse_number(text: Column) -> Column:

@@ -15,7 +15,7 @@ from spreadloom.functions.numbers import NOISE, clip
 from spreadloom.functions.panel import SERIES_KEYS, all_rows, so_far, stack_rows
 from spreadloom.operators.joins import salted_lookup
 from spreadloom.operators.panel import latest_value, to_long, usable_rows, with_as_of_date
-from spreadloom.operators.resample import month_ends
+from spreadloom.operators.resample import adjacent_month, month_ends
 from spreadloom.operators.rolling import with_zscores
 from spreadloom.series import CREDIT_SPREADS, GRADES, RATE_SERIES, STRETCHED_Z
 from spreadloom.sources.folders import materialize
@@ -97,7 +97,7 @@ def sector_rollup(latest: DataFrame, panels: DataFrame) -> DataFrame:
 
 
 def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact ``median_value`` of each group, given its distinct ``value``s and their ``count``.
+    """Each group's ``n_values`` and exact ``median_value``, from the ``count`` of each ``value``.
 
     Spark's own ``median`` gathers a whole group in one task. Here a histogram of narrow bins shows
     where the middle lies, and only the one or two bins there are put in order.
@@ -120,7 +120,7 @@ def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("before", before + F.sum(count).over(so_far([*keys, "bin"], "value")) - count)
         .where(holds_middle)
         .groupBy(*keys)
-        .agg(F.avg(value).alias("median_value"))
+        .agg(F.max(total).alias("n_values"), F.avg(value).alias("median_value"))
     )
 
 
@@ -166,6 +166,26 @@ def forward_changes(panel: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
+def spread_index(closes: DataFrame, panels: DataFrame, base: float = 100.0) -> DataFrame:
+    """A monthly index of each market's spreads, chained from its panels' median relative move.
+
+    Chaining moves keeps a panel that joins or leaves from making the index jump, and the median
+    keeps a misprint from doing so.
+    """
+    keys = ["market", "series", "month_start"]
+    close, before = F.col("close_value"), F.col("before")
+    steps = closes.withColumn("before", adjacent_month("close_value", -1))
+    growth = with_market(steps.where((close > 0) & (before > 0)), panels)
+    counts = materialize(growth.groupBy(*keys, (close / before).alias("value")).count())
+    level = base * F.exp(F.sum(F.ln("median_value")).over(so_far(keys[:2], "month_start")))
+    return exact_medians(counts, keys).select(
+        *keys,
+        F.col("n_values").alias("n_panels"),
+        (F.col("median_value") - 1).alias("median_move"),
+        level.alias("index_level"),
+    )
+
+
 def yearly_quantiles(aligned: DataFrame, panels: DataFrame) -> DataFrame:
     """Estimated quantiles of each rate per market and year, from mergeable sketches."""
     keys = ["market", "series", "obs_year"]

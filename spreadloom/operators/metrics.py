@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,6 +112,36 @@ def worst_widenings(quotes: DataFrame) -> DataFrame:
     )
 
 
+def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
+    """Each series' value at risk of widening by its next quote, and how well that limit has held.
+
+    The limit is the normal quantile of the last 90 moves. Every move is tested against the limit
+    known before it, and ``kupiec`` is the likelihood ratio of Kupiec (1995): above 3.84, the
+    breaches are too many or too few to be chance.
+    """
+    history = by_date(SERIES_KEYS)
+    moves = quotes.withColumn("move", F.col("value") - F.lag("value").over(history)).dropna()
+    limit = F.col("move_mean") + NormalDist().inv_cdf(confidence) * F.col("move_std")
+    n_tested, n_breaches = F.col("n_tested"), F.col("n_breaches")
+
+    def surprise(count: Column, chance: float) -> Column:
+        return F.when(count > 0, count * F.ln(count / (n_tested * chance))).otherwise(0.0)
+
+    kupiec = 2 * (surprise(n_breaches, 1 - confidence) + surprise(n_tested - n_breaches, confidence))
+    return (
+        rolling.with_moments(moves, ["move"], keys=SERIES_KEYS)
+        .withColumns({"limit": limit, "limit_before": F.lag(limit).over(history)})
+        .groupBy(*SERIES_KEYS)
+        .agg(
+            F.max_by("limit", "obs_date").alias("value_at_risk"),
+            F.count("limit_before").alias("n_tested"),
+            F.count_if(F.col("move") > F.col("limit_before") + NOISE).alias("n_breaches"),
+        )
+        .where(n_tested > 0)
+        .withColumn("kupiec", kupiec)
+    )
+
+
 def _by_metric(
     panel: DataFrame,
     metrics: Sequence[str],

@@ -1,15 +1,17 @@
-"""Checks for what forward filling hides: lagging panels, stuck series and holes."""
+"""Checks of the data: lagging panels, stuck series, holes and spikes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadloom.functions.numbers import NOISE
 from spreadloom.functions.panel import SERIES_KEYS, by_date, has, stack_rows, value_of
 from spreadloom.series import STANDARD_SERIES
 from spreadloom.sources.folders import materialize
 
 GAP_FACTOR = 5
+SPIKE_FACTOR = 10.0
 
 
 def freshness(aligned: DataFrame) -> DataFrame:
@@ -82,3 +84,26 @@ def gaps(quotes: DataFrame, factor: int = GAP_FACTOR) -> DataFrame:
             *SERIES_KEYS, "gap_start", "obs_date AS gap_end", "gap_days", "usual_days", "jump"
         )
     )
+
+
+def spikes(quotes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The values that leap away from both neighbours by over ``factor`` times the usual move.
+
+    The usual move is the median size of the series' non-zero moves. A real change of level leaves
+    only one neighbour behind, and so is not a spike.
+    """
+    history, value = by_date(SERIES_KEYS), F.col("value")
+    into, back = value - F.col("previous_value"), value - F.col("next_value")
+    usual = F.median(F.when(into != 0, F.abs(into))).over(Window.partitionBy(*SERIES_KEYS))
+    return (
+        quotes.select(
+            *SERIES_KEYS,
+            "obs_date",
+            value,
+            F.lag(value).over(history).alias("previous_value"),
+            F.lead(value).over(history).alias("next_value"),
+        )
+        .withColumn("usual_move", usual)
+        .where(into * back > 0)
+        .where(F.least(F.abs(into), F.abs(back)) > factor * F.col("usual_move") + NOISE)
+    )

@@ -35,6 +35,9 @@ SNAPSHOT_KEYS = [*SERIES_KEYS, "snapshot_date"]
 # A value that changes by a factor in this range has most likely changed its unit.
 SLIP_FACTORS = (50, 200)
 
+# The lower bounds, in days, of the age bands of the revision profile.
+AGE_BANDS = (0, 7, 30, 90, 365)
+
 
 def fetched_rows(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
     """One wide row per panel, fetch day and date; ``row_mask`` tells the series that have a row."""
@@ -160,6 +163,25 @@ def unit_slips(observations: DataFrame) -> DataFrame:
     )
 
 
+def revision_profile(observations: DataFrame) -> DataFrame:
+    """How often and by how much values get revised, by series and by their age when last fetched."""
+    age = F.datediff("previous_snapshot", "obs_date")
+    band = F.greatest(*[F.when(age >= days, days).otherwise(0) for days in AGE_BANDS])
+    size = F.abs(F.col("new_value") - F.col("old_value"))
+    steps = snapshot_steps(observations).where("previous_snapshot IS NOT NULL")
+    return (
+        compare_snapshots(fetched_rows(observations), steps)
+        .where(size.isNotNull())
+        .groupBy("series", band.alias("min_age_days"))
+        .agg(
+            F.count("*").alias("n_compared"),
+            F.count_if(size > 0).alias("n_revised"),
+            (F.count_if(size > 0) / F.count("*")).alias("share_revised"),
+            F.max(size).alias("largest_revision"),
+        )
+    )
+
+
 def snapshots_in_force(observations: DataFrame) -> DataFrame:
     """For every day a panel was fetched: which series stood on which fetch, and the last date."""
     last_dates = [

@@ -42,12 +42,12 @@ def choose_files(files: DataFrame, *extras: Column, ties: Sequence[str] = ()) ->
     return chosen.select("source_id", "_best.*", *chosen.columns[2:]).drop("_is_candidate")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Replace ``content`` by what it says, each file being read by its own header.
 
     Adds ``n_columns`` (0 without a header), ``date_column``, ``value_column`` and ``lines``, an
     array of ``date_text``, ``value_text``, ``obs_date`` and ``value``. A file needs two columns to
-    be usable; any other has no lines.
+    be usable; any other has no lines. Dates are ISO, or in one of the ``date_formats``.
     """
     header, text_lines, date_at = F.col("_header"), F.col("_lines"), F.col("_date_at")
     value_at = (date_at == 0).cast("int")
@@ -60,7 +60,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         return F.struct(
             date_text.alias("date_text"),
             value_text.alias("value_text"),
-            csv_text.parse_date(F.get(fields, date_at)).alias("obs_date"),
+            csv_text.parse_date(F.get(fields, date_at), date_formats).alias("obs_date"),
             csv_text.parse_number(F.get(fields, value_at)).alias("value"),
         )
 

@@ -136,6 +136,31 @@ SELECT panel_id, series, widening,
 FROM worst JOIN quotes USING (panel_id, series) GROUP BY ALL"""
 
 
+def widening_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The widening that each grade should exceed only once in a hundred quotes, backtested."""
+    return metrics.widening_risk(quotes(read_observations(spark, sf_dir), GRADES))
+
+
+WIDENING_AT_RISK_SQL = f"""{sql.OBSERVED},
+steps AS (
+    SELECT *, value - lag(value) OVER (PARTITION BY panel_id, series ORDER BY obs_date) AS step
+    FROM quotes WHERE series IN ('IG_OAS', 'HY_OAS') QUALIFY step IS NOT NULL),
+bounds AS (
+    SELECT *, CASE WHEN count(*) OVER w >= 30
+        THEN avg(step) OVER w + 2.3263478740408408 * stddev_pop(step) OVER w END AS bound
+    FROM steps WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date ROWS 89 PRECEDING)),
+tested AS (
+    SELECT panel_id, series, arg_max(bound, obs_date) AS value_at_risk, count(*) AS n_tested,
+        count(*) FILTER (step > known + 1e-9) AS n_breaches
+    FROM (SELECT *, lag(bound) OVER (PARTITION BY panel_id, series ORDER BY obs_date) AS known
+        FROM bounds)
+    WHERE known IS NOT NULL GROUP BY ALL)
+SELECT *, 2 * (
+    n_breaches * ln(greatest(n_breaches, 1) / n_tested / 0.01)
+    + (n_tested - n_breaches) * ln(greatest(n_tested - n_breaches, 1) / n_tested / 0.99)) AS kupiec
+FROM tested"""
+
+
 def rolling_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How closely and how strongly high yield has moved with investment grade over 90 rows."""
     return rolling.move_correlation(read_filled_panel(spark, sf_dir), "hy_oas", "ig_oas")

@@ -9,6 +9,7 @@ from spreadloom.operators import quality, revisions
 from spreadloom.operators.panel import align, quotes
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_observations
+from spreadloom.series import RATE_SERIES
 from spreadloom.sources.inputs import read_input
 from spreadloom.sources.workspace import Workspace
 
@@ -158,3 +159,37 @@ rhythms AS (
     FROM steps WHERE gap_days IS NOT NULL GROUP BY ALL)
 SELECT panel_id, series, gap_start, gap_end, gap_days, usual_days, jump
 FROM steps JOIN rhythms USING (panel_id, series) WHERE gap_days > 5 * usual_days"""
+
+
+def value_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Single quotes far from both neighbours: likely misprints that would set a year's high."""
+    return quality.spikes(quotes(read_observations(spark, sf_dir), RATE_SERIES))
+
+
+VALUE_SPIKES_SQL = f"""{sql.OBSERVED},
+flanked AS (
+    SELECT panel_id, series, obs_date, value, lag(value) OVER w AS previous_value,
+        lead(value) OVER w AS next_value
+    FROM quotes WHERE series <> 'USREC'
+    WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date)),
+usual AS (
+    SELECT panel_id, series, median(abs(value - previous_value)) AS usual_move
+    FROM flanked WHERE value <> previous_value GROUP BY ALL)
+FROM flanked JOIN usual USING (panel_id, series)
+WHERE (value - previous_value) * (value - next_value) > 0
+    AND least(abs(value - previous_value), abs(value - next_value)) > 10 * usual_move + 1e-9"""
+
+
+def revision_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely a value still is to be revised at each age, and so when it can count as final."""
+    return revisions.revision_profile(read_observations(spark, sf_dir))
+
+
+REVISION_PROFILE_SQL = f"""{_COMPARED}
+SELECT series,
+    CASE WHEN age < 7 THEN 0 WHEN age < 30 THEN 7 WHEN age < 90 THEN 30 WHEN age < 365 THEN 90
+        ELSE 365 END AS min_age_days,
+    count(*) AS n_compared, count(*) FILTER (new_value <> old_value) AS n_revised,
+    n_revised / n_compared AS share_revised, max(abs(new_value - old_value)) AS largest_revision
+FROM (SELECT *, previous_snapshot - obs_date AS age FROM compared)
+WHERE old_value IS NOT NULL AND new_value IS NOT NULL GROUP BY series, min_age_days"""

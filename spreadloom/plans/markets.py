@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadloom.operators import families, markets, neighbors
 from spreadloom.operators.panel import align
-from spreadloom.operators.resample import monthly_moves
+from spreadloom.operators.resample import monthly_closes, monthly_moves
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_filled_panel, read_observations
 from spreadloom.series import CREDIT_SPREADS, GRADES, RATE_SERIES
@@ -92,6 +92,22 @@ SELECT market, month_start, count(*) AS n_panels, count(*) FILTER (z > 2.000001)
 FROM month_ends JOIN panels USING (panel_id) WHERE z IS NOT NULL GROUP BY market, month_start"""
 
 
+def market_spread_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One monthly index per market and grade, as a benchmark to hold its panels against."""
+    closes = monthly_closes(read_observations(spark, sf_dir), GRADES)
+    return markets.spread_index(closes, _panels(spark, sf_dir))
+
+
+MARKET_SPREAD_INDEX_SQL = f"""{sql.OBSERVED},
+months AS (
+    SELECT market, series, month_start, count(*) AS n_panels,
+        median(close_value / previous_close) - 1 AS median_move
+    FROM moves JOIN panels USING (panel_id)
+    WHERE series IN ('IG_OAS', 'HY_OAS') AND close_value > 0 AND previous_close > 0 GROUP BY ALL)
+SELECT *, 100 * product(1 + median_move) OVER w AS index_level
+FROM months WINDOW w AS (PARTITION BY market, series ORDER BY month_start)"""
+
+
 def family_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each family's correlation matrix of monthly investment-grade moves, a row per entry."""
     return families.correlations(_family_members(spark, sf_dir))

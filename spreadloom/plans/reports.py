@@ -24,6 +24,14 @@ def current_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 CURRENT_SUMMARY_SQL = f"{sql.OBSERVED} FROM summary"
 
 
+def current_summary_extended(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The summary with the four rating buckets added, in percent."""
+    return summary.summarize(read_filled_panel(spark, sf_dir), summary.EXTENDED_LABELS)
+
+
+CURRENT_SUMMARY_EXTENDED_SQL = f"{sql.OBSERVED} FROM extended_summary"
+
+
 def extended_summary_bps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary with the four rating buckets added, in whole basis points."""
     return summary.summarize(read_filled_panel(spark, sf_dir), summary.EXTENDED_LABELS, "bps")

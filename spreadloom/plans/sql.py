@@ -94,10 +94,11 @@ summary_bps AS (
         round_even(max(value) * 100, 0) + 0 AS high_1y,
         round_even(min(value) * 100, 0) + 0 AS low_1y
     FROM window_cells JOIN labels USING (series) WHERE range_label = '1Y' GROUP BY ALL),
-summary AS (
+extended_summary AS (
     SELECT panel_id, metric, ord, current_value / 100 AS current_value, high_1y / 100 AS high_1y,
         low_1y / 100 AS low_1y
-    FROM summary_bps WHERE ord <= 5),
+    FROM summary_bps),
+summary AS (FROM extended_summary WHERE ord <= 5),
 rungs AS (
     SELECT *, lead(series) OVER w AS worse_bucket, lead(value) OVER w AS worse_value
     FROM (SELECT *, list_position([{BUCKETS}], series) AS rung FROM cells WHERE series IN ({BUCKETS}))

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from spreadloom.sources.folders import scratch_folder
-from spreadloom.sources.saved import SavedCsv, SavedTable
+from spreadloom.sources.folders import matching_paths, scratch_folder
+from spreadloom.sources.saved import CommitFolder, SavedCsv, SavedTable
 
 
 class Workspace:
@@ -31,3 +31,9 @@ class Workspace:
 
     def csv(self, name: str) -> SavedCsv:
         return SavedCsv(self.spark, self.path(name))
+
+    def superseded(self) -> list[str]:
+        """The folders of old versions, of all tables, that a retention rule may remove."""
+        markers = [f"{self.folder}/{depth}/[0-9]*-*/_SUCCESS" for depth in ("*", "*/*")]
+        tables = {p.rsplit("/", 2)[0] for m in markers for p in matching_paths(self.spark, m)}
+        return [old for path in sorted(tables) for old in CommitFolder(self.spark, path).superseded()]

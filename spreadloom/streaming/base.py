@@ -18,8 +18,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from spreadloom.sources.inputs import SCHEMAS
 from spreadloom.sources.workspace import Workspace
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -45,7 +49,7 @@ class StreamJob(ABC):
         """Start or resume the job on any stream with the source table's columns.
 
         State that never expires must not live on the heap, so it goes to RocksDB unless the
-        session names a store of its own.
+        session says otherwise. A query copies the settings as it starts, so they are taken back.
         """
         writer = self.writer(stream).option(
             "checkpointLocation", self.workspace.path(f"{self.name}/checkpoint")
@@ -53,13 +57,14 @@ class StreamJob(ABC):
         if trigger:
             writer = writer.trigger(**trigger)
         settings = self.workspace.spark.conf
-        if settings.get(_STATE_PROVIDER, None):
-            return writer.start()
-        settings.set(_STATE_PROVIDER, _ON_DISK_STATE)
+        unset = [key for key in _ON_DISK_STATE if settings.get(key, None) is None]
+        for key in unset:
+            settings.set(key, _ON_DISK_STATE[key])
         try:
             return writer.start()
         finally:
-            settings.unset(_STATE_PROVIDER)
+            for key in unset:
+                settings.unset(key)
 
     def follow(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
