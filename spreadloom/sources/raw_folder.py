@@ -22,6 +22,7 @@ from spreadloom.errors import MissingDataError
 from spreadloom.sources.errands import for_each_name
 
 _LISTING = "source_id string, file_name string, modified_at timestamp_ntz"
+_EMPTY_NAME = "%"
 
 
 def list_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +31,7 @@ def list_sources(spark: SparkSession, root: str) -> DataFrame:
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingDataError(f"there is no raw store at {root}")
     entries = file_system.get_file_info(fs.FileSelector(base))
-    ids = [(unquote(entry.base_name),) for entry in entries if entry.type == fs.FileType.Directory]
+    ids = [(_unescape(entry.base_name),) for entry in entries if entry.type == fs.FileType.Directory]
     return spark.createDataFrame(ids, "source_id string")
 
 
@@ -41,7 +42,7 @@ def list_files(sources: DataFrame, root: str) -> DataFrame:
     def list_folder(source_id: str) -> list[tuple]:
         folder = fs.FileSelector(f"{base}/{_escape(source_id)}", allow_not_found=True)
         return [
-            (source_id, unquote(entry.base_name), entry.mtime.replace(tzinfo=None))
+            (source_id, _unescape(entry.base_name), entry.mtime.replace(tzinfo=None))
             for entry in file_system.get_file_info(folder)
             if entry.is_file
         ]
@@ -86,5 +87,11 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 def _escape(name: str) -> str:
     """Make one path segment of a name from the data, so that it cannot lead out of the root."""
+    if not name:
+        return _EMPTY_NAME
     escaped = name.replace("%", "%25").replace("/", "%2F").replace("\0", "%00")
     return escaped.replace(".", "%2E") if escaped in (".", "..") else escaped
+
+
+def _unescape(segment: str) -> str:
+    return "" if segment == _EMPTY_NAME else unquote(segment)

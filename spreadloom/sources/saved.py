@@ -113,6 +113,8 @@ class SavedTable(CommitFolder):
             rows = rows.select(*self.keys, *columns, "_cleared", "_commit")
         replacements = [commit for commit in commits[1:] if commit.kind == _REPLACE]
         if replacements:
+            if not self.keys:
+                raise ValueError(f"rows of {self.path} were replaced; open it with its keys")
             newest = self._scan(replacements).groupBy(*self.keys)
             newest = newest.agg(F.max("_commit").alias("_newest"))
             is_standing = F.col("_commit") >= F.coalesce("_newest", F.lit(0))
