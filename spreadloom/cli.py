@@ -167,7 +167,7 @@ def _parser() -> ArgumentParser:
 
     command("import-raw", _import_raw, workspace).add_argument("folder")
     fetch = command("fetch", _fetch, workspace, catalog, service)
-    fetch.add_argument("--series", default=ALL_SOURCES, help="ALL, or source ids with commas between")
+    fetch.add_argument("--series", default=ALL_SOURCES, help="ALL or comma-separated source ids")
     command("build", _build, workspace, catalog).add_argument("--raw-folder")
     command("report", _report, workspace)
     command("refresh", _refresh, workspace, catalog, service)

@@ -71,7 +71,7 @@ def parse_number(text: Column) -> Column:
 
 
 def line_verdict(line: Column) -> Column:
-    """Judge a parsed line: ``bad_date``, ``missing`` (blank or a dot), ``bad_value`` or ``ok``."""
+    """Rate a parsed line: ``bad_date``, ``missing`` (blank or a dot), ``bad_value`` or ``ok``."""
     return (
         F.when(line["obs_date"].isNull(), "bad_date")
         .when(line["value"].isNotNull(), "ok")

@@ -115,7 +115,7 @@ class CatchUp:
         return finished
 
     def results(self) -> DataFrame:
-        """Per finished night and refreshed panel: ``built``, ``empty`` or ``rejected``, and its end."""
+        """Per finished night and refreshed panel: its status, its size and its last row."""
         if not self.record.exists():
             return self.workspace.spark.createDataFrame([], _RECORD_SCHEMA)
         return self.record.read().where(F.col("panel_id").isNotNull())
@@ -126,7 +126,7 @@ class CatchUp:
         return self.responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
 
     def _rebuild_readers(self, night: date, written: DataFrame) -> DataFrame:
-        """Rebuild the panels that read the written files; a row without a panel closes the night."""
+        """Rebuild the readers of the written files; a row without a panel closes the night."""
         readers = standard_entries(self.catalog).join(written, "source_id", "left_semi")
         touched = materialize(readers.select("panel_id").distinct())
         rebuilt = panels.rebuild(self.workspace, self.catalog, self.store.chosen.read(), touched)

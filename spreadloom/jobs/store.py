@@ -85,7 +85,7 @@ def report_failures(
 
 
 def audit(workspace: Workspace, files: DataFrame) -> DataFrame:
-    """Judge every file, and save the lines with a bad date or value as ``quarantined_lines``."""
+    """Check every file, and save the lines with a bad date or value as ``quarantined_lines``."""
     findings = workspace.table("file_findings").overwrite(snapshots.inspect_files(files))
     bad_lines = findings.select(*FILE_KEYS, F.inline("bad_lines"))
     workspace.table("quarantined_lines").overwrite(bad_lines)

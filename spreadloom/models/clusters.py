@@ -20,7 +20,9 @@ _MAX_ITERATIONS = 1000
 _MAX_ATTEMPTS = 10
 
 
-def cluster_panels(workspace: Workspace, profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_panels(
+    workspace: Workspace, profiles: DataFrame, clusters: int = CLUSTERS
+) -> DataFrame:
     """Each panel's cluster, named by its least panel, and the distance to that cluster's centre.
 
     The centres are saved as ``models/cluster_centres``.

@@ -22,7 +22,7 @@ _SLOPE_MARGIN = 1e-6
 
 
 def mean_reversion(closes: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
-    """Regress each series' monthly close on the one before, and derive where and how fast it settles."""
+    """Regress each monthly close on the one before, to see where and how fast a series settles."""
     slope, intercept = F.col("slope"), F.col("intercept")
     reverts = (slope > _SLOPE_MARGIN) & (slope < 1 - _SLOPE_MARGIN)
     results = {
@@ -45,7 +45,9 @@ def mean_reversion(closes: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
     )
 
 
-def ladder_factors(moves: DataFrame, panels: DataFrame, min_vectors: int = MIN_VECTORS) -> DataFrame:
+def ladder_factors(
+    moves: DataFrame, panels: DataFrame, min_vectors: int = MIN_VECTORS
+) -> DataFrame:
     """The principal components of the rating buckets' monthly moves, pooled by market.
 
     Moves are clipped to one percentage point so that a spike cannot become a factor. Spark sums the

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import clip, finite
 from spreadloom.functions.panel import RECESSION_THRESHOLD, by_date
 from spreadloom.models import linear
+from spreadloom.models.storage import save_model
 from spreadloom.operators.panel import forward_fill
 from spreadloom.operators.resample import adjacent_month, month_ends
 from spreadloom.sources.folders import materialize
@@ -54,7 +55,7 @@ def recession_probability(
         .select(*shown, *features)
     )
     fitted = linear.fit_logistic(_train(months), list(features), "label")
-    log_odds = linear.linear_score(_through_storage(workspace, "recession", fitted))
+    log_odds = linear.linear_score(save_model(workspace, "recession", fitted))
     probability = 1 / (1 + F.exp(-clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
     return months.select(*shown, probability.alias("probability"))
 
@@ -74,7 +75,7 @@ def baa_nowcast(workspace: Workspace, aligned: DataFrame, test_from: date = TEST
     )
     is_plausible = F.greatest(*[F.abs(c) for c in [*inputs, "baa_move"]]) <= PLAUSIBLE_MOVE
     fitted = linear.fit_least_squares(_train(pairs).where(is_plausible), list(inputs), "baa_move")
-    move = linear.linear_score(_through_storage(workspace, "baa_nowcast", fitted))
+    move = linear.linear_score(save_model(workspace, "baa_nowcast", fitted))
     estimate = F.coalesce(finite(F.col("carried") + move), "carried")
     return pairs.select(*shown, estimate.alias("estimate"))
 
@@ -93,7 +94,7 @@ def spread_forecast(
     shares = {"forecast": 0.5, "lower_bound": (1 - coverage) / 2, "upper_bound": (1 + coverage) / 2}
     quantiles = F.percentile_approx((F.col("actual") - close) / scale, list(shares.values()))
     moves = _train(months).agg(quantiles).first()[0] or [0.0] * len(shares)
-    model = _through_storage(workspace, "spread_forecast", dict(zip(shares, moves)))
+    model = save_model(workspace, "spread_forecast", dict(zip(shares, moves)))
     return months.withColumns({name: close + scale * model[name] for name in shares})
 
 
@@ -107,9 +108,3 @@ def _split(target: str, day: str, test_from: date) -> Column:
 
 def _train(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
-
-
-def _through_storage(workspace: Workspace, name: str, fitted: linear.Parameters) -> linear.Parameters:
-    """Scoring with the saved copy proves that it is all a later job needs."""
-    linear.save_model(workspace, name, fitted)
-    return linear.load_model(workspace, name)

@@ -1,9 +1,9 @@
-"""Linear models: fitted by MLlib, saved as a table of coefficients, scored as a plain expression."""
+"""Linear models, fitted by MLlib and scored as a plain column expression."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -11,9 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.sources.workspace import Workspace
-
-Parameters = Mapping[str, float]
+from spreadloom.models.storage import Parameters
 
 INTERCEPT = "intercept"
 
@@ -21,17 +19,6 @@ INTERCEPT = "intercept"
 _RIDGE = 1e-4
 
 
-def save_model(workspace: Workspace, name: str, parameters: Parameters) -> None:
-    """Save named parameters as the one-row table ``models/<name>``."""
-    columns = [F.lit(float(value)).alias(key) for key, value in parameters.items()]
-    workspace.table(f"models/{name}").overwrite(workspace.spark.range(0, 1, 1, 1).select(columns))
-
-
-def load_model(workspace: Workspace, name: str) -> Parameters:
-    """The parameters last saved under a name."""
-    return workspace.table(f"models/{name}").read().first().asDict()
-
-
 def linear_score(parameters: Parameters) -> Column:
     """The intercept plus each feature column times its coefficient."""
     terms = [F.col(name) * weight for name, weight in parameters.items() if name != INTERCEPT]

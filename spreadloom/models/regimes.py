@@ -7,7 +7,8 @@ forward-backward recursion over their panels, and Spark adds up the few sums tha
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import clip
 from spreadloom.functions.panel import PANEL_KEYS, SERIES_KEYS
-from spreadloom.models.linear import load_model, save_model
+from spreadloom.models.storage import save_model
 from spreadloom.operators.recursive import pack_series
 from spreadloom.operators.runs import number_rows, runs
 from spreadloom.sources.folders import materialize
@@ -63,15 +64,15 @@ def monthly_stress(closes: DataFrame) -> DataFrame:
 def stress_regimes(workspace: Workspace, stress: DataFrame) -> DataFrame:
     """Fit and save the model, and give each panel's months their probability of stress.
 
-    Each month is judged in the light of the whole history, which suits shading but not forecasting.
+    Each month is rated in the light of the whole history, which suits shading but not forecasting.
     """
     histories = materialize(pack_series(stress, "month_start", "stress", PANEL_KEYS))
-    save_model(workspace, "stress_regimes", fit(histories)._asdict())
-    model = RegimeModel(**load_model(workspace, "stress_regimes"))
+    model = RegimeModel(**save_model(workspace, "stress_regimes", fit(histories)._asdict()))
 
     @F.pandas_udf("array<double>")
     def probabilities(batch: pd.Series) -> pd.Series:
-        return pd.Series([p for part in _parts(batch) for p in _forward_backward(model, part)[0]])
+        parts = batched(batch, _PANELS_AT_ONCE)
+        return pd.Series([p for part in parts for p in _forward_backward(model, part)[0]])
 
     months = F.arrays_zip(
         F.col("dates").alias("month_start"), F.col("values").alias("stress"), "probability"
@@ -108,7 +109,8 @@ def fit(histories: DataFrame) -> RegimeModel:
 def _expected_sums(histories: DataFrame, model: RegimeModel) -> Row:
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([_forward_backward(model, p)[1] for p in _parts(batch["values"])])
+            parts = batched(batch["values"], _PANELS_AT_ONCE)
+            yield pd.DataFrame([_forward_backward(model, part)[1] for part in parts])
 
     sums = histories.select("values").mapInPandas(expect, ", ".join(f"{s} double" for s in _SUMS))
     return sums.agg(*[F.sum(name).alias(name) for name in _SUMS]).first()
@@ -133,13 +135,8 @@ def _update(model: RegimeModel, sums: Row) -> RegimeModel:
     )
 
 
-def _parts(histories: pd.Series) -> Iterator[list[np.ndarray]]:
-    for start in range(0, len(histories), _PANELS_AT_ONCE):
-        yield list(histories.iloc[start : start + _PANELS_AT_ONCE])
-
-
 def _forward_backward(
-    model: RegimeModel, histories: list[np.ndarray]
+    model: RegimeModel, histories: Sequence[np.ndarray]
 ) -> tuple[list[np.ndarray], list[float]]:
     """Each month's probability of stress, and the sums named in ``_SUMS``.
 

@@ -53,7 +53,9 @@ def requested_sources(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     return whole.unionByName(listed).distinct()
 
 
-def catalog_requests(catalog: DataFrame, series_arg: str = ALL_SOURCES, run_id: int = 0) -> DataFrame:
+def catalog_requests(
+    catalog: DataFrame, series_arg: str = ALL_SOURCES, run_id: int = 0
+) -> DataFrame:
     """The requests of one run over all panels: for ``ALL`` sources, or for a list of any ids."""
     if series_arg == ALL_SOURCES:
         sources = catalog.select("source_id")

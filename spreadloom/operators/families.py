@@ -7,8 +7,6 @@ spreads over the cluster and no pair of panels is ever shuffled month by month.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
@@ -24,6 +22,9 @@ BLOCK_PANELS = 256
 MIN_COMMON_MONTHS = 12
 LINK_CORRELATION = 0.6
 
+# Below this share of the sum of squares, a difference of sums has too few digits left.
+_LEAST_SCATTER = 1e-3
+
 
 def family_members(moves: DataFrame, panels: DataFrame) -> DataFrame:
     """One row per known panel with monthly moves: its ``family_id`` and the moves as arrays."""
@@ -80,7 +81,8 @@ def comovement_groups(
         members.select(F.col("panel_id").alias("node"))
         .join(degrees, "node", "left")
         .join(component_roots(reports.where("node != parent")), "node", "left")
-        .selectExpr("node AS panel_id", "nvl(parent, node) AS group_id", "nvl(n_links, 0) AS n_links")
+        .selectExpr("node AS panel_id", "nvl(parent, node) AS group_id", "n_links")
+        .fillna({"n_links": 0})
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = salted_lookup(grouped, sizes, ["group_id"], "panel_id")
@@ -102,32 +104,27 @@ def _tiles(members: DataFrame, block_panels: int) -> GroupedData:
 
 
 def _tile_correlations(tile: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """The row positions, common months and correlation of the tile's pairs with enough months."""
+    """The row positions, common months and correlation of the tile's pairs with enough months.
+
+    Matrix products give every pair's sums over its common months. The rare pair whose variance
+    nearly cancels out of those sums is computed again from its own months.
+    """
     months, columns = np.unique(np.concatenate(list(tile["dates"])), return_inverse=True)
     rows = np.repeat(np.arange(len(tile)), [len(dates) for dates in tile["dates"]])
-    moves, is_known = np.zeros((len(tile), len(months))), np.zeros((len(tile), len(months)), bool)
-    moves[rows, columns], is_known[rows, columns] = np.concatenate(list(tile["values"])), True
+    moves, known = np.zeros((2, len(tile), len(months)))
+    moves[rows, columns], known[rows, columns] = np.concatenate(list(tile["values"])), 1
 
-    overlap = is_known.astype(np.float32) @ is_known.T.astype(np.float32)
+    overlap, sums, squares = known @ known.T, moves @ known.T, moves**2 @ known.T
     blocks = tile["block"].to_numpy()
     is_own = np.add.outer(blocks, blocks) == tile["low"].iloc[0] + tile["high"].iloc[0]
-    first, second = np.nonzero(np.triu(is_own & (overlap >= MIN_COMMON_MONTHS), 1))
-    correlation = np.empty(len(first))
-    for part in _slices(len(first)):
-        a, b = first[part], second[part]
-        correlation[part] = _pearson(moves[a], moves[b], is_known[a] & is_known[b])
-    return first, second, overlap[first, second].astype(np.int64), correlation
-
-
-def _pearson(x: np.ndarray, y: np.ndarray, is_common: np.ndarray) -> np.ndarray:
-    """Row-wise correlation over the common columns; NaN where either side does not vary there."""
-    n = is_common.sum(axis=1)
-    x, y = ((v - (np.vecdot(v, is_common) / n)[:, None]) * is_common for v in (x, y))
-    x_std, y_std = np.sqrt(np.vecdot(x, x) / n), np.sqrt(np.vecdot(y, y) / n)
-    scale = np.where(np.minimum(x_std, y_std) > NOISE, x_std * y_std, np.nan)
-    return np.vecdot(x, y) / n / scale
-
-
-def _slices(length: int, size: int = 256) -> Iterator[slice]:
-    """Pairs are taken a few hundred at a time, so that their matrices stay in the cache."""
-    return (slice(start, start + size) for start in range(0, length, size))
+    a, b = np.nonzero(np.triu(is_own & (overlap >= MIN_COMMON_MONTHS), 1))
+    scatter = squares - sums**2 / np.maximum(overlap, 1)
+    scatter[scatter <= np.maximum(_LEAST_SCATTER * squares, overlap * NOISE**2)] = np.nan
+    products = (moves @ moves.T)[a, b] - sums[a, b] * sums[b, a] / overlap[a, b]
+    correlation = products / np.sqrt(scatter[a, b] * scatter[b, a])
+    for pair in np.flatnonzero(np.isnan(correlation) & (squares[a, b] * squares[b, a] > 0)):
+        both = [a[pair], b[pair]]
+        common = moves[both][:, known[both].all(axis=0)]
+        if common.std(axis=1).min() > NOISE:
+            correlation[pair] = np.corrcoef(common)[0, 1]
+    return a, b, overlap[a, b].astype(np.int64), correlation.clip(-1, 1)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.functions.panel import count_present, has, stack_rows, value_of
+from spreadloom.functions.panel import count_present, has, value_of
 from spreadloom.operators.panel import is_complete
 from spreadloom.operators.runs import number_rows, runs
 from spreadloom.series import RATING_BUCKETS, UNIT_SYMBOLS, columns_of, unit_factor
@@ -39,15 +39,15 @@ def last_common_values(panel: DataFrame) -> DataFrame:
 
 
 def check_ladder(panel: DataFrame) -> DataFrame:
-    """Judge the order of each panel's buckets on their last common row, which is kept alongside."""
+    """Check the order of each panel's buckets on their last common row, which is kept alongside."""
     first_breach = F.get(breaches(), 0)["better_bucket"]
     n_buckets = count_present(RATING_BUCKETS)
-    can_judge = (n_buckets >= 2) & F.col("obs_date").isNotNull()
+    has_verdict = (n_buckets >= 2) & F.col("obs_date").isNotNull()
     return last_common_values(panel).withColumns(
         {
             "n_buckets": n_buckets,
             "check_date": F.col("obs_date"),
-            "is_ordered": F.when(can_judge, first_breach.isNull()),
+            "is_ordered": F.when(has_verdict, first_breach.isNull()),
             "first_breach": first_breach,
         }
     )

@@ -127,7 +127,7 @@ def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
     def surprise(count: Column, chance: float) -> Column:
         return F.when(count > 0, count * F.ln(count / (n_tested * chance))).otherwise(0.0)
 
-    kupiec = 2 * (surprise(n_breaches, 1 - confidence) + surprise(n_tested - n_breaches, confidence))
+    log_ratio = surprise(n_breaches, 1 - confidence) + surprise(n_tested - n_breaches, confidence)
     return (
         rolling.with_moments(moves, ["move"], keys=SERIES_KEYS)
         .withColumns({"limit": limit, "limit_before": F.lag(limit).over(history)})
@@ -138,7 +138,7 @@ def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
             F.count_if(F.col("move") > F.col("limit_before") + NOISE).alias("n_breaches"),
         )
         .where(n_tested > 0)
-        .withColumn("kupiec", kupiec)
+        .withColumn("kupiec", 2 * log_ratio)
     )
 
 
@@ -148,7 +148,7 @@ def _by_metric(
     fields: Callable[[str], Mapping[str, Column]],
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per panel row and metric with a value, with the ``fields`` of that metric's column."""
+    """One row per panel row and metric with a value, with the ``fields`` of its column."""
     rows = stack_rows({"metric": m, "value": value_of(m), **fields(m.lower())} for m in metrics)
     long = panel.select("panel_id", "obs_date", *keep, rows).where(F.col("value").isNotNull())
     first = ["panel_id", "metric", "obs_date"]

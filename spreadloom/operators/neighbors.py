@@ -36,6 +36,7 @@ def year_profiles(observations: DataFrame, series: str = "IG_OAS") -> DataFrame:
     """
     age = F.months_between(month_start(last_fetch_day(observations)), "month_start")
     close = F.col("close_value")
+    scaled = F.transform("months.close_value", lambda c: (c - F.col("mean")) / F.col("deviation"))
     return materialize(
         monthly_closes(observations, [series])
         .withColumn("age", age)
@@ -47,7 +48,7 @@ def year_profiles(observations: DataFrame, series: str = "IG_OAS") -> DataFrame:
             F.stddev_pop(close).alias("deviation"),
         )
         .where((F.size("months") == PROFILE_MONTHS) & (F.col("deviation") > 0))
-        .selectExpr("panel_id", "transform(months.close_value, c -> (c - mean) / deviation) AS profile")
+        .select("panel_id", scaled.alias("profile"))
     )
 
 

@@ -142,8 +142,8 @@ def values_as_of(requests: DataFrame, aligned: DataFrame) -> DataFrame:
         }
         for name in STANDARD_SERIES
     )
-    answered = salted_lookup(asked, answers.where("is_asked"), ["panel_id", "obs_date"], "request_id")
-    return answered.select("request_id", values).where("is_present").drop("is_present")
+    found = salted_lookup(asked, answers.where("is_asked"), ["panel_id", "obs_date"], "request_id")
+    return found.select("request_id", values).where("is_present").drop("is_present")
 
 
 def _lookup(table: dict[str, float], key: str) -> Column:

@@ -164,7 +164,7 @@ def unit_slips(observations: DataFrame) -> DataFrame:
 
 
 def revision_profile(observations: DataFrame) -> DataFrame:
-    """How often and by how much values get revised, by series and by their age when last fetched."""
+    """How often the next fetch revises a value, by series and by how old the value was."""
     age = F.datediff("previous_snapshot", "obs_date")
     band = F.greatest(*[F.when(age >= days, days).otherwise(0) for days in AGE_BANDS])
     size = F.abs(F.col("new_value") - F.col("old_value"))
@@ -190,14 +190,14 @@ def snapshots_in_force(observations: DataFrame) -> DataFrame:
     rows = usable_rows(observations).withColumn("bit", series_bit())
     fetches = rows.groupBy("panel_id", F.col("snapshot_date").alias("known_on")).agg(*last_dates)
     until_then = so_far(order="known_on")
-    as_of_date = F.greatest(*[F.last(s, ignorenulls=True).over(until_then) for s in STANDARD_SERIES])
+    ends = [F.last(s, ignorenulls=True).over(until_then) for s in STANDARD_SERIES]
     newest = [
         F.max(F.when(F.col(s).isNotNull(), F.col("known_on"))).over(until_then).alias(s)
         for s in STANDARD_SERIES
     ]
     snapshots = stack_rows({"bit": mask_of(s), "snapshot_date": F.col(s)} for s in STANDARD_SERIES)
     return (
-        fetches.select("panel_id", "known_on", as_of_date.alias("as_of_date"), *newest)
+        fetches.select("panel_id", "known_on", F.greatest(*ends).alias("as_of_date"), *newest)
         .select("panel_id", "known_on", "as_of_date", snapshots)
         .groupBy(*FETCH_KEYS, "known_on", "as_of_date")
         .agg(F.bit_or("bit").alias("series_mask"))

@@ -94,17 +94,16 @@ def with_moments(
 
     The mean and deviation are null while the frame has fewer than ``min_values``.
     """
-    aggregates = {}
-    for c in columns:
-        aggregates |= {f"{c}_n": (F.count, [c]), c: (F.avg, [c]), f"{c}_{c}": (F.var_pop, [c])}
-    moments = {}
+    moments = []
     for c in columns:
         is_enough = F.col(f"{c}_n") >= min_values
-        moments[f"{c}_n"] = F.col(f"{c}_n")
-        moments[f"{c}_mean"] = F.when(is_enough, _merged_mean(c))
-        moments[f"{c}_std"] = F.when(is_enough, F.sqrt(_merged_covariance(c, c)))
-    halves = _with_weights(_with_halves(rows, aggregates, frame, keys), columns)
-    return halves.select(*rows.columns, *[value.alias(name) for name, value in moments.items()])
+        moments += [
+            F.col(f"{c}_n"),
+            F.when(is_enough, _merged_mean(c)).alias(f"{c}_mean"),
+            F.when(is_enough, F.sqrt(_merged_covariance(c, c))).alias(f"{c}_std"),
+        ]
+    halves = _with_halves(rows, _moment_aggregates(columns), frame, keys)
+    return _with_weights(halves, columns).select(*rows.columns, *moments)
 
 
 def zscore_of(column: str) -> Column:
@@ -134,9 +133,9 @@ def with_extremes(
     """Add ``<column>_high`` and ``<column>_low`` over the frame, skipping nulls."""
     aggregates, extremes = {}, []
     for c in columns:
-        for name, within, across in [(f"{c}_high", F.max, F.greatest), (f"{c}_low", F.min, F.least)]:
-            aggregates[name] = (within, [c])
-            extremes.append(across(f"_head_{name}", f"_tail_{name}").alias(name))
+        aggregates |= {f"{c}_high": (F.max, [c]), f"{c}_low": (F.min, [c])}
+        extremes.append(F.greatest(f"_head_{c}_high", f"_tail_{c}_high").alias(f"{c}_high"))
+        extremes.append(F.least(f"_head_{c}_low", f"_tail_{c}_low").alias(f"{c}_low"))
     return _with_halves(rows, aggregates, frame, keys).select(*rows.columns, *extremes)
 
 
@@ -153,9 +152,7 @@ def move_correlation(
     pairs = rows.select(*keys, "obs_date", x.alias("x"), y.alias("y")).withColumns(
         {"x": F.expr("if(y IS NULL, NULL, x)"), "y": F.expr("if(x IS NULL, NULL, y)")}
     )
-    aggregates = {"x_y": (F.covar_pop, ["x", "y"])}
-    for c in "xy":
-        aggregates |= {f"{c}_n": (F.count, [c]), c: (F.avg, [c]), f"{c}_{c}": (F.var_pop, [c])}
+    aggregates = {**_moment_aggregates(["x", "y"]), "x_y": (F.covar_pop, ["x", "y"])}
     merged = (
         _with_weights(_with_halves(pairs, aggregates, frame, keys), ["x", "y"])
         .where(F.col("x_n") >= min_pairs)
@@ -172,6 +169,14 @@ def move_correlation(
     )
 
 
+def _moment_aggregates(columns: Sequence[str]) -> Aggregates:
+    """Each column's count ``<c>_n``, mean ``<c>`` and covariance with itself ``<c>_<c>``."""
+    aggregates = {}
+    for c in columns:
+        aggregates |= {f"{c}_n": (F.count, [c]), c: (F.avg, [c]), f"{c}_{c}": (F.var_pop, [c])}
+    return aggregates
+
+
 def _with_halves(
     rows: DataFrame, aggregates: Aggregates, frame: Frame, keys: Sequence[str]
 ) -> DataFrame:

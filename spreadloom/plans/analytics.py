@@ -77,7 +77,8 @@ def recession_spread_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RECESSION_SPREAD_STATS_SQL = f"""{sql.OBSERVED},
 recessions AS ({sql.runs("spreads", "panel_id", sql.IN_RECESSION)}),
-calm AS (SELECT panel_id, metric, avg(value) FILTER (usrec <= 0.5) AS level FROM metrics GROUP BY ALL),
+calm AS (
+    SELECT panel_id, metric, avg(value) FILTER (usrec <= 0.5) AS level FROM metrics GROUP BY ALL),
 inside AS (
     SELECT *, max(value) OVER (PARTITION BY panel_id, metric, span_start) AS peak
     FROM metrics JOIN recessions USING (panel_id)
@@ -123,7 +124,8 @@ def max_widening(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MAX_WIDENING_SQL = f"""{sql.OBSERVED},
 rises AS (
-    SELECT panel_id, series, obs_date AS peak_date, min(value) OVER w AS low, value - low AS widening
+    SELECT panel_id, series, obs_date AS peak_date, min(value) OVER w AS low,
+        value - low AS widening
     FROM quotes WHERE series IN ({sql.CREDIT})
     WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),

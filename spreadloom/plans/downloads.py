@@ -34,8 +34,8 @@ def fetch_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 FETCH_SNAPSHOTS_SQL = rf"""
 WITH listed AS (
-    SELECT run_id, regexp_replace(
-        unnest(string_split(series_arg, ',')), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS source_id
+    SELECT run_id, regexp_replace(unnest(string_split(series_arg, ',')),
+        '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS source_id
     FROM fetch_runs WHERE series_arg <> 'ALL'),
 asked AS (
     FROM listed WHERE source_id <> ''

@@ -1,4 +1,4 @@
-"""Queries on the raw store: choosing, parsing, auditing and archiving files, and building on them."""
+"""Queries on the raw store: choosing, parsing, auditing, archiving and building on its files."""
 
 from __future__ import annotations
 
@@ -82,7 +82,8 @@ named AS (
     SELECT panel_id, unnest([series, series || '_Z90']) AS column_name FROM present)
 SELECT *,
     list_position([{sql.STANDARD}, 'HY_IG_SPREAD', 'BAA_10Y_SPREAD', 'TWOS_TENS', 'IG_OAS_Z90',
-        'HY_OAS_Z90', 'HY_IG_SPREAD_Z90', 'BAA_10Y_SPREAD_Z90', 'TWOS_TENS_Z90'], column_name) AS ord,
+        'HY_OAS_Z90', 'HY_IG_SPREAD_Z90', 'BAA_10Y_SPREAD_Z90', 'TWOS_TENS_Z90'],
+        column_name) AS ord,
     CASE WHEN ord = 7 THEN 'flag' WHEN ord > 14 THEN 'zscore' ELSE 'rate' END AS kind
 FROM named WHERE ord IS NOT NULL"""
 
@@ -134,7 +135,8 @@ WITH daily AS (
     WHERE file_name = source_id || regexp_extract(file_name, '_\d{8}\.csv$')
         AND file_name <> source_id),
 numbered AS (
-    SELECT *, count_if(is_change) OVER (PARTITION BY source_id ORDER BY file_name) AS run FROM daily)
+    SELECT *, count_if(is_change) OVER (PARTITION BY source_id ORDER BY file_name) AS run
+    FROM daily)
 SELECT source_id, min(file_name) AS first_file, max(file_name) AS last_file, count(*) AS n_files,
     strlen(content) AS n_bytes, sha256(content) AS sha256, n_bytes * (n_files - 1) AS bytes_saved
 FROM numbered GROUP BY source_id, run, content"""

@@ -145,7 +145,7 @@ FROM held JOIN dated USING (panel_id) LEFT JOIN ends USING (panel_id, series) GR
 
 
 def calendar_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The holes in each series, judged by its own rhythm."""
+    """The holes in each series, measured against its own rhythm."""
     return quality.gaps(quotes(read_observations(spark, sf_dir)))
 
 

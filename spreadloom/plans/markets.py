@@ -67,8 +67,8 @@ def market_sector_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MARKET_SECTOR_ROLLUP_SQL = f"""{sql.OBSERVED},
 latest AS (
-    SELECT panel_id, series, market AS m, coalesce(nullif(lower(trim(sector, ' ')), ''), 'unknown') AS s,
-        arg_max(value, obs_date) AS value
+    SELECT panel_id, series, arg_max(value, obs_date) AS value, market AS m,
+        coalesce(nullif(lower(trim(sector, ' ')), ''), 'unknown') AS s
     FROM quotes JOIN panels USING (panel_id) WHERE series IN ('IG_OAS', 'HY_OAS') GROUP BY ALL)
 SELECT CASE grouping(m, s) WHEN 0 THEN 'sector' WHEN 1 THEN 'market' ELSE 'total' END AS grain,
     coalesce(m, '(all)') AS market, coalesce(s, '(all)') AS sector, series, count(*) AS n_panels,

@@ -100,7 +100,8 @@ def convert_units(spark: SparkSession, sf_dir: str, unit: str = "bps") -> DataFr
 
 
 CONVERT_UNITS_SQL = f"""{sql.OBSERVED}
-SELECT * REPLACE ({sql.each("{column} * 100 AS {column}", [*RATE_SERIES, *SPREADS])}) FROM spreads"""
+SELECT * REPLACE ({sql.each("{column} * 100 AS {column}", [*RATE_SERIES, *SPREADS])})
+FROM spreads"""
 
 
 def save_and_reload_panel(spark: SparkSession, sf_dir: str) -> DataFrame:

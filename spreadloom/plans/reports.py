@@ -206,7 +206,8 @@ asked AS (
 SELECT request_id, chart, series, n_points, low_value * factor AS low_value,
     high_value * factor AS high_value, end_value * factor AS end_value,
     CASE WHEN shade AND chart <> 'spread' THEN n_spans ELSE 0 END AS n_spans
-FROM asked JOIN digests USING (panel_id, range_label), (VALUES ('main'), ('spread'), ('ladder')) c(chart)
+FROM asked JOIN digests USING (panel_id, range_label),
+    (VALUES ('main'), ('spread'), ('ladder')) c(chart)
 WHERE factor IS NOT NULL AND CASE
     WHEN series = 'HY_IG_SPREAD' THEN chart = 'spread'
     WHEN series IN ({sql.BUCKETS})

@@ -101,7 +101,8 @@ extended_summary AS (
 summary AS (FROM extended_summary WHERE ord <= 5),
 rungs AS (
     SELECT *, lead(series) OVER w AS worse_bucket, lead(value) OVER w AS worse_value
-    FROM (SELECT *, list_position([{BUCKETS}], series) AS rung FROM cells WHERE series IN ({BUCKETS}))
+    FROM (SELECT *, list_position([{BUCKETS}], series) AS rung FROM cells)
+    WHERE series IN ({BUCKETS})
     WINDOW w AS (PARTITION BY panel_id, obs_date ORDER BY rung)),
 quotes AS (FROM newest WHERE value IS NOT NULL),
 closes AS (
@@ -127,7 +128,9 @@ held AS (SELECT DISTINCT panel_id, series FROM newest),
 {_PANEL_STEPS}"""
 
 
-def from_files(stores: str = "SELECT 0 AS store, * FROM snapshot_files", key: str = "panel_id") -> str:
+def from_files(
+    stores: str = "SELECT 0 AS store, * FROM snapshot_files", key: str = "panel_id"
+) -> str:
     """A ``WITH`` clause that parses raw files and builds the panels, each ``store`` on its own."""
     return rf"""WITH
 files AS (

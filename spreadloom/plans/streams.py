@@ -40,7 +40,8 @@ LATEST_VALUES_SQL = f"""{sql.PUBLISHED}
 SELECT panel_id, series, obs_date, value, update_id, lag(obs_date) OVER w AS previous_date,
     value - lag(value) OVER w AS change
 FROM standing WHERE value IS NOT NULL
-WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date) QUALIFY lead(obs_date) OVER w IS NULL"""
+WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date)
+QUALIFY lead(obs_date) OVER w IS NULL"""
 
 
 def stream_live_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def stream_live_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
 LIVE_SPREAD_SQL = f"""{sql.PUBLISHED},
 days AS (SELECT DISTINCT panel_id, obs_date FROM standing WHERE series IN ('IG_OAS', 'HY_OAS')),
 known AS (FROM standing WHERE value IS NOT NULL)
-SELECT d.panel_id, d.obs_date, hy.value AS hy_oas, ig.value AS ig_oas, hy_oas - ig_oas AS hy_ig_spread
+SELECT d.panel_id, d.obs_date, hy.value AS hy_oas, ig.value AS ig_oas,
+    hy_oas - ig_oas AS hy_ig_spread
 FROM days d
     ASOF LEFT JOIN (FROM known WHERE series = 'HY_OAS') hy
         ON d.panel_id = hy.panel_id AND d.obs_date >= hy.obs_date

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ def for_each_name(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             results = (row for name in batch.itertuples(index=False) for row in errand(*name))
-            while rows := list(islice(results, _ROWS_PER_BATCH)):
+            for rows in batched(results, _ROWS_PER_BATCH):
                 yield pd.DataFrame(rows)
 
     tasks = tasks or names.sparkSession.sparkContext.defaultParallelism

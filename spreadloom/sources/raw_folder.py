@@ -31,7 +31,7 @@ def list_sources(spark: SparkSession, root: str) -> DataFrame:
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingDataError(f"there is no raw store at {root}")
     entries = file_system.get_file_info(fs.FileSelector(base))
-    ids = [(_unescape(entry.base_name),) for entry in entries if entry.type == fs.FileType.Directory]
+    ids = [(_unescape(entry.base_name),) for entry in entries if not entry.is_file]
     return spark.createDataFrame(ids, "source_id string")
 
 

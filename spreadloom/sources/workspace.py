@@ -36,4 +36,5 @@ class Workspace:
         """The folders of old versions, of all tables, that a retention rule may remove."""
         markers = [f"{self.folder}/{depth}/[0-9]*-*/_SUCCESS" for depth in ("*", "*/*")]
         tables = {p.rsplit("/", 2)[0] for m in markers for p in matching_paths(self.spark, m)}
-        return [old for path in sorted(tables) for old in CommitFolder(self.spark, path).superseded()]
+        folders = [CommitFolder(self.spark, path) for path in sorted(tables)]
+        return [old for folder in folders for old in folder.superseded()]

@@ -49,7 +49,7 @@ class SnapshotIngest(StreamJob):
             files = files.unionByName(self.choices.read(), allowMissingColumns=True)
         newcomers = choose_files(files).where(F.col("content").isNotNull())
         parsed = source_series(newcomers).persist()
-        rows = parsed.where(~F.col("has_repeats")).select("source_id", F.inline("points"), "file_name")
+        rows = parsed.where("NOT has_repeats").select("source_id", F.inline("points"), "file_name")
         try:
             self.table.replace(rows, cleared=parsed)
             self.choices.replace(parsed.select(*FILE_KEYS))

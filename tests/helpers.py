@@ -104,7 +104,8 @@ def exact_profiles(folder):
     closes = exact_rows(
         folder,
         """FROM closes WHERE series = 'IG_OAS' AND date_diff(
-            'month', month_start, (SELECT max(snapshot_date) FROM observations)) BETWEEN 1 AND 12""",
+            'month', month_start, (SELECT max(snapshot_date) FROM observations)
+        ) BETWEEN 1 AND 12""",
     )
     paths = closes.pivot(index="panel_id", columns="month_start", values="close_value")
     paths = paths[(paths.count(axis=1) == 12) & (paths.nunique(axis=1) > 1)]

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, the damaged text too, is made up for the tests."""
+"""Small input tables full of awkward rows and damaged text, all made up for the tests."""
 
 import math
 import random
@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 
 from spreadloom.series import RATING_BUCKETS, STANDARD_SERIES, kind_of
-from spreadloom.sources.inputs import SCHEMAS
 from tests.helpers import arrow_table, csv_text, day, moment, snapshot
 
 PANEL_IDS = [-3, 0, *range(1, 13), 2**53 + 1]
@@ -27,7 +26,8 @@ ODD_CONTENTS = [
     "DATE,X\n2024-01-01,1\n2024-01-02,.\n2024-01-01,1\n2024-01-01,\n",
     "DATE,X\n0000-01-01,1\n2024-02-30,1\n2024-06,1\n20240105,1\n２０２４-01-01,1\n1969-12-31,125e-2\n",
     "DATE,X\n2024-01-01,1\r",
-    csv_text("NA", "NaN", "inf", "1e999", "1.5d", "0x1A", "+.5", "-0", "1e-999", " . ", "\t1", "e5"),
+    csv_text("NA", "NaN", "inf", "1e999", "1.5d"),
+    csv_text("0x1A", "+.5", "-0", "1e-999", " . ", "\t1", "e5"),
 ]
 
 
@@ -48,11 +48,6 @@ def write_odd_tables(folder):
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
 
-def write_empty_tables(folder):
-    for name in SCHEMAS:
-        pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
-
-
 def _with_repeats(chance, rows):
     rows = rows + chance.sample(rows, len(rows) // 10) + [rows[0]] * (len(rows) // 2)
     chance.shuffle(rows)
@@ -62,8 +57,9 @@ def _with_repeats(chance, rows):
 def _panels(chance):
     sectors = [None, "", "  ", "Banks", " BANKS ", "banks\t", "unknown", "(all)", "Énergie"]
     markets = ["North", "north", "North ", "(all)"]
+    families = [None, 1, 1, 2]
     return [
-        (panel_id, None, chance.choice(markets), chance.choice(sectors), chance.choice([None, 1, 1, 2]))
+        (panel_id, None, chance.choice(markets), chance.choice(sectors), chance.choice(families))
         for panel_id in [*PANEL_IDS[1:], 99]
     ]
 
@@ -99,8 +95,8 @@ def _values(chance, series, dates, cycle):
         elif style == "flat":
             values[obs_date] = 0.1
         else:
-            spike = 500 * (chance.random() < 0.002)
-            values[obs_date] = round(level + cycle[obs_date.month] + chance.gauss(0, 0.2) + spike, 2)
+            noise = 500 * (chance.random() < 0.002) + chance.gauss(0, 0.2)
+            values[obs_date] = round(level + cycle[obs_date.month] + noise, 2)
     return values
 
 
@@ -129,7 +125,8 @@ def _updates(chance):
             days=4 * chance.randint(-2, 30), microseconds=chance.choice([0, 0, 1, 500_000])
         )
         delay = timedelta(seconds=chance.choice([-2.5, -1, 3600, 3600.000001, 400_000]))
-        value = chance.choice(NOT_NUMBERS) if chance.random() < 0.1 else round(chance.gauss(2, 1), 2)
+        is_missing = chance.random() < 0.1
+        value = chance.choice(NOT_NUMBERS) if is_missing else round(chance.gauss(2, 1), 2)
         rows.append(
             (
                 update_id,
@@ -187,7 +184,9 @@ def _files(chance):
         for name in sorted(set(chance.sample(names, chance.randint(1, len(names))))):
             content = content if chance.random() < 0.5 else _content(chance)
             rows.append((source, name, content, moment(chance.randint(-99, 99))))
-    return rows + [("B", "B_backup.csv", csv_text(1, 2), moment(0)), ("", "_1.csv", "a,b", moment(0))]
+    rows.append(("B", "B_backup.csv", csv_text(1, 2), moment(0)))
+    rows.append(("", "_1.csv", "a,b", moment(0)))
+    return rows
 
 
 def _runs(chance):

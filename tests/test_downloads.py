@@ -54,9 +54,9 @@ def test_live_downloads_are_stored_byte_for_byte_beside_failures(spark, workspac
 def test_storing_the_same_responses_again_changes_nothing(spark, workspace):
     raw = store.SnapshotStore(workspace)
     raw.put(raw_files(spark, ("A", "A_20250701.csv", "zzz"), ("B", "B_20250630.csv", "kept")))
-    responses = [response(1, "A", 9, "late"), response(2, "A", 1, "x"), response(3, "B", 1, "", 500)]
+    rows = [response(1, "A", 9, "late"), response(2, "A", 1, "x"), response(3, "B", 1, "", 500)]
     for _ in range(2):
-        raw.merge(table(spark, "fetch_responses", responses))
+        raw.merge(table(spark, "fetch_responses", rows))
         assert rows_of(raw.files.read(), "file_name", "content") == [
             ("A_20250701.csv", "late"),
             ("B_20250630.csv", "kept"),

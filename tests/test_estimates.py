@@ -110,10 +110,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
 
 
 def test_market_percentiles_are_within_one_percent_and_keep_their_order(spark, tables):
-    quotes = exact_rows(
-        tables,
-        f"FROM quotes JOIN panels USING (panel_id) WHERE series IN ({sql.CREDIT}) ORDER BY obs_date",
-    )
+    statement = f"FROM quotes JOIN panels USING (panel_id) WHERE series IN ({sql.CREDIT})"
+    quotes = exact_rows(tables, statement).sort_values("obs_date")
     found = pandas_of(market_queries.approx_market_percentile(spark, tables))
     latest = quotes.groupby(["panel_id", "series"]).value.last()
     assert list(found.sort_values(["panel_id", "series"]).current_value) == list(latest)
@@ -156,8 +154,8 @@ def test_the_search_holds_up_with_small_blocks_and_a_crowd_of_copies(spark, coun
 def test_medians_are_exact_within_and_across_bins(spark):
     chance = random.Random(4)
     groups = [
-        [chance.choice([-1e9, -1.0, 0.0, 1.0, 1 + chance.random() * 1e-5, 7.5]) for _ in range(size)]
-        for size in [*range(1, 30), 500, 501]
+        [chance.choice([-1e9, -1.0, 0.0, 1.0, 1 + chance.random() * 1e-5, 7.5]) for _ in range(n)]
+        for n in [*range(1, 30), 500, 501]
     ]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
     counts = table(spark, "key int, value double", rows).groupBy("key", "value").count()
@@ -178,6 +176,16 @@ def test_families_split_into_many_tiles_give_the_same_results(spark, sample_dir)
     )
 
 
+def test_correlations_keep_their_digits_under_a_steep_trend(spark):
+    wiggles = np.random.default_rng(1).normal(0, 1e-6, (2, 24))
+    moves = [wiggles[0] + 100, wiggles[1], np.full(24, 100.1), np.zeros(24)]
+    rows = [(n, 1, list(range(24)), values.tolist()) for n, values in enumerate(moves)]
+    schema = "panel_id bigint, family_id bigint, dates array<int>, values array<double>"
+    found = families.correlations(spark.createDataFrame(rows, schema))
+    expected = [np.corrcoef(moves[0] - 100, moves[1])[0, 1], *[None] * 5]
+    assert [row[-1] for row in rows_of(found)] == pytest.approx(expected)
+
+
 def test_long_shuffled_chains_end_at_their_least_node(spark):
     chains = [random.Random(n).sample(range(n, n + 60), 60) for n in (-30, 100)]
     edges = [(max(pair), min(pair)) for chain in chains for pair in pairwise(chain)]

@@ -70,7 +70,8 @@ def test_panels_that_cannot_be_built_are_reported_while_the_others_go_on(spark,
     entries = [(1, "GOOD", "IG_OAS"), (2, "GOOD", "IG_OAS"), (2, "TWICE", "HY_OAS")]
     hopeless = [(3, "PAGE", "IG_OAS"), (3, "NO_FILES", "HY_OAS")]
     panels.build(workspace, catalog_of(spark, *entries, *hopeless), chosen)
-    assert rows_of(workspace.table("panel_problems").read(), "panel_id", "problem", "source_id") == [
+    problems = workspace.table("panel_problems").read()
+    assert rows_of(problems, "panel_id", "problem", "source_id") == [
         (2, "repeated_date", "TWICE"),
         (3, "no_usable_file", None),
     ]
@@ -112,14 +113,14 @@ def test_an_update_on_demand_leaves_other_panels_as_they_were(spark, workspace,
     rows = [response(1, "A", 1, csv_text(5, first_day=9)), response(2, "B", 1, "x", run_id=2)]
     told = refresh.on_demand(workspace, catalog, runs, table(spark, "fetch_responses", rows))
     assert rows_of(told) == [(1, 1, 1, 1, day(1), 1, day(9), 1)]
-    saved = rows_of(panels.saved_panel(workspace).read(), "panel_id", "obs_date", "ig_oas", "hy_oas")
-    assert saved == [(1, day(9), 5.0, None), (2, day(1), 1.0, 1.0)]
+    saved = panels.saved_panel(workspace).read().select("panel_id", "obs_date", "ig_oas", "hy_oas")
+    assert rows_of(saved) == [(1, day(9), 5.0, None), (2, day(1), 1.0, 1.0)]
     assert rows_of(workspace.table("update_warnings").read(), "source_id") == [("DOWN",)]
 
 
 def test_catching_up_resumes_at_the_first_night_not_on_record(spark, workspace, catalog):
-    twice = csv_text(1) + f"{day(1)},1"
-    rows = [response(1, "A", 1, csv_text(2, 2)), response(2, "A", 25, None), response(3, "A", 49, twice)]
+    bodies = [csv_text(2, 2), None, csv_text(1) + f"{day(1)},1"]
+    rows = [response(night, "A", 24 * night, body) for night, body in enumerate(bodies)]
     first, second, third = (date(2025, 7, n) for n in (1, 2, 3))
 
     def new_start():

@@ -1,4 +1,4 @@
-"""Models: the rows they score, their accuracy on held-out rows, and tables too small to learn from."""
+"""Models: the rows they score, their held-out accuracy, and tables too small to learn from."""
 
 import numpy as np
 import pytest
@@ -72,7 +72,8 @@ def test_the_nowcast_beats_the_carried_value(spark, tables, sample_dir):
             WINDOW w AS (PARTITION BY panel_id ORDER BY obs_date))
         SELECT * EXCLUDE since FROM pairs p WHERE 2 = (
             SELECT count(DISTINCT series) FROM quotes q
-            WHERE q.panel_id = p.panel_id AND q.obs_date <= since AND series IN ('DGS10', 'IG_OAS'))""",
+            WHERE q.panel_id = p.panel_id AND q.obs_date <= since
+                AND series IN ('DGS10', 'IG_OAS'))""",
     )
     if tables == sample_dir:
         test = pairs[pairs.split == "test"]
@@ -100,9 +101,9 @@ def test_forecast_intervals_cover_about_four_in_five(spark, tables, sample_dir):
 
 
 FORECASTS = {
-    "recession": lambda w, rows: forecasts.recession_probability(w, filled_panel(rows)),
-    "baa_nowcast": lambda w, rows: forecasts.baa_nowcast(w, align(rows)),
-    "spread_forecast": lambda w, rows: forecasts.spread_forecast(w, monthly_closes(rows, ["HY_OAS"])),
+    "recession": lambda w, o: forecasts.recession_probability(w, filled_panel(o)),
+    "baa_nowcast": lambda w, o: forecasts.baa_nowcast(w, align(o)),
+    "spread_forecast": lambda w, o: forecasts.spread_forecast(w, monthly_closes(o, ["HY_OAS"])),
 }
 
 
@@ -118,7 +119,11 @@ def test_held_out_rows_do_not_bear_on_the_saved_model(spark, workspace, odd_dir,
 
 @pytest.mark.parametrize(
     ("name", "column", "neutral"),
-    [("recession", "probability", 0.5), ("baa_nowcast", "estimate", 5), ("spread_forecast", "forecast", 3)],
+    [
+        ("recession", "probability", 0.5),
+        ("baa_nowcast", "estimate", 5),
+        ("spread_forecast", "forecast", 3),
+    ],
 )
 def test_without_training_rows_a_model_is_neutral(spark, workspace, name, column, neutral):
     recent = observed(spark, DGS10=[2], DGS2=[1], IG_OAS=[1], HY_OAS=[3], BAA_YIELD=[5, 6])
@@ -127,7 +132,7 @@ def test_without_training_rows_a_model_is_neutral(spark, workspace, name, column
 
 def test_ladder_factors_diagonalise_each_market_covariance(spark, tables):
     moves = exact_rows(tables, "FROM moves JOIN panels USING (panel_id)")
-    vectors = moves.pivot(index=["market", "panel_id", "month_start"], columns="series", values="step")
+    vectors = moves.set_index(["market", "panel_id", "month_start", "series"]).step.unstack()
     pools = vectors[list(RATING_BUCKETS)].dropna().clip(-1, 1).groupby("market")
     found = pandas_of(models.ladder_factors(spark, tables)).sort_values("component")
     assert set(found.market) == {market for market, pool in pools if len(pool) >= 24} != set()
@@ -157,8 +162,8 @@ def test_panels_lie_nearest_to_the_centre_of_their_own_cluster(spark, tables):
 def test_rare_shapes_beside_a_crowd_leave_no_cluster_empty(spark, workspace, shapes):
     paths = [[10.0**-shape] * 12 for shape in range(shapes)]
     rows = list(enumerate(paths + paths[:1] * 200))
-    found = clusters.cluster_panels(workspace, table(spark, "panel_id bigint, profile array<double>", rows))
-    assert found.count() == len(rows)
+    profiles = table(spark, "panel_id bigint, profile array<double>", rows)
+    assert clusters.cluster_panels(workspace, profiles).count() == len(rows)
     assert workspace.table("models/cluster_centres").read().count() == min(shapes, 5)
 
 

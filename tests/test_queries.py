@@ -45,7 +45,7 @@ def compare(spark, name, folder):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir):
-    """Start all selected comparisons at once: small Spark jobs mostly wait, so they overlap well."""
+    """Start all selected comparisons at once: small Spark jobs mostly wait, and overlap well."""
     folders = {"sample": sample_dir, "odd": odd_dir}
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

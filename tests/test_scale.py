@@ -52,7 +52,10 @@ def plan_of(spark, sample_dir):
             all_queries()[name](spark, sample_dir).explain()
         return text.getvalue()
 
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, large):
         yield explain
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import batched
 
 import pytest
 
@@ -48,7 +49,8 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 def test_fields_survive_any_quoting_that_the_csv_module_writes(spark):
     chance = random.Random(3)
-    fields = [["".join(chance.choices('a,"é \\', k=chance.randrange(5))) for _ in "xyz"] for _ in range(400)]
+    texts = ["".join(chance.choices('a,"é \\', k=chance.randrange(5))) for _ in range(1200)]
+    fields = list(batched(texts, 3))
     text = io.StringIO()
     csv.writer(text).writerows([["x", "y", "DATE"], *fields[:200]])
     csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(fields[200:])
@@ -103,6 +105,7 @@ def test_names_from_the_data_cannot_lead_out_of_the_folder(spark, tmp_path):
 
 
 def test_a_source_without_a_folder_has_no_files_but_a_missing_store_is_an_error(spark, tmp_path):
-    assert raw_folder.list_files(table(spark, "source_id string", [("A",)]), str(tmp_path)).isEmpty()
+    sources = table(spark, "source_id string", [("A",)])
+    assert raw_folder.list_files(sources, str(tmp_path)).isEmpty()
     with pytest.raises(MissingDataError):
         raw_folder.list_sources(spark, str(tmp_path / "nowhere"))

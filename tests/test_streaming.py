@@ -104,7 +104,8 @@ def test_unusable_updates_are_quarantined_with_their_reason(workspace):
     job = updates.UpdateLog(workspace)
     deliver(job, [update(1, "DGS2", 1, None), update(2, "DGS2", None, 1.0), update(3, "X", 1, 1.0)])
     assert rows_of(job.log(), "update_id") == [(1,)]
-    assert rows_of(job.quarantine(), "update_id", "reason") == [(2, "no_date"), (3, "unknown_series")]
+    reasons = rows_of(job.quarantine(), "update_id", "reason")
+    assert reasons == [(2, "no_date"), (3, "unknown_series")]
 
 
 def test_only_a_better_file_replaces_a_series(workspace):
