@@ -126,6 +126,7 @@ def _stream(args: Namespace) -> None:
     job = STREAM_JOBS[args.job](_workspace(args))
     if args.once:
         job.drain(args.inbox, args.files_per_batch)
+        job.read().show(truncate=False)
     else:
         job.start(job.follow(args.inbox, args.files_per_batch)).awaitTermination()
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import years_before
@@ -26,6 +26,12 @@ def value_of(name: str) -> Column:
     return F.col(name.lower())
 
 
+def held_by(table: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the named series and metrics for which a wide table has a column."""
+    columns = set(table.columns)
+    return [name for name in names if name.lower() in columns]
+
+
 def mask_of(*names: str) -> int:
     """The bits of all the standard series behind the named columns."""
     return sum(1 << STANDARD_SERIES.index(series) for series in inputs_of(*names))

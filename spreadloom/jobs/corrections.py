@@ -53,7 +53,9 @@ class CorrectedValues:
     def _changed_rows(self, updates: DataFrame) -> DataFrame:
         """The winners that neither their series' snapshot nor a stored update supersedes."""
         order = F.struct("published_at", "update_id")
-        stored = self.values.read().select(*POINT_KEYS, "snapshot_date", order.alias("stored"))
+        # Updates concern recent dates, so most of the history need not enter the join.
+        in_reach = F.col("obs_date") >= updates.agg(F.min("obs_date")).scalar()
+        stored = self.values.read(F.col("snapshot_date"), order.alias("stored")).where(in_reach)
         bases = self.bases.read().withColumnRenamed("snapshot_date", "base_date")
         predates_base = F.col("published_at").cast("date") < F.col("base_date")
         action = F.when(F.col("snapshot_date").isNull(), "inserted").otherwise("updated")

@@ -14,7 +14,7 @@ from spreadloom.operators import catalog as catalogs
 from spreadloom.operators.panel import align, complete_panel, forward_fill, usable_rows
 from spreadloom.operators.revisions import panel_changes
 from spreadloom.series import PANEL_COLUMNS, columns_of
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 from spreadloom.sources.saved import SavedTable
 from spreadloom.sources.workspace import Workspace
 
@@ -97,7 +97,7 @@ def rebuild(
 def load_or_build(workspace: Workspace, observations: DataFrame) -> DataFrame:
     """Each panel as it is ``saved`` or, if it is not, ``built`` on the fly without saving it."""
     table = saved_panel(workspace)
-    saved = table.read() if table.exists() else None
+    saved = table.read_if_saved()
     if (saved is None or saved.isEmpty()) and usable_rows(observations).isEmpty():
         raise MissingDataError("there is neither a saved panel nor raw data to build one from")
     aligned = align(observations)

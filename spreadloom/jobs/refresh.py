@@ -15,7 +15,7 @@ from spreadloom.jobs.report import Report, publish_report
 from spreadloom.jobs.store import SnapshotStore, report_failures
 from spreadloom.operators import downloads
 from spreadloom.operators.catalog import standard_entries
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def on_demand(
         lambda: store.merge(downloads.last_answers(responses).join(asked, "run_id", "left_semi")),
         lambda: workspace.table("update_warnings").overwrite(outcomes.where(~is_ok)),
     )
-    before = table.read() if table.exists() else None
+    before = table.read_if_saved()
     after = panels.rebuild(workspace, catalog, store.chosen.read(), asked).rows
     counts = outcomes.groupBy("run_id").agg(
         F.count_if(is_ok).alias("n_fetched"), F.count_if(~is_ok).alias("n_failed")

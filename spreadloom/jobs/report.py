@@ -13,7 +13,7 @@ from spreadloom.jobs.parallel import side_by_side
 from spreadloom.operators import requests as views
 from spreadloom.operators.charts import REPORT_CHARTS, Chart, chart_points, shaded_spans
 from spreadloom.operators.summary import summarize
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
 # The header of the published summary file, by column.

@@ -49,7 +49,7 @@ class SnapshotStore:
 def store_downloads(workspace: Workspace, responses: DataFrame) -> DataFrame:
     """Merge downloads into the store and list it, each file ``kept``, ``replaced`` or ``added``."""
     store = SnapshotStore(workspace)
-    before = store.files.read() if store.files.exists() else None
+    before = store.files.read_if_saved()
     written = store.merge(responses)
     earlier = written.limit(0) if before is None else before
     actions = written.select(*FILE_KEYS).join(

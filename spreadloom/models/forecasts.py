@@ -18,7 +18,7 @@ from spreadloom.models import linear
 from spreadloom.models.storage import save_model
 from spreadloom.operators.panel import forward_fill
 from spreadloom.operators.resample import adjacent_month, month_ends
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
 RECESSION_TEST_FROM = date(2022, 1, 1)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import clip
 from spreadloom.functions.panel import PANEL_KEYS, SERIES_KEYS
 from spreadloom.models.storage import save_model
-from spreadloom.operators.recursive import pack_series
+from spreadloom.operators.panel import pack_series
 from spreadloom.operators.runs import number_rows, runs
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
 MAX_PASSES = 50

@@ -17,8 +17,8 @@ from spreadloom.functions.panel import (
     stack_rows,
     value_of,
 )
-from spreadloom.operators.panel import with_as_of_date
 from spreadloom.operators.runs import number_rows, runs
+from spreadloom.operators.selection import with_as_of_date
 from spreadloom.series import GRADES, RATING_BUCKETS, range_years, unit_factor
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.panel import stack_rows
 from spreadloom.operators.joins import salted_lookup
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

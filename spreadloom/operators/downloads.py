@@ -1,12 +1,11 @@
-"""What was asked of the remote service, what it answered, and which sources keep failing."""
+"""What was asked of the remote service, what it answered, and which files come of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import hour_start
-from spreadloom.functions.panel import so_far, stack_rows
 from spreadloom.operators.snapshots import FALLBACK_NAME, FILE_KEYS
 
 ALL_SOURCES = "ALL"
@@ -163,73 +162,3 @@ def hourly_health(responses: DataFrame) -> DataFrame:
             F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("n_bytes"),
         )
     )
-
-
-def failure_streaks(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per source that ever failed: its longest and its current streak, and the panels it feeds.
-
-    A shared source is fetched by any number of runs, so its responses are never put in one order.
-    Streaks are found minute by minute, and only one digest per minute is chained afterwards. A
-    streak is identified by the number of successes before it.
-    """
-    successes_so_far = F.sum("n_ok").over(so_far(["source_id"], "minute"))
-    ends = stack_rows(
-        [
-            {"streak": F.col("so_far") - F.col("n_ok"), "length": F.col("leading")},
-            {"streak": F.col("so_far"), "length": F.col("trailing")},
-        ]
-    )
-    source = Window.partitionBy("source_id")
-    totals = {
-        "n_attempts": F.sum(F.col("n_ok") + F.col("n_failed")).over(source),
-        "n_failed": F.sum("n_failed").over(source),
-        "longest_inside": F.max("longest_inside").over(source),
-        "last_success": F.max("last_success").over(source),
-    }
-    streaks = (
-        _minute_digests(responses)
-        .withColumn("so_far", successes_so_far)
-        .withColumns(totals)
-        .where(F.col("n_failed") > 0)
-        .select("source_id", *totals, ends)
-        .groupBy("source_id", *totals, "streak")
-        .agg(F.sum("length").alias("length"))
-        .groupBy("source_id", *totals)
-        .agg(F.max("length").alias("longest"), F.max_by("length", "streak").alias("current_streak"))
-    )
-    readers = catalog.groupBy("source_id").agg(F.count_distinct("panel_id").alias("n_panels"))
-    return streaks.join(readers, "source_id", "left").select(
-        "source_id",
-        "n_attempts",
-        "n_failed",
-        F.greatest("longest", "longest_inside").alias("longest_streak"),
-        "current_streak",
-        "last_success",
-        F.coalesce("n_panels", F.lit(0)).alias("n_panels"),
-    )
-
-
-def _minute_digests(responses: DataFrame) -> DataFrame:
-    """Per source and minute: the failures before its first success, after its last, and between."""
-    moment, is_ok = F.col("fetched_at"), F.col("is_ok")
-    minute = (F.unix_date(fetch_day()).cast("long") * 24 + F.hour(moment)) * 60 + F.minute(moment)
-    in_minute = Window.partitionBy("source_id", "minute").orderBy("fetched_at", "response_id")
-    streak, length = F.col("streak"), F.col("length")
-    return (
-        attempts(responses)
-        .select("source_id", "fetched_at", "response_id", "is_ok")
-        .distinct()
-        .withColumn("minute", minute)
-        .withColumn("streak", F.count_if(is_ok).over(in_minute))
-        .groupBy("source_id", "minute", "streak")
-        .agg(F.count_if(~is_ok).alias("length"), F.max(F.when(is_ok, fetch_day())).alias("day"))
-        .groupBy("source_id", "minute")
-        .agg(
-            F.max(streak).alias("n_ok"),
-            F.sum(length).alias("n_failed"),
-            F.sum(F.when(streak == 0, length).otherwise(0)).alias("leading"),
-            F.max_by(F.when(streak > 0, length).otherwise(0), streak).alias("trailing"),
-            F.max(length).alias("longest_inside"),
-            F.max("day").alias("last_success"),
-        )
-    )

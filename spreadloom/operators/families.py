@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import NOISE, denoise
 from spreadloom.operators.components import component_roots
 from spreadloom.operators.joins import salted_lookup
-from spreadloom.operators.recursive import pack_series
-from spreadloom.sources.folders import materialize
+from spreadloom.operators.panel import pack_series
+from spreadloom.shared import materialize
 
 BLOCK_PANELS = 256
 MIN_COMMON_MONTHS = 12

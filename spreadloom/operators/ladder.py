@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.panel import count_present, has, value_of
-from spreadloom.operators.panel import is_complete
 from spreadloom.operators.runs import number_rows, runs
+from spreadloom.operators.selection import is_complete
 from spreadloom.series import RATING_BUCKETS, UNIT_SYMBOLS, columns_of, unit_factor
 
 # How far, in percent, a better rating may lie above the next one before it counts as a breach.

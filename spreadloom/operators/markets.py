@@ -1,4 +1,4 @@
-"""Views across panels: rankings, roll-ups and distributions by market.
+"""Views across panels: rankings, roll-ups and indices by market.
 
 A market may hold a third of all panels, so none is ever sorted or gathered in one task.
 """
@@ -7,29 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import NOISE, clip
-from spreadloom.functions.panel import SERIES_KEYS, all_rows, so_far, stack_rows
-from spreadloom.operators.joins import salted_lookup
-from spreadloom.operators.panel import latest_value, to_long, usable_rows, with_as_of_date
+from spreadloom.functions.panel import SERIES_KEYS, so_far, stack_rows
+from spreadloom.operators.medians import exact_medians
+from spreadloom.operators.panel import latest_value, usable_rows
 from spreadloom.operators.resample import adjacent_month, month_ends
 from spreadloom.operators.rolling import with_zscores
-from spreadloom.series import CREDIT_SPREADS, GRADES, RATE_SERIES, STRETCHED_Z
-from spreadloom.sources.folders import materialize
-
-QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-
-# Quantile sketches misplace a value by at most one part in this many of their rows.
-SKETCH_ACCURACY = 2000
-PERCENTILE_STEPS = 400
-# 2**14 registers give distinct counts a standard error of 0.8 percent.
-HLL_PRECISION = 14
+from spreadloom.operators.selection import with_as_of_date
+from spreadloom.series import GRADES, STRETCHED_Z
+from spreadloom.shared import materialize
 
 _ALL = "(all)"
-_BINS_PER_LOG_UNIT = 4096
 
 
 def with_market(rows: DataFrame, panels: DataFrame, *others: Column | str) -> DataFrame:
@@ -96,34 +87,6 @@ def sector_rollup(latest: DataFrame, panels: DataFrame) -> DataFrame:
     )
 
 
-def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``n_values`` and exact ``median_value``, from the ``count`` of each ``value``.
-
-    Spark's own ``median`` gathers a whole group in one task. Here a histogram of narrow bins shows
-    where the middle lies, and only the one or two bins there are put in order.
-    """
-    value, count = F.col("value"), F.col("count")
-    bins = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    binned = counts.withColumn("bin", bins)
-    before, total = F.col("before"), F.col("total")
-    holds_middle = (2 * before <= total) & (total <= 2 * (before + count))
-    middle_bins = (
-        binned.groupBy(*keys, "bin")
-        .agg(F.sum(count).alias("count"))
-        .withColumn("before", F.sum(count).over(so_far(keys, "bin")) - count)
-        .withColumn("total", F.sum(count).over(all_rows(keys, "bin")))
-        .where(holds_middle)
-        .drop("count")
-    )
-    return (
-        binned.join(middle_bins, [*keys, "bin"])
-        .withColumn("before", before + F.sum(count).over(so_far([*keys, "bin"], "value")) - count)
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.max(total).alias("n_values"), F.avg(value).alias("median_value"))
-    )
-
-
 def stress_breadth(panel: DataFrame, panels: DataFrame) -> DataFrame:
     """Per market and month, the share of panels whose high-yield premium ended it stretched."""
     z = F.col("hy_ig_spread_z90")
@@ -184,55 +147,3 @@ def spread_index(closes: DataFrame, panels: DataFrame, base: float = 100.0) -> D
         (F.col("median_value") - 1).alias("median_move"),
         level.alias("index_level"),
     )
-
-
-def yearly_quantiles(aligned: DataFrame, panels: DataFrame) -> DataFrame:
-    """Estimated quantiles of each rate per market and year, from mergeable sketches."""
-    keys = ["market", "series", "obs_year"]
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), SKETCH_ACCURACY)
-    named = [F.get("estimates", index).alias(name) for index, name in enumerate(QUANTILES)]
-    placed = with_market(aligned, panels).withColumn("obs_year", F.year("obs_date"))
-    return (
-        to_long(placed, RATE_SERIES, keep=["market", "obs_year"])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
-        .select(*keys, "n_values", *named)
-    )
-
-
-def market_percentiles(latest: DataFrame, aligned: DataFrame, panels: DataFrame) -> DataFrame:
-    """The estimated rank of each current value among all of its market's values of that series."""
-    keys = ["market", "series"]
-    steps = F.lit((np.arange(PERCENTILE_STEPS) + 0.5) / PERCENTILE_STEPS)
-    grid = F.percentile_approx("value", steps, SKETCH_ACCURACY)
-    pools = to_long(with_market(aligned, panels), CREDIT_SPREADS, keep=["market"]).groupBy(*keys)
-    pools = pools.agg(F.count("*").alias("n_pool"), grid.alias("grid"))
-    passed = F.size(F.filter("grid", lambda point: point <= F.col("value")))
-    return salted_lookup(with_market(latest, panels), pools, keys, "panel_id").select(
-        *SERIES_KEYS,
-        "market",
-        F.col("value").alias("current_value"),
-        "n_pool",
-        (passed / PERCENTILE_STEPS).alias("percentile"),
-    )
-
-
-def store_coverage(observations: DataFrame) -> DataFrame:
-    """Estimated distinct panels and points per series and year, and per series over ``all`` years.
-
-    The table is sketched once by year; the totals are unions of those sketches.
-    """
-    sketched = {"approx_panels": "panel_id", "approx_points": F.xxhash64("panel_id", "obs_date")}
-    return (
-        observations.groupBy("series", F.year("obs_date").alias("year"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[F.hll_sketch_agg(item, HLL_PRECISION).alias(c) for c, item in sketched.items()],
-        )
-        .withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
-        .groupBy("series", "period")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in sketched],
-        )
-    )

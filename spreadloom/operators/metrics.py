@@ -18,7 +18,7 @@ from spreadloom.functions.panel import (
     value_of,
 )
 from spreadloom.operators import rolling
-from spreadloom.operators.panel import with_as_of_date
+from spreadloom.operators.selection import with_as_of_date
 from spreadloom.series import HEADLINE_METRICS, RANGE_YEARS, columns_of
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.dates import month_start
 from spreadloom.operators.markets import last_fetch_day
 from spreadloom.operators.resample import monthly_closes
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 
 PROFILE_MONTHS = 12
 CURVES = 16

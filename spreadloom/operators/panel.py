@@ -8,9 +8,7 @@ then do a panel's rows meet in one task for the ordered steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import add, and_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +19,7 @@ from spreadloom.functions.panel import (
     PANEL_KEYS,
     SERIES_KEYS,
     all_rows,
-    has,
-    in_last_years,
-    legend_label,
+    held_by,
     mask_of,
     series_bit,
     so_far,
@@ -31,17 +27,7 @@ from spreadloom.functions.panel import (
     value_of,
 )
 from spreadloom.operators.rolling import with_zscores
-from spreadloom.series import (
-    HEADLINE_METRICS,
-    PANEL_COLUMNS,
-    RANGE_YEARS,
-    SPREADS,
-    STANDARD_SERIES,
-    columns_of,
-    kind_of,
-    range_years,
-    unit_factor,
-)
+from spreadloom.series import HEADLINE_METRICS, PANEL_COLUMNS, SPREADS, STANDARD_SERIES, columns_of
 
 
 def usable_rows(rows: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
@@ -71,7 +57,7 @@ def sightings(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES)
 def last_sightings(rows: DataFrame) -> DataFrame:
     """Fold sightings to one row per panel and date, keeping each series' most recent one."""
     latest = []
-    for c in columns_of(_held(rows, STANDARD_SERIES)):
+    for c in columns_of(held_by(rows, STANDARD_SERIES)):
         latest.append(F.expr(f"max_by({c}, {c}_seen) FILTER (WHERE {c}_seen IS NOT NULL) AS {c}"))
         latest.append(F.expr(f"max({c}_seen) FILTER (WHERE {c}_seen IS NOT NULL) AS {c}_seen"))
     return rows.groupBy("panel_id", "obs_date").agg(*latest)
@@ -79,7 +65,7 @@ def last_sightings(rows: DataFrame) -> DataFrame:
 
 def newest_snapshots(days: DataFrame) -> DataFrame:
     """Of the last sightings, keep those that were made in their series' newest snapshot."""
-    bits = {name.lower(): mask_of(name) for name in _held(days, STANDARD_SERIES)}
+    bits = {name.lower(): mask_of(name) for name in held_by(days, STANDARD_SERIES)}
     mask = " + ".join(f"if({c}_newest IS NULL, 0, {bit})" for c, bit in bits.items())
     return (
         _with_newest(days)
@@ -122,7 +108,7 @@ def pivot_series(
 def forward_fill(panel: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
     """Carry each series' last known value forward without limit; leading nulls stay."""
     earlier = so_far(keys)
-    columns = columns_of(_held(panel, STANDARD_SERIES))
+    columns = columns_of(held_by(panel, STANDARD_SERIES))
     return panel.withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
 
 
@@ -132,7 +118,7 @@ def with_spreads(panel: DataFrame, spreads: Mapping[str, tuple[str, str]] = SPRE
         {
             name.lower(): value_of(first) - value_of(second)
             for name, (first, second) in spreads.items()
-            if len(_held(panel, (first, second))) == 2
+            if len(held_by(panel, (first, second))) == 2
         }
     )
 
@@ -182,66 +168,16 @@ def quotes(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) ->
     return to_long(align(observations, series), series)
 
 
-def with_as_of_date(panel: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
-    """Add the panel's last date, which anchors every trailing window."""
-    return panel.withColumn("as_of_date", F.max("obs_date").over(all_rows(keys)))
-
-
-def trailing_window(panel: DataFrame, label: str, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
-    """Keep each panel's last ``1Y``, ``3Y``, ``5Y`` or ``20Y``; other labels are refused."""
-    return with_as_of_date(panel, keys).where(in_last_years(range_years(label)))
-
-
-def with_range_label(window: DataFrame) -> DataFrame:
-    """Name, for each row of a trailing window, the shortest window that holds it."""
-    labels = [F.when(in_last_years(years), label) for label, years in RANGE_YEARS.items()]
-    return window.withColumn("range_label", F.coalesce(*labels))
-
-
-def is_complete(names: Sequence[str]) -> Column:
-    """Whether a row has a value in every named column that its panel has."""
-    return reduce(and_, [~has(name) | value_of(name).isNotNull() for name in names])
-
-
-def select_series(panel: DataFrame, requested: Sequence[str]) -> DataFrame:
-    """The requested columns in long form, numbered in request order within each panel.
-
-    Names that are unknown, or that a panel lacks, are passed over; null values keep their row.
-    """
-    names = [name for name in _held(panel, dict.fromkeys(requested)) if name in PANEL_COLUMNS]
-    if not names:
-        return select_series(panel, _held(panel, PANEL_COLUMNS)).limit(0)
-    counted = [has(name).cast("int") for name in names]
-    chosen = stack_rows(
-        {
-            "series": name,
-            "place": reduce(add, counted[: index + 1]),
-            "label": legend_label(F.lit(name)),
-            "value": value_of(name),
-            "is_present": has(name),
-        }
-        for index, name in enumerate(names)
-    )
-    rows = panel.select("panel_id", "obs_date", chosen, is_complete(names).alias("is_complete"))
-    return rows.where("is_present").drop("is_present")
-
-
-def convert_units(panel: DataFrame, unit: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Show columns in ``Percent`` or ``bps``: the named ones that exist, or else all rates."""
-    factor = unit_factor(unit)
-    if factor == 1.0:
-        return panel
-    if names is None:
-        names = [name for name in PANEL_COLUMNS if kind_of(name) == "rate"]
-    return panel.withColumns({c: F.col(c) * factor for c in columns_of(_held(panel, names))})
+def pack_series(
+    rows: DataFrame, date: str, value: str, keys: Sequence[str] = SERIES_KEYS
+) -> DataFrame:
+    """One row per series, with its ``dates`` and ``values`` as arrays in date order."""
+    points = F.sort_array(F.collect_list(F.struct(date, value))).alias("points")
+    packed = rows.groupBy(*keys).agg(points)
+    return packed.selectExpr(*keys, f"points.{date} AS dates", f"points.{value} AS values")
 
 
 def _with_newest(days: DataFrame) -> DataFrame:
     panel = all_rows()
-    columns = columns_of(_held(days, STANDARD_SERIES))
+    columns = columns_of(held_by(days, STANDARD_SERIES))
     return days.withColumns({f"{c}_newest": F.max(f"{c}_seen").over(panel) for c in columns})
-
-
-def _held(panel: DataFrame, names: Iterable[str]) -> list[str]:
-    columns = set(panel.columns)
-    return [name for name in names if name.lower() in columns]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import NOISE
 from spreadloom.functions.panel import SERIES_KEYS, by_date, has, stack_rows, value_of
 from spreadloom.series import STANDARD_SERIES
-from spreadloom.sources.folders import materialize
+from spreadloom.shared import materialize
 
 GAP_FACTOR = 5
 SPIKE_FACTOR = 10.0

@@ -6,7 +6,7 @@ sees Arrow batches of such rows, so Python is entered once per batch and not onc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -16,21 +16,13 @@ from pyspark.sql.types import StructType
 
 from spreadloom.functions.numbers import NOISE, denoise, finite
 from spreadloom.functions.panel import SERIES_KEYS
+from spreadloom.operators.panel import pack_series
 
 DECAY = 0.94
 CLIP_DEVIATIONS = 3.0
 SEGMENT_PENALTY = 2.0
 
 
-def pack_series(
-    rows: DataFrame, date: str, value: str, keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
-    """One row per series, with its ``dates`` and ``values`` as arrays in date order."""
-    points = F.sort_array(F.collect_list(F.struct(date, value))).alias("points")
-    packed = rows.groupBy(*keys).agg(points)
-    return packed.selectExpr(*keys, f"points.{date} AS dates", f"points.{value} AS values")
-
-
 def smooth(quotes: DataFrame, decay: float = DECAY) -> DataFrame:
     """Each value with its series' exponentially weighted level and volatility of moves."""
 

@@ -21,8 +21,8 @@ from spreadloom.functions.panel import (
 )
 from spreadloom.operators.charts import line_figures, span_counts
 from spreadloom.operators.joins import salted_lookup
-from spreadloom.operators.panel import with_as_of_date
 from spreadloom.operators.runs import number_rows
+from spreadloom.operators.selection import with_as_of_date
 from spreadloom.series import (
     CREDIT_SPREADS,
     GRADES,

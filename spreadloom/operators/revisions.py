@@ -19,6 +19,7 @@ from spreadloom.functions.panel import (
     all_rows,
     by_date,
     has,
+    held_by,
     mask_of,
     series_bit,
     so_far,
@@ -68,7 +69,7 @@ def compare_snapshots(rows: DataFrame, steps: DataFrame) -> DataFrame:
     A row counts as the new side of the step into its snapshot and as the old side of the step out
     of it. One aggregation then pairs the sides, in place of an outer self-join.
     """
-    series = [name for name in STANDARD_SERIES if name.lower() in rows.columns]
+    series = held_by(rows, STANDARD_SERIES)
     keys = [*FETCH_KEYS, "obs_date", "previous_snapshot", "age"]
     sides = stack_rows(
         [

@@ -22,7 +22,7 @@ from spreadloom.functions.panel import (
     stack_rows,
     value_of,
 )
-from spreadloom.operators.panel import with_as_of_date
+from spreadloom.operators.selection import with_as_of_date
 from spreadloom.series import (
     HEADLINE_METRICS,
     RANGE_YEARS,

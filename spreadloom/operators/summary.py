@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import whole_bps
 from spreadloom.functions.panel import PANEL_KEYS, has, stack_rows, value_of
-from spreadloom.operators.panel import trailing_window
+from spreadloom.operators.selection import trailing_window
 from spreadloom.series import RATING_BUCKETS, unit_factor
 
 # The rows of the summary, top to bottom, with their display labels.

@@ -8,6 +8,7 @@ from spreadloom.jobs import panels, refresh, store
 from spreadloom.operators import downloads
 from spreadloom.operators.catalog import align_entries, resolve_entries
 from spreadloom.operators.panel import complete_panel
+from spreadloom.operators.streaks import failure_streaks
 from spreadloom.plans import sql
 from spreadloom.sources.inputs import read_input
 from spreadloom.sources.service import recorded_service
@@ -82,7 +83,7 @@ FROM fetch_runs LEFT JOIN attempts USING (run_id) GROUP BY ALL"""
 
 def fetch_failure_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sources that keep failing, and how many panels are left running on their old data."""
-    return downloads.failure_streaks(*_inputs(spark, sf_dir, "fetch_responses", "series_catalog"))
+    return failure_streaks(*_inputs(spark, sf_dir, "fetch_responses", "series_catalog"))
 
 
 FETCH_FAILURE_STREAKS_SQL = f"""WITH {_ATTEMPTS},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadloom.operators import families, markets, neighbors
+from spreadloom.operators import families, markets, neighbors, sketches
 from spreadloom.operators.panel import align
 from spreadloom.operators.resample import monthly_closes, monthly_moves
 from spreadloom.plans import sql
@@ -144,13 +144,13 @@ FROM reach GROUP BY panel_id"""
 def approx_spread_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated percentile bands of every rate, by market and year."""
     rates = align(read_observations(spark, sf_dir), RATE_SERIES)
-    return markets.yearly_quantiles(rates, _panels(spark, sf_dir))
+    return sketches.yearly_quantiles(rates, _panels(spark, sf_dir))
 
 
 def approx_market_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each panel's current spreads stand in the whole history of its market, estimated."""
     observations = read_observations(spark, sf_dir)
-    return markets.market_percentiles(
+    return sketches.market_percentiles(
         markets.latest_quotes(observations, CREDIT_SPREADS),
         align(observations, CREDIT_SPREADS),
         _panels(spark, sf_dir),
@@ -159,7 +159,7 @@ def approx_market_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_store_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated numbers of panels and distinct points in all snapshots, by series and year."""
-    return markets.store_coverage(read_observations(spark, sf_dir))
+    return sketches.store_coverage(read_observations(spark, sf_dir))
 
 
 def approx_similar_panels(spark: SparkSession, sf_dir: str) -> DataFrame:

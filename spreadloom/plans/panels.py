@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.jobs import panels as panel_jobs
-from spreadloom.operators import metrics, panel, resample
+from spreadloom.operators import metrics, panel, resample, selection
 from spreadloom.plans import sql
 from spreadloom.plans.common import SAVED_THROUGH, read_filled_panel, read_observations
 from spreadloom.series import RATE_SERIES, SPREADS, STANDARD_SERIES, ZSCORES, columns_of
@@ -67,8 +67,8 @@ ROLLING_ZSCORE_SQL = f"{sql.OBSERVED} SELECT panel_id, obs_date, COLUMNS('_z90$'
 
 def trailing_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each panel's last twenty years, every row marked with the shortest window that holds it."""
-    window = panel.trailing_window(read_filled_panel(spark, sf_dir), "20Y")
-    return panel.with_range_label(window).select(*ROW_KEYS, "range_label", *SERIES_COLUMNS)
+    window = selection.trailing_window(read_filled_panel(spark, sf_dir), "20Y")
+    return selection.with_range_label(window).select(*ROW_KEYS, "range_label", *SERIES_COLUMNS)
 
 
 TRAILING_WINDOWS_SQL = f"""{sql.OBSERVED}
@@ -82,7 +82,7 @@ def select_series(
     requested: tuple[str, ...] = ("BBB_OAS", "CCC_OAS", "IG_OAS", "DGS5"),
 ) -> DataFrame:
     """The requested series of every panel in long form, with the complete rows marked."""
-    return panel.select_series(read_filled_panel(spark, sf_dir), requested)
+    return selection.select_series(read_filled_panel(spark, sf_dir), requested)
 
 
 SELECT_SERIES_SQL = f"""{sql.OBSERVED},
@@ -95,7 +95,7 @@ FROM cells JOIN requested USING (series) WINDOW w AS (PARTITION BY panel_id, obs
 
 def convert_units(spark: SparkSession, sf_dir: str, unit: str = "bps") -> DataFrame:
     """Whole panels with all rates and spreads in basis points."""
-    converted = panel.convert_units(read_filled_panel(spark, sf_dir), unit)
+    converted = selection.convert_units(read_filled_panel(spark, sf_dir), unit)
     return converted.select(*ROW_KEYS, *SERIES_COLUMNS, *columns_of(SPREADS))
 
 

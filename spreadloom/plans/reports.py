@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadloom.jobs import report
 from spreadloom.jobs.panels import saved_panel
 from spreadloom.operators import charts, ladder, requests, runs, summary
-from spreadloom.operators.panel import align, complete_panel, last_rows, trailing_window
+from spreadloom.operators.panel import align, complete_panel, last_rows
+from spreadloom.operators.selection import trailing_window
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_filled_panel, read_observations
 from spreadloom.series import RATING_BUCKETS, RECESSION

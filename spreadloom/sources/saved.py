@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadloom.errors import MissingDataError
-from spreadloom.sources.folders import matching_paths
+from spreadloom.shared import matching_paths
 
 COMPACT_AFTER = 16
 
@@ -121,6 +121,9 @@ class SavedTable(CommitFolder):
             rows = rows.join(newest, self.keys, "left").where(is_standing).select(rows.columns)
         return self._visible(rows)
 
+    def read_if_saved(self) -> DataFrame | None:
+        return self.read() if self.exists() else None
+
     def compact(
         self, fold: Callable[[DataFrame], DataFrame] | None = None, after: int = COMPACT_AFTER
     ) -> None:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from spreadloom.operators.downloads import REQUEST_KEYS, last_answers
 from spreadloom.operators.joins import salted_lookup
+from spreadloom.shared import materialize
 from spreadloom.sources.errands import for_each_name
-from spreadloom.sources.folders import materialize
 
 Service = Callable[[DataFrame], DataFrame]
 

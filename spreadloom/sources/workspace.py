@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from spreadloom.sources.folders import matching_paths, scratch_folder
+from spreadloom.shared import matching_paths, scratch_folder
 from spreadloom.sources.saved import CommitFolder, SavedCsv, SavedTable
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from spreadloom.jobs import store
 from spreadloom.operators import downloads
+from spreadloom.operators.streaks import failure_streaks
 from spreadloom.sources import service
 from spreadloom.sources.inputs import read_input
 from tests.helpers import catalog_of, csv_text, raw_files, response, rows_of, table
@@ -89,7 +90,7 @@ def test_streaks_are_chained_correctly_across_minutes(spark):
             rows.append(response(len(rows), f"{source:02}", hour, None if is_failure else "x"))
         streaks = [len(list(run)) for is_failure, run in groupby(failed) if is_failure]
         expected.append((f"{source:02}", max(streaks), streaks[-1] if failed[-1] else 0))
-    found = downloads.failure_streaks(table(spark, "fetch_responses", rows), catalog_of(spark))
+    found = failure_streaks(table(spark, "fetch_responses", rows), catalog_of(spark))
     assert rows_of(found, "source_id", "longest_streak", "current_streak") == expected
 
 

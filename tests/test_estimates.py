@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spreadloom.operators import families, markets, neighbors, recursive
+from spreadloom.operators import families, neighbors, recursive, sketches
 from spreadloom.operators.components import component_roots
+from spreadloom.operators.medians import exact_medians
 from spreadloom.operators.resample import monthly_moves
 from spreadloom.plans import analytics, sql
 from spreadloom.plans import markets as market_queries
@@ -102,9 +103,9 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
     )
     found = pandas_of(market_queries.approx_spread_quantiles(spark, tables))
     for row in found.merge(pools, on=keys, how="outer", validate="1:1").itertuples():
-        estimates = [getattr(row, name) for name in markets.QUANTILES]
+        estimates = [getattr(row, name) for name in sketches.QUANTILES]
         assert row.n_values == len(row.pool) and estimates == sorted(estimates)
-        for estimate, share in zip(estimates, markets.QUANTILES.values()):
+        for estimate, share in zip(estimates, sketches.QUANTILES.values()):
             assert (row.pool < estimate).mean() <= share + 0.005
             assert (row.pool <= estimate).mean() >= share - 0.005
 
@@ -159,7 +160,7 @@ def test_medians_are_exact_within_and_across_bins(spark):
     ]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
     counts = table(spark, "key int, value double", rows).groupBy("key", "value").count()
-    medians = rows_of(markets.exact_medians(counts, ["key"]), "key", "median_value")
+    medians = rows_of(exact_medians(counts, ["key"]), "key", "median_value")
     assert medians == [(key, np.median(values)) for key, values in enumerate(groups)]
 
 

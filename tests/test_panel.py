@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from spreadloom.operators import panel
+from spreadloom.operators import panel, selection
 from spreadloom.operators.summary import summarize
 from spreadloom.plans.common import read_observations
 from tests.helpers import assert_same_table, day, observed, rows_of, snapshot, table
@@ -71,20 +71,22 @@ def test_filling_again_changes_nothing(spark, odd_dir):
 def test_last_rows_are_the_ends_of_the_filled_panels(spark, odd_dir):
     observations = read_observations(spark, odd_dir)
     shortcut = panel.last_rows(observations)
-    ends = panel.with_as_of_date(panel.filled_panel(observations)).where("obs_date = as_of_date")
+    filled = panel.filled_panel(observations)
+    ends = selection.with_as_of_date(filled).where("obs_date = as_of_date")
     assert_same_table(shortcut.toArrow(), ends.select(shortcut.columns).toArrow())
 
 
 def test_a_year_before_a_leap_day_starts_on_28_february(spark):
     dates = [date(2023, 2, 27), date(2023, 2, 28), date(2024, 2, 29)]
     aligned = panel.align(observed(spark, IG_OAS=dict.fromkeys(dates, 1.0)))
-    assert rows_of(panel.trailing_window(aligned, "1Y"), "obs_date") == [(d,) for d in dates[1:]]
+    window = selection.trailing_window(aligned, "1Y")
+    assert rows_of(window, "obs_date") == [(d,) for d in dates[1:]]
 
 
 @pytest.mark.parametrize("label", ["10Y", "5y", " 1Y", ""])
 def test_unknown_windows_are_refused(spark, label):
     with pytest.raises(ValueError, match="unknown window"):
-        panel.trailing_window(table(spark, "panel_id bigint, obs_date date", []), label)
+        selection.trailing_window(table(spark, "panel_id bigint, obs_date date", []), label)
 
 
 def test_rounding_scales_first_and_sends_halves_to_even(spark):
@@ -100,21 +102,21 @@ def test_rounding_scales_first_and_sends_halves_to_even(spark):
 def test_only_rates_or_named_columns_change_their_unit(spark):
     schema = "ig_oas double, twos_tens double, ig_oas_z90 double, usrec double"
     ones = table(spark, schema, [(1, 1, 1, 1)])
-    assert rows_of(panel.convert_units(ones, "bps")) == [(100, 100, 1, 1)]
-    assert rows_of(panel.convert_units(ones, "bps", ["IG_OAS_Z90", "NOPE"])) == [(1, 1, 100, 1)]
-    assert rows_of(panel.convert_units(ones, "Percent")) == [(1, 1, 1, 1)]
+    assert rows_of(selection.convert_units(ones, "bps")) == [(100, 100, 1, 1)]
+    assert rows_of(selection.convert_units(ones, "bps", ["IG_OAS_Z90", "NOPE"])) == [(1, 1, 100, 1)]
+    assert rows_of(selection.convert_units(ones, "Percent")) == [(1, 1, 1, 1)]
     with pytest.raises(ValueError, match="unknown unit"):
-        panel.convert_units(ones, "BPS")
+        selection.convert_units(ones, "BPS")
 
 
 def test_selection_numbers_what_a_panel_has_in_request_order(spark):
     filled = panel.filled_panel(observed(spark, IG_OAS=[1.0], DGS5=[None, 2.0]))
-    chosen = panel.select_series(filled, ["BBB_OAS", "DGS5", "ig_oas", "IG_OAS", "DGS5"])
+    chosen = selection.select_series(filled, ["BBB_OAS", "DGS5", "ig_oas", "IG_OAS", "DGS5"])
     assert rows_of(chosen, "obs_date", "place", "label", "value", "is_complete") == [
         (day(1), 1, "DGS5", None, False),
         (day(1), 2, "IG OAS", 1.0, False),
         (day(2), 1, "DGS5", 2.0, True),
         (day(2), 2, "IG OAS", 1.0, True),
     ]
-    nothing = panel.select_series(filled, ["CCC_OAS"])
+    nothing = selection.select_series(filled, ["CCC_OAS"])
     assert nothing.isEmpty() and nothing.dtypes == chosen.dtypes

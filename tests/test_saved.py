@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
-from spreadloom.sources.folders import scratch_folder, shared_root
+from spreadloom.shared import scratch_folder, shared_root
 from spreadloom.sources.workspace import Workspace
 from tests.helpers import rows_of, table
 
