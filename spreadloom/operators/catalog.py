@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.panel import has, series_bit, stack_rows
 from spreadloom.operators.joins import salted_lookup
 from spreadloom.operators.panel import pivot_series
-from spreadloom.operators.snapshots import source_series
+from spreadloom.operators.snapshots import source_series, usable_sources
 from spreadloom.series import PANEL_COLUMNS, STANDARD_SERIES, kind_of
 
 
@@ -63,11 +63,13 @@ def panel_problems(entries: DataFrame) -> DataFrame:
     )
 
 
-def present_columns(rows: DataFrame) -> DataFrame:
-    """One row per panel and column that it has, from any table with a ``series_mask``."""
+def present_columns(catalog: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row per panel and column that its usable files give it, with or without values."""
     columns = stack_rows(
         {"column_name": name, "ord": place, "kind": kind_of(name), "is_present": has(name)}
         for place, name in enumerate(PANEL_COLUMNS, start=1)
     )
-    masks = rows.select("panel_id", "series_mask").distinct()
+    entries = standard_entries(catalog)
+    fed = salted_lookup(entries, usable_sources(chosen), ["source_id"], "panel_id")
+    masks = fed.groupBy("panel_id").agg(F.bit_or(series_bit()).alias("series_mask"))
     return masks.select("panel_id", columns).where("is_present").drop("is_present")

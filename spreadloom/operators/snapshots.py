@@ -51,8 +51,7 @@ def parse_files(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
     """
     header, text_lines, date_at = F.col("_header"), F.col("_lines"), F.col("_date_at")
     value_at = (date_at == 0).cast("int")
-    n_columns = F.coalesce(F.array_size(header), F.lit(0))
-    data_lines = F.slice(text_lines, 2, F.when(n_columns >= 2, F.size(text_lines)).otherwise(0))
+    data_lines = F.slice(text_lines, 2, F.when(_is_usable(), F.size(text_lines)).otherwise(0))
 
     def typed(fields: Column) -> Column:
         date_text = csv_text.field_at(fields, date_at)
@@ -64,12 +63,8 @@ def parse_files(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
             csv_text.parse_number(F.get(fields, value_at)).alias("value"),
         )
 
-    parsed = _with_once(files, _lines=csv_text.split_lines(F.col("content")))
-    parsed = _with_once(parsed, _header=csv_text.split_fields(F.get(text_lines, 0)))
-    parsed = _with_once(parsed, _date_at=csv_text.date_index(header))
     parsed = _with_once(
-        parsed,
-        n_columns=n_columns,
+        _with_once(_with_header(files), _date_at=csv_text.date_index(header)),
         date_column=F.get(header, date_at),
         value_column=F.get(header, value_at),
         lines=F.transform(F.transform(data_lines, csv_text.split_fields), typed),
@@ -77,6 +72,11 @@ def parse_files(files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
     return parsed.drop("content", "_lines", "_header", "_date_at")
 
 
+def usable_sources(chosen: DataFrame) -> DataFrame:
+    """The sources whose chosen file is usable, which its header alone decides."""
+    return _with_header(chosen).where(_is_usable()).select("source_id")
+
+
 def file_lines(parsed: DataFrame) -> DataFrame:
     """One row per data line of parsed files, with its ``line_no`` from 1 and its ``verdict``."""
     lines = parsed.select("*", F.posexplode("lines").alias("_index", "_line")).drop("lines")
@@ -97,7 +97,7 @@ def source_series(files: DataFrame) -> DataFrame:
     )
     return _with_once(parse_files(files), points=points).select(
         *FILE_KEYS,
-        (F.col("n_columns") >= 2).alias("is_usable"),
+        _is_usable().alias("is_usable"),
         (F.size(F.array_distinct("points.obs_date")) < F.size("points")).alias("has_repeats"),
         "points",
     )
@@ -170,6 +170,16 @@ def with_first_copy(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(files: DataFrame) -> DataFrame:
+    split = _with_once(files, _lines=csv_text.split_lines(F.col("content")))
+    headed = _with_once(split, _header=csv_text.split_fields(F.get("_lines", 0)))
+    return headed.withColumn("n_columns", F.coalesce(F.array_size("_header"), F.lit(0)))
+
+
+def _is_usable() -> Column:
+    return F.col("n_columns") >= 2
+
+
 def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

@@ -74,7 +74,7 @@ APPLY_CATALOG_SQL = f"{sql.FILED} FROM newest"
 
 def series_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns that each panel really has, as opposed to those that are merely null."""
-    return catalog.present_columns(catalog.resolve_entries(*_catalog_and_chosen(spark, sf_dir)))
+    return catalog.present_columns(*_catalog_and_chosen(spark, sf_dir))
 
 
 SERIES_PRESENCE_SQL = f"""{sql.FILED},
