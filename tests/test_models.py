@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spreadloom.models import clusters, forecasts, linear, regimes
+from spreadloom.models import clusters, forecasts, regimes
+from spreadloom.models.storage import load_model
 from spreadloom.operators.panel import align, filled_panel
 from spreadloom.operators.resample import monthly_closes
 from spreadloom.plans import models, sql
@@ -111,10 +112,10 @@ FORECASTS = {
 def test_held_out_rows_do_not_bear_on_the_saved_model(spark, workspace, odd_dir, name):
     observations = read_observations(spark, odd_dir)
     FORECASTS[name](workspace, observations)
-    with_all = linear.load_model(workspace, name)
+    with_all = load_model(workspace, name)
     blanked = observations.withColumn("value", F.expr("if(obs_date < '2024-02-01', value, NULL)"))
     FORECASTS[name](workspace, blanked)
-    assert linear.load_model(workspace, name) == pytest.approx(with_all, rel=1e-6)
+    assert load_model(workspace, name) == pytest.approx(with_all, rel=1e-6)
 
 
 @pytest.mark.parametrize(
