@@ -60,7 +60,7 @@ def count_present(names: Sequence[str]) -> Column:
 
 def in_recession() -> Column:
     """Whether the recession indicator is on; a missing reading is off."""
-    return F.coalesce(value_of(RECESSION) > RECESSION_THRESHOLD, F.lit(False))
+    return F.expr(f"nvl({RECESSION.lower()} > {RECESSION_THRESHOLD}, false)")
 
 
 def in_last_years(years: Column | int) -> Column:
@@ -68,11 +68,6 @@ def in_last_years(years: Column | int) -> Column:
     return F.col("obs_date") >= years_before("as_of_date", years)
 
 
-def legend_label(series: Column) -> Column:
-    """How a series is named in a chart legend."""
-    return F.replace(series, F.lit("_OAS"), F.lit(" OAS"))
-
-
 def by_date(keys: Sequence[str] = PANEL_KEYS, order: str = "obs_date") -> WindowSpec:
     """Each group's rows in date order."""
     return Window.partitionBy(*keys).orderBy(order)
@@ -94,5 +89,6 @@ def stack_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     Spark forgets a table's partitioning after ``unpivot`` but not after a generator, so grouping
     the result by panel costs no further shuffle.
     """
-    structs = [F.struct(*[F.lit(item).alias(name) for name, item in row.items()]) for row in rows]
-    return F.inline(F.array(*structs))
+    rows = list(rows)
+    items = [F.lit(row[name]) for row in rows for name in rows[0]]
+    return F.stack(F.lit(len(rows)), *items).alias(*rows[0])

@@ -13,13 +13,12 @@ from spreadloom.functions.panel import (
     has_any,
     in_last_years,
     in_recession,
-    legend_label,
     stack_rows,
     value_of,
 )
 from spreadloom.operators.runs import number_rows, runs
 from spreadloom.operators.selection import with_as_of_date
-from spreadloom.series import GRADES, RATING_BUCKETS, range_years, unit_factor
+from spreadloom.series import GRADES, RATING_BUCKETS, legend_label, range_years, unit_factor
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ def chart_points(panel: DataFrame, charts: Sequence[Chart]) -> DataFrame:
         {
             "chart": chart.name,
             "series": name,
-            "label": legend_label(F.lit(name)),
+            "label": legend_label(name),
             "value": value_of(name) * unit_factor(chart.unit),
             "in_recession": in_recession() if chart.shade_recessions else False,
             "is_drawn": F.col(f"in_{chart.range_label}") & has(name) & has_any(chart.series),

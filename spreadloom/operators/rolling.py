@@ -13,19 +13,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import years_before
-from spreadloom.functions.numbers import NOISE, denoise, ratio
-from spreadloom.functions.panel import PANEL_KEYS, by_date, so_far, stack_rows
+from spreadloom.functions.numbers import NOISE, denoise
+from spreadloom.functions.panel import PANEL_KEYS, by_date, stack_rows
 from spreadloom.series import FRAME_ROWS, MIN_FRAME_VALUES
 
-# An aggregate function and the names of its input columns, by the name of the result.
-Aggregates = Mapping[str, tuple[Callable[..., Column], Sequence[str]]]
+# By the name of its result: an SQL aggregate function, followed by its input columns.
+Aggregates = Mapping[str, tuple[str, ...]]
 
 # Two means closer than this share of their size differ only by the rounding of their sums.
 _SAME_MEAN = 1e-13
+_UP_TO = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,15 @@ class RowFrame:
 
     def with_tails(self, rows: DataFrame, aggregates: Aggregates, keys: Sequence[str]) -> DataFrame:
         """A row's tail is what followed, in its block, the row that has just left the frame."""
-        block = F.floor((F.row_number().over(by_date(keys)) - 1) / self.size)
-        later = Window.partitionBy(*keys, "_block").orderBy(F.desc("obs_date"))
-        later = later.rowsBetween(Window.unboundedPreceding, -1)
-        history = Window.partitionBy(*keys).orderBy("_block", "obs_date")
-        rests = {f"_tail_{n}": f(*inputs).over(later) for n, (f, inputs) in aggregates.items()}
-        rows = rows.withColumn("_block", block).withColumns(rests)
-        return rows.withColumns({name: F.lag(name, self.size).over(history) for name in rests})
+        group = f"PARTITION BY {', '.join(keys)}"
+        block = f"(row_number() OVER ({group} ORDER BY obs_date) - 1) div {self.size} AS _block"
+        later = f"{group}, _block ORDER BY obs_date DESC {_UP_TO} 1 PRECEDING"
+        tails = [
+            f"lag(_rest_{n}, {self.size}) OVER ({group} ORDER BY _block, obs_date) AS _tail_{n}"
+            for n in aggregates
+        ]
+        rests = rows.selectExpr("*", block).selectExpr("*", *_over(later, aggregates, "_rest"))
+        return rests.selectExpr("*", *tails)
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,10 @@ class CalendarFrame:
                 {"_block": block + 1, "_day": F.col("obs_date"), "_is_lent": True},
             ]
         )
-        reach = Window.partitionBy(*keys, "_block").orderBy(F.desc("_day"), F.desc("_is_lent"))
-        reach = reach.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        is_lent = F.col("_is_lent")
-        tails = {
-            f"_tail_{name}": function(*[F.when(is_lent, F.col(c)) for c in inputs]).over(reach)
-            for name, (function, inputs) in aggregates.items()
-        }
-        return rows.select("*", roles).withColumns(tails).where(~is_lent).drop("_day", "_is_lent")
+        blocks = f"PARTITION BY {', '.join(keys)}, _block"
+        reach = f"{blocks} ORDER BY _day DESC, _is_lent DESC {_UP_TO} CURRENT ROW"
+        tails = _over(reach, aggregates, "_tail", argument="if(_is_lent, {}, NULL)")
+        return rows.select("*", roles).selectExpr("*", *tails).where("NOT _is_lent")
 
 
 Frame = RowFrame | CalendarFrame
@@ -96,19 +95,19 @@ def with_moments(
     """
     moments = []
     for c in columns:
-        is_enough = F.col(f"{c}_n") >= min_values
         moments += [
-            F.col(f"{c}_n"),
-            F.when(is_enough, _merged_mean(c)).alias(f"{c}_mean"),
-            F.when(is_enough, F.sqrt(_merged_covariance(c, c))).alias(f"{c}_std"),
+            f"{c}_n",
+            f"if({c}_n >= {min_values}, {_merged_mean(c)}, NULL) AS {c}_mean",
+            f"if({c}_n >= {min_values}, sqrt({_merged_covariance(c, c)}), NULL) AS {c}_std",
         ]
     halves = _with_halves(rows, _moment_aggregates(columns), frame, keys)
-    return _with_weights(halves, columns).select(*rows.columns, *moments)
+    return _with_weights(halves, columns).selectExpr(*rows.columns, *moments)
 
 
 def zscore_of(column: str) -> Column:
     """The z-score of a column that went through ``with_moments``; null on a constant frame."""
-    return ratio(F.col(column) - F.col(f"{column}_mean"), F.col(f"{column}_std"))
+    offset, std = f"({column} - {column}_mean)", f"{column}_std"
+    return F.expr(f"if({std} > {NOISE}, if(abs({offset}) <= {NOISE}, 0, {offset} / {std}), NULL)")
 
 
 def with_zscores(
@@ -133,7 +132,7 @@ def with_extremes(
     """Add ``<column>_high`` and ``<column>_low`` over the frame, skipping nulls."""
     aggregates, extremes = {}, []
     for c in columns:
-        aggregates |= {f"{c}_high": (F.max, [c]), f"{c}_low": (F.min, [c])}
+        aggregates |= {f"{c}_high": ("max", c), f"{c}_low": ("min", c)}
         extremes.append(F.greatest(f"_head_{c}_high", f"_tail_{c}_high").alias(f"{c}_high"))
         extremes.append(F.least(f"_head_{c}_low", f"_tail_{c}_low").alias(f"{c}_low"))
     return _with_halves(rows, aggregates, frame, keys).select(*rows.columns, *extremes)
@@ -152,11 +151,11 @@ def move_correlation(
     pairs = rows.select(*keys, "obs_date", x.alias("x"), y.alias("y")).withColumns(
         {"x": F.expr("if(y IS NULL, NULL, x)"), "y": F.expr("if(x IS NULL, NULL, y)")}
     )
-    aggregates = {**_moment_aggregates(["x", "y"]), "x_y": (F.covar_pop, ["x", "y"])}
+    aggregates = {**_moment_aggregates(["x", "y"]), "x_y": ("covar_pop", "x", "y")}
     merged = (
         _with_weights(_with_halves(pairs, aggregates, frame, keys), ["x", "y"])
         .where(F.col("x_n") >= min_pairs)
-        .withColumns({a + b: _merged_covariance(a, b) for a, b in ["xx", "yy", "xy"]})
+        .withColumns({a + b: F.expr(_merged_covariance(a, b)) for a, b in ["xx", "yy", "xy"]})
     )
     x_std, y_std, covariance = F.sqrt("xx"), F.sqrt("yy"), F.col("xy")
     both_vary = F.least(x_std, y_std) >= NOISE
@@ -173,7 +172,7 @@ def _moment_aggregates(columns: Sequence[str]) -> Aggregates:
     """Each column's count ``<c>_n``, mean ``<c>`` and covariance with itself ``<c>_<c>``."""
     aggregates = {}
     for c in columns:
-        aggregates |= {f"{c}_n": (F.count, [c]), c: (F.avg, [c]), f"{c}_{c}": (F.var_pop, [c])}
+        aggregates |= {f"{c}_n": ("count", c), c: ("avg", c), f"{c}_{c}": ("var_pop", c)}
     return aggregates
 
 
@@ -181,10 +180,16 @@ def _with_halves(
     rows: DataFrame, aggregates: Aggregates, frame: Frame, keys: Sequence[str]
 ) -> DataFrame:
     """Add ``_head_<name>`` and ``_tail_<name>`` for each aggregate."""
-    head = so_far([*keys, "_block"])
-    return frame.with_tails(rows, aggregates, keys).withColumns(
-        {f"_head_{name}": f(*inputs).over(head) for name, (f, inputs) in aggregates.items()}
-    )
+    head = f"PARTITION BY {', '.join(keys)}, _block ORDER BY obs_date {_UP_TO} CURRENT ROW"
+    tailed = frame.with_tails(rows, aggregates, keys)
+    return tailed.selectExpr("*", *_over(head, aggregates, "_head"))
+
+
+def _over(window: str, aggregates: Aggregates, prefix: str, argument: str = "{}") -> list[str]:
+    return [
+        f"{function}({', '.join(map(argument.format, inputs))}) OVER ({window}) AS {prefix}_{name}"
+        for name, (function, *inputs) in aggregates.items()
+    ]
 
 
 def _with_weights(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -198,12 +203,12 @@ def _with_weights(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
     return halves.selectExpr("*", *counts).selectExpr("*", *weights)
 
 
-def _merged_mean(c: str) -> Column:
-    return F.expr(f"nvl(_head_{c}, _tail_{c}) + _share_{c} * _gap_{c}")
+def _merged_mean(c: str) -> str:
+    return f"nvl(_head_{c}, _tail_{c}) + _share_{c} * _gap_{c}"
 
 
-def _merged_covariance(a: str, b: str) -> Column:
+def _merged_covariance(a: str, b: str) -> str:
     """The population covariance of two columns that are null on the same rows."""
     head, tail = f"(1 - _share_{a})", f"_share_{a}"
     within = f"{head} * nvl(_head_{a}_{b}, 0) + {tail} * nvl(_tail_{a}_{b}, 0)"
-    return F.expr(f"{within} + {head} * {tail} * _gap_{a} * _gap_{b}")
+    return f"{within} + {head} * {tail} * _gap_{a} * _gap_{b}"

@@ -18,7 +18,6 @@ from spreadloom.functions.panel import (
     has,
     held_by,
     in_last_years,
-    legend_label,
     stack_rows,
     value_of,
 )
@@ -27,6 +26,7 @@ from spreadloom.series import (
     RANGE_YEARS,
     columns_of,
     kind_of,
+    legend_label,
     range_years,
     unit_factor,
 )
@@ -66,7 +66,7 @@ def select_series(panel: DataFrame, requested: Sequence[str]) -> DataFrame:
         {
             "series": name,
             "place": reduce(add, counted[: index + 1]),
-            "label": legend_label(F.lit(name)),
+            "label": legend_label(name),
             "value": value_of(name),
             "is_present": has(name),
         }

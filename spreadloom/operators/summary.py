@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import whole_bps
-from spreadloom.functions.panel import PANEL_KEYS, has, stack_rows, value_of
+from spreadloom.functions.panel import PANEL_KEYS, has, stack_rows
 from spreadloom.operators.selection import trailing_window
-from spreadloom.series import RATING_BUCKETS, unit_factor
+from spreadloom.series import RATING_BUCKETS, legend_label, unit_factor
 
 # The rows of the summary, top to bottom, with their display labels.
 HEADLINE_LABELS = {
@@ -20,7 +20,7 @@ HEADLINE_LABELS = {
     "BAA_10Y_SPREAD": "Baa – 10y",
     "TWOS_TENS": "2s10s",
 }
-EXTENDED_LABELS = HEADLINE_LABELS | {name: name.replace("_", " ") for name in RATING_BUCKETS}
+EXTENDED_LABELS = HEADLINE_LABELS | {name: legend_label(name) for name in RATING_BUCKETS}
 
 FIGURES = ("current_value", "high_1y", "low_1y")
 
@@ -32,9 +32,9 @@ def year_figures(
     aggregates = []
     for metric in labels:
         aggregates += [
-            F.max_by(value_of(metric), "obs_date").alias(f"{metric}_current_value"),
-            F.max(value_of(metric)).alias(f"{metric}_high_1y"),
-            F.min(value_of(metric)).alias(f"{metric}_low_1y"),
+            F.expr(f"max_by({metric.lower()}, obs_date) AS {metric}_current_value"),
+            F.expr(f"max({metric.lower()}) AS {metric}_high_1y"),
+            F.expr(f"min({metric.lower()}) AS {metric}_low_1y"),
         ]
     year = trailing_window(panel, "1Y", keys).groupBy(*keys, "as_of_date", "series_mask")
     metrics = stack_rows(

@@ -59,6 +59,11 @@ def kind_of(name: str) -> str:
     return "flag" if name == RECESSION else "rate"
 
 
+def legend_label(name: str) -> str:
+    """How a series is named in a legend or table."""
+    return name.replace("_OAS", " OAS")
+
+
 def range_years(label: str) -> int:
     """The length of a trailing window; an unknown label is refused."""
     if label not in RANGE_YEARS:
