@@ -76,7 +76,7 @@ def _build(args: Namespace) -> None:
         names = choose_files(raw_folder.list_files(catalog, args.raw_folder))
         chosen = raw_folder.read_files(names, args.raw_folder)
     else:
-        chosen = store.SnapshotStore(workspace).chosen.read()
+        chosen = store.SnapshotStore(workspace).chosen()
     rows = panels.build(workspace, catalog, chosen).count()
     print(f"Saved {rows} panel rows; the CSV is in {workspace.csv('panel_csv').current_folder()}")
     _warn("Panels left out", workspace.table("panel_problems").read())

@@ -85,11 +85,12 @@ def rebuild(
     workspace: Workspace, catalog: DataFrame, chosen: DataFrame, panels: DataFrame
 ) -> Rebuilt:
     """Replace the saved rows of the given panels only. A rejected one is left without rows."""
-    own_catalog = catalog.join(panels, "panel_id", "left_semi")
+    own_catalog = materialize(catalog.join(panels, "panel_id", "left_semi"))
     own_files = chosen.join(own_catalog.select("source_id").distinct(), "source_id", "left_semi")
     entries = materialize(catalogs.resolve_entries(own_catalog, own_files))
     table = saved_panel(workspace)
-    rows = table.replace(complete_panel(catalogs.align_entries(entries)), cleared=panels)
+    cleared = own_catalog.select("panel_id").distinct()
+    rows = table.replace(complete_panel(catalogs.align_entries(entries)), cleared)
     table.compact()
     return Rebuilt(entries, rows)
 

@@ -37,7 +37,7 @@ def nightly(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> R
         lambda: store.merge(responses),
         lambda: report_failures(workspace, responses),
     )
-    panels.build(workspace, catalog, store.chosen.read())
+    panels.build(workspace, catalog, store.chosen())
     return publish_report(workspace)
 
 
@@ -60,7 +60,7 @@ def on_demand(
         lambda: workspace.table("update_warnings").overwrite(outcomes.where(~is_ok)),
     )
     before = table.read_if_saved()
-    after = panels.rebuild(workspace, catalog, store.chosen.read(), asked).rows
+    after = panels.rebuild(workspace, catalog, store.chosen(), asked).rows
     counts = outcomes.groupBy("run_id").agg(
         F.count_if(is_ok).alias("n_fetched"), F.count_if(~is_ok).alias("n_failed")
     )
@@ -76,7 +76,7 @@ def on_demand(
 class CatchUp:
     """Works through nights of downloads in order, and can be stopped and started at any point.
 
-    A night takes three atomic writes: its files, its panels, and last its entry in the ``nights``
+    A night takes three steps: its files, its panels, and last its entry in the ``nights``
     record. The first two can be repeated without harm, so a new start simply takes up the first
     night that is not on record.
     """
@@ -128,8 +128,8 @@ class CatchUp:
     def _rebuild_readers(self, night: date, written: DataFrame) -> DataFrame:
         """Rebuild the readers of the written files; a row without a panel closes the night."""
         readers = standard_entries(self.catalog).join(written, "source_id", "left_semi")
-        touched = materialize(readers.select("panel_id").distinct())
-        rebuilt = panels.rebuild(self.workspace, self.catalog, self.store.chosen.read(), touched)
+        touched = readers.select("panel_id").distinct()
+        rebuilt = panels.rebuild(self.workspace, self.catalog, self.store.chosen(), touched)
         ends = rebuilt.rows.groupBy("panel_id").agg(
             F.count("*").alias("n_rows"),
             F.max("obs_date").alias("as_of_date"),
@@ -147,5 +147,6 @@ class CatchUp:
             .select("panel_id", status.alias("status"), *ends.columns[1:])
             .fillna({"n_rows": 0})
         )
-        closed = results.unionByName(self.workspace.spark.range(1).drop("id"), True)
-        return closed.select(F.lit(night).alias("night"), "*")
+        stamp = F.lit(night).alias("night")
+        closing_row = self.workspace.spark.range(1, numPartitions=1).select(stamp)
+        return results.select(stamp, "*").unionByName(closing_row, allowMissingColumns=True)

@@ -15,14 +15,14 @@ _RUN_KEYS = ["source_id", "first_file"]
 
 
 class SnapshotStore:
-    """Every file ever stored and, beside them, the one ``chosen`` for each source.
+    """Every file ever stored and, beside them, a short list with each put's best file per source.
 
-    Panels are built from ``chosen`` alone, so a refresh does not slow down as the history grows.
+    Panels are built from the short list alone, so a refresh does not slow down as history grows.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self.files = workspace.table("store/files", FILE_KEYS)
-        self.chosen = workspace.table("store/chosen", ["source_id"])
+        self._short_list = workspace.table("store/short_list")
 
     def put(self, files: DataFrame) -> DataFrame:
         """Store files in place of any of the same name, and return them as written.
@@ -30,20 +30,22 @@ class SnapshotStore:
         Putting the same files again changes nothing, which is also how a stopped put is repaired.
         """
         written = self.files.replace(files.select(*FILE_KEYS, "content", "modified_at"))
-        self._choose_again(written)
+        put_no = F.lit(self.files.live()[-1].number)
+        self._short_list.append(snapshots.choose_files(written).withColumn("put_no", put_no))
+        self._short_list.compact(_best_of_puts)
         return written
 
     def merge(self, responses: DataFrame) -> DataFrame:
         """Store the successful downloads. A source that failed keeps the files it had."""
         return self.put(downloads.downloaded_files(responses))
 
-    def _choose_again(self, files: DataFrame) -> None:
-        rivals = files.withColumn("is_new", F.lit(True))
-        if self.chosen.exists():
-            holders = self.chosen.read().join(files.select("source_id").distinct(), "source_id")
-            rivals = rivals.unionByName(holders.withColumn("is_new", F.lit(False)))
-        self.chosen.replace(snapshots.choose_files(rivals, ties=["is_new"]).drop("is_new"))
-        self.chosen.compact()
+    def chosen(self) -> DataFrame:
+        """The file that stands for each source."""
+        return _best_of_puts(self._short_list.read()).drop("put_no")
+
+
+def _best_of_puts(short_list: DataFrame) -> DataFrame:
+    return snapshots.choose_files(short_list, ties=["put_no"])
 
 
 def store_downloads(workspace: Workspace, responses: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def update_on_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save all panels, then refresh those whose users asked, and tell each what it gained."""
     workspace = _stocked_workspace(spark, sf_dir, "on-demand")
     catalog, *requests = _inputs(spark, sf_dir, "series_catalog", "fetch_runs", "fetch_responses")
-    entries = resolve_entries(catalog, store.SnapshotStore(workspace).chosen.read())
+    entries = resolve_entries(catalog, store.SnapshotStore(workspace).chosen())
     panels.saved_panel(workspace).overwrite(complete_panel(align_entries(entries)))
     return refresh.on_demand(workspace, catalog, *requests)
 

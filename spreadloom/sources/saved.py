@@ -124,11 +124,9 @@ class SavedTable(CommitFolder):
     def read_if_saved(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
-    def compact(
-        self, fold: Callable[[DataFrame], DataFrame] | None = None, after: int = COMPACT_AFTER
-    ) -> None:
-        """Rewrite the table as one commit once it has more than ``after``, shrunk by ``fold``."""
-        if len(self.live()) > after:
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Once the table has many commits, rewrite it as one, shrunk by ``fold`` if given."""
+        if len(self.live()) > COMPACT_AFTER:
             self.overwrite(fold(self.read()) if fold else self.read())
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
@@ -144,7 +142,7 @@ class SavedTable(CommitFolder):
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_cleared")).drop("_cleared", "_commit")
+        return rows.where("NOT _cleared").drop("_cleared", "_commit")
 
 
 class SavedCsv(CommitFolder):

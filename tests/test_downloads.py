@@ -48,7 +48,7 @@ def test_live_downloads_are_stored_byte_for_byte_beside_failures(spark, workspac
     outcomes = store.fetch(workspace, requests, live)
     [failure] = outcomes.where("status != 'ok'").collect()
     assert failure.source_id == "GONE" and "No such file" in failure.error_text
-    stored = store.SnapshotStore(workspace).chosen.read().join(outcomes, ["source_id", "file_name"])
+    stored = store.SnapshotStore(workspace).chosen().join(outcomes, ["source_id", "file_name"])
     assert dict(rows_of(stored.selectExpr("source_id", "binary(content)"))) == bodies
 
 
@@ -63,7 +63,17 @@ def test_storing_the_same_responses_again_changes_nothing(spark, workspace):
             ("B_20250630.csv", "kept"),
             ("latest.csv", "late"),
         ]
-        assert rows_of(raw.chosen.read(), "content") == [("kept",), ("late",)]
+        assert rows_of(raw.chosen(), "content") == [("kept",), ("late",)]
+
+
+def test_the_choice_outlasts_compaction_and_lesser_files(spark, workspace):
+    raw = store.SnapshotStore(workspace)
+    raw.put(raw_files(spark, ("A", "A_2.csv", "replaced")))
+    raw.put(raw_files(spark, ("A", "A_2.csv", "best")))
+    with mock.patch("spreadloom.sources.saved.COMPACT_AFTER", 1):
+        raw.put(raw_files(spark, ("A", "A_1.csv", "lesser")))
+    assert workspace.superseded()
+    assert rows_of(raw.chosen(), "content") == [("best",)]
 
 
 def test_downloads_into_an_empty_store_are_all_added(spark, workspace):

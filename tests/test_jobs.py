@@ -108,7 +108,7 @@ def test_there_is_no_report_without_a_saved_panel(workspace):
 
 def test_an_update_on_demand_leaves_other_panels_as_they_were(spark, workspace, catalog):
     catalog = catalog.union(catalog_of(spark, (2, "A", "HY_OAS"), (1, "DOWN", "DGS2")))
-    panels.build(workspace, catalog, SnapshotStore(workspace).chosen.read())
+    panels.build(workspace, catalog, SnapshotStore(workspace).chosen())
     runs = table(spark, "fetch_runs", [(1, 1, moment(0), None), (2, 2, moment(0), "B")])
     rows = [response(1, "A", 1, csv_text(5, first_day=9)), response(2, "B", 1, "x", run_id=2)]
     told = refresh.on_demand(workspace, catalog, runs, table(spark, "fetch_responses", rows))

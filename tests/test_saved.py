@@ -62,11 +62,12 @@ def test_files_without_the_final_marker_are_never_seen(workspace, pairs):
     assert rows_of(saved.read()) == [(1, "a")]
 
 
-def test_compaction_keeps_the_rows_and_supersedes_the_old_commits(workspace, pairs):
+def test_compaction_keeps_the_rows_and_supersedes_the_old_commits(workspace, pairs, monkeypatch):
+    monkeypatch.setattr("spreadloom.sources.saved.COMPACT_AFTER", 3)
     saved = workspace.table("group/t", ["key"])
     for turn in range(4):
         saved.replace(pairs((turn % 2, str(turn))))
-        saved.compact(after=3)
+        saved.compact()
     assert rows_of(saved.read()) == [(0, "2"), (1, "3")]
     assert len(saved.live()) == 1
     assert len(workspace.superseded()) == 4

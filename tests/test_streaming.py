@@ -70,13 +70,13 @@ def test_a_repeated_batch_and_repeated_rows_count_once(crashed_runs, odd_dir, ki
     assert_same_table(crashed_runs[kind].result(), duckdb_result(odd_dir, STATEMENTS[kind]))
 
 
-def test_a_withdrawal_uncovers_the_value_before_and_outlasts_compaction(workspace):
+def test_a_withdrawal_uncovers_the_value_before_and_outlasts_compaction(workspace, monkeypatch):
+    monkeypatch.setattr("spreadloom.sources.saved.COMPACT_AFTER", 1)
     job = updates.LatestValues(workspace)
     board = deliver(job, [update(1, "IG_OAS", 1, 1.0), update(2, "IG_OAS", 2, 3.0)])
     assert rows_of(board, "obs_date", "change") == [(day(2), 2.0)]
     board = deliver(job, [update(4, "IG_OAS", 2, None, hours=9, withdrawn=True)])
     assert rows_of(board, "obs_date", "change") == [(day(1), None)]
-    job.evidence.compact(job.fold, after=1)
     board = deliver(job, [update(3, "IG_OAS", 2, 7.0, hours=5)])
     assert rows_of(board, "obs_date", "change") == [(day(1), None)]
     assert deliver(job, [update(5, "IG_OAS", 1, None, withdrawn=True)]).isEmpty()
