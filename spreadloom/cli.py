@@ -5,13 +5,14 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
 from spreadloom.jobs import panels, refresh, report, store
-from spreadloom.operators.downloads import ALL_SOURCES, catalog_requests
+from spreadloom.operators.downloads import ALL_SOURCES, catalog_requests, fetch_day
 from spreadloom.operators.ladder import ladder_messages
 from spreadloom.operators.runs import window_recession_spans
 from spreadloom.operators.snapshots import choose_files
@@ -101,9 +102,10 @@ def _refresh(args: Namespace) -> None:
 
 
 def _catch_up(args: Namespace) -> None:
-    """Work through the nights of a log of responses that are not finished yet."""
+    """Work through the unfinished nights of a log of responses, up to yesterday."""
     responses = _spark().read.schema(SCHEMAS["fetch_responses"]).parquet(args.responses)
-    nights = refresh.CatchUp(_workspace(args), _catalog(args), responses).run()
+    complete = responses.where(fetch_day() < datetime.now(timezone.utc).date())
+    nights = refresh.CatchUp(_workspace(args), _catalog(args), complete).run()
     print(f"Finished {len(nights)} nights")
 
 

@@ -78,7 +78,7 @@ class CatchUp:
 
     A night takes three steps: its files, its panels, and last its entry in the ``nights``
     record. The first two can be repeated without harm, so a new start simply takes up the first
-    night that is not on record.
+    night that is not on record. A night is done once, so pass only the responses of whole days.
     """
 
     def __init__(self, workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> None:

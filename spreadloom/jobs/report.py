@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.functions.panel import in_last_years
 from spreadloom.jobs.panels import saved_panel
 from spreadloom.jobs.parallel import side_by_side
 from spreadloom.operators import requests as views
 from spreadloom.operators.charts import REPORT_CHARTS, Chart, chart_points, shaded_spans
-from spreadloom.operators.summary import summarize
+from spreadloom.operators.summary import summarize_year
 from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
@@ -36,9 +37,11 @@ class Report(NamedTuple):
     summary: DataFrame
 
 
-def publish_charts(workspace: Workspace, panel: DataFrame, charts: Sequence[Chart]) -> ChartData:
+def publish_charts(
+    workspace: Workspace, positioned: DataFrame, charts: Sequence[Chart]
+) -> ChartData:
     """Save the charts' points and recession intervals, and return them as saved."""
-    points = workspace.table("report/points").overwrite(chart_points(panel, charts))
+    points = workspace.table("report/points").overwrite(chart_points(positioned, charts))
     return ChartData(points, workspace.table("report/spans").overwrite(shaded_spans(points)))
 
 
@@ -57,7 +60,7 @@ def publish_report(workspace: Workspace, charts: Sequence[Chart] = REPORT_CHARTS
     parts = side_by_side(
         workspace.spark,
         lambda: publish_charts(workspace, panel, charts),
-        lambda: publish_summary(workspace, summarize(panel)),
+        lambda: publish_summary(workspace, summarize_year(panel.where(in_last_years(1)))),
     )
     return Report(*parts)
 

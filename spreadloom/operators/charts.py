@@ -16,8 +16,7 @@ from spreadloom.functions.panel import (
     stack_rows,
     value_of,
 )
-from spreadloom.operators.runs import number_rows, runs
-from spreadloom.operators.selection import with_as_of_date
+from spreadloom.operators.runs import runs
 from spreadloom.series import GRADES, RATING_BUCKETS, legend_label, range_years, unit_factor
 
 
@@ -46,8 +45,11 @@ REPORT_CHARTS = (
 CHART_KEYS = ["panel_id", "chart"]
 
 
-def chart_points(panel: DataFrame, charts: Sequence[Chart]) -> DataFrame:
-    """One row per chart, row in its window and series the panel has; null values keep their row."""
+def chart_points(positioned: DataFrame, charts: Sequence[Chart]) -> DataFrame:
+    """One row per chart, row in its window and series the panel has; null values keep their row.
+
+    The panel must have been through ``with_positions``, as a saved one has.
+    """
     windows = {f"in_{c.range_label}": in_last_years(range_years(c.range_label)) for c in charts}
     points = stack_rows(
         {
@@ -62,8 +64,7 @@ def chart_points(panel: DataFrame, charts: Sequence[Chart]) -> DataFrame:
         for name in (*chart.series, *chart.alongside)
     )
     return (
-        number_rows(with_as_of_date(panel))
-        .withColumns(windows)
+        positioned.withColumns(windows)
         .select("panel_id", "obs_date", "row_no", "next_date", points)
         .where("is_drawn")
         .drop("is_drawn")

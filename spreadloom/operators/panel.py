@@ -27,6 +27,7 @@ from spreadloom.functions.panel import (
     value_of,
 )
 from spreadloom.operators.rolling import with_zscores
+from spreadloom.operators.runs import POSITIONS, with_positions
 from spreadloom.series import HEADLINE_METRICS, PANEL_COLUMNS, SPREADS, STANDARD_SERIES, columns_of
 
 
@@ -129,9 +130,14 @@ def filled_panel(observations: DataFrame) -> DataFrame:
 
 
 def complete_panel(aligned: DataFrame) -> DataFrame:
-    """Fill aligned panels and add all derived columns, in the order in which they are saved."""
-    scored = with_zscores(with_spreads(forward_fill(aligned)), columns_of(HEADLINE_METRICS))
-    return scored.select("panel_id", "obs_date", *columns_of(PANEL_COLUMNS), "series_mask")
+    """Fill aligned panels and add all derived columns, as they are saved.
+
+    Rows carry their position, so that a report from the saved table needs no shuffle by panel.
+    """
+    filled = with_spreads(with_positions(forward_fill(aligned)))
+    return with_zscores(filled, columns_of(HEADLINE_METRICS)).select(
+        "panel_id", "obs_date", *columns_of(PANEL_COLUMNS), "series_mask", *POSITIONS
+    )
 
 
 def latest_value(eligible: Column | None = None) -> Column:

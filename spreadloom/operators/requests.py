@@ -21,8 +21,7 @@ from spreadloom.functions.panel import (
 )
 from spreadloom.operators.charts import line_figures, span_counts
 from spreadloom.operators.joins import salted_lookup
-from spreadloom.operators.runs import number_rows
-from spreadloom.operators.selection import with_as_of_date
+from spreadloom.operators.runs import with_positions
 from spreadloom.series import (
     CREDIT_SPREADS,
     GRADES,
@@ -59,7 +58,7 @@ def window_points(panel: DataFrame, accepted: DataFrame) -> DataFrame:
     """The rows of every requested window in its unit, with a column for each chartable series."""
     factor = _lookup(UNIT_FACTORS, "unit")
     return (
-        number_rows(with_as_of_date(panel))
+        with_positions(panel)
         .join(accepted.select(*WINDOW_KEYS).distinct(), "panel_id")
         .where(in_last_years(_lookup(RANGE_YEARS, "range_label")))
         .select(

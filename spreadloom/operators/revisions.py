@@ -27,6 +27,7 @@ from spreadloom.functions.panel import (
     value_of,
 )
 from spreadloom.operators.panel import forward_fill, pivot_series, usable_rows, with_spreads
+from spreadloom.operators.selection import trailing_window
 from spreadloom.operators.summary import FIGURES, year_figures
 from spreadloom.series import HEADLINE_METRICS, RATE_SERIES, STANDARD_SERIES, columns_of, inputs_of
 
@@ -228,8 +229,9 @@ def replay_summaries(observations: DataFrame) -> DataFrame:
         .withColumn("series_mask", F.lit(mask_of(*series)))
     )
     labels = {metric: metric for metric in HEADLINE_METRICS}
+    last_year = trailing_window(with_spreads(forward_fill(versions, keys)), "1Y", keys)
     return (
-        year_figures(with_spreads(forward_fill(versions, keys)), labels, keys)
+        year_figures(last_year, labels, keys)
         .where(F.col("current_value").isNotNull())
         .select(*keys, "metric", "as_of_date", *FIGURES)
     )

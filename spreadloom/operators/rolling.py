@@ -107,7 +107,8 @@ def with_moments(
 def zscore_of(column: str) -> Column:
     """The z-score of a column that went through ``with_moments``; null on a constant frame."""
     offset, std = f"({column} - {column}_mean)", f"{column}_std"
-    return F.expr(f"if({std} > {NOISE}, if(abs({offset}) <= {NOISE}, 0, {offset} / {std}), NULL)")
+    score = f"if(abs({offset}) <= {NOISE}, 0, {offset} / {std})"
+    return F.expr(f"if({std} > {NOISE} AND NOT isnan({std}), {score}, NULL)")
 
 
 def with_zscores(

@@ -32,6 +32,8 @@ from spreadloom.series import (
     range_years,
 )
 
+POSITIONS = ("as_of_date", "row_no", "next_date")
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
     """Add ``row_no`` and ``next_date``, which is null on a group's last row."""
@@ -41,6 +43,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
     )
 
 
+def with_positions(panel: DataFrame) -> DataFrame:
+    """Add all that tells where a row lies in its panel, after which rows need no order."""
+    return number_rows(with_as_of_date(panel))
+
+
 def with_run_id(chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``run_id`` to a selection of numbered rows: equal for rows with no gap between them."""
     return chosen.withColumn("run_id", F.col("row_no") - F.row_number().over(by_date(keys)))
@@ -82,7 +89,7 @@ def window_recession_spans(
     """The recessions within each trailing window; one under way starts on its first row."""
     windows = stack_rows({"range_label": label, "years": range_years(label)} for label in labels)
     shaded = (
-        number_rows(with_as_of_date(panel))
+        with_positions(panel)
         .where(in_recession())
         .select("*", windows)
         .where(in_last_years(F.col("years")))

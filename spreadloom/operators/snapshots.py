@@ -106,7 +106,7 @@ def source_series(files: DataFrame) -> DataFrame:
 def inspect_files(files: DataFrame) -> DataFrame:
     """Per file: a verdict, the counts behind it, and its unparsable lines as ``bad_lines``."""
 
-    def judged(line: Column, index: Column) -> Column:
+    def rated(line: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).cast("long").alias("line_no"),
             csv_text.line_verdict(line).alias("reason"),
@@ -121,7 +121,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     repeated = F.filter(dates, lambda day, index: day == F.get(dates, index + 1))
     counted = _with_once(
         parse_files(files),
-        flaws=F.filter(F.transform("lines", judged), lambda line: line["reason"] != "ok"),
+        flaws=F.filter(F.transform("lines", rated), lambda line: line["reason"] != "ok"),
         dates=F.sort_array(F.array_compact("lines.obs_date")),
     ).select(
         *FILE_KEYS,

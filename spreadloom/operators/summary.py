@@ -26,9 +26,9 @@ FIGURES = ("current_value", "high_1y", "low_1y")
 
 
 def year_figures(
-    panel: DataFrame, labels: Mapping[str, str], keys: Sequence[str] = PANEL_KEYS
+    last_year: DataFrame, labels: Mapping[str, str], keys: Sequence[str] = PANEL_KEYS
 ) -> DataFrame:
-    """Per panel and metric it has: the last row's value and the last year's extremes, unrounded."""
+    """Per panel and metric: the last value and the extremes of its last year, unrounded."""
     aggregates = []
     for metric in labels:
         aggregates += [
@@ -36,7 +36,7 @@ def year_figures(
             F.expr(f"max({metric.lower()}) AS {metric}_high_1y"),
             F.expr(f"min({metric.lower()}) AS {metric}_low_1y"),
         ]
-    year = trailing_window(panel, "1Y", keys).groupBy(*keys, "as_of_date", "series_mask")
+    year = last_year.groupBy(*keys, "as_of_date", "series_mask")
     metrics = stack_rows(
         {"metric": label, "ord": place, "is_present": has(metric)}
         | {figure: F.col(f"{metric}_{figure}") for figure in FIGURES}
@@ -53,6 +53,13 @@ def summarize(
 
     An absent metric has no row, and one without any value has a row of nulls.
     """
+    return summarize_year(trailing_window(panel, "1Y"), labels, unit)
+
+
+def summarize_year(
+    last_year: DataFrame, labels: Mapping[str, str] = HEADLINE_LABELS, unit: str = "Percent"
+) -> DataFrame:
+    """The same for rows that are already cut to the year before their ``as_of_date``."""
     bps_per_unit = 100.0 / unit_factor(unit)
     rounded = [(whole_bps(F.col(figure)) / bps_per_unit).alias(figure) for figure in FIGURES]
-    return year_figures(panel, labels).select("panel_id", "metric", "ord", *rounded)
+    return year_figures(last_year, labels).select("panel_id", "metric", "ord", *rounded)

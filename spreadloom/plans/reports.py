@@ -127,8 +127,8 @@ FROM checked"""
 
 def _published_points(spark: SparkSession, sf_dir: str, chart: charts.Chart) -> DataFrame:
     """Publish one chart's points and recession intervals, and return the points."""
-    workspace = Workspace.scratch(spark, "chart")
-    points = report.publish_charts(workspace, read_filled_panel(spark, sf_dir), [chart]).points
+    positioned = runs.with_positions(read_filled_panel(spark, sf_dir))
+    points = report.publish_charts(Workspace.scratch(spark, "chart"), positioned, [chart]).points
     return points.select("panel_id", "obs_date", "series", "label", "value", "in_recession")
 
 

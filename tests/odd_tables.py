@@ -31,8 +31,8 @@ ODD_CONTENTS = [
 ]
 
 
-def write_odd_tables(folder):
-    chance = random.Random(7)
+def write_odd_tables(folder, seed=7):
+    chance = random.Random(seed)
     runs = _runs(chance)
     tables = {
         "panels": _panels(chance),

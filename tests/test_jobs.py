@@ -15,6 +15,7 @@ from spreadloom.jobs.corrections import CorrectedValues
 from spreadloom.jobs.store import SnapshotStore
 from spreadloom.operators import panel, revisions
 from spreadloom.operators.charts import MAIN_CHART
+from spreadloom.operators.runs import with_positions
 from spreadloom.plans import sql
 from spreadloom.plans.common import SAVED_THROUGH, read_filled_panel, read_observations
 from spreadloom.plans.history import UPSERT_SERIES_UPDATES_SQL
@@ -180,7 +181,8 @@ def test_every_snapshot_can_be_rebuilt_from_the_history(spark, workspace, odd_di
 
 
 def test_a_chart_comes_with_the_recessions_of_its_window(spark, workspace, odd_dir):
-    charts = report.publish_charts(workspace, read_filled_panel(spark, odd_dir), [MAIN_CHART])
+    positioned = with_positions(read_filled_panel(spark, odd_dir))
+    charts = report.publish_charts(workspace, positioned, [MAIN_CHART])
     charted = "panel_id IN (SELECT panel_id FROM held WHERE series IN ('IG_OAS', 'HY_OAS'))"
     statement = f"{WINDOW_RECESSION_SPANS_SQL} WHERE range_label = '5Y' AND {charted}"
     expected = duckdb_result(odd_dir, statement).drop_columns("range_label")
