@@ -55,7 +55,7 @@ def monthly_stress(closes: DataFrame) -> DataFrame:
     median = F.median("close_value").over(Window.partitionBy(*SERIES_KEYS))
     return (
         closes.where(F.col("close_value") > 0)
-        .withColumn("log_ratio", F.ln(F.col("close_value") / median))
+        .withColumn("log_ratio", F.ln("close_value") - F.ln(median))
         .groupBy("panel_id", "month_start")
         .agg(F.avg(clip(F.col("log_ratio"), -1.0, 1.0)).alias("stress"))
     )

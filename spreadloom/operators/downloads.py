@@ -16,7 +16,7 @@ _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 def is_success() -> Column:
     """Whether a response delivered a body, even an empty one, without an error status."""
-    return F.coalesce((F.col("http_status") < 400) & F.col("body").isNotNull(), F.lit(False))
+    return F.expr("nvl(http_status < 400 AND body IS NOT NULL, false)")
 
 
 def asks_for_all() -> Column:

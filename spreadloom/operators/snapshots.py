@@ -20,8 +20,7 @@ FILE_KEYS = ["source_id", "file_name"]
 
 def is_candidate() -> Column:
     """Whether a file is named ``<source_id>_<anything>.csv``."""
-    name = F.col("file_name")
-    return name.startswith(F.concat("source_id", F.lit("_"))) & name.endswith(".csv")
+    return F.expr("startswith(file_name, source_id || '_') AND endswith(file_name, '.csv')")
 
 
 def choose_files(files: DataFrame, *extras: Column, ties: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spreadloom.session import build_session
 from spreadloom.sources.workspace import Workspace
 from tests.odd_tables import write_odd_tables
+from tests.statements import QUERIES
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,26 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark):
+    """Futures of the queries that tests name in a ``query_name`` parameter, by name and folder.
+
+    Small Spark jobs mostly wait, so these run beside the other tests, in a session of their own.
+    """
+    session, pool, results = spark.newSession(), ThreadPoolExecutor(3), {}
+
+    def run(name, folder):
+        return QUERIES[name](session, folder).toArrow()
+
+    for item in request.session.items:
+        if "query_name" in item.fixturenames:
+            chosen = item.callspec.params
+            key = chosen["query_name"], request.getfixturevalue(chosen["tables"])
+            results[key] = pool.submit(run, *key)
+    yield results
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -1,63 +1,13 @@
 """Every query that SQL can state, against DuckDB, on the sample tables and on the odd ones."""
 
-import inspect
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from spreadloom.plans import panels, reports, streams
-from spreadloom.plans.listing import all_queries
 from tests.helpers import assert_same_table, duckdb_result
-
-QUERIES = all_queries()
-SHARED_STATEMENTS = {
-    "save_and_reload_panel": panels.COMPLETE_PANEL_SQL,
-    "stream_current_summary": reports.CURRENT_SUMMARY_SQL,
-    "stream_snapshot_ingest": streams.SOURCE_SERIES_SQL,
-}
-# These are checked by brute force or by held-out accuracy, in test_estimates and test_models.
-WITHOUT_STATEMENT = {
-    "approx_market_percentile",
-    "approx_similar_panels",
-    "approx_spread_quantiles",
-    "approx_store_coverage",
-    "baa_nowcast",
-    "ewma_volatility",
-    "hidden_stress_regimes",
-    "ladder_factors",
-    "panel_clusters",
-    "recession_probability",
-    "spread_change_points",
-    "spread_forecast",
-}
-
-
-def statement_of(name):
-    constant = f"{name.removeprefix('stream_').upper()}_SQL"
-    return SHARED_STATEMENTS.get(name) or getattr(inspect.getmodule(QUERIES[name]), constant)
+from tests.statements import STATEMENTS
 
 
-def compare(spark, name, folder):
-    expected = duckdb_result(folder, statement_of(name))
+@pytest.mark.parametrize("query_name", STATEMENTS)
+def test_query_agrees_with_its_statement(query_results, query_name, tables):
+    expected = duckdb_result(tables, STATEMENTS[query_name])
     assert expected.num_rows, "the tables do not exercise this query"
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, odd_dir):
-    """Start all selected comparisons at once: small Spark jobs mostly wait, and overlap well."""
-    folders = {"sample": sample_dir, "odd": odd_dir}
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.originalname == test_query_agrees_with_its_statement.__name__
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {(n, tables): pool.submit(compare, spark, n, folders[tables]) for n, tables in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
-def test_query_agrees_with_its_statement(comparisons, name, tables):
-    comparisons[name, tables].result()
+    assert_same_table(query_results[query_name, tables].result(), expected)
