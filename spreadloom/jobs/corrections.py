@@ -44,6 +44,7 @@ class CorrectedValues:
             lambda: self.set_aside.replace(unusable.distinct()),
         )
         self.values.compact()
+        self.set_aside.compact()
 
     def read(self) -> DataFrame:
         """Each remaining value, and whether it was ``kept``, ``updated`` or ``inserted``."""

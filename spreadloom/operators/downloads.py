@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import hour_start
+from spreadloom.operators.repeats import drop_repeats
 from spreadloom.operators.snapshots import FALLBACK_NAME, FILE_KEYS
 
 ALL_SOURCES = "ALL"
@@ -151,10 +152,9 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         .otherwise("n_broken")
     )
     outcomes = ("n_ok", "n_refused", "n_server_errors", "n_broken")
+    rated = attempts(responses).withColumn("outcome", outcome)
     return (
-        attempts(responses)
-        .select("response_id", "fetched_at", "n_bytes", outcome.alias("outcome"))
-        .dropDuplicates(["response_id"])
+        drop_repeats(rated.select("response_id", "fetched_at", "n_bytes", "outcome"), "response_id")
         .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_responses"),

@@ -10,6 +10,7 @@ from spreadloom.functions.panel import PANEL_KEYS, SERIES_KEYS, value_of
 from spreadloom.operators import updates
 from spreadloom.operators.ladder import breaches
 from spreadloom.operators.panel import usable_rows
+from spreadloom.operators.repeats import drop_repeats
 from spreadloom.series import GRADES, RATING_BUCKETS
 from spreadloom.sources.inputs import SCHEMAS
 from spreadloom.streaming.base import RecomputedView, StreamJob
@@ -112,7 +113,7 @@ class UpdateLog(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         shelf = F.when(F.col("reason").isNull(), "log").otherwise("quarantine")
         return (
-            stream.dropDuplicates(["update_id"])
+            drop_repeats(stream, "update_id")
             .withColumn("reason", updates.unusable_reason())
             .withColumn("shelf", shelf)
             .writeStream.format("parquet")
