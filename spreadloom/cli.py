@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
 from spreadloom.jobs import panels, refresh, report, store
-from spreadloom.operators.downloads import ALL_SOURCES, catalog_requests, fetch_day
+from spreadloom.operators.downloads import (
+    ALL_SOURCES,
+    catalog_requests,
+    fetch_day,
+    requested_sources,
+)
 from spreadloom.operators.ladder import ladder_messages
 from spreadloom.operators.runs import window_recession_spans
-from spreadloom.operators.snapshots import choose_files
 from spreadloom.operators.summary import EXTENDED_LABELS, summarize
 from spreadloom.plans.listing import all_queries
 from spreadloom.series import RANGE_YEARS, UNIT_FACTORS
@@ -74,8 +78,7 @@ def _build(args: Namespace) -> None:
     """Build and save every panel, from the store or straight from a raw folder."""
     workspace, catalog = _workspace(args), _catalog(args)
     if args.raw_folder:
-        names = choose_files(raw_folder.list_files(catalog, args.raw_folder))
-        chosen = raw_folder.read_files(names, args.raw_folder)
+        chosen = raw_folder.read_chosen(catalog, args.raw_folder)
     else:
         chosen = store.SnapshotStore(workspace).chosen()
     rows = panels.build(workspace, catalog, chosen).count()
@@ -101,6 +104,18 @@ def _refresh(args: Namespace) -> None:
     _warn("Panels left out", workspace.table("panel_problems").read())
 
 
+def _update(args: Namespace) -> None:
+    """Download and rebuild some panels now, leaving the others as they are."""
+    workspace, catalog = _workspace(args), _catalog(args)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(run_id, panel, now, ALL_SOURCES) for run_id, panel in enumerate(args.panels)]
+    runs = _spark().createDataFrame(rows, SCHEMAS["fetch_runs"])
+    responses = live_service(args.url, args.connections)(requested_sources(runs, catalog))
+    refresh.on_demand(workspace, catalog, runs, responses).drop("run_id").show(len(rows))
+    failed = workspace.table("update_warnings").read()
+    _warn("Failed downloads", failed.select("source_id", "http_status", "error_text"))
+
+
 def _catch_up(args: Namespace) -> None:
     """Work through the unfinished nights of a log of responses, up to yesterday."""
     responses = _spark().read.schema(SCHEMAS["fetch_responses"]).parquet(args.responses)
@@ -174,6 +189,8 @@ def _parser() -> ArgumentParser:
     command("build", _build, workspace, catalog).add_argument("--raw-folder")
     command("report", _report, workspace)
     command("refresh", _refresh, workspace, catalog, service)
+    update = command("update", _update, workspace, catalog, service)
+    update.add_argument("panels", type=int, nargs="+", metavar="PANEL_ID")
     command("catch-up", _catch_up, workspace, catalog).add_argument("responses")
     show = command("show", _show, workspace)
     show.add_argument("--panel", type=int, default=1)

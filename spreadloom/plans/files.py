@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spreadloom.jobs import panels, store
 from spreadloom.operators import catalog, snapshots
 from spreadloom.plans import sql
+from spreadloom.sources import raw_folder
 from spreadloom.sources.inputs import read_input
 from spreadloom.sources.workspace import Workspace
 
@@ -16,8 +17,11 @@ def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_input(spark, sf_dir, "snapshot_files").drop("modified_at")
 
 
-def _chosen_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    chosen = snapshots.choose_files(_files(spark, sf_dir))
+def _chosen_lines(spark: SparkSession, sf_dir: str, raw_root: str | None = None) -> DataFrame:
+    if raw_root:
+        chosen = raw_folder.read_chosen(raw_folder.list_sources(spark, raw_root), raw_root)
+    else:
+        chosen = snapshots.choose_files(_files(spark, sf_dir))
     return snapshots.file_lines(snapshots.parse_files(chosen))
 
 
@@ -42,9 +46,12 @@ SELECT source_id, file_name, NOT is_candidate AS is_fallback, n_candidates::BIGI
 FROM chosen"""
 
 
-def read_series_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The date and value text of every line of the chosen files, each read by its own header."""
-    return _chosen_lines(spark, sf_dir).select(
+def read_series_csv(spark: SparkSession, sf_dir: str, raw_root: str | None = None) -> DataFrame:
+    """The date and value text of every line of the chosen files, each read by its own header.
+
+    With ``raw_root``, the files come from a folder per source instead of from the table.
+    """
+    return _chosen_lines(spark, sf_dir, raw_root).select(
         "source_id", "line_no", "date_column", "value_column", "date_text", "value_text"
     )
 

@@ -65,9 +65,9 @@ def rolling_zscore(spark: SparkSession, sf_dir: str) -> DataFrame:
 ROLLING_ZSCORE_SQL = f"{sql.OBSERVED} SELECT panel_id, obs_date, COLUMNS('_z90$') FROM scored"
 
 
-def trailing_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trailing_windows(spark: SparkSession, sf_dir: str, longest: str = "20Y") -> DataFrame:
     """Each panel's last twenty years, every row marked with the shortest window that holds it."""
-    window = selection.trailing_window(read_filled_panel(spark, sf_dir), "20Y")
+    window = selection.trailing_window(read_filled_panel(spark, sf_dir), longest)
     return selection.with_range_label(window).select(*ROW_KEYS, "range_label", *SERIES_COLUMNS)
 
 

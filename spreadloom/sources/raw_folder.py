@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
+from spreadloom.operators.snapshots import choose_files
 from spreadloom.sources.errands import for_each_name
 
 _LISTING = "source_id string, file_name string, modified_at timestamp_ntz"
@@ -64,6 +65,11 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return files.select("source_id", "file_name", F.col("content").cast("string"), "modified_at")
 
 
+def read_chosen(sources: DataFrame, root: str) -> DataFrame:
+    """The one file that stands for each of the given sources; no other file is opened."""
+    return read_files(choose_files(list_files(sources, root)), root)
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row as a file. It is renamed into place, so it appears whole or not at all."""
     file_system, base = _open(root)

@@ -27,6 +27,12 @@ def test_a_refresh_downloads_builds_and_reports(run, tmp_path):
     assert "Fetched 1 sources" in run("fetch", workspace, "--url", url, "--series", "USREC, NOPE")
 
 
+def test_an_update_tells_what_it_fetched_and_how_fresh_the_panel_is(run, tmp_path):
+    (tmp_path / "DGS2").write_text(csv_text(1, 2, 3))
+    told = run("update", tmp_path / "workspace", 1, "--url", f"{tmp_path.as_uri()}/{{source_id}}")
+    assert "|1|1|10|NULL|0|2024-01-03|3|" in told.replace(" ", "")
+
+
 def test_an_existing_raw_folder_can_be_built_from_or_imported(run, tmp_path):
     raw, workspace = tmp_path / "raw", tmp_path / "workspace"
     (raw / "DGS10").mkdir(parents=True)

@@ -9,6 +9,7 @@ import pytest
 
 from spreadloom.errors import MissingDataError
 from spreadloom.operators import snapshots
+from spreadloom.plans.files import read_series_csv
 from spreadloom.sources import raw_folder
 from spreadloom.sources.inputs import read_input
 from tests.helpers import csv_text, day, raw_files, rows_of, table
@@ -96,6 +97,8 @@ def test_a_folder_gives_back_every_file_even_an_empty_one(spark, odd_dir, tmp_pa
     assert rows_of(raw_folder.read_files(listing, root), *columns) == rows_of(files, *columns)
     only_chosen = raw_folder.read_files(snapshots.choose_files(listing), root)
     assert rows_of(only_chosen, *columns) == rows_of(snapshots.choose_files(files), *columns)
+    from_folder = read_series_csv(spark, odd_dir, raw_root=root)
+    assert rows_of(from_folder) == rows_of(read_series_csv(spark, odd_dir))
 
 
 def test_names_from_the_data_cannot_lead_out_of_the_folder(spark, tmp_path):
