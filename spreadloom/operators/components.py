@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.panel import stack_rows
-from spreadloom.operators.joins import salted_lookup
+from spreadloom.operators.joins import lookup
 from spreadloom.shared import materialize
 
 
@@ -25,13 +25,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to the least node of its neighbourhood."""
     lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = salted_lookup(edges, lowest, ["parent"], "node", "left")
+    moved = lookup(edges, lowest, ["parent"], "node", "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
-    moved = salted_lookup(edges, _lowest_parents(edges), ["node"], "parent")
+    moved = lookup(edges, _lowest_parents(edges), ["node"], "parent")
     ends = F.explode(F.array("node", "parent")).alias("node")
     return moved.select(ends, F.col("lowest").alias("parent")).where("node != parent").distinct()
 

@@ -1,11 +1,34 @@
-"""A join for lookups in which one key may be asked for by a large share of the rows."""
+"""Joins for lookups in which one key may be asked for by a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from spreadloom.shared import materialize
+
+BROADCAST_SETTING = "spark.spreadloom.broadcastBytes"
+_BROADCAST_BYTES = 16 << 20
+_FIELD_BYTES = 8
+
+
+def lookup(
+    askers: DataFrame, answers: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Compute and measure ``answers``, then broadcast them if they are few and salt them if not."""
+    answers = materialize(answers)
+    if _fits_broadcast(answers):
+        return askers.join(F.broadcast(answers), list(keys), how)
+    return salted_lookup(askers, answers, keys, salt_by, how)
+
+
+def sized_for_join(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join without hot keys: it is broadcast only if small."""
+    rows = materialize(rows)
+    return rows.hint("broadcast" if _fits_broadcast(rows) else "merge")
 
 
 def salted_lookup(
@@ -16,9 +39,29 @@ def salted_lookup(
     Adaptive execution finds skew by the bytes that go into a join, and so overlooks small rows
     that each pull in a large answer. Here askers are salted by a hash of ``salt_by``, and an answer
     is copied only to the salts that ask for it: a key with one asker is not copied at all.
+    The askers are read twice, so costly ones should be materialized first.
     """
     salts = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = askers.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     copies = answers.join(salted.select(*keys, "_salt").distinct(), list(keys))
     # The copies are as large as the result, which no estimate from file sizes can know.
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes + _FIELD_BYTES)).first()[0] or 0) < limit
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in a row."""
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,9 +15,11 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="spreadloom-")
+        file_system, path = _locate(spark, root)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -36,12 +40,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column."""
+    folder = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python tasks reach a folder given as a path or a URI."""
+    return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,6 @@ any URI that ``pyarrow.fs`` understands.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
 from spreadloom.operators.snapshots import choose_files
+from spreadloom.shared import open_folder
 from spreadloom.sources.errands import for_each_name
 
 _LISTING = "source_id string, file_name string, modified_at timestamp_ntz"
@@ -28,7 +28,7 @@ _EMPTY_NAME = "%"
 
 def list_sources(spark: SparkSession, root: str) -> DataFrame:
     """The ``source_id`` of every folder under the root. A catalog's ids serve just as well."""
-    file_system, base = _open(root)
+    file_system, base = open_folder(root)
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingDataError(f"there is no raw store at {root}")
     entries = file_system.get_file_info(fs.FileSelector(base))
@@ -38,7 +38,7 @@ def list_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def list_files(sources: DataFrame, root: str) -> DataFrame:
     """The name and time of each file of the given sources; one without a folder has none."""
-    file_system, base = _open(root)
+    file_system, base = open_folder(root)
 
     def list_folder(source_id: str) -> list[tuple]:
         folder = fs.FileSelector(f"{base}/{_escape(source_id)}", allow_not_found=True)
@@ -53,7 +53,7 @@ def list_files(sources: DataFrame, root: str) -> DataFrame:
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` of the listed files, byte for byte."""
-    file_system, base = _open(root)
+    file_system, base = open_folder(root)
 
     def read(source_id: str, file_name: str, modified_at: datetime) -> list[tuple]:
         path = f"{base}/{_escape(source_id)}/{_escape(file_name)}"
@@ -72,7 +72,7 @@ def read_chosen(sources: DataFrame, root: str) -> DataFrame:
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row as a file. It is renamed into place, so it appears whole or not at all."""
-    file_system, base = _open(root)
+    file_system, base = open_folder(root)
 
     def write_all(rows: Iterator[Row]) -> None:
         for file in rows:
@@ -87,10 +87,6 @@ def write_files(files: DataFrame, root: str) -> None:
     as_bytes.foreachPartition(write_all)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root if ":/" in root else os.path.abspath(root))
-
-
 def _escape(name: str) -> str:
     """Make one path segment of a name from the data, so that it cannot lead out of the root."""
     if not name:
