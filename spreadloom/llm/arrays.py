@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -79,3 +81,30 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.nd
     edges = np.frombuffer(edges, np.int64, len(column) + 1, column.offset * 8)
     values = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]].view(dtype)
     return values, (edges - edges[0]) // values.itemsize
+
+
+def pack_planes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like ``pack``, with each run's lowest bytes first, then its second lowest and so on.
+
+    The high bytes of small or ascending integers then form long repeats, which a shuffle
+    compresses to almost nothing.
+    """
+    planes = np.empty(values.nbytes, np.uint8)
+    for plane, places in enumerate(_plane_places(offsets, values.itemsize)):
+        planes[places] = values.view(np.uint8)[plane :: values.itemsize]
+    return pack(planes, offsets * values.itemsize)
+
+
+def unpack_planes(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``pack_planes`` was given."""
+    planes, offsets = unpack(column, dtype)
+    values = np.empty_like(planes)
+    for plane, places in enumerate(_plane_places(offsets, values.itemsize)):
+        values.view(np.uint8)[plane :: values.itemsize] = planes.view(np.uint8)[places]
+    return values, offsets
+
+
+def _plane_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    lengths = np.diff(offsets)
+    places, strides = ranges(offsets[:-1] * width, lengths), np.repeat(lengths, lengths)
+    return (places + plane * strides for plane in range(width))

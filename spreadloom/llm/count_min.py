@@ -82,30 +82,30 @@ class CountMin:
         """
         probes, offsets = unpack(replies["probes"], np.uint32)
         slices = np.repeat(replies["slice"].to_numpy(), np.diff(offsets)).astype(np.uint64)
-        found = pd.Index(slices << 32 | probes).get_indexer(self.addresses(fingerprints))
+        found = pd.Index(slices << 32 | probes).get_indexer(self._addresses(fingerprints))
         return np.append(unpack(replies["counts"], np.uint16)[0], np.uint16(1))[found]
 
-    def addresses(self, fingerprints: np.ndarray) -> np.ndarray:
+    def slice_of(self, fingerprints: np.ndarray) -> np.ndarray:
+        return (fingerprints >> 32) * np.uint64(self.slices) >> 32
+
+    def _addresses(self, fingerprints: np.ndarray) -> np.ndarray:
         """The slice in the upper 32 bits, and below it the probe that picks the counters."""
-        return ((fingerprints >> 32) * np.uint64(self.slices) >> 32 << 32) | (
-            fingerprints & 0xFFFFFFFF
-        )
+        return self.slice_of(fingerprints) << 32 | fingerprints & 0xFFFFFFFF
 
     def _sparse_sketch(self, block: pa.Table, fingerprints: np.ndarray) -> pa.Table:
-        addresses, counts = np.unique(self.addresses(fingerprints), return_counts=True)
-        counts = np.minimum(counts, _SATURATED).astype(np.uint16)
-        return rows_by_slice(block, addresses, counts=counts)
+        addresses, counts = np.unique(self._addresses(fingerprints), return_counts=True)
+        headers, offsets = rows_by_slice(block, addresses >> 32)
+        probes = pack(addresses.astype(np.uint32), offsets)
+        counts = pack(np.minimum(counts, _SATURATED).astype(np.uint16), offsets)
+        return pa.table({**headers, "probes": probes, "counts": counts})
 
 
-def rows_by_slice(block: pa.Table, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """A row for each slice among sorted addresses, holding its probes and their columns packed."""
-    slices = (addresses >> 32).astype(np.int64)
+def rows_by_slice(block: pa.Table, slices: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The ``block`` and ``slice`` of one row for each run of sorted slices, and their offsets."""
     firsts = np.flatnonzero(run_starts(slices))
-    offsets = np.append(firsts, len(slices))
-    columns = {"probes": addresses.astype(np.uint32), **columns}
-    packed = {name: pack(values, offsets) for name, values in columns.items()}
     sender = np.full(len(firsts), block["block"][0].as_py())
-    return pa.table({"block": sender, "slice": slices[firsts], **packed})
+    headers = {"block": sender, "slice": slices[firsts].astype(np.int64)}
+    return headers, np.append(firsts, len(slices))
 
 
 def _merge_slice(parts: pa.Table) -> pa.Table:

@@ -9,19 +9,20 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.arrays import merge_spans, pack, ranges, run_starts, unpack
+from spreadloom.llm.arrays import merge_spans, pack_planes, ranges, unpack_planes
 from spreadloom.llm.count_min import BLOCK_BYTES, Blocks, CountMin, rows_by_slice
 from spreadloom.llm.words import Words, sequence_hashes
 
 _LAST_ID = np.iinfo(np.int64).max
 _CANDIDATES = (
-    "block long, slice long, probes binary, checks binary, doc_ids binary, starts binary, "
-    "places binary, settled binary"
+    "block long, slice long, checks binary, doc_ids binary, starts binary, places binary, "
+    "settled binary"
 )
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text binary"
 
@@ -32,8 +33,9 @@ def remove_repeated_passages(
     """Remove each word inside a ``window`` of words whose sequence also starts earlier.
 
     Earlier means a smaller ``doc_id``, or the same one and a smaller start. Windows are judged on
-    the input, and compared by a fingerprint of at least 96 bits. Returns ``doc_id``, ``n_words``,
-    ``n_removed`` and ``kept_text``, the remaining words joined by single spaces.
+    the input. One hash sends a window to a task of bounded size, in which an independent 64-bit
+    hash tells it from the others. Returns ``doc_id``, ``n_words``, ``n_removed`` and
+    ``kept_text``, the remaining words joined by single spaces.
 
     A null, empty or short text has no window and loses nothing. Rows that share an id and a start
     tie, and neither removes the other, so repeated rows get equal results. Null ids come last.
@@ -73,54 +75,53 @@ def _candidates(sketch: CountMin, window: int, block: pa.Table, replies: pa.Tabl
     hashes, places = words.hashes(), words.window_starts(window)
     fingerprints = sequence_hashes(hashes, places, window)
     suspects = np.flatnonzero(sketch.estimates(fingerprints, replies) > 1)
-    places, addresses = places[suspects], sketch.addresses(fingerprints[suspects])
+    places, slices = places[suspects], sketch.slice_of(fingerprints[suspects])
     owners = words.owners()[places]
-    checks = sequence_hashes(hashes, places, window, seed=1)
-    doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[owners]
-    starts = (places - words.offsets[owners]).astype(np.uint32)
-    places = places.astype(np.uint32)
-
-    is_settled = _has_earlier_twin(addresses, checks, doc_ids, starts)
+    windows = {
+        "checks": sequence_hashes(hashes, places, window, seed=1).view(np.int64),
+        "doc_ids": block["doc_id"].fill_null(_LAST_ID).to_numpy()[owners],
+        "starts": places - words.offsets[owners],
+    }
+    is_settled = _has_earlier_twin(**windows)
     sent = np.flatnonzero(~is_settled)
-    sent = sent[np.argsort(addresses[sent] >> 32, kind="stable")]
-    columns = {"checks": checks, "doc_ids": doc_ids, "starts": starts, "places": places}
-    rows = rows_by_slice(block, addresses[sent], **{k: v[sent] for k, v in columns.items()})
-    number = block["block"][0].as_py()
-    settled = {"block": [number], "slice": [number], "settled": [places[is_settled].tobytes()]}
-    return pa.concat_tables([rows, pa.table(settled)], promote_options="default")
+    sent = sent[np.argsort(slices[sent], kind="stable")]
+    headers, offsets = rows_by_slice(block, slices[sent])
+    columns = {**windows, "places": places}
+    rows = pa.table(headers | {k: pack_planes(v[sent], offsets) for k, v in columns.items()})
+
+    number = block["block"][:1]
+    settled = pack_planes(places[is_settled], np.array([0, is_settled.sum()]))
+    own_row = pa.table({"block": number, "slice": number, "settled": settled})
+    return pa.concat_tables([rows, own_row], promote_options="default")
 
 
 def _repeats(rows: pa.Table) -> pa.Table:
     """Group one slice's candidates exactly, and tell each block where its repeats begin."""
     settled = rows.select(["block", "settled"]).drop_null().rename_columns(["block", "places"])
     rows = rows.filter(rows["settled"].is_null())
-    places, offsets = unpack(rows["places"], np.uint32)
-    fields = {"probes": np.uint32, "checks": np.uint64, "doc_ids": np.int64, "starts": np.uint32}
-    later = np.flatnonzero(_has_earlier_twin(*(unpack(rows[k], v)[0] for k, v in fields.items())))
-    found = [rows["block"], pack(places[later], np.searchsorted(later, offsets))]
+    places, offsets = unpack_planes(rows["places"], np.int64)
+    windows = {k: unpack_planes(rows[k], np.int64)[0] for k in ("checks", "doc_ids", "starts")}
+    later = np.flatnonzero(_has_earlier_twin(**windows))
+    found = [rows["block"], pack_planes(places[later], np.searchsorted(later, offsets))]
     return pa.concat_tables([settled, pa.table(found, schema=settled.schema)])
 
 
-def _has_earlier_twin(
-    addresses: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """Mark the windows whose fingerprint also occurs at a smaller document id and start."""
-    order = np.lexsort((addresses, checks))
-    groups = np.empty(len(order), np.int64)
-    groups[order] = np.cumsum(run_starts(checks[order]) | run_starts(addresses[order])) - 1
+def _has_earlier_twin(checks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Mark the windows whose hash also occurs at a smaller document id and start."""
+    groups, distinct = pd.factorize(checks)
 
     def is_least(values: np.ndarray) -> np.ndarray:
-        least = np.full(len(order), _LAST_ID)
+        least = np.full(len(distinct), _LAST_ID)
         np.minimum.at(least, groups, values)
         return values == least[groups]
 
-    return ~is_least(np.where(is_least(doc_ids), starts.astype(np.int64), _LAST_ID))
+    return ~is_least(np.where(is_least(doc_ids), starts, _LAST_ID))
 
 
 def _cut(window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
     block = _in_order(block)
     words = Words(block["text"])
-    places = unpack(repeats["places"], np.uint32)[0].astype(np.int64)
+    places = unpack_planes(repeats["places"], np.int64)[0]
     starts, ends = merge_spans(places, places + window)
     is_kept = np.ones(len(words), bool)
     is_kept[ranges(starts, ends - starts)] = False
