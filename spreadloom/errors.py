@@ -3,3 +3,7 @@
 
 class MissingDataError(RuntimeError):
     """A job needs a table or raw input that is not there."""
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit used up its passes while it was still improving."""

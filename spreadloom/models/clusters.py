@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.errors import NotConvergedError
 from spreadloom.functions.numbers import denoise
 from spreadloom.operators.neighbors import PROFILE_MONTHS
 from spreadloom.sources.workspace import Workspace
@@ -16,18 +17,18 @@ CLUSTERS = 5
 # Fitting ends once no centre moves further than this in a pass.
 CENTRE_TOLERANCE = 0.002
 
-_MAX_ITERATIONS = 1000
 _MAX_ATTEMPTS = 10
 
 
 def cluster_panels(
-    workspace: Workspace, profiles: DataFrame, clusters: int = CLUSTERS
+    workspace: Workspace, profiles: DataFrame, clusters: int = CLUSTERS, max_passes: int = 1000
 ) -> DataFrame:
     """Each panel's cluster, named by its least panel, and the distance to that cluster's centre.
 
-    The centres are saved as ``models/cluster_centres``.
+    The centres are saved as ``models/cluster_centres``. Raises ``NotConvergedError`` unless they
+    come to rest in fewer than ``max_passes``.
     """
-    assigned = _assign(profiles, clusters)
+    assigned = _assign(profiles, clusters, max_passes)
     mean = F.array(*[F.avg(F.get("profile", month)) for month in range(PROFILE_MONTHS)])
     centres = workspace.table("models/cluster_centres").overwrite(
         assigned.groupBy("cluster").agg(
@@ -43,17 +44,19 @@ def cluster_panels(
     return located.select("panel_id", "cluster_id", distance.alias("distance"))
 
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, max_passes: int) -> DataFrame:
     """Add a ``cluster`` number, leaving none empty unless there are too few distinct shapes."""
     shaped = profiles.withColumn("shape", F.transform("profile", lambda x: F.round(x, 9)))
     wanted = shaped.select("shape").distinct().limit(clusters).count()
     if wanted < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = shaped.withColumn("features", array_to_vector("shape"))
-    estimator = KMeans(k=wanted, tol=CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    estimator = KMeans(k=wanted, tol=CENTRE_TOLERANCE, maxIter=max_passes)
     for attempt in range(_MAX_ATTEMPTS):
         # The seeding samples at random and can come up short; each attempt samples for longer.
         model = estimator.setSeed(attempt).setInitSteps(2 + wanted * attempt).fit(points)
+        if model.summary.numIter >= max_passes:
+            raise NotConvergedError(f"the cluster centres still move after {max_passes} passes")
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(points).selectExpr(*profiles.columns, "prediction AS cluster")
     raise RuntimeError(f"k-means left a cluster empty in {_MAX_ATTEMPTS} attempts")

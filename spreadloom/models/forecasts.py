@@ -2,7 +2,7 @@
 
 Each splits its rows by time, fits on the earlier part, saves the model and scores every row with
 the saved copy. Some series arrive in the wrong unit and others spike, so every fit either squashes
-its inputs, trims its training rows or rests on quantiles.
+its inputs, weighs its rows or rests on quantiles.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ TEST_FROM = date(2024, 1, 1)
 # The usual level and spread, in percent, of each input of the recession model.
 RECESSION_INPUTS = {"twos_tens": (0.0, 2.0), "ig_oas": (1.2, 2.0), "hy_ig_spread": (3.0, 4.0)}
 
-# A yield that moves by more percentage points between two readings teaches the nowcast nothing.
-PLAUSIBLE_MOVE = 2.0
+# Beyond about this many percentage points, the larger a row's moves, the less it sways the nowcast.
+MOVE_SCALE = 1.0
 
 # Forecast errors grow with the spread, but no spread counts as lower than this, in percent.
 MIN_SPREAD_SCALE = 0.01
@@ -61,7 +61,11 @@ def recession_probability(
 
 
 def baa_nowcast(workspace: Workspace, aligned: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Estimate each Baa reading as the one before plus what faster series have moved since."""
+    """Estimate each Baa reading as the one before plus what faster series have moved since.
+
+    Every training row enters the fit, with a Geman-McClure weight on its largest move. That bounds
+    the pull of a misprint or a series in the wrong unit, whether it is an input or the target.
+    """
     readings = by_date()
     inputs = {f"{c}_move": F.col(c) - F.lag(c).over(readings) for c in ("dgs10", "ig_oas")}
     shown = ["panel_id", "obs_date", "actual", "carried", "split"]
@@ -73,8 +77,9 @@ def baa_nowcast(workspace: Workspace, aligned: DataFrame, test_from: date = TEST
         .select(*shown, *inputs, (F.col("actual") - F.col("carried")).alias("baa_move"))
         .dropna()
     )
-    is_plausible = F.greatest(*[F.abs(c) for c in [*inputs, "baa_move"]]) <= PLAUSIBLE_MOVE
-    fitted = linear.fit_least_squares(_train(pairs).where(is_plausible), list(inputs), "baa_move")
+    largest_move = F.greatest(*[F.abs(c) for c in [*inputs, "baa_move"]])
+    weight = (1 + (largest_move / MOVE_SCALE) ** 2) ** -2
+    fitted = linear.fit_least_squares(_train(pairs), list(inputs), "baa_move", weight)
     move = linear.linear_score(save_model(workspace, "baa_nowcast", fitted))
     estimate = F.coalesce(finite(F.col("carried") + move), "carried")
     return pairs.select(*shown, estimate.alias("estimate"))

@@ -25,11 +25,14 @@ def linear_score(parameters: Parameters) -> Column:
     return sum(terms, F.lit(parameters[INTERCEPT]))
 
 
-def fit_least_squares(train: DataFrame, features: Sequence[str], target: str) -> Parameters:
-    """A least-squares fit in one pass; without training rows the model predicts zero."""
+def fit_least_squares(
+    train: DataFrame, features: Sequence[str], target: str, weight: Column
+) -> Parameters:
+    """A weighted least-squares fit in one pass; without any weight the model predicts zero."""
+    train = train.withColumn("weight", weight).where("weight > 0")
     if train.isEmpty():
         return {INTERCEPT: 0.0}
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
+    estimator = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
     model = estimator.fit(_examples(train, features, target))
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
 
@@ -45,4 +48,4 @@ def fit_logistic(train: DataFrame, features: Sequence[str], target: str) -> Para
 
 def _examples(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     vector = array_to_vector(F.array(*features))
-    return rows.select(vector.alias("features"), F.col(target).cast("double").alias("label"))
+    return rows.withColumns({"features": vector, "label": F.col(target).cast("double")})

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from spreadloom.functions.numbers import clip
+from spreadloom.errors import NotConvergedError
 from spreadloom.functions.panel import PANEL_KEYS, SERIES_KEYS
 from spreadloom.models.storage import save_model
 from spreadloom.operators.panel import pack_series
@@ -24,11 +24,12 @@ from spreadloom.operators.runs import number_rows, runs
 from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
-MAX_PASSES = 50
 # Fitting ends once a pass improves the log-likelihood per month by less than this.
 TOLERANCE = 1e-3
 
 _MIN_DEVIATION = 0.01
+# The model sees stress only up to this size, so that a misprint cannot become a state of its own.
+_INPUT_RANGE = 1.0
 _PANELS_AT_ONCE = 512
 _SUMS = (
     "log_likelihood n_panels starts_stressed squares calm stressed calm_total stressed_total "
@@ -48,7 +49,7 @@ class RegimeModel(NamedTuple):
 
 
 def monthly_stress(closes: DataFrame) -> DataFrame:
-    """How far a panel's spreads closed above their own medians: the mean log ratio, within one.
+    """How far a panel's spreads closed above their own medians: the mean log ratio.
 
     A ratio is the same in percent and in basis points, and for tight and wide markets.
     """
@@ -57,7 +58,7 @@ def monthly_stress(closes: DataFrame) -> DataFrame:
         closes.where(F.col("close_value") > 0)
         .withColumn("log_ratio", F.ln("close_value") - F.ln(median))
         .groupBy("panel_id", "month_start")
-        .agg(F.avg(clip(F.col("log_ratio"), -1.0, 1.0)).alias("stress"))
+        .agg(F.avg("log_ratio").alias("stress"))
     )
 
 
@@ -91,19 +92,22 @@ def stress_spans(regimes: DataFrame) -> DataFrame:
     return spans.drop("last_date").withColumnRenamed("n_rows", "n_months")
 
 
-def fit(histories: DataFrame) -> RegimeModel:
-    """Maximise the likelihood of all panels' ``values`` by expectation-maximisation."""
+def fit(histories: DataFrame, max_passes: int = 1000) -> RegimeModel:
+    """Maximise the likelihood of all panels' ``values`` by expectation-maximisation.
+
+    Raises ``NotConvergedError`` if it is still improving after ``max_passes``.
+    """
     model, previous = RegimeModel(), -math.inf
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         sums = _expected_sums(histories, model)
         if not sums.n_panels:
-            break
+            return model
         model = _update(model, sums)
         likelihood = sums.log_likelihood / (sums.calm + sums.stressed)
         if likelihood - previous < TOLERANCE:
-            break
+            return model
         previous = likelihood
-    return model
+    raise NotConvergedError(f"the regime model still improves after {max_passes} passes")
 
 
 def _expected_sums(histories: DataFrame, model: RegimeModel) -> Row:
@@ -146,7 +150,7 @@ def _forward_backward(
     lengths = np.array([len(history) for history in histories])
     is_real = np.arange(lengths.max())[:, None] < lengths
     stress = np.zeros(is_real.shape)
-    stress.T[is_real.T] = np.concatenate(histories)
+    stress.T[is_real.T] = np.concatenate(histories).clip(-_INPUT_RANGE, _INPUT_RANGE)
     errors = (stress[..., None] - [model.calm_mean, model.stressed_mean]) / model.deviation
     density = np.exp(-0.5 * errors**2) / (model.deviation * math.sqrt(2 * math.pi)) + 1e-100
     evidence = np.where(is_real[..., None], density, 1.0)

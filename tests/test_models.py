@@ -1,10 +1,14 @@
 """Models: the rows they score, their held-out accuracy, and tables too small to learn from."""
 
+from datetime import date
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spreadloom.models import clusters, forecasts, regimes
+from spreadloom.errors import NotConvergedError
+from spreadloom.models import clusters, forecasts, linear, regimes
 from spreadloom.models.storage import load_model
 from spreadloom.operators.panel import align, filled_panel
 from spreadloom.operators.resample import monthly_closes
@@ -192,3 +196,31 @@ def test_hidden_regimes_find_the_recessions_they_were_never_shown(spark, tables,
     if tables == sample_dir:
         known = months.merge(exact_rows(tables, "FROM closes WHERE series = 'USREC'"))
         assert area_under_curve(known.probability, known.close_value > 0.5) >= 0.75
+
+
+def test_fits_that_run_out_of_passes_say_so(spark, workspace):
+    values = np.random.default_rng(0).normal(0, 0.4, (60, 12))
+    with pytest.raises(NotConvergedError):
+        regimes.fit(table(spark, "values array<double>", [(row,) for row in values]), max_passes=2)
+    profiles = table(spark, "panel_id bigint, profile array<double>", list(enumerate(values)))
+    with pytest.raises(NotConvergedError):
+        clusters.cluster_panels(workspace, profiles, max_passes=1)
+
+
+def test_published_stress_is_not_clipped(spark):
+    spreads = {date(2024, month, 1): value for month, value in enumerate([1, 1, 20], 1)}
+    stress = regimes.monthly_stress(monthly_closes(observed(spark, HY_OAS=spreads), ["HY_OAS"]))
+    assert rows_of(stress, "stress")[-1] == pytest.approx((np.log(20),))
+
+
+def test_the_nowcast_weighs_every_training_row_and_withstands_misprints(spark, workspace):
+    months = [date(2010 + n // 12, n % 12 + 1, 1) for n in range(120)]
+    yields = np.random.default_rng(0).normal(0, 0.3, len(months)).cumsum()
+    # Two of the government yields are made a hundred points too high on purpose.
+    series = {"BAA_YIELD": yields + 2, "DGS10": yields + 100 * np.isin(range(120), [30, 70])}
+    dated = {name: dict(zip(months, values)) for name, values in series.items()}
+    with mock.patch.object(linear, "fit_least_squares", wraps=linear.fit_least_squares) as fit:
+        forecasts.baa_nowcast(workspace, align(observed(spark, IG_OAS={months[0]: 1}, **dated)))
+    train, *_, weight = fit.call_args.args
+    assert train.where(weight > 0).count() == len(months) - 1
+    assert load_model(workspace, "baa_nowcast")["dgs10_move"] == pytest.approx(1, abs=0.01)
