@@ -24,6 +24,7 @@ LINK_CORRELATION = 0.6
 
 # Below this share of the sum of squares, a difference of sums has too few digits left.
 _LEAST_SCATTER = 1e-3
+_PAIRS_AT_ONCE = 4096
 
 
 def family_members(moves: DataFrame, panels: DataFrame) -> DataFrame:
@@ -106,13 +107,15 @@ def _tiles(members: DataFrame, block_panels: int) -> GroupedData:
 def _tile_correlations(tile: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """The row positions, common months and correlation of the tile's pairs with enough months.
 
-    Matrix products give every pair's sums over its common months. The rare pair whose variance
-    nearly cancels out of those sums is computed again from its own months.
+    Matrix products give every pair's sums over its common months. Each panel's moves are centred
+    first, so that a trend costs no digits. The pairs whose variance still nearly cancels out of
+    those sums are computed again from their own months.
     """
     months, columns = np.unique(np.concatenate(list(tile["dates"])), return_inverse=True)
     rows = np.repeat(np.arange(len(tile)), [len(dates) for dates in tile["dates"]])
     moves, known = np.zeros((2, len(tile), len(months)))
-    moves[rows, columns], known[rows, columns] = np.concatenate(list(tile["values"])), 1
+    centred = [values - np.median(values) for values in tile["values"]]
+    moves[rows, columns], known[rows, columns] = np.concatenate(centred), 1
 
     overlap, sums, squares = known @ known.T, moves @ known.T, moves**2 @ known.T
     blocks = tile["block"].to_numpy()
@@ -122,9 +125,17 @@ def _tile_correlations(tile: pd.DataFrame) -> tuple[np.ndarray, ...]:
     scatter[scatter <= np.maximum(_LEAST_SCATTER * squares, overlap * NOISE**2)] = np.nan
     products = (moves @ moves.T)[a, b] - sums[a, b] * sums[b, a] / overlap[a, b]
     correlation = products / np.sqrt(scatter[a, b] * scatter[b, a])
-    for pair in np.flatnonzero(np.isnan(correlation) & (squares[a, b] * squares[b, a] > 0)):
-        both = [a[pair], b[pair]]
-        common = moves[both][:, known[both].all(axis=0)]
-        if common.std(axis=1).min() > NOISE:
-            correlation[pair] = np.corrcoef(common)[0, 1]
+    doubtful = np.flatnonzero(np.isnan(correlation) & (squares[a, b] * squares[b, a] > 0))
+    for pairs in np.array_split(doubtful, len(doubtful) // _PAIRS_AT_ONCE + 1):
+        first, second = a[pairs], b[pairs]
+        correlation[pairs] = _pairwise(moves[first], moves[second], known[first] * known[second])
     return a, b, overlap[a, b].astype(np.int64), correlation.clip(-1, 1)
+
+
+def _pairwise(first: np.ndarray, second: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The correlation of each two rows over their common months; NaN if either is flat there."""
+    shares = common / common.sum(axis=1, keepdims=True)
+    first, second = (each - (each * shares).sum(axis=1, keepdims=True) for each in (first, second))
+    deviations = np.sqrt([(each**2 * shares).sum(axis=1) for each in (first, second)])
+    deviations[deviations <= NOISE] = np.nan
+    return (first * second * shares).sum(axis=1) / deviations.prod(axis=0)

@@ -49,7 +49,10 @@ def salted_lookup(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    limit = int(settings.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes + _FIELD_BYTES)).first()[0] or 0) < limit
 

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadloom.functions.dates import month_start
 from spreadloom.functions.numbers import NOISE, clip
-from spreadloom.functions.panel import SERIES_KEYS, so_far, stack_rows
+from spreadloom.functions.panel import SERIES_KEYS, by_date, so_far, stack_rows
 from spreadloom.operators.medians import exact_medians
 from spreadloom.operators.panel import latest_value, usable_rows
-from spreadloom.operators.resample import adjacent_month, month_ends
+from spreadloom.operators.quality import without_spikes
+from spreadloom.operators.resample import month_ends
 from spreadloom.operators.rolling import with_zscores
 from spreadloom.operators.selection import with_as_of_date
 from spreadloom.series import GRADES, STRETCHED_Z
@@ -129,21 +131,30 @@ def forward_changes(panel: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def spread_index(closes: DataFrame, panels: DataFrame, base: float = 100.0) -> DataFrame:
-    """A monthly index of each market's spreads, chained from its panels' median relative move.
+def spread_index(quotes: DataFrame, panels: DataFrame, base: float = 100.0) -> DataFrame:
+    """A monthly index of each market's spreads, chained from its panels' median logarithmic move.
 
-    Chaining moves keeps a panel that joins or leaves from making the index jump, and the median
-    keeps a misprint from doing so.
+    Chaining keeps a panel that joins or leaves from making the index jump. A close is a month's
+    last positive quote, a spike counting as no move, and in logarithms a rise and its reversal
+    cancel.
+
+    Every month with a close has a row, and the first stands at ``base``. A panel's move runs from
+    its previous close, so one across missing months counts in the month that ends the gap. A month
+    without any move keeps the level.
     """
     keys = ["market", "series", "month_start"]
-    close, before = F.col("close_value"), F.col("before")
-    steps = closes.withColumn("before", adjacent_month("close_value", -1))
-    growth = with_market(steps.where((close > 0) & (before > 0)), panels)
-    counts = materialize(growth.groupBy(*keys, (close / before).alias("value")).count())
-    level = base * F.exp(F.sum(F.ln("median_value")).over(so_far(keys[:2], "month_start")))
-    return exact_medians(counts, keys).select(
+    sound = without_spikes(quotes).where(F.col("value") > 0)
+    closes = sound.groupBy(*SERIES_KEYS, month_start("obs_date").alias("month_start"))
+    closes = closes.agg(F.ln(F.max_by("value", "obs_date")).alias("log_close"))
+    move = F.col("log_close") - F.lag("log_close").over(by_date(SERIES_KEYS, "month_start"))
+    moves = with_market(closes.withColumn("value", move), panels)
+    counts = materialize(moves.groupBy(*keys, "value").count())
+    medians = exact_medians(counts.where(F.col("value").isNotNull()), keys)
+    months = counts.select(keys).distinct().join(medians, keys, "left").fillna(0)
+    level = base * F.exp(F.sum("median_value").over(so_far(keys[:2], "month_start")))
+    return months.select(
         *keys,
         F.col("n_values").alias("n_panels"),
-        (F.col("median_value") - 1).alias("median_move"),
-        level.alias("index_level"),
+        F.col("median_value").alias("median_move"),
+        level.alias("index_value"),
     )

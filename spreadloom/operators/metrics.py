@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,13 +114,15 @@ def worst_widenings(quotes: DataFrame) -> DataFrame:
 def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
     """Each series' value at risk of widening by its next quote, and how well that limit has held.
 
-    The limit is the normal quantile of the last 90 moves. Every move is tested against the limit
-    known before it, and ``kupiec`` is the likelihood ratio of Kupiec (1995): above 3.84, the
-    breaches are too many or too few to be chance.
+    Whatever their distribution, the next move beats the largest of the last 99 once in a hundred
+    times. That is the limit at 99 percent, and a shorter series has none. Every move is tested
+    against the limit known before it, and ``kupiec`` is the likelihood ratio of Kupiec (1995):
+    above 3.84, the breaches are too many or too few to be chance.
     """
     history = by_date(SERIES_KEYS)
     moves = quotes.withColumn("move", F.col("value") - F.lag("value").over(history)).dropna()
-    limit = F.col("move_mean") + NormalDist().inv_cdf(confidence) * F.col("move_std")
+    frame = rolling.RowFrame(max(1, round(confidence / (1 - confidence))))
+    limit = F.when(F.row_number().over(history) >= frame.size, F.col("move_high"))
     n_tested, n_breaches = F.col("n_tested"), F.col("n_breaches")
 
     def surprise(count: Column, chance: float) -> Column:
@@ -129,8 +130,9 @@ def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
 
     log_ratio = surprise(n_breaches, 1 - confidence) + surprise(n_tested - n_breaches, confidence)
     return (
-        rolling.with_moments(moves, ["move"], keys=SERIES_KEYS)
-        .withColumns({"limit": limit, "limit_before": F.lag(limit).over(history)})
+        rolling.with_extremes(moves, ["move"], frame, keys=SERIES_KEYS)
+        .withColumn("limit", limit)
+        .withColumn("limit_before", F.lag("limit").over(history))
         .groupBy(*SERIES_KEYS)
         .agg(
             F.max_by("limit", "obs_date").alias("value_at_risk"),

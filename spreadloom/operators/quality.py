@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import NOISE
-from spreadloom.functions.panel import SERIES_KEYS, by_date, has, stack_rows, value_of
+from spreadloom.functions.panel import SERIES_KEYS, by_date, has, so_far, stack_rows, value_of
 from spreadloom.series import STANDARD_SERIES
 from spreadloom.shared import materialize
 
@@ -92,9 +92,21 @@ def spikes(quotes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     The usual move is the median size of the series' non-zero moves. A real change of level leaves
     only one neighbour behind, and so is not a spike.
     """
+    return _with_spike_flags(quotes, factor).where("is_spike").drop("is_spike")
+
+
+def without_spikes(quotes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The quotes with each of the ``spikes`` replaced by the last sound value before it."""
+    sound = F.last(F.when(~F.col("is_spike"), F.col("value")), ignorenulls=True)
+    value = sound.over(so_far(SERIES_KEYS)).alias("value")
+    return _with_spike_flags(quotes, factor).select(*SERIES_KEYS, "obs_date", value)
+
+
+def _with_spike_flags(quotes: DataFrame, factor: float) -> DataFrame:
     history, value = by_date(SERIES_KEYS), F.col("value")
     into, back = value - F.col("previous_value"), value - F.col("next_value")
     usual = F.median(F.when(into != 0, F.abs(into))).over(Window.partitionBy(*SERIES_KEYS))
+    is_far = F.least(F.abs(into), F.abs(back)) > factor * F.col("usual_move") + NOISE
     return (
         quotes.select(
             *SERIES_KEYS,
@@ -104,6 +116,5 @@ def spikes(quotes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
             F.lead(value).over(history).alias("next_value"),
         )
         .withColumn("usual_move", usual)
-        .where(into * back > 0)
-        .where(F.least(F.abs(into), F.abs(back)) > factor * F.col("usual_move") + NOISE)
+        .withColumn("is_spike", F.coalesce((into * back > 0) & is_far, F.lit(False)))
     )

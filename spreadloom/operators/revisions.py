@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import years_before
@@ -26,10 +26,12 @@ from spreadloom.functions.panel import (
     stack_rows,
     value_of,
 )
+from spreadloom.operators.joins import salted_lookup
 from spreadloom.operators.panel import forward_fill, pivot_series, usable_rows, with_spreads
 from spreadloom.operators.selection import trailing_window
 from spreadloom.operators.summary import FIGURES, year_figures
 from spreadloom.series import HEADLINE_METRICS, RATE_SERIES, STANDARD_SERIES, columns_of, inputs_of
+from spreadloom.shared import materialize
 
 FETCH_KEYS = ["panel_id", "snapshot_date"]
 SNAPSHOT_KEYS = [*SERIES_KEYS, "snapshot_date"]
@@ -147,17 +149,14 @@ def history_as_of(history: DataFrame, day: date) -> DataFrame:
 
 def unit_slips(observations: DataFrame) -> DataFrame:
     """The snapshots in which most values jumped between percent and basis points."""
-    old, new = F.col("old_value"), F.col("new_value")
-    n_up = F.count_if(F.try_divide(new, old).between(*SLIP_FACTORS))
-    n_down = F.count_if(F.try_divide(old, new).between(*SLIP_FACTORS))
     steps = snapshot_steps(observations, RATE_SERIES).where("previous_snapshot IS NOT NULL")
+    n_common, n_up, n_down = _slip_counts()
     return (
         compare_snapshots(fetched_rows(observations, RATE_SERIES), steps)
-        .where((old != 0) & (new != 0))
         .groupBy(*SNAPSHOT_KEYS, "previous_snapshot")
         .agg(
             F.when(n_up > n_down, "to_bps").otherwise("to_percent").alias("direction"),
-            F.count("*").alias("n_common"),
+            n_common.alias("n_common"),
             F.greatest(n_up, n_down).alias("n_scaled"),
             (F.max("age") == 0).alias("is_current"),
         )
@@ -165,22 +164,57 @@ def unit_slips(observations: DataFrame) -> DataFrame:
     )
 
 
+def _slip_counts() -> tuple[Column, Column, Column]:
+    """Of compared dates: those non-zero on both sides, and those that rose or fell by a unit."""
+    old, new = F.col("old_value"), F.col("new_value")
+    return (
+        F.count_if((old != 0) & (new != 0)),
+        F.count_if(F.try_divide(new, old).between(*SLIP_FACTORS)),
+        F.count_if(F.try_divide(old, new).between(*SLIP_FACTORS)),
+    )
+
+
 def revision_profile(observations: DataFrame) -> DataFrame:
-    """How often the next fetch revises a value, by series and by how old the value was."""
+    """What the next fetch does to a published date, by series and by how old that date was.
+
+    Of ``n_compared`` dates, it revises the value, changes it to or from null, or removes the date.
+    A revision's size is relative to the larger of its two values, and so the same in any unit. A
+    fetch that switches the unit tells nothing about revisions; its dates are ``n_unit_slips``.
+    """
+    old, new, change = F.col("old_value"), F.col("new_value"), F.col("change")
     age = F.datediff("previous_snapshot", "obs_date")
     band = F.greatest(*[F.when(age >= days, days).otherwise(0) for days in AGE_BANDS])
-    size = F.abs(F.col("new_value") - F.col("old_value"))
+    size = F.when(old != new, F.abs(new - old) / F.greatest(F.abs(old), F.abs(new)))
+    tallies = {
+        "n_compared": F.count("*"),
+        "n_revised": F.count(size),
+        "n_null_changes": F.count_if((change == "revised") & size.isNull()),
+        "n_removed": F.count_if(change == "removed"),
+        "total_size": F.sum(size),
+    }
+    evidence = dict(zip(("n_common", "n_up", "n_down"), _slip_counts()))
+    n_common, n_up, n_down = (F.sum(c).over(Window.partitionBy(*SNAPSHOT_KEYS)) for c in evidence)
+    is_slip, n_compared = F.col("is_slip"), F.col("n_compared")
+    n_changed = F.col("n_revised") + F.col("n_null_changes") + F.col("n_removed")
     steps = snapshot_steps(observations).where("previous_snapshot IS NOT NULL")
     return (
         compare_snapshots(fetched_rows(observations), steps)
-        .where(size.isNotNull())
-        .groupBy("series", band.alias("min_age_days"))
+        .where(~change.eqNullSafe("added"))
+        .groupBy(*SNAPSHOT_KEYS, band.alias("min_age_days"))
+        .agg(*[tally.alias(name) for name, tally in (tallies | evidence).items()])
+        .withColumn("is_slip", F.greatest(n_up, n_down) * 2 > n_common)
+        .groupBy("series", "min_age_days")
         .agg(
-            F.count("*").alias("n_compared"),
-            F.count_if(size > 0).alias("n_revised"),
-            (F.count_if(size > 0) / F.count("*")).alias("share_revised"),
-            F.max(size).alias("largest_revision"),
+            *[F.sum(F.when(is_slip, 0).otherwise(F.col(name))).alias(name) for name in tallies],
+            F.sum(F.when(is_slip, n_compared).otherwise(0)).alias("n_unit_slips"),
+        )
+        .select(
+            "*",
+            F.try_divide("n_revised", n_compared).alias("share_revised"),
+            F.try_divide(n_changed, n_compared).alias("share_changed"),
+            F.try_divide("total_size", "n_revised").alias("mean_revision"),
         )
+        .drop("total_size")
     )
 
 
@@ -210,24 +244,30 @@ def replay_summaries(observations: DataFrame) -> DataFrame:
     """The unrounded summary of each panel as it stood on every day on which it was fetched.
 
     Each such version is a group of its own. It needs only its last year and the values carried into
-    it, so all earlier rows collapse into one before they are shuffled.
+    it. Earlier rows collapse into one: first those that no version of a snapshot needs, before the
+    snapshot is copied to its versions, and then the rest. A discontinued series stays in force on
+    every later day, so the copying is spread by year.
     """
     keys = ["panel_id", "known_on"]
     series = inputs_of(*HEADLINE_METRICS)
-    eve = F.date_sub(years_before("as_of_date", 1), 1)
-    latest = [
-        F.max_by(c, F.when(has(name) & F.col(c).isNotNull(), F.col("quoted_on"))).alias(c)
-        for name, c in zip(series, columns_of(series))
-    ]
-    versions = (
-        fetched_rows(observations)
-        .join(snapshots_in_force(observations), FETCH_KEYS)
-        .where("row_mask & series_mask != 0")
-        .withColumns({"quoted_on": F.col("obs_date"), "obs_date": F.greatest("obs_date", eve)})
-        .groupBy(*keys, "obs_date")
-        .agg(*latest)
-        .withColumn("series_mask", F.lit(mask_of(*series)))
-    )
+
+    def collapse(rows: DataFrame, by: list[str], mask: str, *extras: Column) -> DataFrame:
+        """Merge the rows up to ``eve`` into one, with the last value of each series in the mask."""
+        latest = [
+            F.max_by(c, F.when(has(name, mask) & F.col(c).isNotNull(), F.col("quoted_on"))).alias(c)
+            for name, c in zip(series, columns_of(series))
+        ]
+        dates = {"quoted_on": F.col("obs_date"), "obs_date": F.greatest("obs_date", "eve")}
+        return rows.withColumns(dates).groupBy(*by, "obs_date").agg(*latest, *extras)
+
+    bounds = {"eve": F.date_sub(years_before("as_of_date", 1), 1), "year": F.year("known_on")}
+    in_force = materialize(snapshots_in_force(observations).withColumns(bounds))
+    first_eves = in_force.groupBy(*FETCH_KEYS).agg(F.min("eve").alias("eve"))
+    fetched = fetched_rows(observations).join(first_eves, FETCH_KEYS)
+    recent = collapse(fetched, FETCH_KEYS, "row_mask", F.bit_or("row_mask").alias("row_mask"))
+    copied = salted_lookup(in_force, recent, FETCH_KEYS, "year")
+    versions = collapse(copied.where("row_mask & series_mask != 0"), keys, "series_mask")
+    versions = versions.withColumn("series_mask", F.lit(mask_of(*series)))
     labels = {metric: metric for metric in HEADLINE_METRICS}
     last_year = trailing_window(with_spreads(forward_fill(versions, keys)), "1Y", keys)
     return (

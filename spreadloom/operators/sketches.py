@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.panel import SERIES_KEYS
-from spreadloom.operators.joins import salted_lookup
+from spreadloom.operators.joins import lookup
 from spreadloom.operators.markets import with_market
 from spreadloom.operators.panel import to_long
 from spreadloom.series import CREDIT_SPREADS, RATE_SERIES
+from spreadloom.shared import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -35,15 +36,20 @@ def yearly_quantiles(aligned: DataFrame, panels: DataFrame) -> DataFrame:
     )
 
 
-def market_percentiles(latest: DataFrame, aligned: DataFrame, panels: DataFrame) -> DataFrame:
+def market_percentiles(aligned: DataFrame, panels: DataFrame) -> DataFrame:
     """The estimated rank of each current value among all of its market's values of that series."""
     keys = ["market", "series"]
     steps = F.lit((np.arange(PERCENTILE_STEPS) + 0.5) / PERCENTILE_STEPS)
     grid = F.percentile_approx("value", steps, SKETCH_ACCURACY)
-    pools = to_long(with_market(aligned, panels), CREDIT_SPREADS, keep=["market"]).groupBy(*keys)
+    per_series = to_long(aligned, CREDIT_SPREADS).groupBy(*SERIES_KEYS)
+    histories = per_series.agg(
+        F.max_by("value", "obs_date").alias("value"), F.collect_list("value").alias("history")
+    )
+    histories = materialize(with_market(histories, panels))
+    pools = histories.select(*keys, F.explode("history").alias("value")).groupBy(*keys)
     pools = pools.agg(F.count("*").alias("n_pool"), grid.alias("grid"))
     passed = F.size(F.filter("grid", lambda point: point <= F.col("value")))
-    return salted_lookup(with_market(latest, panels), pools, keys, "panel_id").select(
+    return lookup(histories.drop("history"), pools, keys, "panel_id").select(
         *SERIES_KEYS,
         "market",
         F.col("value").alias("current_value"),

@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.dates import seconds_between
-from spreadloom.functions.panel import SERIES_KEYS, by_date
-from spreadloom.operators.panel import forward_fill, pivot_series, usable_rows, with_spreads
+from spreadloom.functions.numbers import NOISE
+from spreadloom.functions.panel import SERIES_KEYS, by_date, so_far
+from spreadloom.operators.joins import lookup
+from spreadloom.operators.panel import (
+    current_observations,
+    forward_fill,
+    pivot_series,
+    usable_rows,
+    with_spreads,
+)
 from spreadloom.operators.rolling import with_moments, zscore_of
 from spreadloom.series import GRADES, STANDARD_SERIES, STRETCHED_Z
+from spreadloom.shared import spool
 
 POINT_KEYS = [*SERIES_KEYS, "obs_date"]
 LATE_AFTER_SECONDS = 3600
@@ -49,6 +58,35 @@ def standing_values(updates: DataFrame, series: Sequence[str] = STANDARD_SERIES)
     return winning_updates(updates, series).where(~F.col("withdrawn"))
 
 
+def disagreements(observations: DataFrame, updates: DataFrame) -> DataFrame:
+    """The dates on which a series' newest snapshot differs from what the feed had said by then.
+
+    Only updates published before the snapshot's day count, and a series is compared from the first
+    date that one of them speaks of. Both sides are folded to a row per date before they meet.
+    """
+    current = spool(current_observations(observations), "current")
+    fetched = current.select(*SERIES_KEYS, "snapshot_date").distinct()
+    is_earlier = F.to_date("published_at") < F.col("snapshot_date")
+    winners = winning_updates(lookup(updates, fetched, SERIES_KEYS, "update_id").where(is_earlier))
+    withdrawn, ours, theirs = F.col("withdrawn"), F.col("snapshot_value"), F.col("feed_value")
+    feed = winners.withColumn("feed_value", F.when(~withdrawn, F.col("value")))
+    in_snapshot, in_feed = F.col("snapshot_date").isNotNull(), F.col("published_at").isNotNull()
+    is_apart = (ours.isNull() != theirs.isNull()) | (F.abs(ours - theirs) > NOISE)
+    verdict = (
+        F.when(~in_feed, "snapshot_only")
+        .when(withdrawn, F.when(in_snapshot, "not_withdrawn"))
+        .when(~in_snapshot, "feed_only")
+        .when(is_apart, "differs")
+    )
+    return (
+        current.withColumnRenamed("value", "snapshot_value")
+        .join(feed, POINT_KEYS, "full")
+        .withColumns({"verdict": verdict, "is_covered": F.max(in_feed).over(so_far(SERIES_KEYS))})
+        .where("is_covered AND verdict IS NOT NULL")
+        .select(*POINT_KEYS, "verdict", "snapshot_value", "feed_value", "update_id")
+    )
+
+
 def latest_moves(updates: DataFrame) -> DataFrame:
     """Per series: its latest value, and the change from the value before."""
     history = by_date(SERIES_KEYS)

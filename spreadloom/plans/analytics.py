@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadloom.operators import ladder, metrics, recursive, rolling, runs
 from spreadloom.operators.panel import align, complete_panel, quotes
+from spreadloom.operators.quality import without_spikes
 from spreadloom.operators.resample import monthly_closes
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_filled_panel, read_observations
@@ -140,17 +141,16 @@ FROM worst JOIN quotes USING (panel_id, series) GROUP BY ALL"""
 
 def widening_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The widening that each grade should exceed only once in a hundred quotes, backtested."""
-    return metrics.widening_risk(quotes(read_observations(spark, sf_dir), GRADES))
+    return metrics.widening_risk(without_spikes(quotes(read_observations(spark, sf_dir), GRADES)))
 
 
-WIDENING_AT_RISK_SQL = f"""{sql.OBSERVED},
+WIDENING_AT_RISK_SQL = f"""{sql.SCREENED},
 steps AS (
     SELECT *, value - lag(value) OVER (PARTITION BY panel_id, series ORDER BY obs_date) AS step
-    FROM quotes WHERE series IN ('IG_OAS', 'HY_OAS') QUALIFY step IS NOT NULL),
+    FROM mended WHERE series IN ('IG_OAS', 'HY_OAS') QUALIFY step IS NOT NULL),
 bounds AS (
-    SELECT *, CASE WHEN count(*) OVER w >= 30
-        THEN avg(step) OVER w + 2.3263478740408408 * stddev_pop(step) OVER w END AS bound
-    FROM steps WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date ROWS 89 PRECEDING)),
+    SELECT *, CASE WHEN count(*) OVER w = 99 THEN max(step) OVER w END AS bound
+    FROM steps WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date ROWS 98 PRECEDING)),
 tested AS (
     SELECT panel_id, series, arg_max(bound, obs_date) AS value_at_risk, count(*) AS n_tested,
         count(*) FILTER (step > known + 1e-9) AS n_breaches

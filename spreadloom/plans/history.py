@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadloom.jobs.corrections import CorrectedValues
 from spreadloom.operators import quality, revisions
 from spreadloom.operators.panel import align, quotes
+from spreadloom.operators.updates import disagreements
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_observations
 from spreadloom.series import RATE_SERIES
@@ -166,18 +167,7 @@ def value_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.spikes(quotes(read_observations(spark, sf_dir), RATE_SERIES))
 
 
-VALUE_SPIKES_SQL = f"""{sql.OBSERVED},
-flanked AS (
-    SELECT panel_id, series, obs_date, value, lag(value) OVER w AS previous_value,
-        lead(value) OVER w AS next_value
-    FROM quotes WHERE series <> 'USREC'
-    WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date)),
-usual AS (
-    SELECT panel_id, series, median(abs(value - previous_value)) AS usual_move
-    FROM flanked WHERE value <> previous_value GROUP BY ALL)
-FROM flanked JOIN usual USING (panel_id, series)
-WHERE (value - previous_value) * (value - next_value) > 0
-    AND least(abs(value - previous_value), abs(value - next_value)) > 10 * usual_move + 1e-9"""
+VALUE_SPIKES_SQL = f"{sql.SCREENED} SELECT * EXCLUDE is_spike FROM screened WHERE is_spike"
 
 
 def revision_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,11 +175,50 @@ def revision_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revisions.revision_profile(read_observations(spark, sf_dir))
 
 
-REVISION_PROFILE_SQL = f"""{_COMPARED}
+REVISION_PROFILE_SQL = f"""{_COMPARED},
+slips AS ({UNIT_SLIPS_SQL}),
+published AS (
+    SELECT c.*, c.previous_snapshot - obs_date AS age, direction IS NULL AS is_sound
+    FROM compared c LEFT JOIN slips USING (panel_id, series, snapshot_date) WHERE in_old)
 SELECT series,
     CASE WHEN age < 7 THEN 0 WHEN age < 30 THEN 7 WHEN age < 90 THEN 30 WHEN age < 365 THEN 90
         ELSE 365 END AS min_age_days,
-    count(*) AS n_compared, count(*) FILTER (new_value <> old_value) AS n_revised,
-    n_revised / n_compared AS share_revised, max(abs(new_value - old_value)) AS largest_revision
-FROM (SELECT *, previous_snapshot - obs_date AS age FROM compared)
-WHERE old_value IS NOT NULL AND new_value IS NOT NULL GROUP BY series, min_age_days"""
+    count(*) FILTER (is_sound) AS n_compared,
+    count(*) FILTER (is_sound AND new_value <> old_value) AS n_revised,
+    count(*) FILTER (is_sound AND in_new AND (new_value IS NULL) <> (old_value IS NULL))
+        AS n_null_changes,
+    count(*) FILTER (is_sound AND in_new IS NULL) AS n_removed,
+    count(*) FILTER (NOT is_sound) AS n_unit_slips,
+    n_revised / nullif(n_compared, 0) AS share_revised,
+    (n_revised + n_null_changes + n_removed) / nullif(n_compared, 0) AS share_changed,
+    avg(abs(new_value - old_value) / greatest(abs(new_value), abs(old_value)))
+        FILTER (is_sound AND new_value <> old_value) AS mean_revision
+FROM published GROUP BY series, min_age_days"""
+
+
+def reconcile_update_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The values on which the update feed and each series' newest snapshot disagree."""
+    feed = read_input(spark, sf_dir, "series_updates")
+    return disagreements(read_observations(spark, sf_dir), feed)
+
+
+RECONCILE_UPDATE_FEED_SQL = f"""{sql.OBSERVED},
+winners AS (
+    SELECT panel_id, series, obs_date, update_id, withdrawn,
+        CASE WHEN isfinite(value) AND NOT withdrawn THEN value END AS feed_value
+    FROM series_updates JOIN (SELECT DISTINCT panel_id, series, snapshot_date FROM newest)
+        USING (panel_id, series)
+    WHERE obs_date IS NOT NULL AND published_at < snapshot_date
+    QUALIFY row_number() OVER (
+        PARTITION BY panel_id, series, obs_date ORDER BY published_at DESC, update_id DESC) = 1),
+starts AS (SELECT panel_id, series, min(obs_date) AS first_date FROM winners GROUP BY ALL),
+sides AS (FROM newest FULL JOIN winners USING (panel_id, series, obs_date))
+SELECT panel_id, series, obs_date,
+    CASE WHEN update_id IS NULL THEN 'snapshot_only'
+        WHEN snapshot_date IS NULL THEN if(withdrawn, NULL, 'feed_only')
+        WHEN withdrawn THEN 'not_withdrawn'
+        WHEN coalesce(abs(value - feed_value) > 1e-9, value IS DISTINCT FROM feed_value)
+            THEN 'differs' END AS verdict,
+    value AS snapshot_value, feed_value, update_id
+FROM sides JOIN starts USING (panel_id, series)
+WHERE obs_date >= first_date AND verdict IS NOT NULL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadloom.operators import families, markets, neighbors, sketches
-from spreadloom.operators.panel import align
+from spreadloom.operators.panel import align, quotes
 from spreadloom.operators.resample import monthly_closes, monthly_moves
 from spreadloom.plans import sql
 from spreadloom.plans.common import read_filled_panel, read_observations
@@ -94,17 +94,24 @@ FROM month_ends JOIN panels USING (panel_id) WHERE z IS NOT NULL GROUP BY market
 
 def market_spread_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One monthly index per market and grade, as a benchmark to hold its panels against."""
-    closes = monthly_closes(read_observations(spark, sf_dir), GRADES)
-    return markets.spread_index(closes, _panels(spark, sf_dir))
+    grades = quotes(read_observations(spark, sf_dir), GRADES)
+    return markets.spread_index(grades, _panels(spark, sf_dir))
 
 
-MARKET_SPREAD_INDEX_SQL = f"""{sql.OBSERVED},
+MARKET_SPREAD_INDEX_SQL = f"""{sql.SCREENED},
+sound_closes AS (
+    SELECT panel_id, series, date_trunc('month', obs_date)::DATE AS month_start,
+        ln(arg_max(value, obs_date)) AS level
+    FROM mended WHERE series IN ('IG_OAS', 'HY_OAS') AND value > 0 GROUP BY ALL),
 months AS (
-    SELECT market, series, month_start, count(*) AS n_panels,
-        median(close_value / previous_close) - 1 AS median_move
-    FROM moves JOIN panels USING (panel_id)
-    WHERE series IN ('IG_OAS', 'HY_OAS') AND close_value > 0 AND previous_close > 0 GROUP BY ALL)
-SELECT *, 100 * product(1 + median_move) OVER w AS index_level
+    SELECT market, series, month_start, count(step) AS n_panels,
+        coalesce(median(step), 0) AS median_move
+    FROM (
+        SELECT *, level - lag(level) OVER (PARTITION BY panel_id, series ORDER BY month_start)
+            AS step
+        FROM sound_closes)
+    JOIN panels USING (panel_id) GROUP BY ALL)
+SELECT *, 100 * product(exp(median_move)) OVER w AS index_value
 FROM months WINDOW w AS (PARTITION BY market, series ORDER BY month_start)"""
 
 
@@ -149,12 +156,8 @@ def approx_spread_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_market_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each panel's current spreads stand in the whole history of its market, estimated."""
-    observations = read_observations(spark, sf_dir)
-    return sketches.market_percentiles(
-        markets.latest_quotes(observations, CREDIT_SPREADS),
-        align(observations, CREDIT_SPREADS),
-        _panels(spark, sf_dir),
-    )
+    aligned = align(read_observations(spark, sf_dir), CREDIT_SPREADS)
+    return sketches.market_percentiles(aligned, _panels(spark, sf_dir))
 
 
 def approx_store_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -211,3 +211,23 @@ PUBLISHED = f"""WITH standing AS (
     FROM series_updates WHERE obs_date IS NOT NULL AND series IN ({STANDARD})
     QUALIFY NOT withdrawn AND row_number() OVER (
         PARTITION BY panel_id, series, obs_date ORDER BY published_at DESC, update_id DESC) = 1)"""
+
+# The quotes of all rates, each with whether it leaps far from both its neighbours, and mended.
+SCREENED = f"""{OBSERVED},
+flanked AS (
+    SELECT panel_id, series, obs_date, value, lag(value) OVER w AS previous_value,
+        lead(value) OVER w AS next_value
+    FROM quotes WHERE series <> 'USREC'
+    WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date)),
+usual AS (
+    SELECT panel_id, series, median(abs(value - previous_value)) AS usual_move
+    FROM flanked WHERE value <> previous_value GROUP BY ALL),
+screened AS (
+    SELECT *, coalesce((value - previous_value) * (value - next_value) > 0
+        AND least(abs(value - previous_value), abs(value - next_value)) > 10 * usual_move + 1e-9,
+        false) AS is_spike
+    FROM flanked LEFT JOIN usual USING (panel_id, series)),
+mended AS (
+    SELECT panel_id, series, obs_date, last_value(if(is_spike, NULL, value) IGNORE NULLS)
+        OVER (PARTITION BY panel_id, series ORDER BY obs_date) AS value
+    FROM screened)"""
