@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
-from spreadloom.jobs import panels, refresh, report, store
+from spreadloom.jobs import editions, panels, refresh, store
 from spreadloom.operators.downloads import (
     ALL_SOURCES,
     catalog_requests,
@@ -26,11 +26,13 @@ from spreadloom.series import RANGE_YEARS, UNIT_FACTORS
 from spreadloom.session import build_session
 from spreadloom.sources import raw_folder
 from spreadloom.sources.inputs import SCHEMAS
-from spreadloom.sources.service import live_service
+from spreadloom.sources.service import URL_SETTING, Service, configured_url, live_service
 from spreadloom.sources.us_catalog import us_catalog
 from spreadloom.sources.workspace import Workspace
 from spreadloom.streaming import snapshots, updates
 
+HOME_SETTING = "spark.spreadloom.workspace"
+
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -68,7 +70,7 @@ def _import_raw(args: Namespace) -> None:
 def _fetch(args: Namespace) -> None:
     """Download sources into the store, and report those that fail."""
     requests = catalog_requests(_catalog(args), args.series)
-    outcomes = store.fetch(_workspace(args), requests, live_service(args.url, args.connections))
+    outcomes = store.fetch(_workspace(args), requests, _service(args))
     failed = outcomes.where(F.col("status") != "ok")
     print(f"Fetched {outcomes.count() - failed.count()} sources")
     _warn("Failed downloads", failed.select("source_id", "http_status", "error_text"))
@@ -82,26 +84,26 @@ def _build(args: Namespace) -> None:
     else:
         chosen = store.SnapshotStore(workspace).chosen()
     rows = panels.build(workspace, catalog, chosen).count()
-    print(f"Saved {rows} panel rows; the CSV is in {workspace.csv('panel_csv').current_folder()}")
-    _warn("Panels left out", workspace.table("panel_problems").read())
+    print(f"Saved {rows} panel rows; the report command publishes them")
+    _warn("Panels left out", panels.saved_problems(workspace).read())
 
 
 def _report(args: Namespace) -> None:
-    """Publish chart data and the summary from the saved panel."""
+    """Publish chart data, the summary and the exports from the saved panel."""
     workspace = _workspace(args)
-    report.publish_report(workspace)
-    print(f"The summary is in {workspace.csv('report/summary_csv').current_folder()}")
+    editions.publish_all(workspace)
+    print(f"The exports are listed in {workspace.pointer}")
 
 
 def _refresh(args: Namespace) -> None:
     """Download, build and report in turn: the nightly job."""
     workspace, catalog = _workspace(args), _catalog(args)
-    responses = live_service(args.url, args.connections)(catalog_requests(catalog))
+    responses = _service(args)(catalog_requests(catalog))
     refresh.nightly(workspace, catalog, responses)
-    print(f"The summary is in {workspace.csv('report/summary_csv').current_folder()}")
+    print(f"The exports are listed in {workspace.pointer}")
     failed = workspace.table("failed_downloads").read()
     _warn("Failed downloads", failed.select("source_id", "http_status", "error_text"))
-    _warn("Panels left out", workspace.table("panel_problems").read())
+    _warn("Panels left out", panels.saved_problems(workspace).read())
 
 
 def _update(args: Namespace) -> None:
@@ -110,7 +112,7 @@ def _update(args: Namespace) -> None:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     rows = [(run_id, panel, now, ALL_SOURCES) for run_id, panel in enumerate(args.panels)]
     runs = _spark().createDataFrame(rows, SCHEMAS["fetch_runs"])
-    responses = live_service(args.url, args.connections)(requested_sources(runs, catalog))
+    responses = _service(args)(requested_sources(runs, catalog))
     refresh.on_demand(workspace, catalog, runs, responses).drop("run_id").show(len(rows))
     failed = workspace.table("update_warnings").read()
     _warn("Failed downloads", failed.select("source_id", "http_status", "error_text"))
@@ -173,9 +175,10 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spreadloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     workspace, catalog, service = (ArgumentParser(add_help=False) for _ in range(3))
-    workspace.add_argument("workspace", help="the folder in which the jobs keep their tables")
+    about_workspace = "the folder in which the jobs keep their tables"
+    workspace.add_argument("workspace", help=about_workspace)
     catalog.add_argument("--catalog", help="a Parquet catalog; by default the one US panel")
-    service.add_argument("--url", required=True, help="where to download {source_id} from")
+    service.add_argument("--url", help=f"where to download {{source_id}} from; else {URL_SETTING}")
     service.add_argument("--connections", type=int, help="the most downloads at one time")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -188,7 +191,8 @@ def _parser() -> ArgumentParser:
     fetch.add_argument("--series", default=ALL_SOURCES, help="ALL or comma-separated source ids")
     command("build", _build, workspace, catalog).add_argument("--raw-folder")
     command("report", _report, workspace)
-    command("refresh", _refresh, workspace, catalog, service)
+    nightly = command("refresh", _refresh, catalog, service)
+    nightly.add_argument("workspace", nargs="?", help=f"{about_workspace}; else {HOME_SETTING}")
     update = command("update", _update, workspace, catalog, service)
     update.add_argument("panels", type=int, nargs="+", metavar="PANEL_ID")
     command("catch-up", _catch_up, workspace, catalog).add_argument("responses")
@@ -215,7 +219,14 @@ def _spark() -> SparkSession:
 
 
 def _workspace(args: Namespace) -> Workspace:
-    return Workspace(_spark(), args.workspace)
+    """The given workspace, else the configured one, else one in Spark's warehouse."""
+    settings = _spark().conf
+    fallback = f"{settings.get('spark.sql.warehouse.dir')}/spreadloom"
+    return Workspace(_spark(), args.workspace or settings.get(HOME_SETTING, fallback))
+
+
+def _service(args: Namespace) -> Service:
+    return live_service(args.url or configured_url(_spark()), args.connections)
 
 
 def _catalog(args: Namespace) -> DataFrame:

@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
 from spreadloom.functions.panel import PANEL_KEYS
+from spreadloom.jobs.parallel import side_by_side
+from spreadloom.jobs.store import SnapshotStore
 from spreadloom.operators import catalog as catalogs
-from spreadloom.operators.panel import align, complete_panel, forward_fill, usable_rows
+from spreadloom.operators.joins import lookup, sized_for_join
+from spreadloom.operators.panel import (
+    align,
+    complete_panel,
+    forward_fill,
+    last_sightings,
+    newest_snapshots,
+    sightings,
+    usable_rows,
+)
 from spreadloom.operators.revisions import panel_changes
 from spreadloom.series import PANEL_COLUMNS, columns_of
 from spreadloom.shared import materialize
+from spreadloom.sources.buckets import BucketedTable
 from spreadloom.sources.saved import SavedTable
 from spreadloom.sources.workspace import Workspace
 
 PANEL_FIELDS = ["panel_id", "obs_date", *columns_of(PANEL_COLUMNS)]
 
 _CSV_HEADER = ["panel_id", "DATE", *PANEL_COLUMNS]
-_CSV_SCHEMA = "panel_id bigint, DATE date, " + ", ".join(f"{c} double" for c in PANEL_COLUMNS)
 
 
 class Rebuilt(NamedTuple):
@@ -36,28 +47,36 @@ def saved_panel(workspace: Workspace) -> SavedTable:
     return workspace.table("panel", PANEL_KEYS)
 
 
+def saved_problems(workspace: Workspace) -> SavedTable:
+    """Why panels of the catalog are missing from the saved panel."""
+    return workspace.table("panel_problems", PANEL_KEYS)
+
+
+def panel_csv(workspace: Workspace) -> BucketedTable:
+    """The CSV copy. Each panel lies in one file, with its dates ascending."""
+    return workspace.bucketed("panel_csv", "csv", ["DATE"])
+
+
+def with_csv_header(panel: DataFrame) -> DataFrame:
+    return panel.select(PANEL_FIELDS).toDF(*_CSV_HEADER)
+
+
 def save_panel(workspace: Workspace, panel: DataFrame) -> DataFrame:
     """Overwrite the saved panel as Parquet and as CSV, and return the Parquet copy."""
     saved = saved_panel(workspace).overwrite(panel)
-    export_panel(workspace, saved)
+    panel_csv(workspace).overwrite(with_csv_header(saved))
     return saved
 
 
-def export_panel(workspace: Workspace, panel: DataFrame) -> None:
-    """Overwrite the CSV copy. Each panel lies in one file, with its dates ascending."""
-    ordered = panel.repartition("panel_id").sortWithinPartitions("panel_id", "obs_date")
-    workspace.csv("panel_csv").overwrite(ordered.select(PANEL_FIELDS).toDF(*_CSV_HEADER))
-
-
 def load_panel_csv(workspace: Workspace) -> DataFrame:
     """The CSV copy with its types; raises ``MissingDataError`` if there is none."""
-    return workspace.csv("panel_csv").read(_CSV_SCHEMA).toDF(*PANEL_FIELDS)
+    return panel_csv(workspace).read().toDF(*PANEL_FIELDS)
 
 
 def check_entries(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     """Parse the catalog's files once, and save why panels are left out as ``panel_problems``."""
     entries = materialize(catalogs.resolve_entries(catalog, chosen))
-    workspace.table("panel_problems").overwrite(catalogs.panel_problems(entries))
+    saved_problems(workspace).overwrite(catalogs.panel_problems(entries))
     return entries
 
 
@@ -69,29 +88,39 @@ def load_series(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) ->
     return workspace.table("catalog_series").overwrite(rows)
 
 
-def build(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Build every panel's whole history from the chosen files, and save it.
+def assemble(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every panel's whole history from the chosen files; it fails if none has a usable file.
 
-    A revision can reach any later row through the fill, so nothing is merely appended. If no panel
-    has a usable file, the job fails and leaves the saved panel alone.
+    A revision can reach any later row through the fill, so nothing is merely appended.
     """
     entries = check_entries(workspace, catalog, chosen)
     if entries.where("is_usable").isEmpty():
         raise MissingDataError("no panel has a usable raw file; fetch the sources first")
-    return save_panel(workspace, complete_panel(catalogs.align_entries(entries)))
+    return complete_panel(catalogs.align_entries(entries))
+
 
+def build(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Assemble every panel and save both copies. A failure leaves the saved panel alone."""
+    return save_panel(workspace, assemble(workspace, catalog, chosen))
+
+
+def rebuild(workspace: Workspace, catalog: DataFrame, panels: DataFrame) -> Rebuilt:
+    """Replace the saved rows and problems of the given panels only, from their files in the store.
 
-def rebuild(
-    workspace: Workspace, catalog: DataFrame, chosen: DataFrame, panels: DataFrame
-) -> Rebuilt:
-    """Replace the saved rows of the given panels only. A rejected one is left without rows."""
+    A rejected panel is left without rows. ``editions.publish_changes`` updates the other outputs.
+    """
     own_catalog = materialize(catalog.join(panels, "panel_id", "left_semi"))
-    own_files = chosen.join(own_catalog.select("source_id").distinct(), "source_id", "left_semi")
+    own_files = SnapshotStore(workspace).chosen(own_catalog)
     entries = materialize(catalogs.resolve_entries(own_catalog, own_files))
-    table = saved_panel(workspace)
+    table, problems = saved_panel(workspace), saved_problems(workspace)
     cleared = own_catalog.select("panel_id").distinct()
-    rows = table.replace(complete_panel(catalogs.align_entries(entries)), cleared)
+    rows, _ = side_by_side(
+        workspace.spark,
+        lambda: table.replace(complete_panel(catalogs.align_entries(entries)), cleared),
+        lambda: problems.replace(catalogs.panel_problems(entries), cleared),
+    )
     table.compact()
+    problems.compact()
     return Rebuilt(entries, rows)
 
 
@@ -101,29 +130,43 @@ def load_or_build(workspace: Workspace, observations: DataFrame) -> DataFrame:
     saved = table.read_if_saved()
     if (saved is None or saved.isEmpty()) and usable_rows(observations).isEmpty():
         raise MissingDataError("there is neither a saved panel nor raw data to build one from")
-    aligned = align(observations)
     if saved is None:
-        return complete_panel(aligned).withColumn("origin", F.lit("built"))
-    unsaved = aligned.join(saved.select("panel_id").distinct(), "panel_id", "left_anti")
-    built = complete_panel(unsaved).withColumn("origin", F.lit("built"))
+        return complete_panel(align(observations)).withColumn("origin", F.lit("built"))
+    known, stored = (rows.select("panel_id").distinct() for rows in (observations, saved))
+    unsaved = known.join(stored, "panel_id", "left_anti")
+    needed = lookup(observations, unsaved, PANEL_KEYS, "obs_date", "left_semi")
+    built = complete_panel(align(needed)).withColumn("origin", F.lit("built"))
     return saved.withColumn("origin", F.lit("saved")).unionByName(built)
 
 
 def filled_table(workspace: Workspace) -> SavedTable:
-    """The table of filled series that ``merge_snapshots`` maintains."""
+    """The table of filled series that ``save_filled`` starts and ``merge_snapshots`` maintains."""
     return workspace.table("filled", PANEL_KEYS)
 
 
+def save_filled(workspace: Workspace, observations: DataFrame) -> None:
+    """Save the filled panels, and their unfilled last sightings for later merges to build on."""
+    days = _saved_sightings(workspace).overwrite(last_sightings(sightings(observations)))
+    filled_table(workspace).overwrite(forward_fill(newest_snapshots(days)))
+
+
 def merge_snapshots(workspace: Workspace, observations: DataFrame, since: date) -> DataFrame:
     """Bring the filled table up to date with the snapshots after ``since``; list what changed.
 
-    Only panels with such a snapshot are rebuilt and written.
+    Earlier snapshots are not read. The later ones are folded into the saved sightings of their own
+    panels, and only those panels are filled and written. Merging again changes nothing.
     """
-    table = filled_table(workspace)
-    arrived = usable_rows(observations).where(F.col("snapshot_date") > since)
-    touched = arrived.select("panel_id").distinct()
-    before = table.read()
-    after = table.replace(forward_fill(align(observations).join(touched, "panel_id", "left_semi")))
+    table, seen = filled_table(workspace), _saved_sightings(workspace)
+    later = observations.where(F.col("snapshot_date") > since)
+    arrived = materialize(last_sightings(sightings(later)))
+    touched = sized_for_join(arrived.select("panel_id").distinct())
+    before, known = (each.read().join(touched, "panel_id", "left_semi") for each in (table, seen))
+    days = seen.replace(last_sightings(known.unionByName(arrived)))
+    after = table.replace(forward_fill(newest_snapshots(days)))
+    seen.compact()
     table.compact()
-    rebuilt = after.select("panel_id").distinct()
-    return panel_changes(before.join(rebuilt, "panel_id", "left_semi"), after)
+    return panel_changes(before, after)
+
+
+def _saved_sightings(workspace: Workspace) -> SavedTable:
+    return workspace.table("sightings", PANEL_KEYS)

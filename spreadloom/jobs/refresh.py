@@ -9,12 +9,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.jobs import panels
+from spreadloom.jobs import editions, panels
 from spreadloom.jobs.parallel import side_by_side
-from spreadloom.jobs.report import Report, publish_report
+from spreadloom.jobs.report import Report
 from spreadloom.jobs.store import SnapshotStore, report_failures
 from spreadloom.operators import downloads
 from spreadloom.operators.catalog import standard_entries
+from spreadloom.operators.joins import lookup
 from spreadloom.shared import materialize
 from spreadloom.sources.workspace import Workspace
 
@@ -27,7 +28,7 @@ _RECORD_SCHEMA = (
 
 
 def nightly(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> Report:
-    """Store the downloads, rebuild and save every panel, and publish the report.
+    """Store the downloads, rebuild and save every panel, and publish the report and exports.
 
     A stage that fails stops the later ones. A download that fails is only reported.
     """
@@ -37,8 +38,8 @@ def nightly(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> R
         lambda: store.merge(responses),
         lambda: report_failures(workspace, responses),
     )
-    panels.build(workspace, catalog, store.chosen())
-    return publish_report(workspace)
+    panels.saved_panel(workspace).overwrite(panels.assemble(workspace, catalog, store.chosen()))
+    return editions.publish_all(workspace)
 
 
 def on_demand(
@@ -47,7 +48,8 @@ def on_demand(
     """Refresh the panels that asked for a full update, each by its last such run.
 
     Returns, per panel, the sources fetched and failed and its extent before and after. The failed
-    sources are saved as ``update_warnings``. Other panels keep their saved rows.
+    sources are saved as ``update_warnings``. The report and the exports follow, and other
+    panels keep their rows in all of them.
     """
     asked = materialize(downloads.last_full_runs(runs))
     requests = asked.join(catalog, "panel_id").select(*downloads.REQUEST_KEYS).distinct()
@@ -60,7 +62,8 @@ def on_demand(
         lambda: workspace.table("update_warnings").overwrite(outcomes.where(~is_ok)),
     )
     before = table.read_if_saved()
-    after = panels.rebuild(workspace, catalog, store.chosen(), asked).rows
+    after = panels.rebuild(workspace, catalog, asked).rows
+    editions.publish_changes(workspace)
     counts = outcomes.groupBy("run_id").agg(
         F.count_if(is_ok).alias("n_fetched"), F.count_if(~is_ok).alias("n_failed")
     )
@@ -100,7 +103,8 @@ class CatchUp:
         """Do the pending nights and return those that were finished.
 
         ``should_stop`` is asked after a night's files are safe and before its costly rebuild, so a
-        job with a deadline can leave that to the next start.
+        job with a deadline can leave that to the next start. The report and the exports are
+        published once no night is pending.
         """
         finished = []
         for night in self.pending_nights():
@@ -108,10 +112,11 @@ class CatchUp:
             written = self.store.merge(responses)
             if should_stop(night):
                 log.info("stopping with the files of %s stored and its panels pending", night)
-                break
+                return finished
             self.record.append(self._rebuild_readers(night, written))
             self.record.compact()
             finished.append(night)
+        editions.publish_changes(self.workspace)
         return finished
 
     def results(self) -> DataFrame:
@@ -127,9 +132,10 @@ class CatchUp:
 
     def _rebuild_readers(self, night: date, written: DataFrame) -> DataFrame:
         """Rebuild the readers of the written files; a row without a panel closes the night."""
-        readers = standard_entries(self.catalog).join(written, "source_id", "left_semi")
+        sources = written.select("source_id").distinct()
+        readers = lookup(standard_entries(self.catalog), sources, ["source_id"], "panel_id")
         touched = readers.select("panel_id").distinct()
-        rebuilt = panels.rebuild(self.workspace, self.catalog, self.store.chosen(), touched)
+        rebuilt = panels.rebuild(self.workspace, self.catalog, touched)
         ends = rebuilt.rows.groupBy("panel_id").agg(
             F.count("*").alias("n_rows"),
             F.max("obs_date").alias("as_of_date"),

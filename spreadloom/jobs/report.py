@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.functions.panel import in_last_years
+from spreadloom.functions.panel import PANEL_KEYS, in_last_years
 from spreadloom.jobs.panels import saved_panel
 from spreadloom.jobs.parallel import side_by_side
 from spreadloom.operators import requests as views
 from spreadloom.operators.charts import REPORT_CHARTS, Chart, chart_points, shaded_spans
-from spreadloom.operators.summary import summarize_year
+from spreadloom.operators.summary import EXTENDED_LABELS, summarize_year
 from spreadloom.shared import materialize
+from spreadloom.sources.buckets import BucketedTable
+from spreadloom.sources.saved import SavedTable
 from spreadloom.sources.workspace import Workspace
 
 # The header of the published summary file, by column.
@@ -37,34 +39,59 @@ class Report(NamedTuple):
     summary: DataFrame
 
 
+def report_table(workspace: Workspace, name: str) -> SavedTable:
+    """The report's ``points``, ``spans`` or ``summary``."""
+    return workspace.table(f"report/{name}", PANEL_KEYS)
+
+
+def summary_csv(workspace: Workspace) -> BucketedTable:
+    """The summary as CSV, with each panel's metrics in their order of display."""
+    place = F.array_position(F.lit(list(EXTENDED_LABELS.values())), F.col("Metric"))
+    return workspace.bucketed("report/summary_csv", "csv", [place])
+
+
 def publish_charts(
-    workspace: Workspace, positioned: DataFrame, charts: Sequence[Chart]
+    workspace: Workspace,
+    positioned: DataFrame,
+    charts: Sequence[Chart],
+    changed: DataFrame | None = None,
 ) -> ChartData:
     """Save the charts' points and recession intervals, and return them as saved."""
-    points = workspace.table("report/points").overwrite(chart_points(positioned, charts))
-    return ChartData(points, workspace.table("report/spans").overwrite(shaded_spans(points)))
+    points = report_table(workspace, "points").renew(chart_points(positioned, charts), changed)
+    return ChartData(points, report_table(workspace, "spans").renew(shaded_spans(points), changed))
 
 
-def publish_summary(workspace: Workspace, summary: DataFrame) -> DataFrame:
-    """Save a summary as a table and as a CSV file with each panel's metrics in order."""
-    saved = workspace.table("report/summary").overwrite(summary)
-    ordered = saved.repartition("panel_id").sortWithinPartitions("panel_id", "ord")
-    titled = ordered.select(*SUMMARY_HEADER).toDF(*SUMMARY_HEADER.values())
-    workspace.csv("report/summary_csv").overwrite(titled)
+def publish_summary(
+    workspace: Workspace, summary: DataFrame, changed: DataFrame | None = None
+) -> DataFrame:
+    """Save a summary as a table and as CSV."""
+    saved = report_table(workspace, "summary").renew(summary, changed)
+    titled = saved.select(*SUMMARY_HEADER).toDF(*SUMMARY_HEADER.values())
+    summary_csv(workspace).renew(titled, changed)
     return saved
 
 
-def publish_report(workspace: Workspace, charts: Sequence[Chart] = REPORT_CHARTS) -> Report:
-    """Publish the report from the saved panel; raises ``MissingDataError`` if there is none."""
-    panel = saved_panel(workspace).read()
+def publish_panels(
+    workspace: Workspace,
+    panel: DataFrame,
+    charts: Sequence[Chart] = REPORT_CHARTS,
+    changed: DataFrame | None = None,
+) -> Report:
+    """Publish the report on saved rows: as the whole report, or for the ``changed`` panels only."""
+    summary = summarize_year(panel.where(in_last_years(1)))
     parts = side_by_side(
         workspace.spark,
-        lambda: publish_charts(workspace, panel, charts),
-        lambda: publish_summary(workspace, summarize_year(panel.where(in_last_years(1)))),
+        lambda: publish_charts(workspace, panel, charts, changed),
+        lambda: publish_summary(workspace, summary, changed),
     )
     return Report(*parts)
 
 
+def publish_report(workspace: Workspace, charts: Sequence[Chart] = REPORT_CHARTS) -> Report:
+    """Publish the report from the saved panel; raises ``MissingDataError`` if there is none."""
+    return publish_panels(workspace, saved_panel(workspace).read(), charts)
+
+
 def serve_requests(workspace: Workspace, panel: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer view requests with a digest of each line, and save what it takes to draw the views.
 

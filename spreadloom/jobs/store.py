@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.operators import downloads, snapshots
-from spreadloom.operators.joins import salted_lookup
+from spreadloom.operators.joins import salted_lookup, sized_for_join
 from spreadloom.operators.snapshots import FILE_KEYS
 from spreadloom.sources.service import Service
 from spreadloom.sources.workspace import Workspace
@@ -30,7 +30,7 @@ class SnapshotStore:
         Putting the same files again changes nothing, which is also how a stopped put is repaired.
         """
         written = self.files.replace(files.select(*FILE_KEYS, "content", "modified_at"))
-        put_no = F.lit(self.files.live()[-1].number)
+        put_no = F.lit(self.files.version())
         self._short_list.append(snapshots.choose_files(written).withColumn("put_no", put_no))
         self._short_list.compact(_best_of_puts)
         return written
@@ -39,9 +39,13 @@ class SnapshotStore:
         """Store the successful downloads. A source that failed keeps the files it had."""
         return self.put(downloads.downloaded_files(responses))
 
-    def chosen(self) -> DataFrame:
-        """The file that stands for each source."""
-        return _best_of_puts(self._short_list.read()).drop("put_no")
+    def chosen(self, sources: DataFrame | None = None) -> DataFrame:
+        """The file that stands for each source, or for each one that ``sources`` names."""
+        listed = self._short_list.read()
+        if sources is not None:
+            wanted = sized_for_join(sources.select("source_id").distinct())
+            listed = listed.join(wanted, "source_id", "left_semi")
+        return _best_of_puts(listed).drop("put_no")
 
 
 def _best_of_puts(short_list: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spreadloom.jobs import panels, refresh, store
+from spreadloom.jobs import editions, panels, refresh, store
 from spreadloom.operators import downloads
-from spreadloom.operators.catalog import align_entries, resolve_entries
-from spreadloom.operators.panel import complete_panel
 from spreadloom.operators.streaks import failure_streaks
 from spreadloom.plans import sql
 from spreadloom.sources.inputs import read_input
-from spreadloom.sources.service import recorded_service
+from spreadloom.sources.service import configured_url, live_service, recorded_service
 from spreadloom.sources.workspace import Workspace
 
 
@@ -26,6 +27,13 @@ def _stocked_workspace(spark: SparkSession, sf_dir: str, purpose: str) -> Worksp
     return workspace
 
 
+def fetch_live_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Download every catalog source from the configured address, and tell how each one fared."""
+    requests = downloads.catalog_requests(read_input(spark, sf_dir, "series_catalog"))
+    service = live_service(configured_url(spark))
+    return store.fetch(Workspace.scratch(spark, "live-fetch"), requests, service).drop("run_id")
+
+
 def fetch_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry out every fetch run against the recorded responses, and tell how each id fared."""
     requests = downloads.requested_sources(*_inputs(spark, sf_dir, "fetch_runs", "series_catalog"))
@@ -146,8 +154,7 @@ def update_on_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save all panels, then refresh those whose users asked, and tell each what it gained."""
     workspace = _stocked_workspace(spark, sf_dir, "on-demand")
     catalog, *requests = _inputs(spark, sf_dir, "series_catalog", "fetch_runs", "fetch_responses")
-    entries = resolve_entries(catalog, store.SnapshotStore(workspace).chosen())
-    panels.saved_panel(workspace).overwrite(complete_panel(align_entries(entries)))
+    panels.build(workspace, catalog, store.SnapshotStore(workspace).chosen())
     return refresh.on_demand(workspace, catalog, *requests)
 
 
@@ -171,3 +178,49 @@ SELECT counts.*, b.as_of AS as_of_before, coalesce(b.n, 0) AS n_rows_before,
     a.as_of AS as_of_after, coalesce(a.n, 0) AS n_rows_after
 FROM counts LEFT JOIN extents b ON b.version = 'before' || panel_id
     LEFT JOIN extents a ON a.version = 'after' || panel_id"""
+
+
+def publish_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish two editions, the second after a stop, and tell what a reader finds each time."""
+    workspace = _stocked_workspace(spark, sf_dir, "editions")
+    catalog, responses = _inputs(spark, sf_dir, "series_catalog", "fetch_responses")
+    refresh.nightly(workspace, catalog, responses.limit(0))
+    seen = _look_at_exports(workspace, "first")
+
+    files = store.SnapshotStore(workspace)
+    files.merge(responses)
+    panels.build(workspace, catalog, files.chosen())
+    seen += _look_at_exports(workspace, "stopped")
+
+    refresh.nightly(workspace, catalog, responses)
+    return reduce(DataFrame.unionByName, seen + _look_at_exports(workspace, "second"))
+
+
+def _look_at_exports(workspace: Workspace, moment: str) -> list[DataFrame]:
+    """For each export behind the pointer, every panel's rows and its current high-yield spread."""
+    high_yield = {
+        "panel_csv": F.max_by("HY_OAS", "DATE"),
+        "panel_parquet": F.max_by("hy_oas", "obs_date"),
+        "summary_csv": F.max(F.when(F.col("Metric") == "HY OAS", F.col("Current"))),
+    }
+    edition = F.lit(workspace.edition()["edition"]).alias("edition")
+    return [
+        editions.read_export(workspace, name)
+        .groupBy(F.lit(moment).alias("moment"), F.lit(name).alias("export_name"), "panel_id")
+        .agg(edition, F.count("*").alias("n_rows"), value.alias("hy_oas"))
+        for name, value in high_yield.items()
+    ]
+
+
+_STORES_OF_EDITIONS = sql.merged_store("SELECT unnest([1, 2]) AS store", "store = 2")
+PUBLISH_EXPORTS_SQL = f"""{sql.from_files(_STORES_OF_EDITIONS, "store || '/' || panel_id")},
+exported AS (
+    SELECT export_name, panel_id AS version, count(*) AS n_rows,
+        arg_max_null(hy_oas, obs_date) AS hy_oas
+    FROM filled, (VALUES ('panel_csv'), ('panel_parquet')) e(export_name) GROUP BY ALL
+    UNION ALL
+    SELECT 'summary_csv', panel_id, count(*), max(current_value) FILTER (metric = 'HY OAS')
+    FROM summary GROUP BY ALL)
+SELECT moment, export_name, split_part(version, '/', 2)::BIGINT AS panel_id, edition, n_rows, hy_oas
+FROM exported JOIN (VALUES ('first', 1), ('stopped', 1), ('second', 2)) m(moment, edition)
+    ON edition = split_part(version, '/', 1)::INT"""

@@ -144,7 +144,7 @@ def incremental_panel_merge(
     workspace = Workspace.scratch(spark, "merge-panel")
     observations = read_observations(spark, sf_dir)
     known = observations.where(F.col("snapshot_date") <= saved_through)
-    panel_jobs.filled_table(workspace).overwrite(panel.forward_fill(panel.align(known)))
+    panel_jobs.save_filled(workspace, known)
     return panel_jobs.merge_snapshots(workspace, observations, saved_through)
 
 

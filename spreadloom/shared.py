@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,38 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write or replace a small text file by renaming it into place, so that it is always whole."""
+    file_system, path = _locate(spark, location)
+    _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.tmp")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, path):
+        # HDFS renames onto an existing file only when told to, through this other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, options)
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path by which Python tasks reach a folder given as a path or a URI."""
     return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))

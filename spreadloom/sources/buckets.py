@@ -1,0 +1,148 @@
+"""Tables and exports cut into hash buckets of panels, so that a change costs only its buckets.
+
+A write is one ordinary partitioned Spark write into a new numbered folder. It counts once its
+listing is in place, a small JSON file that names the current folders of every bucket. These hold
+plain Parquet or CSV files that any program can read. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spreadloom.errors import MissingDataError
+from spreadloom.shared import matching_paths, read_note, write_note
+from spreadloom.sources import saved
+
+BUCKETS_SETTING = "spark.spreadloom.buckets"
+
+_LISTING = "_listing.json"
+# CSV has a header, ISO dates and empty fields for nulls; a wrong header or field is an error.
+_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"},
+}
+
+
+def read_folders(
+    spark: SparkSession, file_format: str, schema: dict, folders: Sequence[str]
+) -> DataFrame:
+    """Read the folders of some buckets, given the table's schema in Spark's JSON form."""
+    types = StructType.fromJson(schema)
+    if not folders:
+        return spark.createDataFrame([], types).limit(0)
+    return spark.read.load(list(folders), file_format, types, **_OPTIONS[file_format])
+
+
+class BucketedTable(saved.CommitFolder):
+    """Rows with a ``panel_id``. Each write puts a panel in one file, sorted by ``order``.
+
+    The number of buckets is fixed by the first write and by each ``overwrite``. It is the setting
+    ``spark.spreadloom.buckets``, or else the number of cores.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        order: Sequence[Column | str] = (),
+    ) -> None:
+        super().__init__(spark, path)
+        self.file_format, self.order = file_format, order
+
+    def exists(self) -> bool:
+        return bool(self._listings())
+
+    def describe(self, buckets: Collection[int] | None = None) -> dict:
+        """The arguments of ``read_folders`` for the given buckets, or for all."""
+        listing = self._listing()
+        if "schema" not in listing:
+            raise MissingDataError(f"nothing has been saved at {self.path}")
+        folders = [
+            f"{self.path}/{commit}/bucket={bucket}"
+            for bucket, commits in enumerate(listing["buckets"])
+            if buckets is None or bucket in buckets
+            for commit in commits
+        ]
+        return {"file_format": self.file_format, "schema": listing["schema"], "folders": folders}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all; no other file is listed or opened."""
+        return read_folders(self.spark, **self.describe(buckets))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets in which the panels of some rows belong."""
+        bucket = _bucket(len(self._listing()["buckets"]))
+        return {number for (number,) in rows.select(bucket).distinct().collect()}
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self._write(rows, "full", self._empty_buckets())
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as written."""
+        return self._write(rows, "append", self._listing()["buckets"])
+
+    def replace(self, rows: DataFrame, cleared: DataFrame) -> None:
+        """Put ``rows`` in place of those with the keys in ``cleared``, which covers theirs."""
+        buckets = self.buckets_of(cleared)
+        if self.exists():
+            others = self.read(buckets).join(cleared, cleared.columns, "left_anti")
+            rows = rows.unionByName(others)
+        self._rewrite(rows, buckets)
+
+    def renew(self, rows: DataFrame, changed: DataFrame | None) -> None:
+        """Replace the rows of the ``changed`` keys or, if that is None, all rows."""
+        if changed is None:
+            self.overwrite(rows)
+        else:
+            self.replace(rows, changed)
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the buckets that have had many appends, each shrunk by ``fold``."""
+        commits = self._listing()["buckets"]
+        if crowded := {n for n, each in enumerate(commits) if len(each) > saved.COMPACT_AFTER}:
+            self._rewrite(fold(self.read(crowded)), crowded)
+
+    def superseded(self) -> list[str]:
+        in_use = {commit for commits in self._listing()["buckets"] for commit in commits}
+        newest = saved.Commit.at(self._listings()[-1].removesuffix(f"/{_LISTING}"))
+        older = [commit for commit in self._started() if commit.number < newest.number]
+        return [commit.path for commit in older if commit.name not in in_use]
+
+    def _rewrite(self, rows: DataFrame, buckets: Collection[int]) -> None:
+        commits = self._listing()["buckets"]
+        self._write(rows, "replace", [[] if n in buckets else c for n, c in enumerate(commits)])
+
+    def _write(self, rows: DataFrame, kind: str, kept: list[list[str]]) -> DataFrame:
+        commit = self._next(kind)
+        dealt = rows.withColumn("bucket", _bucket(len(kept))).repartitionById(len(kept), "bucket")
+        writer = self._writer(dealt.sortWithinPartitions("bucket", "panel_id", *self.order))
+        writer = writer.format(self.file_format).options(**_OPTIONS[self.file_format])
+        writer.partitionBy("bucket").save(commit.path)
+        folders = matching_paths(self.spark, f"{commit.path}/bucket=*")
+        for folder in folders:
+            kept[int(folder.rsplit("=", 1)[1])].append(commit.name)
+        listing = {"schema": rows.schema.jsonValue(), "buckets": kept}
+        write_note(self.spark, f"{commit.path}/{_LISTING}", json.dumps(listing))
+        return read_folders(self.spark, self.file_format, listing["schema"], folders)
+
+    def _listings(self) -> list[str]:
+        return matching_paths(self.spark, f"{self.path}/[0-9]*-*/{_LISTING}")
+
+    def _listing(self) -> dict:
+        if paths := self._listings():
+            return json.loads(read_note(self.spark, paths[-1]))
+        return {"buckets": self._empty_buckets()}
+
+    def _empty_buckets(self) -> list[list[str]]:
+        cores = self.spark.sparkContext.defaultParallelism
+        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(cores))))]
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.hash(F.col("panel_id").cast("long")), F.lit(count))

@@ -27,13 +27,19 @@ _EMPTY_NAME = "%"
 
 
 def list_sources(spark: SparkSession, root: str) -> DataFrame:
-    """The ``source_id`` of every folder under the root. A catalog's ids serve just as well."""
+    """The ``source_id`` of every folder under the root, listed by an executor.
+
+    One folder's listing cannot be split. Where there is a catalog, its ids serve without any.
+    """
     file_system, base = open_folder(root)
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingDataError(f"there is no raw store at {root}")
-    entries = file_system.get_file_info(fs.FileSelector(base))
-    ids = [(_unescape(entry.base_name),) for entry in entries if not entry.is_file]
-    return spark.createDataFrame(ids, "source_id string")
+
+    def list_root(_: int) -> Iterator[tuple]:
+        entries = file_system.get_file_info(fs.FileSelector(base))
+        return ((_unescape(entry.base_name),) for entry in entries if not entry.is_file)
+
+    return for_each_name(spark.range(1, numPartitions=1), list_root, "source_id string", tasks=1)
 
 
 def list_files(sources: DataFrame, root: str) -> DataFrame:

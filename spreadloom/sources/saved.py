@@ -33,6 +33,17 @@ class Commit(NamedTuple):
         number, kind = path.rsplit("/", 1)[1].split("-")
         return cls(int(number), kind, path)
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
+
+class Changes(NamedTuple):
+    """The keys whose rows were replaced, and the rows that they have now."""
+
+    keys: DataFrame
+    rows: DataFrame
+
 
 class CommitFolder:
     """The numbered commits under one path."""
@@ -102,12 +113,36 @@ class SavedTable(CommitFolder):
             rows = rows.unionByName(marks, allowMissingColumns=True)
         return self._commit(rows, _REPLACE)
 
+    def renew(self, rows: DataFrame, changed: DataFrame | None) -> DataFrame:
+        """Replace the rows of the ``changed`` keys or, if that is None, all rows."""
+        return self.overwrite(rows) if changed is None else self.replace(rows, changed)
+
     def read(self, *columns: Column) -> DataFrame:
         """The table as of now; raises ``MissingDataError`` if it was never saved.
 
         Given ``columns``, it has the keys and only those, computed before anything is shuffled.
         """
-        commits = self.live()
+        return self._merge(self.live(), columns)
+
+    def read_if_saved(self) -> DataFrame | None:
+        return self.read() if self.exists() else None
+
+    def version(self) -> int:
+        return self.live()[-1].number
+
+    def changes_since(self, version: int) -> Changes | None:
+        """What was replaced after a version; None if anything else, or nothing, has happened."""
+        later = [commit for commit in self.live() if commit.number > version]
+        if {commit.kind for commit in later} != {_REPLACE}:
+            return None
+        return Changes(self._scan(later).select(self.keys).distinct(), self._merge(later))
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Once the table has many commits, rewrite it as one, shrunk by ``fold`` if given."""
+        if len(self.live()) > COMPACT_AFTER:
+            self.overwrite(fold(self.read()) if fold else self.read())
+
+    def _merge(self, commits: Sequence[Commit], columns: Sequence[Column] = ()) -> DataFrame:
         rows = self._scan(commits)
         if columns:
             rows = rows.select(*self.keys, *columns, "_cleared", "_commit")
@@ -121,14 +156,6 @@ class SavedTable(CommitFolder):
             rows = rows.join(newest, self.keys, "left").where(is_standing).select(rows.columns)
         return self._visible(rows)
 
-    def read_if_saved(self) -> DataFrame | None:
-        return self.read() if self.exists() else None
-
-    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once the table has many commits, rewrite it as one, shrunk by ``fold`` if given."""
-        if len(self.live()) > COMPACT_AFTER:
-            self.overwrite(fold(self.read()) if fold else self.read())
-
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         commit = self._next(kind)
         rows = rows.withColumn("_commit", F.lit(commit.number))
@@ -143,26 +170,3 @@ class SavedTable(CommitFolder):
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:
         return rows.where("NOT _cleared").drop("_cleared", "_commit")
-
-
-class SavedCsv(CommitFolder):
-    """A CSV export with a header, ISO dates, empty fields for nulls and doubles in full."""
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole export, keeping their order within each partition."""
-        self._writer(rows).csv(self._next(_FULL).path, header=True, escape='"')
-
-    def current_folder(self) -> str:
-        """Where the files of the newest finished export are."""
-        return self.live()[-1].path
-
-    def read(self, schema: str) -> DataFrame:
-        """Read the export with the given types; a wrong header or a bad field is an error."""
-        return self.spark.read.csv(
-            self.current_folder(),
-            schema=schema,
-            header=True,
-            escape='"',
-            enforceSchema=False,
-            mode="FAILFAST",
-        )

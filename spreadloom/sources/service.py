@@ -12,9 +12,10 @@ from http.client import HTTPException
 from typing import NamedTuple
 from urllib import error, parse, request
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadloom.errors import MissingDataError
 from spreadloom.operators.downloads import REQUEST_KEYS, last_answers
 from spreadloom.operators.joins import salted_lookup
 from spreadloom.shared import materialize
@@ -23,6 +24,7 @@ from spreadloom.sources.errands import for_each_name
 Service = Callable[[DataFrame], DataFrame]
 
 TIMEOUT_SECONDS = 30
+URL_SETTING = "spark.spreadloom.url"
 
 _ANSWERS = (
     "source_id string, fetched_at timestamp_ntz, http_status int, error_text string, body binary"
@@ -40,6 +42,13 @@ def recorded_service(responses: DataFrame) -> Service:
     return lambda requests: last_answers(responses).join(requests, REQUEST_KEYS, "left_semi")
 
 
+def configured_url(spark: SparkSession) -> str:
+    """The URL template that the session's settings name."""
+    if template := spark.conf.get(URL_SETTING, None):
+        return template
+    raise MissingDataError(f"there is no download address; set {URL_SETTING} to a URL template")
+
+
 def live_service(
     url_template: str, connections: int | None = None, timeout: float = TIMEOUT_SECONDS
 ) -> Service:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
-from spreadloom.shared import matching_paths, scratch_folder
-from spreadloom.sources.saved import CommitFolder, SavedCsv, SavedTable
+from spreadloom.shared import matching_paths, read_note, scratch_folder
+from spreadloom.sources.buckets import BucketedTable
+from spreadloom.sources.saved import CommitFolder, SavedTable
 
 
 class Workspace:
@@ -16,6 +18,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.pointer = self.path("current.json")
         self._tables: dict[tuple[str, ...], SavedTable] = {}
 
     @classmethod
@@ -29,12 +32,25 @@ class Workspace:
     def table(self, name: str, keys: Sequence[str] = ()) -> SavedTable:
         return self._tables.setdefault((name, *keys), SavedTable(self.spark, self.path(name), keys))
 
-    def csv(self, name: str) -> SavedCsv:
-        return SavedCsv(self.spark, self.path(name))
+    def bucketed(
+        self, name: str, file_format: str = "parquet", order: Sequence[Column | str] = ()
+    ) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), file_format, order)
+
+    def edition(self) -> dict | None:
+        """What the pointer says about the exports that were last published, if any were."""
+        return json.loads(read_note(self.spark, self.pointer) or "null")
 
     def superseded(self) -> list[str]:
-        """The folders of old versions, of all tables, that a retention rule may remove."""
+        """The folders of old versions, of all tables, that a retention rule may remove.
+
+        Those of the current edition are not among them, even if a stopped job wrote newer ones.
+        """
         markers = [f"{self.folder}/{depth}/[0-9]*-*/_SUCCESS" for depth in ("*", "*/*")]
-        tables = {p.rsplit("/", 2)[0] for m in markers for p in matching_paths(self.spark, m)}
-        folders = [CommitFolder(self.spark, path) for path in sorted(tables)]
-        return [old for folder in folders for old in folder.superseded()]
+        paths = {p.rsplit("/", 2)[0] for m in markers for p in matching_paths(self.spark, m)}
+        bucketed = [BucketedTable(self.spark, path) for path in sorted(paths)]
+        tables = [t if t.exists() else CommitFolder(self.spark, t.path) for t in bucketed]
+        exports = (self.edition() or {}).get("exports", {}).values()
+        published = [folder for export in exports for folder in export["folders"]]
+        in_use = {folder.removeprefix(self.folder).rsplit("/", 1)[0] for folder in published}
+        return [old for t in tables for old in t.superseded() if not old.endswith(tuple(in_use))]

@@ -7,6 +7,7 @@ stream's checkpoint, a restart therefore loses nothing and counts nothing twice.
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spreadloom.shared import matching_paths, move
 from spreadloom.sources.inputs import SCHEMAS
 from spreadloom.sources.workspace import Workspace
 
@@ -80,14 +82,19 @@ class StreamJob(ABC):
     def backfill(self, table: DataFrame, split_by: Sequence[str], deliveries: int = 3) -> DataFrame:
         """Feed a whole table through the job and return the result.
 
-        The rows are split into deliveries by a hash of ``split_by``, and so come in no order of
-        time. The job stops after each delivery and resumes from its checkpoint for the next.
+        One pass splits the rows into deliveries by a hash of ``split_by``, so they come in no order
+        of time. The job stops after each delivery and resumes from its checkpoint for the next.
         """
         inbox = self.workspace.path(f"{self.name}/inbox")
         part = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
-        for delivery in range(deliveries):
-            table.where(part == delivery).write.mode("append").parquet(inbox)
-            self.drain(inbox)
+        staging = self.workspace.path(f"{self.name}/deliveries-{uuid.uuid4().hex}")
+        table.withColumn("_delivery", part).write.parquet(staging, partitionBy="_delivery")
+        spark, folders = self.workspace.spark, f"{staging}/_delivery=*"
+        if not matching_paths(spark, folders):
+            table.write.parquet(f"{staging}/_delivery=0")
+        for folder in matching_paths(spark, folders):
+            move(spark, folder, f"{inbox}/{uuid.uuid4().hex}")
+            self.drain(f"{inbox}/*")
         return self.read()
 
 
@@ -96,11 +103,13 @@ class RecomputedView(StreamJob):
 
     Each batch is folded to what can still matter and added to a table of *evidence*. The keys that
     the batch touched are then derived again from their evidence, by the same operators as in batch.
+    Both tables are kept in buckets of panels; a batch reads, writes and compacts only its own.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.evidence = workspace.table(f"{self.name}/evidence")
+        self.table = workspace.bucketed(f"{self.name}/result")
+        self.evidence = workspace.bucketed(f"{self.name}/evidence")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Bring source rows into the shape of the evidence."""
@@ -119,7 +128,7 @@ class RecomputedView(StreamJob):
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         touched = self.evidence.append(self.fold(batch)).select(*self.keys).distinct()
-        evidence = self.evidence.read().join(touched, list(self.keys), "left_semi")
+        nearby = self.evidence.read(self.evidence.buckets_of(touched))
+        evidence = nearby.join(touched, list(self.keys), "left_semi")
         self.table.replace(self.derive(evidence), cleared=touched)
         self.evidence.compact(self.fold)
-        self.table.compact()

@@ -25,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -55,6 +57,8 @@ def query_results(request, spark):
     for item in request.session.items:
         if "query_name" in item.fixturenames:
             chosen = item.callspec.params
+            if chosen["tables"] == "sample_dir" and "TEST_DATA_DIR" not in os.environ:
+                continue
             key = chosen["query_name"], request.getfixturevalue(chosen["tables"])
             results[key] = pool.submit(run, *key)
     yield results

@@ -1,11 +1,14 @@
 """Building small tables, and comparing results."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from spreadloom.plans import sql
 from spreadloom.sources.inputs import SCHEMAS
@@ -77,6 +80,22 @@ def response(response_id, source_id, hours, body, status=200, run_id=1, error=No
     return (response_id, run_id, source_id, moment(hours), status, error, body)
 
 
+def deliver(job, rows):
+    """Put one more file into the job's inbox, and run the job until it is worked off."""
+    inbox = Path(job.workspace.path("inbox"))
+    inbox.mkdir(parents=True, exist_ok=True)
+    rows = arrow_table(job.source, rows) if isinstance(rows, list) else rows
+    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    job.drain(str(inbox))
+    return job.read()
+
+
+def plan_text(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows_of(frame, *columns):
     """The rows as tuples, sorted with nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -130,11 +149,14 @@ def assert_same_table(actual, expected):
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -11,7 +11,7 @@ SHARED_STATEMENTS = {
     "stream_current_summary": reports.CURRENT_SUMMARY_SQL,
     "stream_snapshot_ingest": streams.SOURCE_SERIES_SQL,
 }
-# These are checked by brute force or by held-out accuracy, in test_estimates and test_models.
+# These are checked by brute force, held-out accuracy or a round trip.
 WITHOUT_STATEMENT = {
     "approx_market_percentile",
     "approx_similar_panels",
@@ -19,6 +19,7 @@ WITHOUT_STATEMENT = {
     "approx_store_coverage",
     "baa_nowcast",
     "ewma_volatility",
+    "fetch_live_sources",
     "hidden_stress_regimes",
     "ladder_factors",
     "panel_clusters",

@@ -2,9 +2,10 @@
 
 import pytest
 
-from spreadloom.cli import main
+from spreadloom.cli import HOME_SETTING, main
+from spreadloom.sources.service import URL_SETTING
 from spreadloom.sources.us_catalog import US_SOURCES
-from tests.helpers import csv_text
+from tests.helpers import catalog_of, csv_text, rows_of, settings
 
 
 @pytest.fixture
@@ -16,12 +17,15 @@ def run(spark, capsys):
     return run
 
 
-def test_a_refresh_downloads_builds_and_reports(run, tmp_path):
+def test_a_refresh_downloads_builds_and_reports_by_settings_alone(run, spark, tmp_path):
     published = {"IG_OAS": csv_text(0.8, 0.9), "AAA_OAS": csv_text(0.4), "USREC": csv_text(1, 0)}
     for series, content in published.items():
         (tmp_path / US_SOURCES[series]).write_text(content)
     workspace, url = tmp_path / "workspace", f"{tmp_path.as_uri()}/{{source_id}}"
-    assert "Failed downloads: 8" in run("refresh", workspace, "--url", url)
+    assert URL_SETTING in run("refresh", workspace, status=1)
+    with settings(spark, {HOME_SETTING: str(workspace), URL_SETTING: url}):
+        assert "Failed downloads: 8" in run("refresh")
+    assert (workspace / "current.json").exists()
     shown = run("show", workspace)
     assert "as of 2024-01-02: AAA: 40.00" in shown and "Recessions in the last 5Y: 1" in shown
     assert "Fetched 1 sources" in run("fetch", workspace, "--url", url, "--series", "USREC, NOPE")
@@ -44,6 +48,16 @@ def test_an_existing_raw_folder_can_be_built_from_or_imported(run, tmp_path):
     assert "panel_csv/00000001-full" in run("superseded", workspace)
 
 
+def test_a_whole_catalog_is_fetched_from_the_configured_address(run, spark, tmp_path):
+    (tmp_path / "A").write_text("four")
+    catalog = catalog_of(spark, (1, "A", "IG_OAS"), (2, "A", "IG_OAS"), (2, "B", "HY_OAS"))
+    catalog.write.parquet(f"{tmp_path}/series_catalog.parquet")
+    with settings(spark, {URL_SETTING: f"{tmp_path.as_uri()}/{{source_id}}"}):
+        run("query", "fetch_live_sources", tmp_path, "--output", tmp_path / "out")
+    outcomes = rows_of(spark.read.parquet(f"{tmp_path}/out"), "source_id", "status", "n_bytes")
+    assert outcomes == [("A", "ok", 4), ("B", "failed", None)]
+
+
 def test_missing_data_ends_in_a_message_and_not_a_traceback(run, tmp_path):
     assert "nothing has been saved" in run("report", tmp_path, status=1)
 

@@ -3,7 +3,6 @@
 from datetime import date
 from pathlib import Path
 from unittest import mock
-from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -40,8 +39,9 @@ from tests.helpers import (
 
 def exported_files(workspace, name):
     """The lines of each file of the newest export."""
-    folder = Path(urlparse(workspace.csv(name).current_folder()).path)
-    return [path.read_text(encoding="utf-8").splitlines() for path in folder.glob("*.csv")]
+    folders = map(Path, workspace.bucketed(name).describe()["folders"])
+    files = [file for folder in folders for file in folder.glob("*.csv")]
+    return [file.read_text(encoding="utf-8").splitlines() for file in files]
 
 
 @pytest.fixture
@@ -154,7 +154,7 @@ def test_without_saved_rows_panels_are_built_and_not_saved(spark, workspace):
 def test_merging_snapshots_reaches_the_full_rebuild_and_then_rests(spark, workspace, odd_dir):
     observations, stored = read_observations(spark, odd_dir), panels.filled_table(workspace)
     known = observations.where(F.col("snapshot_date") <= SAVED_THROUGH)
-    stored.overwrite(panel.forward_fill(panel.align(known)))
+    panels.save_filled(workspace, known)
     assert not panels.merge_snapshots(workspace, observations, SAVED_THROUGH).isEmpty()
     assert panels.merge_snapshots(workspace, observations, SAVED_THROUGH).isEmpty()
     expected = duckdb_result(odd_dir, FORWARD_FILL_SQL)

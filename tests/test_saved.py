@@ -22,7 +22,7 @@ def test_reading_what_was_never_saved_is_an_error(workspace):
     with pytest.raises(MissingDataError):
         workspace.table("nothing").read()
     with pytest.raises(MissingDataError):
-        workspace.csv("nothing").read("key int")
+        workspace.bucketed("nothing", "csv").read()
 
 
 def test_replacing_touches_only_the_given_keys(workspace, pairs):

@@ -1,15 +1,15 @@
 """The shape of the physical plans, which decides how the queries behave on a cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
+import threading
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from spreadloom.operators.joins import salted_lookup
+from spreadloom.operators.joins import BROADCAST_SETTING, lookup, salted_lookup
 from spreadloom.plans.listing import all_queries
-from tests.helpers import settings
+from tests.helpers import plan_text, settings
 
 PER_PANEL = [
     "align_panel",
@@ -44,13 +44,22 @@ WITH_JOINS = [
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, sample_dir):
-    """A query's plan as it would be if no table were small enough to broadcast."""
+def plan_of(spark, odd_dir):
+    """The plans of a query and of its materialized steps, if no table could be broadcast."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
 
     def explain(name):
-        with redirect_stdout(io.StringIO()) as text:
-            all_queries()[name](spark, sample_dir).explain()
-        return text.getvalue()
+        steps = []
+
+        def record(rows):
+            if threading.current_thread() is threading.main_thread():
+                steps.append(plan_text(rows))
+            return checkpoint(rows)
+
+        with mock.patch.object(frame, "checkpoint", record):
+            last = plan_text(all_queries()[name](spark, odd_dir))
+        return "".join([*steps, last])
 
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -96,6 +105,23 @@ def test_a_file_is_split_into_lines_only_once(plan_of):
     assert plan_of("series_presence").count("array_remove(split(") == 1
 
 
+def test_market_percentiles_read_the_observations_once(plan_of):
+    assert plan_of("approx_market_percentile").count("observations.parquet") == 1
+
+
+def test_a_snapshot_is_collapsed_before_it_is_copied_to_its_salted_versions(plan_of):
+    last_step = plan_of("point_in_time_summary").split("== Physical Plan ==")[-1]
+    assert "partial_max_by" in re.split(r"Join .*_salt", last_step)[1]
+
+
+def test_a_lookup_broadcasts_only_answers_whose_bytes_are_few(spark):
+    askers = spark.range(10)
+    with settings(spark, {BROADCAST_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+        for length, is_small in [(10, True), (200, False)]:
+            answers = askers.withColumn("answer", F.array(F.struct(F.lit("x" * length))))
+            assert ("_salt" not in plan_text(lookup(askers, answers, ["id"], "id"))) == is_small
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark):
     askers = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     answers = spark.range(5000).toDF("key").withColumn("answer", F.col("key") * 2)

@@ -1,7 +1,6 @@
 """Streams after each batch, and across a crash."""
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +10,10 @@ from spreadloom.plans.reports import CURRENT_SUMMARY_SQL
 from spreadloom.sources.workspace import Workspace
 from spreadloom.streaming import snapshots, updates
 from tests.helpers import (
-    arrow_table,
     assert_same_table,
     csv_text,
     day,
+    deliver,
     duckdb_result,
     moment,
     rows_of,
@@ -34,16 +33,6 @@ STATEMENTS = {
 }
 
 
-def deliver(job, rows):
-    """Put one more file into the job's inbox, and run the job until it is worked off."""
-    inbox = Path(job.workspace.path("inbox"))
-    inbox.mkdir(parents=True, exist_ok=True)
-    rows = arrow_table(job.source, rows) if isinstance(rows, list) else rows
-    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    job.drain(str(inbox))
-    return job.read()
-
-
 def update(update_id, series, obs_day, value, hours=0, withdrawn=False):
     obs_date = obs_day and day(obs_day)
     return (update_id, 1, series, obs_date, value, withdrawn, moment(hours), moment(hours))
