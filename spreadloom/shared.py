@@ -41,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and then have Spark free the shuffle files that led to the result.
+
+    Spark would otherwise keep them until its next garbage collection, under those of later steps.
+    """
+    saved, lineage = materialize(rows), rows.rdd
+    # The cleaner follows only dependencies that have been resolved, as counting partitions does.
+    lineage.getNumPartitions()
+    lineage.cleanShuffleDependencies()
+    return saved
+
+
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column."""
     folder = f"{scratch_folder(rows.sparkSession, purpose)}/rows"

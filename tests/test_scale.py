@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.operators.joins import BROADCAST_SETTING, lookup, salted_lookup
 from spreadloom.plans.listing import all_queries
+from spreadloom.shared import materialize_and_release
 from tests.helpers import plan_text, settings
 
 PER_PANEL = [
@@ -131,3 +132,15 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark):
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 900
         assert sorted(joined.collect()) == sorted(askers.join(answers, "key", "left").collect())
+
+
+def test_a_released_shuffle_is_gone_while_its_result_stays(spark):
+    visits = spark.sparkContext.accumulator(0)
+
+    def visit(batches):
+        visits.add(1)
+        yield from batches
+
+    shuffled = spark.range(50, numPartitions=1).mapInArrow(visit, "id long").repartition(3, "id")
+    assert materialize_and_release(shuffled).count() == 50 and visits.value == 1
+    assert len(shuffled.collect()) == 50 and visits.value > 1
