@@ -1,5 +1,6 @@
 import pytest
 
+from spreadloom.llm import count_min
 from spreadloom.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import odd_rows, table
 
@@ -23,3 +24,10 @@ def without_broadcasts(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_route(request, monkeypatch):
+    """Send sketches straight to their slices, and then as a very large corpus does."""
+    if request.param == "relayed":
+        monkeypatch.setattr(count_min, "DIRECT_SLICES", 0)

@@ -7,7 +7,7 @@ from tests.llm import brute
 from tests.llm.corpora import edited, in_order, numbered, odd_rows, pairs, prose, table
 
 
-def test_odd_rows_match_brute_force(odd_docs):
+def test_odd_rows_match_brute_force(odd_docs, either_route):
     result = similar_documents(odd_docs, block_bytes=30_000).collect()
     assert in_order(result) == in_order(brute.similar_documents(pairs(odd_rows())))
 

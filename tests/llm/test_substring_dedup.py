@@ -13,14 +13,14 @@ def test_odd_rows_match_brute_force_however_they_are_dealt(odd_docs, block_bytes
     assert in_order(result) == in_order(brute.repeated_passages(pairs(odd_rows())))
 
 
-def test_dense_overlapping_repeats_match_brute_force(spark):
+def test_dense_overlapping_repeats_match_brute_force(spark, either_route):
     chance = random.Random(1)
     rows = numbered(" ".join(chance.choices("abcd", k=chance.randrange(30))) for _ in range(80))
     result = remove_repeated_passages(table(spark, rows), window=5, block_bytes=500).collect()
     assert in_order(result) == in_order(brute.repeated_passages(pairs(rows), 5))
 
 
-def test_the_first_occurrence_stays_and_the_texts_are_shuffled_once(spark):
+def test_the_first_occurrence_stays_and_the_texts_are_shuffled_once(spark, either_route):
     rows = numbered(["a b c d", "x a\nb  c y", "a b", "p q r p q r", "A b c"])
     result = remove_repeated_passages(table(spark, rows), window=3)
     kept = {row.doc_id: row.kept_text for row in result.collect()}
@@ -29,5 +29,5 @@ def test_the_first_occurrence_stays_and_the_texts_are_shuffled_once(spark):
     assert plan.count("Scan ") == 1
 
 
-def test_an_empty_table_gives_no_rows(no_docs):
+def test_an_empty_table_gives_no_rows(no_docs, either_route):
     assert remove_repeated_passages(no_docs).collect() == []

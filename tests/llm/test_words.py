@@ -5,12 +5,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spreadloom.llm import count_min
 from spreadloom.llm.arrays import merge_spans, pack, run_sums, unpack
 from spreadloom.llm.count_min import Blocks, CountMin
 from spreadloom.llm.texts import chunks
 from spreadloom.llm.words import ASCII_NON_ALPHANUMERIC, Words, sequence_hashes
 from tests.llm import brute
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import numbered, odd_rows, prose, table
 
 TEXTS = st.lists(st.text("aAbé字\x00\x1c_ \n\v ", max_size=30), max_size=6)
 
@@ -63,7 +64,7 @@ def test_chunks_are_cut_between_whole_texts():
     assert [len(chunk) for chunk in cut] == [4, 1, 2]
 
 
-def test_the_sketch_never_underestimates_and_clears_most_unique_words(odd_docs):
+def test_the_sketch_never_underestimates_and_clears_most_unique_words(odd_docs, either_route):
     blocks = Blocks(odd_docs, block_bytes=20_000)
     sketch = CountMin(blocks.count)
     replies = sketch.replies(blocks, lambda block: Words(block["text"]).hashes())
@@ -78,3 +79,16 @@ def test_the_sketch_never_underestimates_and_clears_most_unique_words(odd_docs):
     excess = [estimate - counts[word.decode()] for word, estimate in found]
     assert len(excess) == len(counts)
     assert min(excess) == 0 and np.mean(np.array(excess) > 0) < 0.03
+
+
+def test_relays_cut_the_rows_of_a_block_to_the_root_of_the_slices(spark, monkeypatch):
+    blocks = Blocks(table(spark, numbered([prose(0, 400)] * 100)), block_bytes=2500)
+    sketch = CountMin(blocks.count)
+
+    def most_rows():
+        replies = sketch.replies(blocks, lambda block: Words(block["text"]).hashes())
+        return max(Counter(row.block for row in replies.collect()).values())
+
+    assert blocks.count > 80 and most_rows() > 0.8 * blocks.count
+    monkeypatch.setattr(count_min, "DIRECT_SLICES", 0)
+    assert most_rows() <= blocks.count**0.5 + 1
