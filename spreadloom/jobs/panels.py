@@ -75,7 +75,7 @@ def load_panel_csv(workspace: Workspace) -> DataFrame:
 
 def check_entries(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     """Parse the catalog's files once, and save why panels are left out as ``panel_problems``."""
-    entries = materialize(catalogs.resolve_entries(catalog, chosen))
+    entries = catalogs.resolve_entries(catalog, chosen)
     saved_problems(workspace).overwrite(catalogs.panel_problems(entries))
     return entries
 
@@ -111,7 +111,7 @@ def rebuild(workspace: Workspace, catalog: DataFrame, panels: DataFrame) -> Rebu
     """
     own_catalog = materialize(catalog.join(panels, "panel_id", "left_semi"))
     own_files = SnapshotStore(workspace).chosen(own_catalog)
-    entries = materialize(catalogs.resolve_entries(own_catalog, own_files))
+    entries = catalogs.resolve_entries(own_catalog, own_files)
     table, problems = saved_panel(workspace), saved_problems(workspace)
     cleared = own_catalog.select("panel_id").distinct()
     rows, _ = side_by_side(

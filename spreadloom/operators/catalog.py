@@ -10,6 +10,7 @@ from spreadloom.operators.joins import salted_lookup
 from spreadloom.operators.panel import pivot_series
 from spreadloom.operators.snapshots import source_series, usable_sources
 from spreadloom.series import PANEL_COLUMNS, STANDARD_SERIES, kind_of
+from spreadloom.shared import spool
 
 
 def standard_entries(catalog: DataFrame) -> DataFrame:
@@ -23,13 +24,16 @@ def resolve_entries(catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     A source is parsed once, however many panels share it. Each entry also gets its panel's
     ``series_mask``, and ``is_rejected`` if any of the panel's files has a date twice: there is no
     telling which of the two values is meant.
+
+    The entries are kept by column, so a check of the flags neither reads nor shuffles ``points``.
+    The result is partitioned by panel.
     """
     entries = salted_lookup(
         standard_entries(catalog), source_series(chosen), ["source_id"], "panel_id", "left"
     )
     panel = Window.partitionBy("panel_id")
     usable_bit = F.when(F.col("is_usable"), series_bit()).otherwise(0)
-    return entries.withColumns(
+    return spool(entries, "entries").withColumns(
         {
             "series_mask": F.bit_or(usable_bit).over(panel),
             "is_rejected": F.bool_or(F.coalesce("has_repeats", F.lit(False))).over(panel),
@@ -45,7 +49,7 @@ def entry_rows(entries: DataFrame) -> DataFrame:
 def align_entries(entries: DataFrame) -> DataFrame:
     """Resolved entries as aligned panels. A panel's files travel packed, and only once."""
     keys = ["panel_id", "obs_date", "series_mask"]
-    return pivot_series(entry_rows(entries.repartition("panel_id")), keys, STANDARD_SERIES)
+    return pivot_series(entry_rows(entries), keys, STANDARD_SERIES)
 
 
 def panel_problems(entries: DataFrame) -> DataFrame:

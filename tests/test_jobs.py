@@ -13,6 +13,7 @@ from spreadloom.jobs import panels, refresh, report
 from spreadloom.jobs.corrections import CorrectedValues
 from spreadloom.jobs.store import SnapshotStore
 from spreadloom.operators import panel, revisions
+from spreadloom.operators.catalog import align_entries, panel_problems, resolve_entries
 from spreadloom.operators.charts import MAIN_CHART
 from spreadloom.operators.runs import with_positions
 from spreadloom.plans import sql
@@ -30,6 +31,7 @@ from tests.helpers import (
     duckdb_result,
     moment,
     observed,
+    plan_text,
     raw_files,
     response,
     rows_of,
@@ -81,6 +83,12 @@ def test_panels_that_cannot_be_built_are_reported_while_the_others_go_on(spark,
     assert rows_of(panels.saved_panel(workspace).read(), "panel_id") == [(1,)]
 
 
+def test_resolved_points_take_one_shuffle_and_checks_never_read_them(workspace, catalog):
+    entries = resolve_entries(catalog, SnapshotStore(workspace).chosen())
+    assert plan_text(panel.complete_panel(align_entries(entries))).count("Exchange") == 1
+    assert "points#" not in plan_text(panel_problems(entries))
+
+
 def test_the_nightly_job_outlives_a_failed_download_and_can_be_repeated(spark, workspace, catalog):
     rows = [response(1, "A", 1, csv_text(2, 3)), response(2, "B", 1, None, 503, error="busy")]
     for _ in range(2):
