@@ -30,6 +30,12 @@ def with_market(rows: DataFrame, panels: DataFrame, *others: Column | str) -> Da
     return rows.join(panels.select("panel_id", "market", *others), "panel_id")
 
 
+def clean_sector() -> Column:
+    """A panel's ``sector``, trimmed and in lower case; a null or empty one is ``unknown``."""
+    named = F.nullif(F.lower(F.trim("sector")), F.lit(""))
+    return F.coalesce(named, F.lit("unknown")).alias("sector")
+
+
 def last_fetch_day(observations: DataFrame) -> Column:
     """The greatest ``snapshot_date`` of the whole table, as a scalar subquery."""
     return observations.agg(F.max("snapshot_date")).scalar()
@@ -67,7 +73,6 @@ def top_wideners(observations: DataFrame, panels: DataFrame, places: int = 10) -
 
 def sector_rollup(latest: DataFrame, panels: DataFrame) -> DataFrame:
     """Current values described by sector within market, by market and over all."""
-    sector = F.coalesce(F.nullif(F.lower(F.trim("sector")), F.lit("")), F.lit("unknown"))
     grains = stack_rows(
         [
             {"grain": "sector", "market": F.col("market"), "sector": F.col("sector")},
@@ -76,7 +81,7 @@ def sector_rollup(latest: DataFrame, panels: DataFrame) -> DataFrame:
         ]
     )
     keys = ["grain", "market", "sector", "series"]
-    values = with_market(latest, panels, sector.alias("sector")).select(grains, "series", "value")
+    values = with_market(latest, panels, clean_sector()).select(grains, "series", "value")
     counts = materialize(values.groupBy(*keys, "value").count())
     figures = counts.groupBy(*keys).agg(
         F.sum("count").alias("n_panels"),
@@ -131,23 +136,28 @@ def forward_changes(panel: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def spread_index(quotes: DataFrame, panels: DataFrame, base: float = 100.0) -> DataFrame:
-    """A monthly index of each market's spreads, chained from its panels' median logarithmic move.
-
-    Chaining keeps a panel that joins or leaves from making the index jump. A close is a month's
-    last positive quote, a spike counting as no move, and in logarithms a rise and its reversal
-    cancel.
+def log_moves(quotes: DataFrame) -> DataFrame:
+    """Each series' months with a close, and the logarithmic ``move`` from its previous close.
 
-    Every month with a close has a row, and the first stands at ``base``. A panel's move runs from
-    its previous close, so one across missing months counts in the month that ends the gap. A month
-    without any move keeps the level.
+    A close is a month's last positive quote, a spike counting as no move. A move across missing
+    months counts in the month that ends the gap, and that of the first month is null.
     """
-    keys = ["market", "series", "month_start"]
     sound = without_spikes(quotes).where(F.col("value") > 0)
     closes = sound.groupBy(*SERIES_KEYS, month_start("obs_date").alias("month_start"))
     closes = closes.agg(F.ln(F.max_by("value", "obs_date")).alias("log_close"))
     move = F.col("log_close") - F.lag("log_close").over(by_date(SERIES_KEYS, "month_start"))
-    moves = with_market(closes.withColumn("value", move), panels)
+    return closes.select(*SERIES_KEYS, "month_start", move.alias("move"))
+
+
+def spread_index(quotes: DataFrame, panels: DataFrame, base: float = 100.0) -> DataFrame:
+    """A monthly index of each market's spreads, chained from the median of its ``log_moves``.
+
+    Chaining keeps a panel that joins or leaves from making the index jump, and in logarithms a rise
+    and its reversal cancel. Every month with a close has a row, and the first stands at ``base``.
+    A month without any move keeps the level.
+    """
+    keys = ["market", "series", "month_start"]
+    moves = with_market(log_moves(quotes).withColumnRenamed("move", "value"), panels)
     counts = materialize(moves.groupBy(*keys, "value").count())
     medians = exact_medians(counts.where(F.col("value").isNotNull()), keys)
     months = counts.select(keys).distinct().join(medians, keys, "left").fillna(0)

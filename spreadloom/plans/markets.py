@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadloom.operators import families, markets, neighbors, sketches
+from spreadloom.models.attribution import attribute_moves
+from spreadloom.operators import families, markets, neighbors, scenarios, sketches
 from spreadloom.operators.panel import align, quotes
 from spreadloom.operators.resample import monthly_closes, monthly_moves
 from spreadloom.plans import sql
@@ -98,21 +99,61 @@ def market_spread_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return markets.spread_index(grades, _panels(spark, sf_dir))
 
 
-MARKET_SPREAD_INDEX_SQL = f"""{sql.SCREENED},
+_INDEXED = f"""{sql.SCREENED},
 sound_closes AS (
     SELECT panel_id, series, date_trunc('month', obs_date)::DATE AS month_start,
         ln(arg_max(value, obs_date)) AS level
     FROM mended WHERE series IN ('IG_OAS', 'HY_OAS') AND value > 0 GROUP BY ALL),
+log_moves AS (
+    SELECT *, level - lag(level) OVER (PARTITION BY panel_id, series ORDER BY month_start) AS step
+    FROM sound_closes JOIN panels USING (panel_id)),
 months AS (
     SELECT market, series, month_start, count(step) AS n_panels,
         coalesce(median(step), 0) AS median_move
-    FROM (
-        SELECT *, level - lag(level) OVER (PARTITION BY panel_id, series ORDER BY month_start)
-            AS step
-        FROM sound_closes)
-    JOIN panels USING (panel_id) GROUP BY ALL)
-SELECT *, 100 * product(exp(median_move)) OVER w AS index_value
-FROM months WINDOW w AS (PARTITION BY market, series ORDER BY month_start)"""
+    FROM log_moves GROUP BY ALL),
+indexed AS (
+    SELECT *, 100 * product(exp(median_move)) OVER w AS index_value
+    FROM months WINDOW w AS (PARTITION BY market, series ORDER BY month_start))"""
+MARKET_SPREAD_INDEX_SQL = f"{_INDEXED} FROM indexed"
+LOG_MOVES_SQL = f"{_INDEXED} FROM log_moves WHERE step IS NOT NULL"
+
+
+def recession_stress_test(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How wide each panel's spreads would get if a past recession of its market came again."""
+    return scenarios.stress_test(read_observations(spark, sf_dir), _panels(spark, sf_dir))
+
+
+RECESSION_STRESS_TEST_SQL = f"""{_INDEXED},
+votes AS (
+    SELECT panel_id, market, date_trunc('month', obs_date)::DATE AS month_start,
+        arg_max(value, obs_date) > 0.5 AS is_on
+    FROM quotes JOIN panels USING (panel_id) WHERE series = 'USREC' GROUP BY ALL),
+slumps AS (SELECT market, month_start FROM votes GROUP BY ALL HAVING avg(is_on::INT) > 0.5),
+onsets AS (
+    SELECT market, month_start AS first_month FROM slumps
+    EXCEPT SELECT market, (month_start + INTERVAL 1 MONTH)::DATE FROM slumps),
+scenarios AS (
+    SELECT s.market, first_month, max(month_start) AS last_month
+    FROM slumps s ASOF JOIN onsets o ON s.market = o.market AND month_start >= first_month
+    GROUP BY ALL),
+shocks AS (
+    SELECT market, series, first_month, last_month,
+        max(index_value) FILTER (month_start BETWEEN first_month AND last_month)
+        / min(index_value) FILTER (date_diff('month', month_start, first_month) BETWEEN 1 AND 12)
+            AS shock_factor
+    FROM scenarios JOIN indexed USING (market) GROUP BY market, series, first_month, last_month),
+latest AS (
+    SELECT panel_id, series, market, arg_max(value, obs_date) AS current_value
+    FROM quotes JOIN panels USING (panel_id) GROUP BY ALL)
+SELECT panel_id, series, first_month, last_month, market, shock_factor, current_value,
+    current_value * shock_factor AS stressed_value
+FROM latest JOIN shocks USING (market, series) WHERE shock_factor IS NOT NULL"""
+
+
+def spread_move_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each panel's monthly spread moves, split into market, sector and its own part."""
+    moves = markets.log_moves(quotes(read_observations(spark, sf_dir), GRADES))
+    return attribute_moves(moves, _panels(spark, sf_dir))
 
 
 def family_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:

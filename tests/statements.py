@@ -26,6 +26,7 @@ WITHOUT_STATEMENT = {
     "recession_probability",
     "spread_change_points",
     "spread_forecast",
+    "spread_move_attribution",
 }
 
 

@@ -1,14 +1,29 @@
-"""The market index and the risk limit do what they are for."""
+"""The market index, what is built on it, and the risk limit do what they are for."""
 
 from datetime import date
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spreadloom.models.attribution import attribute_moves
 from spreadloom.operators.markets import spread_index
 from spreadloom.operators.panel import quotes
+from spreadloom.operators.scenarios import market_recessions, stress_test
 from spreadloom.plans.analytics import widening_at_risk
-from tests.helpers import rows_of, snapshot, table
+from spreadloom.plans.markets import LOG_MOVES_SQL, spread_move_attribution
+from tests.helpers import duckdb_result, pandas_of, rows_of, snapshot, table
+
+
+def monthly(*values):
+    """Values by month, from January 2023."""
+    return {date(2023 + n // 12, n % 12 + 1, 1): value for n, value in enumerate(values)}
+
+
+def panels_in(spark, *places):
+    """Panels numbered from 1, each given as its market and sector."""
+    return table(spark, "panels", [(n, None, *each, None) for n, each in enumerate(places, 1)])
 
 
 def test_a_spike_and_its_reversal_leave_the_index_where_it_was(spark):
@@ -34,3 +49,56 @@ def test_the_risk_limit_is_breached_about_once_in_a_hundred_moves(spark, sample_
     rejected = F.avg((F.col("kupiec") > 3.84).cast("int"))
     breached, rejected = widening_at_risk(spark, sample_dir).agg(breached, rejected).first()
     assert 0.008 <= breached <= 0.012 and rejected <= 0.08
+
+
+def test_a_recession_takes_a_majority_and_ends_at_a_tie_or_a_month_without_readings(spark):
+    flags = {1: monthly(1, 1, 1, 1, None, 1), 2: monthly(1, None, 0.5, 1, None, 0)}
+    flags[2][date(2023, 6, 20)] = 1
+    rows = [row for n, values in flags.items() for row in snapshot("USREC", values, n)]
+    readings = quotes(table(spark, "observations", rows), ["USREC"])
+    found = market_recessions(readings, panels_in(spark, ("A", None), ("A", None)))
+    spans = rows_of(found, F.month("first_month"), F.month("last_month"))
+    assert spans == [(1, 2), (4, 4), (6, 6)]
+
+
+def test_a_shock_runs_from_the_low_of_twelve_months_to_the_peak_of_the_recession(spark):
+    # The first recession has no month before it; its low of 1 is thirteen before the second.
+    rows = [
+        *snapshot("USREC", monthly(1, *[0] * 12, 1, 1, 0)),
+        *snapshot("HY_OAS", monthly(1, 2, *[3] * 11, 4, 5, 6)),
+        *snapshot("HY_OAS", monthly(8, None), 2),
+        *snapshot("HY_OAS", monthly(8), 3),
+    ]
+    markets = panels_in(spark, ("A", None), ("A", None), ("a", None))
+    stressed = rows_of(stress_test(table(spark, "observations", rows), markets))
+    scenario = ("HY_OAS", date(2024, 2, 1), date(2024, 3, 1), "A", pytest.approx(2.5))
+    assert stressed == [(1, *scenario, 6, pytest.approx(15)), (2, *scenario, 8, pytest.approx(20))]
+
+
+def test_sectors_are_shared_across_markets_and_a_lone_move_is_all_market(spark):
+    places = [("A", "Oil "), ("A", None), ("B", "oil"), ("B", " "), ("C", "banks"), ("C", "oil")]
+    values = enumerate([4.5, 1.5, 1.5, 0.5, 7.0, None, 9.0], 1)
+    rows = [(n, "IG_OAS", date(2024, 1, 1), move) for n, move in values]
+    moves = table(spark, "panel_id bigint, series string, month_start date, move double", rows)
+    parts = rows_of(attribute_moves(moves, panels_in(spark, *places)))
+    expected = [(3, 1, 0.5), (3, -1, -0.5), (1, 1, -0.5), (1, -1, 0.5), (7, 0, 0)]
+    np.testing.assert_allclose([row[4:] for row in parts], expected)
+
+
+def test_attribution_equals_a_regression_on_the_single_panels(spark, tables):
+    keys = ["series", "month_start", "panel_id"]
+    found = pandas_of(spread_move_attribution(spark, tables)).sort_values(keys, ignore_index=True)
+    moves = duckdb_result(tables, LOG_MOVES_SQL).to_pandas().sort_values(keys, ignore_index=True)
+    assert len(moves) and found[keys].equals(moves[keys])
+    moves["sector"] = moves.sector.fillna("").str.strip(" ").str.lower().replace("", "unknown")
+    parts = found[["move", "market_part", "sector_part", "own_part"]].to_numpy()
+    for _, month in moves.groupby(keys[:2]):
+        markets, sectors = (pd.get_dummies(month[c]).to_numpy(float) for c in ("market", "sector"))
+        move, to_means = month.step.to_numpy(), markets @ np.linalg.pinv(markets)
+        sectors /= np.linalg.norm(sectors, axis=0)
+        left, sizes, right = np.linalg.svd(sectors - to_means @ sectors, full_matrices=False)
+        known = sizes > 1e-6
+        by_sector = sectors @ (move @ left[:, known] / sizes[known] @ right[known])
+        by_market = to_means @ (move - by_sector)
+        expected = [move, by_market, by_sector, move - by_market - by_sector]
+        np.testing.assert_allclose(parts[month.index].T, expected, atol=2e-9)
