@@ -57,13 +57,13 @@ def find_contamination(
     a null id hits without being listed. Each document row is judged alone, whatever its id. Other
     columns are ignored. No documents give no rows, and no items give no hits.
     """
-    found = _scan(docs, doc_id(), benchmark, window, benchmark_bytes)
+    found = _scan(docs, [doc_id(), text_bytes()], benchmark, window, benchmark_bytes)
     return found.withColumn("clean_text", F.col("clean_text").cast("string"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    found = _scan(docs, whole_row(), benchmark, window, BENCHMARK_BYTES)
+    found = _scan(docs, [whole_row()], benchmark, window, BENCHMARK_BYTES)
     return found.where("n_hit = 0").select("row.*")
 
 
@@ -81,7 +81,7 @@ class _Phrases:
 
 
 def _scan(
-    docs: DataFrame, carried: Column, benchmark: DataFrame, window: int, part_bytes: int
+    docs: DataFrame, sent: list[Column], benchmark: DataFrame, window: int, part_bytes: int
 ) -> DataFrame:
     """The findings for each row. Those of further benchmark parts are merged into the first."""
     if window < 1:
@@ -94,13 +94,13 @@ def _scan(
         per_worker(docs.sparkSession, _Phrases, item_ids, texts, window)
         for item_ids, texts in _benchmark_parts(benchmark, part_bytes)
     )
-    rows = docs.select(carried, text_bytes())
-    if further:
-        digest = content_digest(F.col("text")).alias("digest")
-        hits = [search(rows.select(digest, "text"), part).where("n_hit > 0") for part in further]
-        gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
-        earlier = reduce(DataFrame.unionByName, hits).groupBy("digest").agg(*gathered)
-        rows = rows.select("*", digest).join(sized_for_join(earlier), "digest", "left")
+    if not further:
+        return search(docs.select(sent), first)
+    digest = content_digest(text_bytes()).alias("digest")
+    hits = [search(docs.select(digest, text_bytes()), part).where("n_hit > 0") for part in further]
+    gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
+    earlier = reduce(DataFrame.unionByName, hits).groupBy("digest").agg(*gathered)
+    rows = docs.select(*sent, digest).join(sized_for_join(earlier), "digest", "left")
     return search(rows.drop("digest"), first)
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.llm.arrays import pack, run_sums, scramble, unpack
@@ -77,19 +77,20 @@ def classify_quality(
     ids and repeated rows are just carried along. Other columns are ignored, and an empty table
     gives no rows.
     """
-    return _scored(docs, doc_id(), model).withColumn("keep", F.col("quality_score") >= threshold)
+    scored = _scored(docs.select(doc_id(), text_bytes()), model or fit_quality_model(docs))
+    return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that ``classify_quality`` keeps, with all their columns."""
-    scored = _scored(docs, whole_row(), model)
+    scored = _scored(docs.select(whole_row()), model or fit_quality_model(docs))
     return scored.where(F.col("quality_score") >= threshold).select("row.*")
 
 
-def _scored(docs: DataFrame, carried: Column, model: QualityModel | None) -> DataFrame:
-    _, weights, bias = model or fit_quality_model(docs)
+def _scored(rows: DataFrame, model: QualityModel) -> DataFrame:
+    _, weights, bias = model
 
     def score(chunk: pa.RecordBatch) -> dict:
         profile = TextProfile(chunk["text"])
@@ -97,7 +98,7 @@ def _scored(docs: DataFrame, carried: Column, model: QualityModel | None) -> Dat
         sums = run_sums(sum(weights[each] for each in _features(profile)), profile.words.offsets)
         return {"quality_score": logistic(bias + sums / (counts + _NEUTRAL_WORDS)) * (counts > 0)}
 
-    return map_texts(docs.select(carried, text_bytes()), score, "quality_score double")
+    return map_texts(rows, score, "quality_score double")
 
 
 def _tally_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

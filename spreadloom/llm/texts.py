@@ -49,12 +49,16 @@ def whole_row() -> Column:
 def chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces of at most ``chunk_bytes`` of text plus one text."""
+    """Cut batches between rows into pieces of at most ``chunk_bytes`` of text plus one text.
+
+    What Arrow took for one piece is handed back before the next, or an idle worker would keep it.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // chunk_bytes))
         for start, end in pairwise([*cuts, len(sizes)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -63,18 +67,28 @@ def map_texts(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Each row's first column, followed by the columns that ``compute`` gives for its chunk."""
+    """Each row's first column, followed by the columns that ``compute`` gives for its chunk.
+
+    The rows have ``text_bytes``, or begin with a ``whole_row``, whose text need not travel twice.
+    """
     computed = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(computed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes):
+        for chunk in chunks(map(_with_text, batches), chunk_bytes):
             result = pa.RecordBatch.from_pydict(compute(chunk), arrow_schema)
             yield result.add_column(0, chunk.schema.field(0), chunk.column(0))
 
     return rows.mapInArrow(run, StructType([rows.schema[0], *computed]))
 
 
+def _with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    if "text" in batch.schema.names:
+        return batch
+    texts = pc.struct_field(batch["row"], "text").cast(pa.binary())
+    return batch.append_column("text", texts.fill_null(b"") if texts.null_count else texts)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:
     """Broadcast ``data`` of bounded size; the getter builds from it once in each Python worker."""
     shared = spark.sparkContext.broadcast({"data": data})
