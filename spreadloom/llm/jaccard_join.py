@@ -27,7 +27,7 @@ from spreadloom.llm.texts import row_key, whole_row
 from spreadloom.llm.words import Words, sequence_hashes
 from spreadloom.operators.components import component_roots
 from spreadloom.operators.joins import lookup, sized_for_join
-from spreadloom.shared import materialize
+from spreadloom.shared import materialize, materialize_and_release
 
 TILE_SHINGLES = 1 << 20
 
@@ -93,12 +93,12 @@ def _components(
     sketch = CountMin(blocks.count)
     frequencies = sketch.replies(blocks, lambda block: _shingle_sets(width, block)[0])
     describe = partial(_describe_sets, sketch, width, threshold)
-    described = materialize(blocks.map_with(frequencies, describe, _SETS))
+    described = materialize_and_release(blocks.map_with(frequencies, describe, _SETS))
 
     traits = [F.first(name).alias(name) for name in ("size", "group", "prefix", "short_prefix")]
     sets = described.where(F.col("digest").isNotNull()).groupBy("digest")
     sets = sets.agg(F.min("doc_id").alias("first_id"), *traits, F.first("shared").alias("shared"))
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = materialize_and_release(sets.withColumn("node", F.monotonically_increasing_id()))
 
     edges = _link_at_hubs(_members_of_hubs(sets), threshold, capacity)
     named = with_components(sets.select("digest", "node", "first_id"), edges)
