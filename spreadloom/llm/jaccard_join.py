@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spreadloom.llm.arrays import offsets_of, pack, ranges, run_sums, sorted_distinct
 from spreadloom.llm.count_min import BLOCK_BYTES, Blocks, CountMin
 from spreadloom.llm.linking import tiles, with_components
-from spreadloom.llm.prefix_filter import Threshold, link_sets
+from spreadloom.llm.prefix_filter import Threshold, count_links, link_sets
 from spreadloom.llm.texts import row_key, whole_row
 from spreadloom.llm.words import Words, sequence_hashes
 from spreadloom.operators.components import component_roots
@@ -43,6 +43,7 @@ def similar_documents(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
+    with_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
@@ -50,16 +51,20 @@ def similar_documents(
 
     Words are split at ASCII white space with A-Z lower-cased, and shingles are compared by 64-bit
     hash. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
-    The last two arguments size the tasks, and change no result.
+    ``with_links`` adds ``n_links``, the exact number of other rows that are similar themselves.
+    Equal sets are still taken as one, but every pair of different similar sets is then verified,
+    which components alone do not need. The last two arguments size the tasks, and change no result.
 
     A text with fewer words than a shingle has its whole sequence as one. A null or empty text has
     none and links with nothing. Each row is a document, even if its id repeats. Null ids take part
     but name no component, so one of only null ids is null. Other columns are ignored, and an empty
     table gives no rows.
     """
-    found = _components(docs, shingle_words, Threshold(percent), block_bytes, tile_shingles)
+    threshold = Threshold(percent)
+    found = _components(docs, shingle_words, threshold, block_bytes, tile_shingles, with_links)
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    return found.select("doc_id", F.col("size").alias("n_shingles"), component_id)
+    links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if with_links else []
+    return found.select("doc_id", F.col("size").alias("n_shingles"), component_id, *links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -86,7 +91,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _components(
-    docs: DataFrame, width: int, threshold: Threshold, block_bytes: int, capacity: int
+    docs: DataFrame,
+    width: int,
+    threshold: Threshold,
+    block_bytes: int,
+    capacity: int,
+    with_links: bool = False,
 ) -> DataFrame:
     """Every document with its ``root`` and ``component_id``; both are null if it cannot link."""
     blocks = Blocks(docs, block_bytes)
@@ -97,11 +107,16 @@ def _components(
 
     traits = [F.first(name).alias(name) for name in ("size", "group", "prefix", "short_prefix")]
     sets = described.where(F.col("digest").isNotNull()).groupBy("digest")
-    sets = sets.agg(F.min("doc_id").alias("first_id"), *traits, F.first("shared").alias("shared"))
+    holders = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    sets = sets.agg(*holders, *traits, F.first("shared").alias("shared"))
     sets = materialize_and_release(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    edges = _link_at_hubs(_members_of_hubs(sets), threshold, capacity)
-    named = with_components(sets.select("digest", "node", "first_id"), edges)
+    members = _members_of_hubs(sets, with_positions=with_links)
+    nodes = sets.select("digest", "node", "first_id", "copies")
+    if with_links:
+        nodes = _with_link_counts(nodes, members, threshold, capacity)
+    edges = _link_at_hubs(members.drop("copies", "positions"), threshold, capacity)
+    named = with_components(nodes.drop("copies"), edges)
     documents = described.select("doc_id", "text_hash", "size", "digest")
     return lookup(documents, named.drop("node", "first_id"), ["digest"], "doc_id", "left")
 
@@ -150,11 +165,12 @@ def _describe_sets(
     return pa.table(described)
 
 
-def _members_of_hubs(sets: DataFrame) -> DataFrame:
+def _members_of_hubs(sets: DataFrame, with_positions: bool) -> DataFrame:
     """Each set once for every ``hub`` at which its group meets possible partners.
 
     Of two similar sets, the smaller has their first common shingle in its short prefix; it
     ``leads`` at that shingle's hub. A shingle in no short prefix therefore brings nobody together.
+    The ``positions`` are those in the set's prefix whose shingles have this hub.
     """
     groups = sets.groupBy("group").agg(
         F.min("node").alias("leader"),
@@ -168,12 +184,25 @@ def _members_of_hubs(sets: DataFrame) -> DataFrame:
         F.min("leader").alias("hub"), F.sum("members").alias("members"), leads
     )
     hubs = hubs.where("members > 1 AND leads").select("shingle", "hub")
-    visits = lookup(postings, hubs, ["shingle"], "group").groupBy("group", "hub").agg(leads)
+    positions = [F.collect_list("position").alias("positions")] if with_positions else []
+    visits = lookup(postings, hubs, ["shingle"], "group").groupBy("group", "hub")
+    visits = visits.agg(leads, *positions)
     load = (F.octet_length("shared") / 8 + _SET_LOAD).alias("load")
-    members = sets.select("node", "group", "size", "shared", load)
+    members = sets.select("node", "group", "size", "copies", "shared", load)
     return materialize(lookup(members, visits, ["group"], "node"))
 
 
+def _with_link_counts(
+    nodes: DataFrame, members: DataFrame, threshold: Threshold, capacity: int
+) -> DataFrame:
+    """Add each set's ``n_links``. They are counted within bounded tiles; no pair is written out."""
+    tiled = tiles(members.withColumn("kind", (~F.col("leads")).cast("int")), ["hub"], capacity)
+    links = tiled.applyInArrow(lambda rows: count_links(threshold, rows), "node long, n_links long")
+    found = links.groupBy("node").agg(F.sum("n_links").alias("found"))
+    n_links = (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    return nodes.join(found, "node", "left").select(*nodes.columns, n_links)
+
+
 def _link_at_hubs(members: DataFrame, threshold: Threshold, capacity: int) -> DataFrame:
     """Edges that connect all similar sets.
 

@@ -6,6 +6,8 @@ in the corpus-wide order of rarest first. Its other shingles count as coming bef
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -72,6 +74,29 @@ class _Tile:
             if 2 * np.count_nonzero(is_needed) < len(is_needed):
                 self.postings = self.postings[:, is_needed]
 
+    def similar_sets(
+        self, sources: np.ndarray, positions: np.ndarray, rank: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of some sets of one group, the similar sets of a greater ``rank``.
+
+        Only those count whose first shingle in common lies at one of the prefix's ``positions``.
+        """
+        group = self.group_of[sources[0]]
+        is_due = self._partner_groups(group) & np.isin(self._first_in_common(group), positions)
+        partners = np.flatnonzero(is_due[self.group_of])
+        for source in sources:
+            candidates = partners[rank[partners] > rank[source]]
+            yield source, candidates[self._are_similar(source, candidates)]
+
+    def _first_in_common(self, group: int) -> np.ndarray:
+        """The first position in one prefix of a shingle that each other has too, or its length."""
+        _, own_shingles, _ = self._postings(np.array([group]))
+        self.marks[own_shingles] = np.arange(len(own_shingles), 0, -1)
+        from_end = np.zeros(len(self.leaders), np.int32)
+        np.maximum.at(from_end, self.postings[0], self.marks[self.postings[1]])
+        self.marks[own_shingles] = 0
+        return len(own_shingles) - from_end
+
     def _postings(self, groups: np.ndarray) -> np.ndarray:
         """For each prefix entry: its group, its shingle, and how many shingles start there."""
         leaders, lengths = self.leaders[groups], self.prefixes[groups]
@@ -118,3 +143,22 @@ def link_sets(threshold: Threshold, rows: pa.Table) -> pa.Table:
                 frontier = tile.reach_from(frontier)
                 parents[frontier] = nodes[seed]
     return pa.table({"node": nodes, "parent": parents}).filter(nodes != parents)
+
+
+def count_links(threshold: Threshold, rows: pa.Table) -> pa.Table:
+    """For each ``node``, the ``copies`` of the similar sets that this tile is to count.
+
+    Two sets may meet at several hubs. They are counted at that of their first shingle in common,
+    and there in the one tile that pairs their parts.
+    """
+    tile, copies = _Tile(rows, threshold), rows["copies"].to_numpy()
+    low, high, parts = rows["low"][0].as_py(), rows["high"][0].as_py(), rows["part"].to_numpy()
+    rank = np.arange(len(rows)) if low == high else parts
+    n_links = np.zeros(len(rows), np.int64)
+    for group in np.unique(tile.group_of[parts == low]):
+        sources = np.flatnonzero((tile.group_of == group) & (parts == low))
+        positions = rows["positions"][sources[0]].values.to_numpy()
+        for source, similar in tile.similar_sets(sources, positions, rank):
+            n_links[source] += copies[similar].sum()
+            n_links[similar] += copies[source]
+    return pa.table({"node": rows["node"], "n_links": n_links}).filter(n_links > 0)

@@ -45,7 +45,7 @@ def least_linked_ids(ids, links):
     return [min((ids[n] for n in group if ids[n] is not None), default=None) for group in groups]
 
 
-def similar_documents(rows, width=5, percent=80):
+def similar_documents(rows, width=5, percent=80, with_links=False):
     ids = [doc_id for doc_id, _ in rows]
     sets = [set(windows_or_whole(words(text, lower=True), width)) for _, text in rows]
     links = [
@@ -53,7 +53,9 @@ def similar_documents(rows, width=5, percent=80):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b)
     ]
-    return list(zip(ids, map(len, sets), least_linked_ids(ids, links)))
+    degrees = Counter(end for link in links for end in link)
+    counts = [[degrees[n] for n in range(len(rows))]] if with_links else []
+    return list(zip(ids, map(len, sets), least_linked_ids(ids, links), *counts))
 
 
 def near_duplicate_vectors(rows, threshold=0.93):

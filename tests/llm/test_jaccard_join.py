@@ -29,6 +29,20 @@ def test_sets_near_the_threshold_match_brute_force(spark):
     assert [row.component_id for row in sorted(result)[-4:]] == [400, 400, 402, 403]
 
 
+def test_links_of_odd_rows_are_counted_as_by_brute_force(odd_docs):
+    result = similar_documents(odd_docs, with_links=True).collect()
+    assert in_order(result) == in_order(brute.similar_documents(pairs(odd_rows()), with_links=True))
+
+
+def test_sets_that_meet_in_many_hubs_and_tiles_count_once(spark):
+    chance = random.Random(3)
+    texts = [" ".join(chance.sample("abcdefghijklmn", chance.randint(4, 13))) for _ in range(400)]
+    rows = numbered(texts)
+    result = similar_documents(table(spark, rows), 1, 70, with_links=True, tile_shingles=9000)
+    expected = brute.similar_documents(pairs(rows), 1, 70, with_links=True)
+    assert in_order(result.collect()) == in_order(expected)
+
+
 def test_one_whole_row_of_each_group_stays(odd_docs):
     rows, kept = odd_rows(), drop_near_duplicates(odd_docs)
     judged = list(zip(rows, brute.similar_documents(pairs(rows))))
@@ -38,8 +52,9 @@ def test_one_whole_row_of_each_group_stays(odd_docs):
     assert in_order(row[:3] for row in kept.collect()) == in_order([*firsts, *wordless])
 
 
-def test_an_empty_table_gives_no_rows(no_docs):
-    assert similar_documents(no_docs).collect() == []
+@pytest.mark.parametrize("with_links", [False, True])
+def test_an_empty_table_gives_no_rows(no_docs, with_links):
+    assert similar_documents(no_docs, with_links=with_links).collect() == []
 
 
 def test_a_fraction_is_refused_as_threshold(no_docs):
