@@ -32,12 +32,13 @@ def find_personal_data(
 ) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers, and identifiers used like them.
 
-    ``seeds`` may add known identifiers, as ``kind`` and ``value``. A pattern is trusted once
-    ``min_support`` known instances of one kind give it ``min_confidence``. The search goes on until
-    it discovers nothing new, and a discovered identifier is then marked wherever it occurs.
+    A code that some text assigns to a name such as ``password`` or ``token`` is a further seed, of
+    the kind ``credential``. ``seeds`` may add more, as ``kind`` and ``value``. A pattern is trusted
+    once ``min_support`` known instances of one kind give it ``min_confidence``. The search goes on
+    until it discovers nothing new, and a known identifier is then marked wherever it occurs.
 
     Returns ``doc_id`` and ``spans``, each with its ``kind``, ``start`` and exclusive ``end`` in
-    code points, its ``confidence``, and whether it was found ``by_rule``. They are ordered by kind
+    code points, its ``confidence``, and ``by_rule`` if its shape tells it. They are ordered by kind
     (email, ip, card, phone, others) and start. Discovered spans never overlap those of the rules.
 
     A null or empty text has no spans. Repeated rows each get their spans, but add no evidence. Of
@@ -54,12 +55,12 @@ def find_personal_data(
     edges = materialize(ties.distinct())
     known = _bootstrap(edges, _most_confident(certain), min_confidence, min_support)
 
-    unknown = mentions.where(F.col("kind").isNull()).drop("kind", "patterns")
+    unknown = mentions.where(~_is_ruled(F.col("kind"))).drop("kind", "patterns")
     span = _span(F.col("kind"), F.col("start"), F.col("end"), F.col("confidence"), by_rule=False)
     discovered = lookup(unknown, known, ["instance"], "number").groupBy("number")
     discovered = discovered.agg(F.collect_list(span).alias("discovered"))
     ruled = F.transform(
-        F.filter("mentions", lambda each: each.kind.isNotNull()),
+        F.filter("mentions", lambda each: _is_ruled(each.kind)),
         lambda each: _span(each.kind, each.start, each.end, F.lit(1.0), by_rule=True),
     )
     spans = F.sort_array(F.concat(ruled, F.coalesce("discovered", F.array())))
@@ -85,6 +86,10 @@ def _scan(docs: DataFrame) -> DataFrame:
     return spool(found.withColumns(columns), "mentions")
 
 
+def _is_ruled(kind: Column) -> Column:
+    return F.coalesce(kind.isin(*KINDS), F.lit(False))
+
+
 def _instance(value: Column) -> Column:
     return F.xxhash64(F.lower(value)).alias("instance")
 

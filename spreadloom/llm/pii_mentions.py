@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+CREDENTIAL = "credential"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -30,12 +31,18 @@ _LOOK_ALIKE = re.compile(
     )""",
     re.VERBOSE,
 )
+# The usual names of credentials, followed by an assignment.
+_CREDENTIAL_CUE = re.compile(
+    r"""(?<![a-z])(?:password|passwd|secret|token|(?:api|access|secret)[ _-]?key)"""
+    r"""["']? ?[:=] ?["']?\Z""",
+    re.IGNORECASE,
+)
 _CONTEXT_CHARACTERS = 48
 _IDENTIFYING = re.compile(r"[0-9@]")
 
 
 class Mention(NamedTuple):
-    """A span of code points. The ``kind`` is None unless a rule recognised it."""
+    """A span of code points. The ``kind`` is None unless a rule or a cue tells it."""
 
     kind: str | None
     start: int
@@ -52,7 +59,7 @@ def find_mentions(text: str) -> list[Mention]:
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
     others = (match.span() for match in _LOOK_ALIKE.finditer(text))
-    spans += [(None, start, end) for start, end in others if taken.find(1, start, end) < 0]
+    spans += [(_cued_kind(text, a, b), a, b) for a, b in others if taken.find(1, a, b) < 0]
     return [Mention(kind, a, b, text[a:b], _patterns(text, a, b)) for kind, a, b in spans]
 
 
@@ -64,6 +71,12 @@ def _rule_matches(text: str) -> Iterator[tuple[str | None, int, int]]:
         yield from ((kind, *match.span()) for match in shape.finditer(text) if is_valid(match[0]))
 
 
+def _cued_kind(text: str, start: int, end: int) -> str | None:
+    """Credentials have no fixed shape, so a code with letters is known by the name it is given."""
+    is_named = _CREDENTIAL_CUE.search(text, max(0, start - _CONTEXT_CHARACTERS), start)
+    return CREDENTIAL if is_named and any(map(str.isalpha, text[start:end])) else None
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain, then reach back over the local part as far as the previous match allows."""
     floor = 0

@@ -61,5 +61,14 @@ def test_given_seeds_teach_a_new_kind_and_disguised_addresses_are_found(spark):
     assert found == {*badges, (13, "email", "u [at] example [dot] org")}
 
 
+def test_named_credentials_seed_the_search_for_unnamed_ones(spark):
+    codes = [f"madeup{n}code" for n in range(7)]
+    texts = [f'{name} = "{code}"' for name, code in zip(["token", "API_KEY", "secret"] * 2, codes)]
+    texts += [f"Sent as bearer {code}" for code in codes]
+    texts += ["a token of thanks from room42b", "token: 1000000", "betoken: madeup9code"]
+    found = discovered(find_personal_data(table(spark, numbered(texts))), texts)
+    assert found == {(n, "credential", code) for n, code in enumerate([*codes[:6], *codes])}
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert find_personal_data(no_docs).collect() == []
