@@ -35,11 +35,11 @@ PANEL_FIELDS = ["panel_id", "obs_date", *columns_of(PANEL_COLUMNS)]
 _CSV_HEADER = ["panel_id", "DATE", *PANEL_COLUMNS]
 
 
-class Rebuilt(NamedTuple):
-    """The resolved catalog entries of some panels, and the rows that were saved for them."""
+class Draft(NamedTuple):
+    """Some panels that are about to be rebuilt, and their catalog entries with the files parsed."""
 
+    panel_ids: DataFrame
     entries: DataFrame
-    rows: DataFrame
 
 
 def saved_panel(workspace: Workspace) -> SavedTable:
@@ -104,16 +104,23 @@ def build(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFr
     return save_panel(workspace, assemble(workspace, catalog, chosen))
 
 
-def rebuild(workspace: Workspace, catalog: DataFrame, panels: DataFrame) -> Rebuilt:
-    """Replace the saved rows and problems of the given panels only, from their files in the store.
+def draft_panels(
+    workspace: Workspace, catalog: DataFrame, panels: DataFrame, arriving: DataFrame | None = None
+) -> Draft:
+    """Parse the files of the given panels only, stored or ``arriving``. No table is changed."""
+    own_catalog = materialize(catalog.join(panels, "panel_id", "left_semi"))
+    own_files = SnapshotStore(workspace).chosen(own_catalog, arriving)
+    entries = catalogs.resolve_entries(own_catalog, own_files)
+    return Draft(own_catalog.select("panel_id").distinct(), entries)
+
+
+def rebuild(workspace: Workspace, draft: Draft) -> DataFrame:
+    """Replace the saved rows and problems of the drafted panels, and return their new rows.
 
     A rejected panel is left without rows. ``editions.publish_changes`` updates the other outputs.
     """
-    own_catalog = materialize(catalog.join(panels, "panel_id", "left_semi"))
-    own_files = SnapshotStore(workspace).chosen(own_catalog)
-    entries = catalogs.resolve_entries(own_catalog, own_files)
+    cleared, entries = draft
     table, problems = saved_panel(workspace), saved_problems(workspace)
-    cleared = own_catalog.select("panel_id").distinct()
     rows, _ = side_by_side(
         workspace.spark,
         lambda: table.replace(complete_panel(catalogs.align_entries(entries)), cleared),
@@ -121,7 +128,7 @@ def rebuild(workspace: Workspace, catalog: DataFrame, panels: DataFrame) -> Rebu
     )
     table.compact()
     problems.compact()
-    return Rebuilt(entries, rows)
+    return rows
 
 
 def load_or_build(workspace: Workspace, observations: DataFrame) -> DataFrame:

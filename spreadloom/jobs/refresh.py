@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ def on_demand(
         lambda: workspace.table("update_warnings").overwrite(outcomes.where(~is_ok)),
     )
     before = table.read_if_saved()
-    after = panels.rebuild(workspace, catalog, asked).rows
+    after = panels.rebuild(workspace, panels.draft_panels(workspace, catalog, asked))
     editions.publish_changes(workspace)
     counts = outcomes.groupBy("run_id").agg(
         F.count_if(is_ok).alias("n_fetched"), F.count_if(~is_ok).alias("n_failed")
@@ -82,6 +84,9 @@ class CatchUp:
     A night takes three steps: its files, its panels, and last its entry in the ``nights``
     record. The first two can be repeated without harm, so a new start simply takes up the first
     night that is not on record. A night is done once, so pass only the responses of whole days.
+
+    While a night's panels are saved, the next night's files are already parsed. That changes no
+    table, so nothing of a night is stored before the one before it is on record.
     """
 
     def __init__(self, workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> None:
@@ -106,15 +111,18 @@ class CatchUp:
         job with a deadline can leave that to the next start. The report and the exports are
         published once no night is pending.
         """
-        finished = []
-        for night in self.pending_nights():
-            responses = self._responses_of(night)
-            written = self.store.merge(responses)
+        finished, draft = [], None
+        for night, following in pairwise([*self.pending_nights(), None]):
+            self.store.put(self._files_of(night))
             if should_stop(night):
                 log.info("stopping with the files of %s stored and its panels pending", night)
                 return finished
-            self.record.append(self._rebuild_readers(night, written))
-            self.record.compact()
+            finish = partial(self._finish, night, draft)
+            if following:
+                look_ahead = partial(self._draft_readers, following)
+                _, draft = side_by_side(self.workspace.spark, finish, look_ahead)
+            else:
+                finish()
             finished.append(night)
         editions.publish_changes(self.workspace)
         return finished
@@ -125,18 +133,25 @@ class CatchUp:
             return self.workspace.spark.createDataFrame([], _RECORD_SCHEMA)
         return self.record.read().where(F.col("panel_id").isNotNull())
 
-    def _responses_of(self, night: date) -> DataFrame:
+    def _files_of(self, night: date) -> DataFrame:
         """Bounds on the bare timestamp, unlike a test of its date, reach the Parquet scan."""
         start, end = (F.lit(day).cast("timestamp_ntz") for day in (night, night + timedelta(1)))
-        return self.responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+        is_due = (F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
+        return downloads.downloaded_files(self.responses.where(is_due))
 
-    def _rebuild_readers(self, night: date, written: DataFrame) -> DataFrame:
-        """Rebuild the readers of the written files; a row without a panel closes the night."""
-        sources = written.select("source_id").distinct()
+    def _draft_readers(self, night: date) -> panels.Draft:
+        """Draft the panels that read a night's files. Those of all earlier nights are stored."""
+        files = self._files_of(night)
+        sources = files.select("source_id").distinct()
         readers = lookup(standard_entries(self.catalog), sources, ["source_id"], "panel_id")
         touched = readers.select("panel_id").distinct()
-        rebuilt = panels.rebuild(self.workspace, self.catalog, touched)
-        ends = rebuilt.rows.groupBy("panel_id").agg(
+        return panels.draft_panels(self.workspace, self.catalog, touched, files)
+
+    def _finish(self, night: date, draft: panels.Draft | None) -> None:
+        """Rebuild a night's panels and put them on record; a row without a panel closes it."""
+        draft = draft or self._draft_readers(night)
+        rows = panels.rebuild(self.workspace, draft)
+        ends = rows.groupBy("panel_id").agg(
             F.count("*").alias("n_rows"),
             F.max("obs_date").alias("as_of_date"),
             F.max_by("hy_ig_spread", "obs_date").alias("hy_ig_spread"),
@@ -147,7 +162,7 @@ class CatchUp:
             .otherwise("built")
         )
         results = (
-            rebuilt.entries.select("panel_id", "is_rejected")
+            draft.entries.select("panel_id", "is_rejected")
             .distinct()
             .join(ends, "panel_id", "left")
             .select("panel_id", status.alias("status"), *ends.columns[1:])
@@ -155,4 +170,6 @@ class CatchUp:
         )
         stamp = F.lit(night).alias("night")
         closing_row = self.workspace.spark.range(1, numPartitions=1).select(stamp)
-        return results.select(stamp, "*").unionByName(closing_row, allowMissingColumns=True)
+        stamped = results.select(stamp, "*")
+        self.record.append(stamped.unionByName(closing_row, allowMissingColumns=True))
+        self.record.compact()

@@ -39,9 +39,17 @@ class SnapshotStore:
         """Store the successful downloads. A source that failed keeps the files it had."""
         return self.put(downloads.downloaded_files(responses))
 
-    def chosen(self, sources: DataFrame | None = None) -> DataFrame:
-        """The file that stands for each source, or for each one that ``sources`` names."""
+    def chosen(
+        self, sources: DataFrame | None = None, arriving: DataFrame | None = None
+    ) -> DataFrame:
+        """The file that stands for each source, or for each one that ``sources`` names.
+
+        ``arriving`` files count as if they had just been put, but are not stored.
+        """
         listed = self._short_list.read()
+        if arriving is not None:
+            put_no = F.lit(self.files.version() + 1)
+            listed = listed.union(arriving.withColumn("put_no", put_no).select(listed.columns))
         if sources is not None:
             wanted = sized_for_join(sources.select("source_id").distinct())
             listed = listed.join(wanted, "source_id", "left_semi")

@@ -148,6 +148,17 @@ def test_catching_up_resumes_at_the_first_night_not_on_record(spark, workspace,
     assert panels.saved_panel(workspace).read().isEmpty()
 
 
+def test_a_repeated_night_sees_nothing_of_the_night_parsed_ahead(spark, workspace, catalog):
+    bodies = [csv_text(2, 2), csv_text(3, 3, 3)]
+    rows = [response(night, "A", 24 * night, body) for night, body in enumerate(bodies)]
+    job = refresh.CatchUp(workspace, catalog, table(spark, "fetch_responses", rows))
+    with mock.patch.object(job.record, "append", side_effect=OSError), pytest.raises(OSError):
+        job.run()
+    assert rows_of(job.store.chosen(), "file_name") == [("A_20250701.csv",), ("B_20250630.csv",)]
+    first, second = job.run()
+    assert rows_of(job.results(), "night", "n_rows") == [(first, 2), (second, 3)]
+
+
 def test_without_saved_rows_panels_are_built_and_not_saved(spark, workspace):
     observations, saved = observed(spark, IG_OAS=[1.0]), panels.saved_panel(workspace)
     assert rows_of(panels.load_or_build(workspace, observations), "origin") == [("built",)]
