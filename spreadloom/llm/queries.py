@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from spreadloom.llm.decontamination import find_contamination
 from spreadloom.llm.embedding_dedup import near_duplicate_vectors
+from spreadloom.llm.filter_audit import CLEANING_FILTERS, audit_filter_orders, cleaning_verdicts
 from spreadloom.llm.jaccard_join import similar_documents
 from spreadloom.llm.lm_scoring import score_documents
 from spreadloom.llm.mixing import cyclic_weights, plan_mix
+from spreadloom.llm.packing import pack_documents
 from spreadloom.llm.pii import find_personal_data
 from spreadloom.llm.pii_mentions import KINDS
 from spreadloom.llm.quality import classify_quality
+from spreadloom.llm.spelling import count_words, group_variants
 from spreadloom.llm.substring_dedup import remove_repeated_passages
 from spreadloom.llm.token_counts import CountCache, count_tokens
 from spreadloom.llm.token_files import read_token_files, write_token_files
@@ -23,11 +26,17 @@ SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 4096
 END_ID = 1
 
+_ID_BYTES = 4
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_tokenizer() -> TokenizerFile:
+    return TokenizerFile("word_bpe_49k.json", by_word=True)
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links to near copies with its label, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
@@ -90,7 +99,7 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_tokens(docs: DataFrame, target: str) -> DataFrame:
     """Write token files to ``target``, and read every document back to give its checksum."""
-    write_token_files(docs, TokenizerFile("word_bpe_49k.json", by_word=True), target, END_ID)
+    write_token_files(docs, training_tokenizer(), target, END_ID)
     written = read_token_files(docs.sparkSession, target)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -111,3 +120,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's group of near copies, linked by sharing 80 percent of their 5-word shingles."""
     return similar_documents(read_table(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent long word, with the much commoner spelling of which it is a variant."""
+    return group_variants(count_words(read_table(spark, folder)))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, what five cleaning filters remove at every step of all their orders."""
+    verdicts = cleaning_verdicts(read_table(spark, folder), read_table(spark, folder, "labels"))
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filter_orders(verdicts, CLEANING_FILTERS, F.col("source"), losses)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the corpus into sequences of 2,048 ids, and tell from them where each piece lies."""
+
+    def with_checksum(piece: Column) -> Column:
+        ids = F.substring("ids", piece.offset * _ID_BYTES + 1, piece.length * _ID_BYTES)
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    sequences = pack_documents(read_table(spark, folder), training_tokenizer(), END_ID)
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

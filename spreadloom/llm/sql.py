@@ -7,6 +7,7 @@ nothing with the operators that they are held against. They take ids to be uniqu
 from __future__ import annotations
 
 import string
+from itertools import permutations
 
 from spreadloom.llm.words import WORD_PATTERN
 
@@ -84,3 +85,59 @@ reach AS (
     UNION SELECT doc_id, there FROM reach JOIN links USING (here))
 SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(here) AS component_id
 FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id) GROUP BY doc_id"""
+
+
+# Two words are near if blanking one place makes them equal, or if one is the other less a letter.
+SPELLING_VARIANTS_SQL = rf"""WITH RECURSIVE
+counted AS MATERIALIZED (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_LOWERED}, '[a-z\xC0-\xFF]+')) AS word FROM documents)
+    WHERE length(word) >= 6 GROUP BY word HAVING n >= 5),
+gaps AS MATERIALIZED (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM counted)),
+near AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest)
+    UNION SELECT word, rest FROM gaps UNION SELECT rest, word FROM gaps),
+ranked AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+        max(n) AS best_n
+    FROM near JOIN counted ON other = counted.word WHERE other <> near.word GROUP BY ALL),
+formed AS MATERIALIZED (
+    SELECT word, if(best_n >= 5 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 5 * n, best_n, NULL) AS form_n
+    FROM counted LEFT JOIN ranked USING (word)),
+chains AS (
+    SELECT word, word AS root, form AS onward FROM formed
+    UNION ALL SELECT chains.word, onward, form FROM chains JOIN formed ON onward = formed.word)
+SELECT word, form, root, n, n_near, form_n
+FROM formed JOIN chains USING (word) WHERE onward IS NULL"""
+
+FILTER_INTERACTIONS_SQL = f"""WITH
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '{WORD_PATTERN}') AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality = 1 AS is_good, toxic = 1 AS is_toxic, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)),
+orders AS (
+    SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM (SELECT unnest({list(map("".join, permutations("ABCDE")))}) AS filter_order)),
+fates AS (
+    SELECT *, filter_order[step] AS letter, coalesce(list_min(
+        [strpos(filter_order, failed[n]) FOR n IN generate_series(1, length(failed))]), 6) AS ends_at
+    FROM judged, orders)
+SELECT part, filter_order, step, count(*) FILTER (ends_at > step) AS kept,
+    count(*) FILTER (ends_at = step) AS removed,
+    count(*) FILTER (ends_at < step AND contains(failed, letter)) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (ends_at = step AND is_good) AS good_lost,
+    count(*) FILTER (ends_at = step AND is_toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter"""

@@ -15,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spreadloom.llm.arrays import run_starts
+from spreadloom.operators.joins import lookup
 
 CHUNK_BYTES = 1 << 20
 
+_CROWDED_ROWS = 1024
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -46,6 +49,18 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_draw(rows: DataFrame) -> DataFrame:
+    """Add a random 64-bit ``draw`` that only the ``doc_id`` decides, whatever the file layout.
+
+    Rows that share their id with over a thousand others also draw by the partition they lie in,
+    so that dealing by the draw spreads them.
+    """
+    keyed = rows.withColumns({"id": F.struct("doc_id"), "origin": F.spark_partition_id()})
+    crowded = keyed.groupBy("id").count().where(F.col("count") > _CROWDED_ROWS)
+    draw = F.xxhash64("doc_id", F.when(F.col("count").isNotNull(), F.col("origin")))
+    return lookup(keyed, crowded, ["id"], "origin", "left").select(*rows.columns, draw.alias("draw"))
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import math
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations, product
 
 import numpy as np
 
@@ -147,3 +147,84 @@ def rule_spans(text):
         for match in re.finditer(rule, text or "")
         if is_valid(kind, match[0])
     ]
+
+
+def letter_runs(text):
+    return re.findall("[a-z\xc0-\xff]+", (text or "").translate(_LOWER))
+
+
+def is_one_edit_apart(a, b):
+    shorter, longer = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(longer) == len(shorter) + 1 and any(
+        longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer))
+    )
+
+
+def spelling_variants(counts, ratio=5):
+    """Each word with its form, root, count, number of near words and the count of its form."""
+    near = {a: [b for b in counts if is_one_edit_apart(a, b)] for a in counts}
+    forms, result = {}, []
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= ratio * counts[word] else None
+    for word, form in forms.items():
+        root = word
+        while forms[root]:
+            root = forms[root]
+        result.append((word, form, root, counts[word], len(near[word]), counts.get(form)))
+    return result
+
+
+def filter_interactions(rows, labels):
+    """Run the five cleaning filters in every order. Rows are (id, text, source)."""
+
+    def rank(doc_id):
+        return math.inf if doc_id is None else doc_id
+
+    def failures(doc_id, text):
+        sequence = words(text)
+        conditions = {
+            "A": len(sequence) < 50,
+            "B": 100 * len(set(sequence)) < 65 * len(sequence),
+            "C": 100 * sum("A" <= each <= "Z" for each in text) > 5 * len(text),
+            "D": any(each in text for each in "#$%&*|"),
+            "E": any((t or "") == text and rank(i) < rank(doc_id) for i, t, _ in rows),
+        }
+        return {letter for letter, fails in conditions.items() if fails}
+
+    good, toxic = ({row[0] for row in labels if row[n] == 1} - {None} for n in (1, 2))
+    judged = [(source or "", doc_id, failures(doc_id, text or "")) for doc_id, text, source in rows]
+    result, shares = [], Counter()
+    for part, order in product({row[0] for row in judged}, permutations("ABCDE")):
+        left = everything = [row[1:] for row in judged if row[0] == part]
+        for step, letter in enumerate(order, start=1):
+            gone = [doc_id for doc_id, failed in left if letter in failed]
+            left = [(doc_id, failed) for doc_id, failed in left if letter not in failed]
+            redundant = sum(letter in failed for _, failed in everything) - len(gone)
+            unique = sum(failed == {letter} for _, failed in everything)
+            lost = [sum(doc_id in marked for doc_id in gone) for marked in (good, toxic)]
+            shares[part, letter] += len(gone)
+            figures = (len(left), len(gone), redundant, unique, *lost)
+            result.append((part, "".join(order), step, *figures))
+    return [(*row, shares[row[0], row[1][row[2] - 1]]) for row in result]
+
+
+def sum_of_squares_offsets(lengths, window):
+    """Each piece's offset, found by trying every open window and counting the levels anew."""
+    levels, offsets = [], []
+
+    def after(level, length):
+        moved = Counter(levels) - Counter([level]) + Counter([level + length])
+        return [each for each in moved.elements() if each < window]
+
+    for length in lengths:
+        costs = {
+            level: sum(count**2 for count in Counter(after(level, length)).values())
+            for level in {0, *levels}
+            if level + length <= window
+        }
+        offsets.append(min(costs, key=lambda level: (costs[level], -level)))
+        levels = after(offsets[-1], length)
+    return offsets

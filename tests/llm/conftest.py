@@ -1,6 +1,7 @@
 import pytest
 
 from spreadloom.llm import count_min
+from spreadloom.llm.queries import training_tokenizer
 from spreadloom.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import odd_rows, table
 
@@ -15,6 +16,11 @@ def no_docs(spark):
     return table(spark, []).cache()
 
 
+@pytest.fixture(scope="session")
+def tokenizer():
+    return training_tokenizer()
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes on a large corpus."""

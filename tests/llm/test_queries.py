@@ -11,6 +11,8 @@ CASES = {
     "benchmark_contamination": (sql.BENCHMARK_CONTAMINATION_SQL, "contaminated"),
     "repeated_passages": (sql.REPEATED_PASSAGES_SQL, "n_removed > 0"),
     "near_duplicate_texts": (sql.NEAR_DUPLICATE_TEXTS_SQL, "component_id < doc_id"),
+    "spelling_variants": (sql.SPELLING_VARIANTS_SQL, "root <> word"),
+    "filter_interactions": (sql.FILTER_INTERACTIONS_SQL, "redundant > 0 AND good_lost > 0"),
 }
 
 
@@ -18,7 +20,7 @@ CASES = {
 def test_query_agrees_with_its_statement(spark, sample_dir, name):
     statement, finding = CASES[name]
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             connection.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
         assert 0 < len(connection.from_arrow(expected).filter(finding)) < len(expected)

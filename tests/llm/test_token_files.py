@@ -19,11 +19,6 @@ from tests.llm.corpora import in_order, numbered, odd_rows, table
 AWKWARD = st.sampled_from([*"aΣ'sé1. \n\v\x1c\x85 ́字", "<|endoftext|>", "'ll"])
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    return TokenizerFile("word_bpe_49k.json", by_word=True)
-
-
 @pytest.fixture(scope="module")
 def encoders(tokenizer):
     return [kind(tokenizer.library, tokenizer.definition) for kind in (Encoder, WordEncoder)]
