@@ -27,7 +27,7 @@ from spreadloom.session import build_session
 from spreadloom.sources import raw_folder
 from spreadloom.sources.inputs import SCHEMAS
 from spreadloom.sources.service import URL_SETTING, Service, configured_url, live_service
-from spreadloom.sources.us_catalog import us_catalog
+from spreadloom.sources.us_catalog import US_URL, us_catalog
 from spreadloom.sources.workspace import Workspace
 from spreadloom.streaming import snapshots, updates
 
@@ -67,6 +67,14 @@ def _import_raw(args: Namespace) -> None:
     print(f"Stored {written.count()} files")
 
 
+def _export_raw(args: Namespace) -> None:
+    """Write the store out as a folder of raw files, one sub-folder per source."""
+    files = store.SnapshotStore(_workspace(args)).export(args.folder)
+    is_written = F.col("status") == "written"
+    print(f"Wrote {files.where(is_written).count()} files")
+    _warn("Refused for their names", files.where(~is_written).select("source_id", "file_name"))
+
+
 def _fetch(args: Namespace) -> None:
     """Download sources into the store, and report those that fail."""
     requests = catalog_requests(_catalog(args), args.series)
@@ -128,7 +136,8 @@ def _catch_up(args: Namespace) -> None:
 
 def _show(args: Namespace) -> None:
     """Print one saved panel's last date, summary, ladder messages and recessions."""
-    panel = panels.saved_panel(_workspace(args)).read().where(F.col("panel_id") == args.panel)
+    wanted = _spark().range(args.panel, args.panel + 1, numPartitions=1).toDF("panel_id")
+    panel = panels.saved_panel(_workspace(args)).read_keys(wanted)
     last_date = panel.agg(F.max("obs_date")).first()[0]
     if last_date is None:
         raise MissingDataError(f"panel {args.panel} has no saved rows")
@@ -187,6 +196,7 @@ def _parser() -> ArgumentParser:
         return added
 
     command("import-raw", _import_raw, workspace).add_argument("folder")
+    command("export-raw", _export_raw, workspace).add_argument("folder")
     fetch = command("fetch", _fetch, workspace, catalog, service)
     fetch.add_argument("--series", default=ALL_SOURCES, help="ALL or comma-separated source ids")
     command("build", _build, workspace, catalog).add_argument("--raw-folder")
@@ -226,7 +236,9 @@ def _workspace(args: Namespace) -> Workspace:
 
 
 def _service(args: Namespace) -> Service:
-    return live_service(args.url or configured_url(_spark()), args.connections)
+    """The given address, else the configured one, else the public one of the built-in catalog."""
+    fallback = None if args.catalog else US_URL
+    return live_service(args.url or configured_url(_spark(), fallback), args.connections)
 
 
 def _catalog(args: Namespace) -> DataFrame:

@@ -7,3 +7,11 @@ class MissingDataError(RuntimeError):
 
 class NotConvergedError(RuntimeError):
     """An iterative fit used up its passes while it was still improving."""
+
+
+class StoppedError(RuntimeError):
+    """A job was told to stop, and left everything that readers see as it was."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one table at the same time; the write of the slower one does not count."""

@@ -1,68 +1,88 @@
 """Publishing the exports of each finished refresh at one fixed place.
 
-``<workspace>/current.json`` names the folders of the panel as CSV and as Parquet, and of the
+``<workspace>/current.json`` names the manifests of the panel as CSV and as Parquet, and of the
 summary as CSV. It is swapped only after all three are complete, so a reader that follows it finds
-one whole *edition*, and a stopped job leaves the previous one current.
+one whole *edition*, and a stopped job leaves the previous one current. The Parquet export is a
+version of the saved panel itself, so it is not written twice.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spreadloom.errors import MissingDataError
+from spreadloom.errors import MissingDataError, StoppedError
 from spreadloom.jobs import panels, report
 from spreadloom.jobs.parallel import side_by_side
-from spreadloom.shared import materialize, write_note
-from spreadloom.sources.buckets import read_folders
+from spreadloom.shared import write_note
+from spreadloom.sources.indexed import IndexedTable
 from spreadloom.sources.workspace import Workspace
 
+StopCheck = Callable[[str], bool]
 
-def publish_all(workspace: Workspace) -> report.Report:
-    """Write the report and every export afresh from the saved panel, as a new edition."""
-    return _publish(workspace, panels.saved_panel(workspace).read(), None)
+
+def publish_all(workspace: Workspace, should_stop: StopCheck | None = None) -> report.Report:
+    """Write the report and every export afresh from the saved panel, as a new edition.
+
+    ``should_stop`` is asked with each export's name before it is begun, so that a job past its
+    deadline can give up with ``StoppedError``. The exports under way are finished, but not shown.
+    """
+    return _publish(workspace, panels.saved_panel(workspace).read(), None, should_stop)
 
 
 def publish_changes(workspace: Workspace) -> None:
     """Bring the report and the exports up to date with the panels saved since the last edition.
 
-    Only those panels are read. Without such changes, nothing is done.
+    Only those panels are read and written. Without such changes, nothing is done.
     """
     table, edition = panels.saved_panel(workspace), workspace.edition()
-    if not table.exists() or edition and edition["panel_version"] == table.version():
+    published = edition and edition["exports"]["panel_parquet"]["version"]
+    if not table.exists() or published == table.version():
         return
-    if changes := edition and table.changes_since(edition["panel_version"]):
-        _publish(workspace, changes.rows, materialize(changes.keys))
+    if changes := published and table.changes_since(published):
+        _publish(workspace, changes.rows, changes.keys)
     else:
         publish_all(workspace)
 
 
 def read_export(workspace: Workspace, name: str) -> DataFrame:
-    """An export of the current edition, found the way an outside reader finds it."""
+    """An export of the current edition, found through the pointer alone."""
     if not (edition := workspace.edition()):
         raise MissingDataError(f"nothing has been published at {workspace.pointer}")
-    return read_folders(workspace.spark, **edition["exports"][name])
+    export = edition["exports"][name]
+    table = IndexedTable(workspace.spark, export["folder"], file_format=export["file_format"])
+    return table.read(version=export["version"]).select(*export["columns"])
 
 
-def _publish(workspace: Workspace, rows: DataFrame, changed: DataFrame | None) -> report.Report:
-    exports = {
-        "panel_csv": panels.panel_csv(workspace),
-        "panel_parquet": workspace.bucketed("panel_parquet", order=["obs_date"]),
-        "summary_csv": report.summary_csv(workspace),
+def _publish(
+    workspace: Workspace,
+    rows: DataFrame,
+    changed: DataFrame | None,
+    should_stop: StopCheck | None = None,
+) -> report.Report:
+    writers = {
+        "summary_csv": lambda: report.publish_panels(workspace, rows, changed=changed),
+        "panel_csv": lambda: panels.panel_csv(workspace).renew(panels.with_csv_header(rows), changed),
     }
-    published, *_ = side_by_side(
-        workspace.spark,
-        lambda: report.publish_panels(workspace, rows, changed=changed),
-        lambda: exports["panel_csv"].renew(panels.with_csv_header(rows), changed),
-        lambda: exports["panel_parquet"].renew(rows.select(panels.PANEL_FIELDS), changed),
-    )
+
+    def write(name: str) -> object:
+        if should_stop and should_stop(name):
+            raise StoppedError(f"stopped before {name}; the previous edition stays current")
+        return writers[name]()
+
+    published, _ = side_by_side(workspace.spark, *[partial(write, name) for name in writers])
     edition = {
         "edition": (workspace.edition() or {"edition": 0})["edition"] + 1,
         "published_on": datetime.now(timezone.utc).date().isoformat(),
-        "panel_version": panels.saved_panel(workspace).version(),
-        "exports": {name: each.describe() for name, each in exports.items()},
+        "exports": {
+            "panel_csv": panels.panel_csv(workspace).describe(),
+            "panel_parquet": panels.saved_panel(workspace).describe(panels.PANEL_FIELDS),
+            "summary_csv": report.summary_csv(workspace).describe(),
+        },
     }
     write_note(workspace.spark, workspace.pointer, json.dumps(edition))
     return published

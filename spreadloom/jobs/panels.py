@@ -13,7 +13,7 @@ from spreadloom.functions.panel import PANEL_KEYS
 from spreadloom.jobs.parallel import side_by_side
 from spreadloom.jobs.store import SnapshotStore
 from spreadloom.operators import catalog as catalogs
-from spreadloom.operators.joins import lookup, sized_for_join
+from spreadloom.operators.joins import lookup
 from spreadloom.operators.panel import (
     align,
     complete_panel,
@@ -26,7 +26,7 @@ from spreadloom.operators.panel import (
 from spreadloom.operators.revisions import panel_changes
 from spreadloom.series import PANEL_COLUMNS, columns_of
 from spreadloom.shared import materialize
-from spreadloom.sources.buckets import BucketedTable
+from spreadloom.sources.indexed import IndexedTable
 from spreadloom.sources.saved import SavedTable
 from spreadloom.sources.workspace import Workspace
 
@@ -42,9 +42,9 @@ class Draft(NamedTuple):
     entries: DataFrame
 
 
-def saved_panel(workspace: Workspace) -> SavedTable:
+def saved_panel(workspace: Workspace) -> IndexedTable:
     """The Parquet table of complete panels, which also records the series each one has."""
-    return workspace.table("panel", PANEL_KEYS)
+    return workspace.indexed("panel", order=["obs_date"])
 
 
 def saved_problems(workspace: Workspace) -> SavedTable:
@@ -52,9 +52,9 @@ def saved_problems(workspace: Workspace) -> SavedTable:
     return workspace.table("panel_problems", PANEL_KEYS)
 
 
-def panel_csv(workspace: Workspace) -> BucketedTable:
+def panel_csv(workspace: Workspace) -> IndexedTable:
     """The CSV copy. Each panel lies in one file, with its dates ascending."""
-    return workspace.bucketed("panel_csv", "csv", ["DATE"])
+    return workspace.indexed("panel_csv", file_format="csv", order=["DATE"])
 
 
 def with_csv_header(panel: DataFrame) -> DataFrame:
@@ -73,35 +73,38 @@ def load_panel_csv(workspace: Workspace) -> DataFrame:
     return panel_csv(workspace).read().toDF(*PANEL_FIELDS)
 
 
-def check_entries(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Parse the catalog's files once, and save why panels are left out as ``panel_problems``."""
-    entries = catalogs.resolve_entries(catalog, chosen)
-    saved_problems(workspace).overwrite(catalogs.panel_problems(entries))
-    return entries
-
-
 def load_series(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     """Save the chosen files as one long table by panel and series, ``catalog_series``."""
-    rows = catalogs.entry_rows(check_entries(workspace, catalog, chosen)).select(
+    entries = catalogs.resolve_entries(catalog, chosen)
+    saved_problems(workspace).overwrite(catalogs.panel_problems(entries))
+    rows = catalogs.entry_rows(entries).select(
         "panel_id", "series", "obs_date", "value", "source_id", "ord", "kind", "file_name"
     )
     return workspace.table("catalog_series").overwrite(rows)
 
 
 def assemble(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every panel's whole history from the chosen files; it fails if none has a usable file.
+    """Save every panel's whole history from the chosen files, and why any panel is left out.
 
-    A revision can reach any later row through the fill, so nothing is merely appended.
+    A revision can reach any later row through the fill, so nothing is merely appended. If no panel
+    has a usable file, the job fails and leaves the saved panel alone.
     """
-    entries = check_entries(workspace, catalog, chosen)
-    if entries.where("is_usable").isEmpty():
-        raise MissingDataError("no panel has a usable raw file; fetch the sources first")
-    return complete_panel(catalogs.align_entries(entries))
+    entries = catalogs.resolve_entries(catalog, chosen)
+
+    def save() -> DataFrame:
+        if entries.where("is_usable").isEmpty():
+            raise MissingDataError("no panel has a usable raw file; fetch the sources first")
+        return saved_panel(workspace).overwrite(complete_panel(catalogs.align_entries(entries)))
+
+    problems = catalogs.panel_problems(entries)
+    return side_by_side(workspace.spark, save, lambda: saved_problems(workspace).overwrite(problems))[0]
 
 
 def build(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Assemble every panel and save both copies. A failure leaves the saved panel alone."""
-    return save_panel(workspace, assemble(workspace, catalog, chosen))
+    """Assemble every panel and save both copies."""
+    saved = assemble(workspace, catalog, chosen)
+    panel_csv(workspace).overwrite(with_csv_header(saved))
+    return saved
 
 
 def draft_panels(
@@ -123,11 +126,9 @@ def rebuild(workspace: Workspace, draft: Draft) -> DataFrame:
     table, problems = saved_panel(workspace), saved_problems(workspace)
     rows, _ = side_by_side(
         workspace.spark,
-        lambda: table.replace(complete_panel(catalogs.align_entries(entries)), cleared),
-        lambda: problems.replace(catalogs.panel_problems(entries), cleared),
+        lambda: table.renew(complete_panel(catalogs.align_entries(entries)), cleared),
+        lambda: problems.renew(catalogs.panel_problems(entries), cleared),
     )
-    table.compact()
-    problems.compact()
     return rows
 
 
@@ -146,9 +147,9 @@ def load_or_build(workspace: Workspace, observations: DataFrame) -> DataFrame:
     return saved.withColumn("origin", F.lit("saved")).unionByName(built)
 
 
-def filled_table(workspace: Workspace) -> SavedTable:
+def filled_table(workspace: Workspace) -> IndexedTable:
     """The table of filled series that ``save_filled`` starts and ``merge_snapshots`` maintains."""
-    return workspace.table("filled", PANEL_KEYS)
+    return workspace.indexed("filled", order=["obs_date"])
 
 
 def save_filled(workspace: Workspace, observations: DataFrame) -> None:
@@ -161,13 +162,14 @@ def merge_snapshots(workspace: Workspace, observations: DataFrame, since: date)
     """Bring the filled table up to date with the snapshots after ``since``; list what changed.
 
     Earlier snapshots are not read. The later ones are folded into the saved sightings of their own
-    panels, and only those panels are filled and written. Merging again changes nothing.
+    panels. Only the files of those panels are opened, and only their rows are written. Merging
+    again changes nothing.
     """
     table, seen = filled_table(workspace), _saved_sightings(workspace)
     later = observations.where(F.col("snapshot_date") > since)
     arrived = materialize(last_sightings(sightings(later)))
-    touched = sized_for_join(arrived.select("panel_id").distinct())
-    before, known = (each.read().join(touched, "panel_id", "left_semi") for each in (table, seen))
+    touched = materialize(arrived.select("panel_id").distinct())
+    before, known = table.read_keys(touched), seen.read_keys(touched)
     days = seen.replace(last_sightings(known.unionByName(arrived)))
     after = table.replace(forward_fill(newest_snapshots(days)))
     seen.compact()
@@ -175,5 +177,5 @@ def merge_snapshots(workspace: Workspace, observations: DataFrame, since: date)
     return panel_changes(before, after)
 
 
-def _saved_sightings(workspace: Workspace) -> SavedTable:
-    return workspace.table("sightings", PANEL_KEYS)
+def _saved_sightings(workspace: Workspace) -> IndexedTable:
+    return workspace.indexed("sightings", order=["obs_date"])

@@ -29,10 +29,16 @@ _RECORD_SCHEMA = (
 )
 
 
-def nightly(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> Report:
+def nightly(
+    workspace: Workspace,
+    catalog: DataFrame,
+    responses: DataFrame,
+    should_stop: editions.StopCheck | None = None,
+) -> Report:
     """Store the downloads, rebuild and save every panel, and publish the report and exports.
 
-    A stage that fails stops the later ones. A download that fails is only reported.
+    A stage that fails stops the later ones. A download that fails is only reported. For
+    ``should_stop``, see ``editions.publish_all``.
     """
     store = SnapshotStore(workspace)
     side_by_side(
@@ -40,8 +46,8 @@ def nightly(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> R
         lambda: store.merge(responses),
         lambda: report_failures(workspace, responses),
     )
-    panels.saved_panel(workspace).overwrite(panels.assemble(workspace, catalog, store.chosen()))
-    return editions.publish_all(workspace)
+    panels.assemble(workspace, catalog, store.chosen())
+    return editions.publish_all(workspace, should_stop)
 
 
 def on_demand(
@@ -50,8 +56,8 @@ def on_demand(
     """Refresh the panels that asked for a full update, each by its last such run.
 
     Returns, per panel, the sources fetched and failed and its extent before and after. The failed
-    sources are saved as ``update_warnings``. The report and the exports follow, and other
-    panels keep their rows in all of them.
+    sources are saved as ``update_warnings``. The report and the exports follow. No file is opened
+    for the sake of another panel, and no row of another panel is written.
     """
     asked = materialize(downloads.last_full_runs(runs))
     requests = asked.join(catalog, "panel_id").select(*downloads.REQUEST_KEYS).distinct()
@@ -63,7 +69,7 @@ def on_demand(
         lambda: store.merge(downloads.last_answers(responses).join(asked, "run_id", "left_semi")),
         lambda: workspace.table("update_warnings").overwrite(outcomes.where(~is_ok)),
     )
-    before = table.read_if_saved()
+    before = table.read_keys(asked) if table.exists() else None
     after = panels.rebuild(workspace, panels.draft_panels(workspace, catalog, asked))
     editions.publish_changes(workspace)
     counts = outcomes.groupBy("run_id").agg(

@@ -15,7 +15,7 @@ from spreadloom.operators import requests as views
 from spreadloom.operators.charts import REPORT_CHARTS, Chart, chart_points, shaded_spans
 from spreadloom.operators.summary import EXTENDED_LABELS, summarize_year
 from spreadloom.shared import materialize
-from spreadloom.sources.buckets import BucketedTable
+from spreadloom.sources.indexed import IndexedTable
 from spreadloom.sources.saved import SavedTable
 from spreadloom.sources.workspace import Workspace
 
@@ -44,10 +44,10 @@ def report_table(workspace: Workspace, name: str) -> SavedTable:
     return workspace.table(f"report/{name}", PANEL_KEYS)
 
 
-def summary_csv(workspace: Workspace) -> BucketedTable:
+def summary_csv(workspace: Workspace) -> IndexedTable:
     """The summary as CSV, with each panel's metrics in their order of display."""
     place = F.array_position(F.lit(list(EXTENDED_LABELS.values())), F.col("Metric"))
-    return workspace.bucketed("report/summary_csv", "csv", [place])
+    return workspace.indexed("report/summary_csv", file_format="csv", order=[place])
 
 
 def publish_charts(

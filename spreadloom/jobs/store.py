@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.operators import downloads, snapshots
-from spreadloom.operators.joins import salted_lookup, sized_for_join
+from spreadloom.operators.joins import salted_lookup
 from spreadloom.operators.snapshots import FILE_KEYS
+from spreadloom.sources import raw_folder
 from spreadloom.sources.service import Service
 from spreadloom.sources.workspace import Workspace
 
@@ -18,11 +19,12 @@ class SnapshotStore:
     """Every file ever stored and, beside them, a short list with each put's best file per source.
 
     Panels are built from the short list alone, so a refresh does not slow down as history grows.
+    Neither does a put: it reads no older file, except to merge the commits of recent puts.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self.files = workspace.table("store/files", FILE_KEYS)
-        self._short_list = workspace.table("store/short_list")
+        self._short_list = workspace.indexed("store/short_list", "source_id")
 
     def put(self, files: DataFrame) -> DataFrame:
         """Store files in place of any of the same name, and return them as written.
@@ -33,6 +35,7 @@ class SnapshotStore:
         put_no = F.lit(self.files.version())
         self._short_list.append(snapshots.choose_files(written).withColumn("put_no", put_no))
         self._short_list.compact(_best_of_puts)
+        self.files.compact()
         return written
 
     def merge(self, responses: DataFrame) -> DataFrame:
@@ -46,15 +49,19 @@ class SnapshotStore:
 
         ``arriving`` files count as if they had just been put, but are not stored.
         """
-        listed = self._short_list.read()
+        wanted = None if sources is None else sources.select("source_id").distinct()
+        listed = self._short_list.read() if wanted is None else self._short_list.read_keys(wanted)
         if arriving is not None:
+            if wanted is not None:
+                arriving = arriving.join(wanted, "source_id", "left_semi")
             put_no = F.lit(self.files.version() + 1)
             listed = listed.union(arriving.withColumn("put_no", put_no).select(listed.columns))
-        if sources is not None:
-            wanted = sized_for_join(sources.select("source_id").distinct())
-            listed = listed.join(wanted, "source_id", "left_semi")
         return _best_of_puts(listed).drop("put_no")
 
+    def export(self, root: str) -> DataFrame:
+        """Write every stored file under ``root``, a folder per source, and tell how each fared."""
+        return raw_folder.write_files(self.files.read(), root)
+
 
 def _best_of_puts(short_list: DataFrame) -> DataFrame:
     return snapshots.choose_files(short_list, ties=["put_no"])

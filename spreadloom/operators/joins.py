@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -20,7 +20,7 @@ def lookup(
 ) -> DataFrame:
     """Compute and measure ``answers``, then broadcast them if they are few and salt them if not."""
     answers = materialize(answers)
-    if _fits_broadcast(answers):
+    if fits_broadcast(answers.sparkSession, measured_bytes(answers)):
         return askers.join(F.broadcast(answers), list(keys), how)
     return salted_lookup(askers, answers, keys, salt_by, how)
 
@@ -28,7 +28,12 @@ def lookup(
 def sized_for_join(rows: DataFrame) -> DataFrame:
     """Compute and measure one side of a join without hot keys: it is broadcast only if small."""
     rows = materialize(rows)
-    return rows.hint("broadcast" if _fits_broadcast(rows) else "merge")
+    return hinted_by_size(rows, measured_bytes(rows))
+
+
+def hinted_by_size(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """One side of a join without hot keys, to be broadcast only if its measured size is small."""
+    return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, n_bytes) else "merge")
 
 
 def salted_lookup(
@@ -48,13 +53,15 @@ def salted_lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    settings = rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    limit = int(settings.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return n_bytes < int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
+def measured_bytes(rows: DataFrame) -> int:
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes + _FIELD_BYTES)).first()[0] or 0) < limit
+    return rows.agg(F.sum(row_bytes + _FIELD_BYTES)).first()[0] or 0
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

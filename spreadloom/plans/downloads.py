@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadloom.errors import StoppedError
 from spreadloom.jobs import editions, panels, refresh, store
 from spreadloom.operators import downloads
 from spreadloom.operators.streaks import failure_streaks
@@ -187,9 +189,8 @@ def publish_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     refresh.nightly(workspace, catalog, responses.limit(0))
     seen = _look_at_exports(workspace, "first")
 
-    files = store.SnapshotStore(workspace)
-    files.merge(responses)
-    panels.build(workspace, catalog, files.chosen())
+    with suppress(StoppedError):
+        refresh.nightly(workspace, catalog, responses, lambda export: export == "panel_csv")
     seen += _look_at_exports(workspace, "stopped")
 
     refresh.nightly(workspace, catalog, responses)

@@ -147,3 +147,21 @@ numbered AS (
 SELECT source_id, min(file_name) AS first_file, max(file_name) AS last_file, count(*) AS n_files,
     strlen(content) AS n_bytes, sha256(content) AS sha256, n_bytes * (n_files - 1) AS bytes_saved
 FROM numbered GROUP BY source_id, run, content"""
+
+
+def export_raw_store(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Write the store out as plain files, a folder per source, and tell what lies at each path."""
+    workspace = Workspace.scratch(spark, "export")
+    files = store.SnapshotStore(workspace)
+    files.put(read_input(spark, sf_dir, "snapshot_files"))
+    return files.export(root or workspace.path("raw"))
+
+
+EXPORT_RAW_STORE_SQL = r"""
+SELECT source_id, file_name,
+    if(list_bool_or([name IN ('', '.', '..') OR strlen(name) > 255
+        OR regexp_matches(name, '[/\\:[:cntrl:]]') FOR name IN [source_id, file_name]]),
+        'refused', 'written') AS status,
+    if(status = 'written', strlen(content), NULL) AS n_bytes,
+    if(status = 'written', sha256(content), NULL) AS sha256
+FROM snapshot_files"""

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import closing
 
-from pyarrow import fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,8 +17,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="spreadloom-")
-        file_system, path = _locate(spark, root)
+        root = f"file:{tempfile.mkdtemp(prefix='spreadloom-')}"
+        file_system, path = locate(spark, root)
         file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
@@ -29,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage that lasts until this application ends."""
     folder = f"{shared_root(spark).rstrip('/')}/spreadloom-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -62,22 +61,22 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
-    file_system, path = _locate(spark, target)
+    file_system, path = locate(spark, target)
     file_system.mkdirs(path.getParent())
-    if not file_system.rename(_locate(spark, source)[1], path):
+    if not file_system.rename(locate(spark, source)[1], path):
         raise OSError(f"could not move {source} to {target}")
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write or replace a small text file by renaming it into place, so that it is always whole."""
-    file_system, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.tmp")
+    file_system, path = locate(spark, location)
+    _, draft = locate(spark, f"{location}.{uuid.uuid4().hex}.tmp")
     with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
     if not file_system.rename(draft, path):
@@ -91,18 +90,19 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
 
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a small file, or None if there is none."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return None
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which Python tasks reach a folder given as a path or a URI."""
-    return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, under the settings that Spark's readers use."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -2,28 +2,30 @@
 
 Spark's own file sources list every file in one process and pass over empty ones, although an empty
 file can be the chosen one. Here the executors list the source folders, and a file is read only if
-its row is still wanted, so choosing by name never opens the older snapshots. ``root`` is a path or
-any URI that ``pyarrow.fs`` understands.
+its row is still wanted, so choosing by name never opens the older snapshots. Names are used as
+they are, and only if they are safe as one segment of a path.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.errors import MissingDataError
-from spreadloom.operators.snapshots import choose_files
-from spreadloom.shared import open_folder
+from spreadloom.operators.snapshots import FILE_KEYS, choose_files
+from spreadloom.shared import spool
 from spreadloom.sources.errands import for_each_name
+from spreadloom.sources.task_folders import open_folder, writing_to
 
 _LISTING = "source_id string, file_name string, modified_at timestamp_ntz"
-_EMPTY_NAME = "%"
+_WRITTEN = "source_id string, file_name string, status string, n_bytes long, sha256 string"
+_LONGEST_NAME_BYTES = 255
 
 
 def list_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -31,39 +33,39 @@ def list_sources(spark: SparkSession, root: str) -> DataFrame:
 
     One folder's listing cannot be split. Where there is a catalog, its ids serve without any.
     """
-    file_system, base = open_folder(root)
+    file_system, base = open_folder(spark, root)
     if file_system.get_file_info(base).type != fs.FileType.Directory:
         raise MissingDataError(f"there is no raw store at {root}")
 
     def list_root(_: int) -> Iterator[tuple]:
         entries = file_system.get_file_info(fs.FileSelector(base))
-        return ((_unescape(entry.base_name),) for entry in entries if not entry.is_file)
+        return ((entry.base_name,) for entry in entries if not entry.is_file)
 
     return for_each_name(spark.range(1, numPartitions=1), list_root, "source_id string", tasks=1)
 
 
 def list_files(sources: DataFrame, root: str) -> DataFrame:
     """The name and time of each file of the given sources; one without a folder has none."""
-    file_system, base = open_folder(root)
+    file_system, base = open_folder(sources.sparkSession, root)
 
     def list_folder(source_id: str) -> list[tuple]:
-        folder = fs.FileSelector(f"{base}/{_escape(source_id)}", allow_not_found=True)
+        folder = fs.FileSelector(f"{base}/{source_id}", allow_not_found=True)
         return [
-            (source_id, _unescape(entry.base_name), entry.mtime.replace(tzinfo=None))
+            (source_id, entry.base_name, entry.mtime.replace(tzinfo=None))
             for entry in file_system.get_file_info(folder)
             if entry.is_file
         ]
 
-    return for_each_name(sources.select("source_id").distinct(), list_folder, _LISTING)
+    names = sources.select("source_id").where(_is_safe("source_id")).distinct()
+    return for_each_name(names, list_folder, _LISTING)
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` of the listed files, byte for byte."""
-    file_system, base = open_folder(root)
+    file_system, base = open_folder(listing.sparkSession, root)
 
     def read(source_id: str, file_name: str, modified_at: datetime) -> list[tuple]:
-        path = f"{base}/{_escape(source_id)}/{_escape(file_name)}"
-        with file_system.open_input_file(path) as stream:
+        with file_system.open_input_file(f"{base}/{source_id}/{file_name}") as stream:
             return [(source_id, file_name, modified_at, stream.read())]
 
     names = listing.select("source_id", "file_name", "modified_at")
@@ -76,30 +78,34 @@ def read_chosen(sources: DataFrame, root: str) -> DataFrame:
     return read_files(choose_files(list_files(sources, root)), root)
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each row as a file. It is renamed into place, so it appears whole or not at all."""
-    file_system, base = open_folder(root)
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write each row's content unchanged as a file, in place of any of that name.
 
-    def write_all(rows: Iterator[Row]) -> None:
-        for file in rows:
-            folder = f"{base}/{_escape(file.source_id)}"
-            draft = f"{base}/.{uuid.uuid4().hex}.tmp"
-            file_system.create_dir(folder)
+    Returns each file's ``status``: ``written``, with the ``n_bytes`` and ``sha256`` found at its
+    path afterwards, or ``refused`` if a name could lead out of the root or is not portable. A file
+    is renamed into place, so it appears whole or not at all. Other files in the root stay.
+    """
+    is_safe = _is_safe("source_id") & _is_safe("file_name")
+    accepted = files.where(is_safe).select(*FILE_KEYS, F.col("content").cast("binary"))
+    with writing_to(files.sparkSession, root) as target:
+
+        def write(source_id: str, file_name: str, content: bytes) -> list[tuple]:
+            file_system, base = target()
+            draft, path = f"{base}/.{uuid.uuid4().hex}.tmp", f"{base}/{source_id}/{file_name}"
+            file_system.create_dir(f"{base}/{source_id}")
             with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(file.content)
-            file_system.move(draft, f"{folder}/{_escape(file.file_name)}")
-
-    as_bytes = files.select("source_id", "file_name", F.col("content").cast("binary"))
-    as_bytes.foreachPartition(write_all)
-
+                stream.write(content)
+            file_system.move(draft, path)
+            with file_system.open_input_file(path) as stream:
+                found = stream.read()
+            return [(source_id, file_name, "written", len(found), hashlib.sha256(found).hexdigest())]
 
-def _escape(name: str) -> str:
-    """Make one path segment of a name from the data, so that it cannot lead out of the root."""
-    if not name:
-        return _EMPTY_NAME
-    escaped = name.replace("%", "%25").replace("/", "%2F").replace("\0", "%00")
-    return escaped.replace(".", "%2E") if escaped in (".", "..") else escaped
+        written = spool(for_each_name(accepted, write, _WRITTEN), "raw-export")
+    refused = files.where(~is_safe).select(*FILE_KEYS, F.lit("refused").alias("status"))
+    return written.unionByName(refused, allowMissingColumns=True)
 
 
-def _unescape(segment: str) -> str:
-    return "" if segment == _EMPTY_NAME else unquote(segment)
+def _is_safe(column: str) -> Column:
+    name = F.coalesce(column, F.lit(""))
+    is_plain = ~name.isin("", ".", "..") & ~name.rlike(r"[/\\:\x00-\x1F\x7F]")
+    return is_plain & (F.octet_length(name) <= _LONGEST_NAME_BYTES)

@@ -1,9 +1,8 @@
-"""Saved tables that are never seen half-written.
+"""Saved tables that are never seen half-written, and in which a change costs only its own rows.
 
-Every change is one ordinary Spark write into a new numbered folder, a *commit*, and counts only
-once Spark has marked that folder with ``_SUCCESS``. A stopped job thus leaves the table as it was,
-and a DataFrame read earlier stays valid while the table moves on. Nothing is deleted here;
-``superseded`` lists the folders that a retention rule may remove. A table has one writer at a time.
+A stopped job leaves a table as it was, and a DataFrame read earlier stays valid while the table
+moves on. Replaced rows stay in their files and are passed over on reading. Nothing is deleted here;
+``Workspace.superseded`` lists what a retention rule may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,32 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadloom.errors import MissingDataError
-from spreadloom.shared import matching_paths
+from spreadloom.sources.commits import APPEND, FULL, REPLACE, Commit, CommitLog, Version
 
 COMPACT_AFTER = 16
 
-_FULL, _APPEND, _REPLACE = "full", "append", "replace"
-
-
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    path: str
-
-    @classmethod
-    def at(cls, path: str) -> Commit:
-        number, kind = path.rsplit("/", 1)[1].split("-")
-        return cls(int(number), kind, path)
-
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[1]
-
 
 class Changes(NamedTuple):
     """The keys whose rows were replaced, and the rows that they have now."""
@@ -45,128 +27,130 @@ class Changes(NamedTuple):
     rows: DataFrame
 
 
-class CommitFolder:
-    """The numbered commits under one path."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
-    def exists(self) -> bool:
-        return bool(self._finished())
-
-    def live(self) -> list[Commit]:
-        """The commits that make up the table: the last full one and all that came after it."""
-        commits = self._finished()
-        if not commits:
-            raise MissingDataError(f"nothing has been saved at {self.path}")
-        base = max((commit.number for commit in commits if commit.kind == _FULL), default=0)
-        return [commit for commit in commits if commit.number >= base]
-
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open, including what stopped writers left behind."""
-        live = self.live()
-        return [c.path for c in self._started() if c not in live and c.number < live[-1].number]
-
-    def _next(self, kind: str) -> Commit:
-        number = max((commit.number for commit in self._started()), default=0) + 1
-        return Commit(number, kind, f"{self.path}/{number:08d}-{kind}")
-
-    def _started(self) -> list[Commit]:
-        return [Commit.at(path) for path in matching_paths(self.spark, f"{self.path}/[0-9]*-*")]
-
-    def _finished(self) -> list[Commit]:
-        markers = matching_paths(self.spark, f"{self.path}/[0-9]*-*/_SUCCESS")
-        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """The oldest of some commits that is no larger than all later ones together.
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    Merging from there at least doubles the commit in which a row lies, so a row is rewritten only
+    a logarithmic number of times, and a large table is not rewritten for a few small changes.
+    """
+    return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
 
 
-class SavedTable(CommitFolder):
+class SavedTable:
     """A Parquet table. With ``keys``, the rows of a key can be replaced at the cost of those rows.
 
     The methods that write return the rows just written, read back from storage.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self._schema: StructType | None = None
+        self.spark, self.path, self.keys = spark, path, list(keys)
+        self.log = CommitLog(spark, path)
+
+    def exists(self) -> bool:
+        return self.log.current().number > 0
+
+    def version(self) -> int:
+        return self._saved().number
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._commit(rows.withColumn("_cleared", F.lit(False)), _FULL)
+        return self._commit(self.log.current()._replace(commits=()), FULL, rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._commit(rows.withColumn("_cleared", F.lit(False)), _APPEND)
+        return self._commit(self.log.current(), APPEND, rows)
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys or with those of ``cleared``."""
         if not self.keys:
             raise ValueError("only a table with keys can have rows replaced")
-        rows = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            marks = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        return self._commit(rows, _REPLACE)
+        return self._commit(self.log.current(), REPLACE, rows, cleared)
 
     def renew(self, rows: DataFrame, changed: DataFrame | None) -> DataFrame:
-        """Replace the rows of the ``changed`` keys or, if that is None, all rows."""
-        return self.overwrite(rows) if changed is None else self.replace(rows, changed)
+        """Replace the rows of the ``changed`` keys or, if that is None, all rows; then compact."""
+        written = self.overwrite(rows) if changed is None else self.replace(rows, changed)
+        self.compact()
+        return written
 
-    def read(self, *columns: Column) -> DataFrame:
-        """The table as of now; raises ``MissingDataError`` if it was never saved.
+    def read(self, *columns: Column, version: int | None = None) -> DataFrame:
+        """The table as of now or of a ``version``; raises ``MissingDataError`` if there is none.
 
         Given ``columns``, it has the keys and only those, computed before anything is shuffled.
         """
-        return self._merge(self.live(), columns)
+        return self._merge(self._saved(version), columns)
 
     def read_if_saved(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
-    def version(self) -> int:
-        return self.live()[-1].number
-
     def changes_since(self, version: int) -> Changes | None:
-        """What was replaced after a version; None if anything else, or nothing, has happened."""
-        later = [commit for commit in self.live() if commit.number > version]
-        if {commit.kind for commit in later} != {_REPLACE}:
+        """At least what was replaced after a version; None if anything else, or nothing, was done."""
+        now = self._saved()
+        later = now._replace(commits=[each for each in now.commits if each.number > version])
+        if {commit.kind for commit in later.commits} != {REPLACE}:
             return None
-        return Changes(self._scan(later).select(self.keys).distinct(), self._merge(later))
+        return Changes(self._keys(later).select(self.keys).distinct(), self._merge(later))
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once the table has many commits, merge the small recent ones, shrunk by ``fold``."""
+        now = self._saved()
+        if len(now.commits) <= COMPACT_AFTER:
+            return
+        first = first_to_merge([commit.n_bytes for commit in now.commits])
+        recent = now._replace(commits=now.commits[first:])
+        kind, *other_kinds = {commit.kind for commit in recent.commits}
+        if other_kinds or not first:
+            self._commit(now._replace(commits=()), FULL, fold(self._merge(now)))
+            return
+        cleared = self._keys(recent).select(self.keys).distinct() if kind == REPLACE else None
+        self._commit(now._replace(commits=now.commits[:first]), kind, fold(self._merge(recent)), cleared)
+
+    def _saved(self, number: int | None = None) -> Version:
+        version = self.log.current() if number is None else self.log.version(number)
+        if not version or not version.commits:
+            raise MissingDataError(f"nothing has been saved at {self.path}")
+        return version
+
+    def _commit(
+        self, base: Version, kind: str, rows: DataFrame, cleared: DataFrame | None = None
+    ) -> DataFrame:
+        commit = base.next_commit(kind)
+        self._write(commit, rows, cleared)
+        version = self.log.record(base.commits, commit, rows.schema)
+        return self._merge(version._replace(commits=[commit]))
+
+    def _merge(self, version: Version, columns: Sequence[Column] = ()) -> DataFrame:
+        rows = self._rows(version)
+        if columns:
+            rows = rows.select(*self.keys, *columns, "_commit")
+        return self._standing(rows, version).drop("_commit")
+
+    def _standing(self, rows: DataFrame, version: Version) -> DataFrame:
+        """Those of some rows whose keys no later commit has replaced."""
+        replacements = [commit for commit in version.commits[1:] if commit.kind == REPLACE]
+        if not replacements:
+            return rows
+        if not self.keys:
+            raise ValueError(f"rows of {self.path} were replaced; open it with its keys")
+        newest = self._keys(version._replace(commits=replacements)).groupBy(*self.keys)
+        newest = newest.agg(F.max("_commit").alias("_newest"))
+        is_standing = F.col("_commit") >= F.coalesce("_newest", F.lit(0))
+        return rows.join(newest, self.keys, "left").where(is_standing).select(rows.columns)
+
+    def _write(self, commit: Commit, rows: DataFrame, cleared: DataFrame | None) -> None:
+        rows = rows.withColumn("_cleared", F.lit(False))
+        if cleared is not None:
+            marks = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        rows.withColumn("_commit", F.lit(commit.number)).write.parquet(self._folder(commit))
 
-    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once the table has many commits, rewrite it as one, shrunk by ``fold`` if given."""
-        if len(self.live()) > COMPACT_AFTER:
-            self.overwrite(fold(self.read()) if fold else self.read())
+    def _rows(self, version: Version) -> DataFrame:
+        """All rows that some commits wrote, each with its ``_commit``."""
+        return self._keys(version).where("NOT _cleared").drop("_cleared")
 
-    def _merge(self, commits: Sequence[Commit], columns: Sequence[Column] = ()) -> DataFrame:
-        rows = self._scan(commits)
-        if columns:
-            rows = rows.select(*self.keys, *columns, "_cleared", "_commit")
-        replacements = [commit for commit in commits[1:] if commit.kind == _REPLACE]
-        if replacements:
-            if not self.keys:
-                raise ValueError(f"rows of {self.path} were replaced; open it with its keys")
-            newest = self._scan(replacements).groupBy(*self.keys)
-            newest = newest.agg(F.max("_commit").alias("_newest"))
-            is_standing = F.col("_commit") >= F.coalesce("_newest", F.lit(0))
-            rows = rows.join(newest, self.keys, "left").where(is_standing).select(rows.columns)
-        return self._visible(rows)
-
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        commit = self._next(kind)
-        rows = rows.withColumn("_commit", F.lit(commit.number))
-        self._writer(rows).parquet(commit.path)
-        self._schema = rows.schema
-        return self._visible(self._scan([commit]))
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*[commit.path for commit in commits])
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _cleared").drop("_cleared", "_commit")
+    def _keys(self, version: Version) -> DataFrame:
+        """Rows that name all keys which some commits wrote or cleared, with the ``_commit``."""
+        schema = StructType([*version.schema]).add("_cleared", "boolean").add("_commit", "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._folder, version.commits))
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.name}"

@@ -42,9 +42,9 @@ def recorded_service(responses: DataFrame) -> Service:
     return lambda requests: last_answers(responses).join(requests, REQUEST_KEYS, "left_semi")
 
 
-def configured_url(spark: SparkSession) -> str:
-    """The URL template that the session's settings name."""
-    if template := spark.conf.get(URL_SETTING, None):
+def configured_url(spark: SparkSession, fallback: str | None = None) -> str:
+    """The URL template that the session's settings name, or else the fallback."""
+    if template := spark.conf.get(URL_SETTING, fallback):
         return template
     raise MissingDataError(f"there is no download address; set {URL_SETTING} to a URL template")
 

@@ -21,6 +21,8 @@ US_SOURCES = {
     "A_OAS": "BAMLC0A3CA",
     "BBB_OAS": "BAMLC0A4CBBB",
 }
+# The public address at which the Federal Reserve Bank of St. Louis serves those series as CSV.
+US_URL = "https://fred.stlouisfed.org/graph/fredgraph.csv?id={source_id}"
 
 
 def us_catalog(spark: SparkSession, panel_id: int = 1) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, SparkSession
 
 from spreadloom.shared import matching_paths, read_note, scratch_folder
-from spreadloom.sources.buckets import BucketedTable
-from spreadloom.sources.saved import CommitFolder, SavedTable
+from spreadloom.sources.commits import CommitLog
+from spreadloom.sources.indexed import IndexedTable
+from spreadloom.sources.saved import SavedTable
 
 
 class Workspace:
@@ -19,7 +20,6 @@ class Workspace:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.pointer = self.path("current.json")
-        self._tables: dict[tuple[str, ...], SavedTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Workspace:
@@ -30,12 +30,16 @@ class Workspace:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, keys: Sequence[str] = ()) -> SavedTable:
-        return self._tables.setdefault((name, *keys), SavedTable(self.spark, self.path(name), keys))
+        return SavedTable(self.spark, self.path(name), keys)
 
-    def bucketed(
-        self, name: str, file_format: str = "parquet", order: Sequence[Column | str] = ()
-    ) -> BucketedTable:
-        return BucketedTable(self.spark, self.path(name), file_format, order)
+    def indexed(
+        self,
+        name: str,
+        key: str = "panel_id",
+        file_format: str = "parquet",
+        order: Sequence[Column | str] = (),
+    ) -> IndexedTable:
+        return IndexedTable(self.spark, self.path(name), key, file_format, order)
 
     def edition(self) -> dict | None:
         """What the pointer says about the exports that were last published, if any were."""
@@ -46,11 +50,9 @@ class Workspace:
 
         Those of the current edition are not among them, even if a stopped job wrote newer ones.
         """
-        markers = [f"{self.folder}/{depth}/[0-9]*-*/_SUCCESS" for depth in ("*", "*/*")]
-        paths = {p.rsplit("/", 2)[0] for m in markers for p in matching_paths(self.spark, m)}
-        bucketed = [BucketedTable(self.spark, path) for path in sorted(paths)]
-        tables = [t if t.exists() else CommitFolder(self.spark, t.path) for t in bucketed]
+        patterns = [f"{self.folder}/{depth}/_log" for depth in ("*", "*/*")]
+        logs = sorted(log for each in patterns for log in matching_paths(self.spark, each))
+        tables = [CommitLog(self.spark, log.removesuffix("/_log")) for log in logs]
         exports = (self.edition() or {}).get("exports", {}).values()
-        published = [folder for export in exports for folder in export["folders"]]
-        in_use = {folder.removeprefix(self.folder).rsplit("/", 1)[0] for folder in published}
-        return [old for t in tables for old in t.superseded() if not old.endswith(tuple(in_use))]
+        in_use = tuple(path.split("/")[-2] for export in exports for path in export["manifests"])
+        return [old for table in tables for old in table.superseded() if not old.endswith(in_use)]

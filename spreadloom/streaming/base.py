@@ -103,13 +103,12 @@ class RecomputedView(StreamJob):
 
     Each batch is folded to what can still matter and added to a table of *evidence*. The keys that
     the batch touched are then derived again from their evidence, by the same operators as in batch.
-    Both tables are kept in buckets of panels; a batch reads, writes and compacts only its own.
+    A batch opens only the evidence files of its own panels, and writes only the rows of its keys.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.table = workspace.bucketed(f"{self.name}/result")
-        self.evidence = workspace.bucketed(f"{self.name}/evidence")
+        self.evidence = workspace.indexed(f"{self.name}/evidence")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Bring source rows into the shape of the evidence."""
@@ -128,7 +127,6 @@ class RecomputedView(StreamJob):
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         touched = self.evidence.append(self.fold(batch)).select(*self.keys).distinct()
-        nearby = self.evidence.read(self.evidence.buckets_of(touched))
-        evidence = nearby.join(touched, list(self.keys), "left_semi")
-        self.table.replace(self.derive(evidence), cleared=touched)
+        evidence = self.evidence.read_keys(touched).join(touched, list(self.keys), "left_semi")
+        self.table.renew(self.derive(evidence), touched)
         self.evidence.compact(self.fold)

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import io
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -96,6 +97,11 @@ def plan_text(frame):
     return text.getvalue()
 
 
+def data_files(frame):
+    """The files of indexed tables' rows that a plan would open."""
+    return [file for file in frame.inputFiles() if "/rows/slot=" in file]
+
+
 def rows_of(frame, *columns):
     """The rows as tuples, sorted with nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -160,3 +166,12 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def mounted_session(spark, mount, folder):
+    """A session whose default file system is not the local one, and has ``folder`` at ``mount``."""
+    session, name = spark.newSession(), f"mounts{uuid.uuid4().hex}"
+    session.conf.set("fs.defaultFS", f"viewfs://{name}/")
+    session.conf.set(f"fs.viewfs.mounttable.{name}.link.{mount}", folder.as_uri())
+    session.conf.set(f"fs.viewfs.mounttable.{name}.linkFallback", "file:///")
+    return session

@@ -1,10 +1,13 @@
 """The command line, from an empty folder to a report. The series' values are made up."""
 
+from unittest import mock
+
 import pytest
 
 from spreadloom.cli import HOME_SETTING, main
+from spreadloom.errors import MissingDataError
 from spreadloom.sources.service import URL_SETTING
-from spreadloom.sources.us_catalog import US_SOURCES
+from spreadloom.sources.us_catalog import US_SOURCES, US_URL
 from tests.helpers import catalog_of, csv_text, rows_of, settings
 
 
@@ -22,7 +25,6 @@ def test_a_refresh_downloads_builds_and_reports_by_settings_alone(run, spark, tm
     for series, content in published.items():
         (tmp_path / US_SOURCES[series]).write_text(content)
     workspace, url = tmp_path / "workspace", f"{tmp_path.as_uri()}/{{source_id}}"
-    assert URL_SETTING in run("refresh", workspace, status=1)
     with settings(spark, {HOME_SETTING: str(workspace), URL_SETTING: url}):
         assert "Failed downloads: 8" in run("refresh")
     assert (workspace / "current.json").exists()
@@ -31,6 +33,14 @@ def test_a_refresh_downloads_builds_and_reports_by_settings_alone(run, spark, tm
     assert "Fetched 1 sources" in run("fetch", workspace, "--url", url, "--series", "USREC, NOPE")
 
 
+def test_only_the_built_in_catalog_comes_with_an_address(run, spark, tmp_path):
+    catalog_of(spark, (1, "A", "IG_OAS")).write.parquet(f"{tmp_path}/catalog")
+    assert URL_SETTING in run("refresh", tmp_path, "--catalog", tmp_path / "catalog", status=1)
+    with mock.patch("spreadloom.cli.live_service", side_effect=MissingDataError) as service:
+        run("refresh", tmp_path, status=1)
+    service.assert_called_once_with(US_URL, None)
+
+
 def test_an_update_tells_what_it_fetched_and_how_fresh_the_panel_is(run, tmp_path):
     (tmp_path / "DGS2").write_text(csv_text(1, 2, 3))
     told = run("update", tmp_path / "workspace", 1, "--url", f"{tmp_path.as_uri()}/{{source_id}}")
@@ -46,6 +56,8 @@ def test_an_existing_raw_folder_can_be_built_from_or_imported(run, tmp_path):
     assert "Stored 2 files" in run("import-raw", workspace, raw)
     assert "Saved 2 panel rows" in run("build", workspace)
     assert "panel_csv/00000001-full" in run("superseded", workspace)
+    assert "Wrote 2 files" in run("export-raw", workspace, tmp_path / "copy")
+    assert (tmp_path / "copy" / "DGS10" / "DGS10_20240102.csv").read_text() == csv_text(1, 2)
 
 
 def test_a_whole_catalog_is_fetched_from_the_configured_address(run, spark, tmp_path):

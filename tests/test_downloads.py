@@ -1,8 +1,11 @@
 """Fetching and storing. No test opens a connection: services are files or stand-ins."""
 
 import io
+import json
 import random
+import shutil
 from itertools import groupby
+from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError
 
@@ -11,7 +14,7 @@ import pytest
 from spreadloom.jobs import store
 from spreadloom.operators import downloads
 from spreadloom.operators.streaks import failure_streaks
-from spreadloom.sources import service
+from spreadloom.sources import commits, service
 from spreadloom.sources.inputs import read_input
 from tests.helpers import catalog_of, csv_text, raw_files, response, rows_of, table
 
@@ -76,6 +79,32 @@ def test_the_choice_outlasts_compaction_and_lesser_files(spark, workspace):
     assert rows_of(raw.chosen(), "content") == [("best",)]
 
 
+def test_the_200th_put_looks_at_no_more_than_the_20th(spark, workspace, monkeypatch):
+    files, looks, counts = raw_files(spark, ("A", "A_1.csv", "text")), [], []
+    for name in ("read_note", "matching_paths", "folder_bytes"):
+        spy = mock.Mock(wraps=getattr(commits, name))
+        monkeypatch.setattr(commits, name, spy)
+        looks.append(spy)
+    store.SnapshotStore(workspace).put(files)
+    for number in (20, 200):
+        # The puts in between are made up, by repeating the log's first entry.
+        for log in Path(workspace.folder).glob("store/*/_log"):
+            first = json.loads((log / "00000001.json").read_text())
+            for earlier in range(2, number):
+                (log.parent / f"{earlier:08d}-append").mkdir(exist_ok=True)
+                (log / f"{earlier:08d}.json").write_text(json.dumps(first | {"number": earlier}))
+            shutil.copy(log / f"{number - 10:08d}.json", log / "checkpoint.json")
+            for checksum in log.glob(".*.crc"):
+                checksum.unlink()
+        for spy in looks:
+            spy.reset_mock()
+        raw = store.SnapshotStore(workspace)
+        raw.put(files)
+        counts.append([sum(workspace.folder in c.args[1] for c in s.call_args_list) for s in looks])
+        assert raw.files.version() == number
+    assert counts[0] == counts[1] and counts[1][1:] == [0, 2]
+
+
 def test_downloads_into_an_empty_store_are_all_added(spark, workspace):
     responses = table(spark, "fetch_responses", [response(1, "A", 1, "é")])
     listing = store.store_downloads(workspace, responses)

@@ -1,20 +1,25 @@
 """Partial updates reach every output, and cost only what they touch."""
 
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spreadloom.jobs import editions, panels, refresh, report
 from spreadloom.jobs.store import SnapshotStore
 from spreadloom.operators import panel
-from spreadloom.sources.buckets import BUCKETS_SETTING
+from spreadloom.sources.indexed import FILE_BYTES_SETTING
 from spreadloom.streaming.snapshots import LiveSummary
+from spreadloom.streaming.updates import LiveSpread
 from tests.helpers import (
     catalog_of,
     csv_text,
+    data_files,
     day,
     deliver,
     moment,
@@ -33,11 +38,42 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def outside_view(workspace):
     """The edition and summary that another program finds, knowing only the fixed place."""
     pointer = json.loads(Path(workspace.folder, "current.json").read_text())
-    files = [f"{folder}/*.csv" for folder in pointer["exports"]["summary_csv"]["folders"]]
-    rows = duckdb.execute('SELECT panel_id, "Current" FROM read_csv(?)', [files]).fetchall()
+    export = pointer["exports"]["summary_csv"]
+    manifests = duckdb.read_parquet([f"{folder}/*.parquet" for folder in export["manifests"]])
+    newest = manifests.aggregate("panel_id, first(file ORDER BY version DESC, file) AS file")
+    rows = [
+        row
+        for panel_id, file in newest.filter("file IS NOT NULL").fetchall()
+        for row in duckdb.read_csv(f"{export['folder']}/{file}").select("panel_id, Current").fetchall()
+        if row[0] == panel_id
+    ]
     return pointer["edition"], sorted(rows)
 
 
+def rows_on_disk(workspace, name):
+    """The rows in all files that were ever written for a table, its manifests aside."""
+    files = Path(workspace.path(name)).glob("**/part-*")
+    return sum(
+        pq.read_metadata(file).num_rows if file.suffix != ".csv" else file.read_text().count("\n") - 1
+        for file in files
+        if file.parent.name != "manifest"
+    )
+
+
+@contextmanager
+def other_files_unreadable(wanted, *tables):
+    """Corrupt, on purpose and for a while, every file that holds none of the wanted keys."""
+    own = {Path(t.path, file) for t in tables for (file,) in rows_of(t.manifest(wanted), "file")}
+    files = {file for t in tables for file in Path(t.path).glob("*/rows/*/part-*")}
+    contents = {file: file.read_bytes() for file in files - own}
+    assert len(contents) > 3 * len(own)
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def test_an_update_on_demand_reaches_every_output(spark, workspace):
     SnapshotStore(workspace).put(raw_files(spark, *[(s, "latest.csv", csv_text(1)) for s in "ABC"]))
     catalog = catalog_of(spark, *[(n, source, "IG_OAS") for n, source in enumerate("ABC", 1)])
@@ -63,28 +99,71 @@ def test_an_update_on_demand_reaches_every_output(spark, workspace):
     assert workspace.superseded() == []
 
 
-def test_a_batch_of_one_panel_reads_and_writes_only_its_bucket(spark, workspace, monkeypatch):
-    monkeypatch.setattr("spreadloom.sources.saved.COMPACT_AFTER", 1)
-    job, root = LiveSummary(workspace), Path(workspace.folder)
-    with settings(spark, {BUCKETS_SETTING: "4"}):
+def test_updating_one_panel_in_a_hundred_writes_a_hundredth_of_each_export(spark, workspace):
+    files = raw_files(spark, *[(f"S{n}", "latest.csv", csv_text(1, 2, 3)) for n in range(200)])
+    catalog = catalog_of(spark, *[(n, f"S{n}", "IG_OAS") for n in range(200)])
+    SnapshotStore(workspace).put(files)
+    refresh.nightly(workspace, catalog, table(spark, "fetch_responses", []))
+    exports = {"panel": 600, "panel_csv": 600, "report/summary_csv": 200}
+    assert {name: rows_on_disk(workspace, name) for name in exports} == exports
+
+    runs = table(spark, "fetch_runs", [(n, n, moment(0), None) for n in (7, 150)])
+    rows = [response(n, f"S{n}", 1, csv_text(4, 5, 6), run_id=n) for n in (7, 150)]
+    refresh.on_demand(workspace, catalog, runs, table(spark, "fetch_responses", rows))
+    assert [rows_on_disk(workspace, name) - before for name, before in exports.items()] == [6, 6, 2]
+    assert outside_view(workspace) == (2, [(n, 6 if n in (7, 150) else 3) for n in range(200)])
+
+
+def test_a_failed_export_leaves_the_edition_and_is_made_up_for(spark, workspace, monkeypatch):
+    store, catalog = SnapshotStore(workspace), catalog_of(spark, (1, "A", "IG_OAS"))
+    store.put(raw_files(spark, ("A", "A_1.csv", csv_text(1))))
+    refresh.nightly(workspace, catalog, table(spark, "fetch_responses", []))
+    store.put(raw_files(spark, ("A", "A_2.csv", csv_text(-777))))
+    panels.rebuild(workspace, panels.draft_panels(workspace, catalog, catalog))
+    titled, fails = panels.with_csv_header, "if(ig_oas = -777, raise_error('disk full'), true)"
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
+        patch.setattr(panels, "with_csv_header", lambda rows: titled(rows.where(fails)))
+        editions.publish_changes(workspace)
+    assert report.summary_csv(workspace).version() == 2 and outside_view(workspace) == (1, [(1, 1)])
+    assert rows_of(editions.read_export(workspace, "panel_parquet"), "ig_oas") == [(1,)]
+    editions.publish_changes(workspace)
+    assert outside_view(workspace) == (2, [(1, -777)])
+
+
+def test_a_batch_opens_only_the_evidence_of_its_own_panels(spark, workspace):
+    job = LiveSummary(workspace)
+    with settings(spark, {FILE_BYTES_SETTING: "400"}):
         deliver(job, [row for n in range(20) for row in snapshot("IG_OAS", [1], n, day(5))])
-    (own,) = job.table.buckets_of(table(spark, "panel_id bigint", [(7,)]))
-    earlier = set(root.glob("**/bucket=*/*.parquet"))
-    others = {file: file.read_bytes() for file in earlier if file.parent.name != f"bucket={own}"}
-    assert len(others) == 6
-
-    # The other buckets are made unreadable on purpose while the batch runs.
-    for file in others:
-        file.write_bytes(b"not Parquet")
-    deliver(job, snapshot("IG_OAS", [2], 7, day(6)))
-    for file, content in others.items():
-        file.write_bytes(content)
-    written = set(root.glob("**/bucket=*/*.parquet")) - earlier
-    assert {file.parent.name for file in written} == {f"bucket={own}"}
+    with other_files_unreadable(table(spark, "panel_id bigint", [(7,)]), job.evidence):
+        deliver(job, snapshot("IG_OAS", [2], 7, day(6)))
     summary = rows_of(job.read(), "panel_id", "current_value")
     assert summary == [(n, 2 if n == 7 else 1) for n in range(20)]
 
 
+def test_a_batch_that_touches_one_panel_in_twenty_writes_little_more_than_their_rows(workspace):
+    def updates(panel_ids, days, hours):
+        points = [(n, "IG_OAS", day(each), float(hours)) for n in panel_ids for each in days]
+        return [(n, *point, False, moment(hours), moment(hours)) for n, point in enumerate(points)]
+
+    job = LiveSpread(workspace)
+    deliver(job, updates(range(200), range(30), hours=1))
+    before = rows_on_disk(workspace, job.name)
+    result = deliver(job, updates(range(0, 200, 20), [5], hours=2))
+    assert rows_on_disk(workspace, job.name) - before <= 1.1 * 10 * 30
+    assert rows_of(result.groupBy("ig_oas").count()) == [(1, 5990), (2, 10)]
+
+
+def test_a_merge_opens_only_the_files_of_its_own_panels(spark, workspace):
+    earlier = [row for n in range(20) for row in snapshot("IG_OAS", [1, 2], n, day(5))]
+    later = table(spark, "observations", snapshot("IG_OAS", [1, 3], 7, day(9)))
+    with settings(spark, {FILE_BYTES_SETTING: "500"}):
+        panels.save_filled(workspace, table(spark, "observations", earlier))
+    with other_files_unreadable(later, panels.filled_table(workspace), workspace.indexed("sightings")):
+        changes = panels.merge_snapshots(workspace, later, day(5))
+        assert rows_of(changes, "panel_id", "obs_date", "ig_oas") == [(7, day(2), 3)]
+    assert len(data_files(changes)) == 2 and rows_on_disk(workspace, "filled") == 42
+
+
 @pytest.fixture
 def observations(spark):
     earlier = snapshot("IG_OAS", [1, 2], fetched=day(5)) + snapshot("HY_OAS", [3], fetched=day(5))
@@ -115,7 +194,8 @@ def test_saved_panels_are_left_out_before_anything_is_aligned(spark, workspace,
 
 def test_only_the_wanted_sources_take_part_in_choosing_files(spark, workspace):
     store = SnapshotStore(workspace)
-    store.put(raw_files(spark, *[(source, "latest.csv", "text") for source in "AB"]))
+    with settings(spark, {FILE_BYTES_SETTING: "1"}):
+        store.put(raw_files(spark, *[(source, "latest.csv", "text") for source in "AB"]))
     chosen = store.chosen(catalog_of(spark, (1, "A", "IG_OAS"), (2, "A", "IG_OAS")))
     assert "partial_max" in plan_text(chosen).split("LeftSemi")[0]
-    assert rows_of(chosen, "source_id") == [("A",)]
+    assert rows_of(chosen, "source_id") == [("A",)] and len(data_files(chosen)) == 1

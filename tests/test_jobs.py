@@ -41,8 +41,8 @@ from tests.helpers import (
 
 def exported_files(workspace, name):
     """The lines of each file of the newest export."""
-    folders = map(Path, workspace.bucketed(name).describe()["folders"])
-    files = [file for folder in folders for file in folder.glob("*.csv")]
+    names = rows_of(workspace.indexed(name).manifest().select("file").distinct())
+    files = [Path(workspace.path(name), file) for (file,) in names]
     return [file.read_text(encoding="utf-8").splitlines() for file in files]
 
 

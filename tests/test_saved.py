@@ -1,14 +1,14 @@
 """Saved tables change all at once or not at all."""
 
-import os
-from urllib.parse import urlparse
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spreadloom.errors import MissingDataError
+from spreadloom.errors import ConcurrentWriteError, MissingDataError
 from spreadloom.shared import scratch_folder, shared_root
+from spreadloom.sources.saved import COMPACT_AFTER, first_to_merge
 from spreadloom.sources.workspace import Workspace
 from tests.helpers import rows_of, table
 
@@ -22,7 +22,7 @@ def test_reading_what_was_never_saved_is_an_error(workspace):
     with pytest.raises(MissingDataError):
         workspace.table("nothing").read()
     with pytest.raises(MissingDataError):
-        workspace.bucketed("nothing", "csv").read()
+        workspace.indexed("nothing", file_format="csv").read()
 
 
 def test_replacing_touches_only_the_given_keys(workspace, pairs):
@@ -54,12 +54,45 @@ def test_a_failed_write_is_never_seen(workspace, pairs):
     assert rows_of(saved.read()) == [(1, "a"), (2, "c")]
 
 
-def test_files_without_the_final_marker_are_never_seen(workspace, pairs):
+def test_files_without_an_entry_in_the_log_are_never_seen(workspace, pairs):
     saved = workspace.table("t")
     saved.overwrite(pairs((1, "a")))
-    saved.overwrite(pairs((1, "b")))
-    os.remove(f"{urlparse(saved.live()[-1].path).path}/_SUCCESS")
-    assert rows_of(saved.read()) == [(1, "a")]
+    with mock.patch.object(saved.log, "record", side_effect=OSError), pytest.raises(OSError):
+        saved.overwrite(pairs((1, "b")))
+    assert rows_of(saved.read()) == [(1, "a")] and workspace.superseded() == []
+    saved.append(pairs((2, "c")))
+    assert rows_of(saved.read()) == [(1, "a"), (2, "c")] and len(workspace.superseded()) == 1
+
+
+def test_the_slower_of_two_writers_fails_and_changes_nothing(workspace, pairs):
+    slow, fast = workspace.table("t"), workspace.table("t")
+    overtake = mock.patch.object(slow, "_write", lambda *_: fast.overwrite(pairs((1, "fast"))))
+    with overtake, pytest.raises(ConcurrentWriteError):
+        slow.overwrite(pairs((1, "slow")))
+    assert rows_of(slow.read()) == [(1, "fast")]
+
+
+def test_merging_small_commits_spares_the_large_one_and_keeps_removals(workspace, pairs, monkeypatch):
+    monkeypatch.setattr("spreadloom.sources.saved.COMPACT_AFTER", 2)
+    saved = workspace.table("t", ["key"])
+    saved.overwrite(pairs(*[(n, str(n)) for n in range(20_000)]))
+    saved.renew(pairs((1, "new")), pairs((0, None)))
+    saved.renew(pairs((2, "new")), pairs((1, None)))
+    assert [commit.number for commit in saved.log.current().commits] == [1, 4]
+    assert rows_of(saved.read().where("key < 4")) == [(2, "new"), (3, "3")]
+    assert rows_of(saved.changes_since(1).keys) == [(0,), (1,), (2,)]
+    assert rows_of(saved.read(version=2).where("key < 3")) == [(1, "new"), (2, "2")]
+
+
+def test_a_row_is_rewritten_only_a_few_times_in_ten_thousand_commits():
+    sizes, rewritten = [], 0
+    for _ in range(10_000):
+        sizes.append(1)
+        if len(sizes) > COMPACT_AFTER:
+            first = first_to_merge(sizes)
+            sizes[first:] = [sum(sizes[first:])]
+            rewritten += sizes[-1]
+    assert len(sizes) <= COMPACT_AFTER and rewritten < 8 * 10_000
 
 
 def test_compaction_keeps_the_rows_and_supersedes_the_old_commits(workspace, pairs, monkeypatch):
@@ -69,7 +102,7 @@ def test_compaction_keeps_the_rows_and_supersedes_the_old_commits(workspace, pai
         saved.replace(pairs((turn % 2, str(turn))))
         saved.compact()
     assert rows_of(saved.read()) == [(0, "2"), (1, "3")]
-    assert len(saved.live()) == 1
+    assert len(saved.log.current().commits) == 1
     assert len(workspace.superseded()) == 4
 
 

@@ -1,18 +1,20 @@
 """Choosing and parsing raw files. The damaged texts here are made up for the tests."""
 
 import csv
+import hashlib
 import io
 import random
 from itertools import batched
 
 import pytest
+from pyspark.errors import PythonException
 
 from spreadloom.errors import MissingDataError
 from spreadloom.operators import snapshots
 from spreadloom.plans.files import read_series_csv
-from spreadloom.sources import raw_folder
+from spreadloom.sources import raw_folder, task_folders
 from spreadloom.sources.inputs import read_input
-from tests.helpers import csv_text, day, raw_files, rows_of, table
+from tests.helpers import csv_text, day, mounted_session, raw_files, rows_of, table
 
 
 def lines_of(spark, *contents, date_formats=()):
@@ -101,10 +103,49 @@ def test_a_folder_gives_back_every_file_even_an_empty_one(spark, odd_dir, tmp_pa
     assert rows_of(from_folder) == rows_of(read_series_csv(spark, odd_dir))
 
 
-def test_names_from_the_data_cannot_lead_out_of_the_folder(spark, tmp_path):
-    files = raw_files(spark, ("..", "escaped.csv", "x"), ("A", "../../escaped.csv", "x"))
-    raw_folder.write_files(files, str(tmp_path / "raw"))
-    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+def test_unsafe_names_are_refused_and_all_others_are_kept_as_they_are(spark, tmp_path):
+    unsafe = ["", ".", "..", "../../escaped.csv", "a\\b", "c:", "line\n", "\x7f", "é" * 128]
+    safe = ["a%2Fb", " é #?*[x] ", ".hidden", "_x.crc", "x" * 255]
+    files = [file for name in unsafe + safe for file in [(name, "f", "\ufeffx\r\n"), ("A", name, "")]]
+    root = str(tmp_path / "raw 100%")
+    result = raw_folder.write_files(raw_files(spark, *files), root)
+    assert [path.name for path in tmp_path.iterdir()] == ["raw 100%"]
+    refused = rows_of(result.where("status = 'refused'"), "source_id", "file_name", "sha256")
+    assert refused == sorted((*file[:2], None) for file in files[: 2 * len(unsafe)])
+    listing = raw_folder.list_files(raw_folder.list_sources(spark, root), root)
+    found = rows_of(raw_folder.read_files(listing, root), "source_id", "file_name", "content")
+    assert found == sorted(files[2 * len(unsafe) :])
+
+
+def test_exporting_again_replaces_files_and_deletes_none(spark, tmp_path):
+    raw_folder.write_files(raw_files(spark, ("A", "a", "old"), ("A", "b", "stays")), str(tmp_path))
+    result = raw_folder.write_files(raw_files(spark, ("A", "a", "é")), str(tmp_path))
+    assert rows_of(result) == [("A", "a", "written", 2, hashlib.sha256("é".encode()).hexdigest())]
+    found = {path.name: path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
+    assert found == {"a": "é", "b": "stays"}
+
+
+def test_tasks_take_a_bare_path_to_lie_on_the_default_file_system(spark, tmp_path):
+    session = mounted_session(spark, "/store", tmp_path)
+    raw_folder.write_files(raw_files(session, ("A", "latest.csv", "x")), "/store/raw")
+    assert (tmp_path / "raw" / "A" / "latest.csv").read_text() == "x"
+    assert rows_of(raw_folder.list_sources(session, "/store/raw")) == [("A",)]
+
+
+def test_hadoop_schemes_are_mapped_for_tasks_or_refused():
+    assert task_folders.arrow_uri("s3a://example-bucket/raw") == "s3://example-bucket/raw"
+    assert task_folders.arrow_uri("hdfs://host.invalid:8020/raw") == "hdfs://host.invalid:8020/raw"
+    assert task_folders.arrow_uri("file:/a%20b") == "file:///a%20b"
+    with pytest.raises(ValueError, match="cannot open"):
+        task_folders.arrow_uri("ftp://host.invalid/raw")
+
+
+def test_tasks_refuse_a_folder_that_is_not_the_one_spark_sees(spark, tmp_path, monkeypatch):
+    mapped = task_folders.arrow_uri
+    monkeypatch.setattr(task_folders, "arrow_uri", lambda uri: mapped(uri).replace("/ours", "/theirs"))
+    with pytest.raises(PythonException, match="all executors share"):
+        raw_folder.write_files(raw_files(spark, ("A", "latest.csv", "x")), str(tmp_path / "ours"))
+    assert [path.name for path in tmp_path.rglob("*")] == ["ours"]
 
 
 def test_a_source_without_a_folder_has_no_files_but_a_missing_store_is_an_error(spark, tmp_path):
