@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.errors import NotConvergedError
 from spreadloom.models.storage import Parameters
 
 INTERCEPT = "intercept"
@@ -37,12 +38,20 @@ def fit_least_squares(
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
 
 
-def fit_logistic(train: DataFrame, features: Sequence[str], target: str) -> Parameters:
-    """A logistic fit of a boolean; unless both labels occur, the smoothed base rate."""
+def fit_logistic(
+    train: DataFrame, features: Sequence[str], target: str, max_passes: int = 1000
+) -> Parameters:
+    """A logistic fit of a boolean; unless both labels occur, the smoothed base rate.
+
+    Raises ``NotConvergedError`` if the fit has not come to rest within ``max_passes``.
+    """
     n_true, n_false = train.agg(F.count_if(F.col(target)), F.count_if(~F.col(target))).first()
     if not (n_true and n_false):
         return {INTERCEPT: math.log((n_true + 1) / (n_false + 1))}
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_examples(train, features, target))
+    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-5, maxIter=max_passes)
+    model = estimator.fit(_examples(train, features, target))
+    if model.summary.totalIterations >= max_passes:
+        raise NotConvergedError(f"the logistic fit was still improving after {max_passes} passes")
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
 
 

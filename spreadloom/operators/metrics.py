@@ -111,13 +111,15 @@ def worst_widenings(quotes: DataFrame) -> DataFrame:
     )
 
 
-def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
+def widening_risk(series: DataFrame, quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
     """Each series' value at risk of widening by its next quote, and how well that limit has held.
 
     Whatever their distribution, the next move beats the largest of the last 99 once in a hundred
     times. That is the limit at 99 percent, and a shorter series has none. Every move is tested
     against the limit known before it, and ``kupiec`` is the likelihood ratio of Kupiec (1995):
     above 3.84, the breaches are too many or too few to be chance.
+
+    Each of ``series`` gets a row with its ``n_moves``, even if it has no quote at all.
     """
     history = by_date(SERIES_KEYS)
     moves = quotes.withColumn("move", F.col("value") - F.lag("value").over(history)).dropna()
@@ -129,19 +131,21 @@ def widening_risk(quotes: DataFrame, confidence: float = 0.99) -> DataFrame:
         return F.when(count > 0, count * F.ln(count / (n_tested * chance))).otherwise(0.0)
 
     log_ratio = surprise(n_breaches, 1 - confidence) + surprise(n_tested - n_breaches, confidence)
-    return (
+    tested = (
         rolling.with_extremes(moves, ["move"], frame, keys=SERIES_KEYS)
         .withColumn("limit", limit)
         .withColumn("limit_before", F.lag("limit").over(history))
         .groupBy(*SERIES_KEYS)
         .agg(
+            F.count("*").alias("n_moves"),
             F.max_by("limit", "obs_date").alias("value_at_risk"),
             F.count("limit_before").alias("n_tested"),
             F.count_if(F.col("move") > F.col("limit_before") + NOISE).alias("n_breaches"),
         )
-        .where(n_tested > 0)
-        .withColumn("kupiec", 2 * log_ratio)
+        .withColumn("kupiec", F.when(n_tested > 0, 2 * log_ratio))
     )
+    listed = series.select(*SERIES_KEYS).distinct().join(tested, list(SERIES_KEYS), "left")
+    return listed.fillna(0, ["n_moves", "n_tested", "n_breaches"])
 
 
 def _by_metric(

@@ -26,11 +26,25 @@ from spreadloom.functions.panel import (
     stack_rows,
     value_of,
 )
-from spreadloom.operators.joins import salted_lookup
-from spreadloom.operators.panel import forward_fill, pivot_series, usable_rows, with_spreads
+from spreadloom.operators.joins import salted_lookup, sized_for_join
+from spreadloom.operators.panel import (
+    forward_fill,
+    last_sightings,
+    pivot_series,
+    sightings,
+    usable_rows,
+    with_spreads,
+)
 from spreadloom.operators.selection import trailing_window
 from spreadloom.operators.summary import FIGURES, year_figures
-from spreadloom.series import HEADLINE_METRICS, RATE_SERIES, STANDARD_SERIES, columns_of, inputs_of
+from spreadloom.series import (
+    HEADLINE_METRICS,
+    RATE_SERIES,
+    STANDARD_SERIES,
+    UNIT_FACTORS,
+    columns_of,
+    inputs_of,
+)
 from spreadloom.shared import materialize
 
 FETCH_KEYS = ["panel_id", "snapshot_date"]
@@ -164,6 +178,64 @@ def unit_slips(observations: DataFrame) -> DataFrame:
     )
 
 
+def periods_in_bps(slips: DataFrame) -> DataFrame:
+    """The fetch days ``since`` and ``until`` which each series came in basis points.
+
+    A null bound is open: a series whose first slip leads to percent began in basis points.
+    """
+    history, day = by_date(SERIES_KEYS, "snapshot_date"), F.col("snapshot_date")
+    is_up = F.col("direction") == "to_bps"
+    periods = slips.select(
+        *SERIES_KEYS,
+        F.when(is_up, day).alias("since"),
+        F.when(is_up, F.lead(day).over(history)).otherwise(day).alias("until"),
+        (is_up | (F.row_number().over(history) == 1)).alias("is_rescaled"),
+    )
+    return periods.where("is_rescaled")
+
+
+def covered_history(observations: DataFrame) -> DataFrame:
+    """Each date as the newest snapshot that reaches back to it has it; if that lacks it, it is gone.
+
+    That snapshot is the newest to hold any date up to this one, so a running maximum over the last
+    sightings finds it without a join. ``is_restored`` marks dates that the newest snapshot lost.
+    """
+    columns, windows = columns_of(STANDARD_SERIES), {"deciding": so_far(), "newest": all_rows()}
+    marks = {f"{c}_{k}": F.max(f"{c}_seen").over(w) for k, w in windows.items() for c in columns}
+    cells = stack_rows(
+        {
+            "series": name,
+            "value": F.col(c),
+            "snapshot_date": F.expr(f"if({c}_seen = {c}_deciding, {c}_seen, NULL)"),
+            "is_restored": F.expr(f"{c}_seen < {c}_newest"),
+        }
+        for name, c in zip(STANDARD_SERIES, columns)
+    )
+    days = last_sightings(sightings(observations)).withColumns(marks)
+    return days.select("panel_id", "obs_date", cells).where("snapshot_date IS NOT NULL")
+
+
+def repaired_history(observations: DataFrame) -> DataFrame:
+    """Each series' longest history, all in percent: lost early dates restored, unit slips undone."""
+    rows, fetched, value = covered_history(observations), F.col("snapshot_date"), F.col("value")
+    periods = periods_in_bps(unit_slips(observations))
+    periods = sized_for_join(periods.withColumnsRenamed({key: f"of_{key}" for key in SERIES_KEYS}))
+    is_within = [
+        *[F.col(key) == F.col(f"of_{key}") for key in SERIES_KEYS],
+        F.col("since").isNull() | (fetched >= F.col("since")),
+        F.col("until").isNull() | (fetched < F.col("until")),
+    ]
+    is_rescaled = F.col("is_rescaled").isNotNull()
+    return rows.join(periods, is_within, "left").select(
+        *SERIES_KEYS,
+        "obs_date",
+        F.when(is_rescaled, value / UNIT_FACTORS["bps"]).otherwise(value).alias("value"),
+        "snapshot_date",
+        is_rescaled.alias("is_rescaled"),
+        "is_restored",
+    )
+
+
 def _slip_counts() -> tuple[Column, Column, Column]:
     """Of compared dates: those non-zero on both sides, and those that rose or fell by a unit."""
     old, new = F.col("old_value"), F.col("new_value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadloom.operators import ladder, metrics, recursive, rolling, runs
-from spreadloom.operators.panel import align, complete_panel, quotes
+from spreadloom.operators.panel import align, complete_panel, quotes, usable_rows
 from spreadloom.operators.quality import without_spikes
 from spreadloom.operators.resample import monthly_closes
 from spreadloom.plans import sql
@@ -141,7 +141,9 @@ FROM worst JOIN quotes USING (panel_id, series) GROUP BY ALL"""
 
 def widening_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The widening that each grade should exceed only once in a hundred quotes, backtested."""
-    return metrics.widening_risk(without_spikes(quotes(read_observations(spark, sf_dir), GRADES)))
+    observations = read_observations(spark, sf_dir)
+    mended = without_spikes(quotes(observations, GRADES))
+    return metrics.widening_risk(usable_rows(observations, GRADES), mended)
 
 
 WIDENING_AT_RISK_SQL = f"""{sql.SCREENED},
@@ -152,13 +154,14 @@ bounds AS (
     SELECT *, CASE WHEN count(*) OVER w = 99 THEN max(step) OVER w END AS bound
     FROM steps WINDOW w AS (PARTITION BY panel_id, series ORDER BY obs_date ROWS 98 PRECEDING)),
 tested AS (
-    SELECT panel_id, series, arg_max(bound, obs_date) AS value_at_risk, count(*) AS n_tested,
-        count(*) FILTER (step > known + 1e-9) AS n_breaches
-    FROM (SELECT *, lag(bound) OVER (PARTITION BY panel_id, series ORDER BY obs_date) AS known
-        FROM bounds)
-    WHERE known IS NOT NULL GROUP BY ALL)
+    SELECT panel_id, series, count(step) AS n_moves, arg_max(bound, obs_date) AS value_at_risk,
+        count(known) AS n_tested, count(*) FILTER (step > known + 1e-9) AS n_breaches
+    FROM held LEFT JOIN (
+        SELECT *, lag(bound) OVER (PARTITION BY panel_id, series ORDER BY obs_date) AS known
+        FROM bounds) USING (panel_id, series)
+    WHERE series IN ('IG_OAS', 'HY_OAS') GROUP BY ALL)
 SELECT *, 2 * (
-    n_breaches * ln(greatest(n_breaches, 1) / n_tested / 0.01)
+    n_breaches * ln(greatest(n_breaches, 1) / nullif(n_tested, 0) / 0.01)
     + (n_tested - n_breaches) * ln(greatest(n_tested - n_breaches, 1) / n_tested / 0.99)) AS kupiec
 FROM tested"""
 

@@ -75,6 +75,29 @@ WHERE series <> 'USREC' AND old_value <> 0 AND new_value <> 0
 GROUP BY ALL HAVING n_scaled > n_common / 2"""
 
 
+def repair_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save each series' full history, with unit slips undone and lost early dates restored."""
+    repaired = revisions.repaired_history(read_observations(spark, sf_dir))
+    return Workspace.scratch(spark, "repair").table("repaired_history").overwrite(repaired)
+
+
+REPAIR_HISTORY_SQL = f"""{sql.OBSERVED},
+slips AS MATERIALIZED ({UNIT_SLIPS_SQL}),
+reaches AS (SELECT panel_id, series, snapshot_date, min(obs_date) AS first FROM snapshots GROUP BY ALL),
+judged AS (
+    SELECT *, min(first) OVER (PARTITION BY panel_id, series ORDER BY snapshot_date
+            ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS covered_from,
+        (SELECT coalesce(
+            arg_max(direction, s.snapshot_date) FILTER (s.snapshot_date <= r.snapshot_date) = 'to_bps',
+            arg_min(direction, s.snapshot_date) = 'to_percent')
+        FROM slips s WHERE s.panel_id = r.panel_id AND s.series = r.series) IS true AS is_rescaled
+    FROM reaches r)
+SELECT panel_id, series, obs_date, if(is_rescaled, value / 100, value) AS value, snapshot_date,
+    is_rescaled, covered_from IS NOT NULL AS is_restored
+FROM snapshots JOIN judged USING (panel_id, series, snapshot_date)
+WHERE covered_from IS NULL OR obs_date < covered_from"""
+
+
 def point_in_time_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary as it stood on every past fetch day, untouched by later revisions."""
     return revisions.replay_summaries(read_observations(spark, sf_dir))

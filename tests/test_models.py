@@ -224,3 +224,9 @@ def test_the_nowcast_weighs_every_training_row_and_withstands_misprints(spark, w
     train, *_, weight = fit.call_args.args
     assert train.where(weight > 0).count() == len(months) - 1
     assert load_model(workspace, "baa_nowcast")["dgs10_move"] == pytest.approx(1, abs=0.01)
+
+
+def test_a_logistic_fit_that_runs_out_of_passes_raises(spark):
+    rows = spark.range(200).selectExpr("id / 50 AS x", "id + id % 7 * 20 > 150 AS label")
+    with pytest.raises(NotConvergedError):
+        linear.fit_logistic(rows, ["x"], "label", max_passes=2)
