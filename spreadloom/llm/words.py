@@ -56,7 +56,8 @@ class Words:
         lengths = self.ends - self.starts
         octets = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
         first = octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = scramble(first + lengths.view(np.uint64) * GOLDEN)
+        # Unless the bytes are mixed first, a difference in them could cancel one in length.
+        hashes = scramble(scramble(first) + lengths.view(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SWEPT_BYTES, 8):
             left = lengths[longer] - done

@@ -228,3 +228,49 @@ def sum_of_squares_offsets(lengths, window):
         offsets.append(min(costs, key=lambda level: (costs[level], -level)))
         levels = after(offsets[-1], length)
     return offsets
+
+
+def recurrent_log_likelihood(model, symbols):
+    """A document's log probability by the textbook equations, one symbol at a time."""
+
+    def log_softmax(logits, outcome):
+        return logits[outcome] - np.logaddexp.reduce(logits)
+
+    side, state, previous, total = model.layout.side, np.zeros(model.hidden), 0, 0.0
+    for symbol in symbols:
+        read = (model.from_input @ model.embeddings[previous]).reshape(3, -1)
+        recalled = (model.from_state @ state).reshape(3, -1)
+        reset, update = 1 / (1 + np.exp(-2 * (read[:2] + recalled[:2])))
+        state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+        features, previous = np.append(state, 1), symbol
+        if symbol < side**2:
+            total += log_softmax(model.to_class @ features, symbol // side)
+            total += log_softmax(model.to_word[symbol // side] @ features, symbol % side)
+        else:
+            total += log_softmax(model.to_class @ features, side + symbol - side**2)
+    return total
+
+
+def posterior_of_good(votes, good_share, accuracies):
+    """Bayes' rule over independent votes of 1 (good), -1 (bad) or 0 (none)."""
+    good, bad = good_share, 1 - good_share
+    for vote, on_bad, on_good in zip(votes, *accuracies):
+        good *= {1: on_good, -1: 1 - on_good, 0: 1}[vote]
+        bad *= {1: 1 - on_bad, -1: on_bad, 0: 1}[vote]
+    return good / (good + bad)
+
+
+def mix_targets(sizes, cycle=(5, 2, 1), budget=1.5, most=2):
+    """Share the words by weight, and again without each source that has reached its limit."""
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: cycle[n % len(cycle)] for n, source in enumerate(ordered)}
+    targets = {}
+    while True:
+        left = budget * sum(sizes.values()) - sum(targets.values())
+        shares = {source: left * w / sum(weights.values()) for source, w in weights.items()}
+        full = [source for source, share in shares.items() if share > most * sizes[source]]
+        if not full:
+            return targets | shares
+        for source in full:
+            targets[source] = most * sizes[source]
+            del weights[source]

@@ -12,6 +12,9 @@ CLASHING_NAMES = (
     "n_hit spans n_tokens quality_score held_out text_hash origin width cell a.b"
 ).split()
 
+# Two words whose bytes and lengths add up to the same number in a careless hash.
+LOOKALIKES = ("q\u5dec\ud7f4", "\\im-4&}b")
+
 
 def prose(seed, length):
     """Sentences of invented words, a few of which are common."""
@@ -49,7 +52,8 @@ def odd_rows():
     rows = [(n, text, ["web", "books", "é", None][n % 4]) for n, text in enumerate(texts)]
     strays = [(None, prose(4, 58), "web"), (None, None, None), (None, prose("null", 40), "web")]
     shared_ids = [(7, prose("other", 25), "books"), (-5, passage, "web"), (2**62, passage, "web")]
-    return [*rows, rows[5], rows[5], *strays, *shared_ids]
+    lookalikes = [(900 + n, f"{word} " * 20, "web") for n, word in enumerate(LOOKALIKES)]
+    return [*rows, rows[5], rows[5], *strays, *shared_ids, *lookalikes]
 
 
 def pairs(rows):
