@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from spreadloom.llm.arrays import GOLDEN, run_sums, scramble
+from spreadloom.llm.arrays import GOLDEN, ranges, run_sums, scramble
 from spreadloom.llm.words import Words
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
@@ -29,15 +29,21 @@ LABELLERS = (
     Labeller("capitals", 0.15, 0.50),
     Labeller("symbol_endings", 0.10, 0.25),
     Labeller("non_words", 0.15, 0.35),
+    Labeller("code", 0.20, 0.50),
     Labeller("repeated_words", 0.20, 0.30),
     Labeller("stutters", 0.05, 0.20),
+    Labeller("echoes", 0.15, 0.30),
     Labeller("repeated_trigrams", 0.25, 0.50),
     Labeller("repeated_lines", 0.35, 0.55),
 )
 
-_FEWEST_WORDS = 20
+SYMBOLS = rb"!#$%&*+/<=>@[\]^_`{|}~"
+
+_LONGEST_WORD_BYTES = 48
+# A whole number of characters, whether they take one, two, three or four bytes each.
+_PIECE_BYTES = 12
 _LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
-_SYMBOLS = rb"!#$%&*+/<=>@[\]^_`{|}~"
+_CAPITALS = string.ascii_uppercase.encode()
 
 # Pseudo-counts of right and wrong votes that each labeller starts with, on bad and on good texts.
 _PRIOR_VOTES = np.array([[2.0, 2.0], [19.0, 1.0]])
@@ -46,51 +52,86 @@ _LEAST_ACCURACY_ON_GOOD = 0.95
 _TOLERANCE = 1e-7
 
 
+class Pieces(Words):
+    """Words, with overlong ones cut up, so that text without spaces weighs by its bytes too.
+
+    ``is_code`` marks the pieces that no script would produce: plain ASCII with a digit, a symbol
+    or several capitals in it.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__(texts)
+        lengths = self.ends - self.starts
+        counts = np.where(lengths > _LONGEST_WORD_BYTES, lengths // _PIECE_BYTES, 1)
+        cut = np.flatnonzero(np.repeat(counts > 1, counts))
+        self.starts, self.ends = np.repeat(self.starts, counts), np.repeat(self.ends, counts)
+        self.starts[cut] += ranges(0, counts[counts > 1]) * _PIECE_BYTES
+        inner = cut[self.ends[cut] - self.starts[cut] >= 2 * _PIECE_BYTES]
+        self.ends[inner] = self.starts[inner] + _PIECE_BYTES
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
+        self.counts = np.diff(self.offsets)
+
+        pieces = np.frombuffer(self.raw, np.uint8)[self.starts[cut, None] + np.arange(_PIECE_BYTES)]
+        has_sign = np.isin(pieces, list(SYMBOLS + string.digits.encode())).any(axis=1)
+        has_capitals = np.isin(pieces, list(_CAPITALS)).sum(axis=1) > 2
+        self.is_code = np.zeros(len(self), bool)
+        self.is_code[cut] = (has_sign | has_capitals) & (pieces < 128).all(axis=1)
+
+
 class TextProfile:
     """The words of some texts, and how far back each word and trigram last occurred (or zero)."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self.words = Words(texts)
+        self.words = Pieces(texts)
         self.hashes, self.owners = self.words.hashes(), self.words.owners()
         in_text = self.hashes + self.owners.view(np.uint64) * GOLDEN
         trigrams = (np.roll(in_text, 2) * GOLDEN + np.roll(in_text, 1)) * GOLDEN + in_text
         self.word_gaps, self.trigram_gaps = _gaps(in_text), _gaps(scramble(trigrams))
 
     def measures(self) -> dict[str, np.ndarray]:
-        """Shares between zero and one, all of which are low in ordinary prose."""
+        """Shares between zero and one, all of which are low in ordinary prose of any length.
+
+        One capital, stop or doubled word is normal even in a few words, so the first is not counted.
+        """
         words = self.words
-        is_letter, is_symbol = self._bytes_among(_LETTERS), self._bytes_among(_SYMBOLS)
-        is_capital = self._bytes_among(string.ascii_uppercase.encode())
+        is_letter, is_symbol = self._bytes_among(_LETTERS), self._bytes_among(SYMBOLS)
         letters, symbols, capitals = (
-            run_sums(marks, words.text_starts) for marks in (is_letter, is_symbol, is_capital)
+            run_sums(marks, words.text_starts)
+            for marks in (is_letter, is_symbol, self._bytes_among(_CAPITALS))
         )
-        visible = np.maximum(run_sums(words.ends - words.starts, words.offsets), 1)
+        visible = run_sums(words.ends - words.starts, words.offsets)
         distinct = run_sums(self.word_gaps == 0, words.offsets)
+        is_word = (is_letter[words.starts] | is_letter[words.ends - 1]) & ~words.is_code
+
+        def share(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            return np.maximum(counts - 1, 0) / np.maximum(totals, 1)
 
         def share_of_words(marks: np.ndarray) -> np.ndarray:
-            return run_sums(marks, words.offsets) / np.maximum(words.counts, 1)
+            return share(run_sums(marks, words.offsets), words.counts)
 
         return {
-            "symbols": symbols / visible,
-            "non_letters": 1 - letters / visible,
-            "capitals": capitals / np.maximum(letters, 1),
+            "symbols": share(symbols, visible),
+            "non_letters": share(visible - letters, visible),
+            "capitals": share(capitals, letters),
             "symbol_endings": share_of_words(is_symbol[words.ends - 1]),
-            "non_words": share_of_words(~(is_letter[words.starts] | is_letter[words.ends - 1])),
+            "non_words": share_of_words(~is_word),
+            "code": share_of_words(words.is_code),
             # On a log scale, the variety of prose hardly depends on its length.
             "repeated_words": 1 - np.log(distinct + 2) / np.log(words.counts + 2),
             "stutters": share_of_words(self.word_gaps == 1),
+            "echoes": share_of_words((self.word_gaps > 0) & (self.word_gaps <= 3)),
             "repeated_trigrams": share_of_words(self.trigram_gaps > 0),
             "repeated_lines": np.array([self._repeated_lines(n) for n in range(len(visible))]),
         }
 
     def votes(self) -> np.ndarray:
-        """A row of votes for each text. All labellers abstain on a text too short to measure."""
+        """A row of votes for each text. Only without any word is there nothing to vote on."""
         measures = self.measures()
         votes = [
             np.select([measures[name] <= good, measures[name] >= bad], [GOOD, BAD], ABSTAIN)
             for name, good, bad in LABELLERS
         ]
-        return np.where(self.words.counts >= _FEWEST_WORDS, votes, ABSTAIN).T
+        return np.where(self.words.counts > 0, votes, ABSTAIN).T
 
     def _bytes_among(self, members: bytes) -> np.ndarray:
         table = bytes(code in members for code in range(256))

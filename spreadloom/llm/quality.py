@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
-from itertools import cycle
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.errors import NotConvergedError
 from spreadloom.llm.arrays import pack, run_sums, scramble, unpack
-from spreadloom.llm.labellers import LABELLERS, LabelModel, TextProfile, logistic
+from spreadloom.llm.labellers import LABELLERS, SYMBOLS, LabelModel, TextProfile, logistic
 from spreadloom.llm.texts import chunks, doc_id, map_texts, text_bytes, whole_row
 
 _FEATURE_BITS = 16
-_STEPS, _BATCH_TEXTS, _RATE, _MOMENTUM = 600, 64, 3.0, 0.9
-# Features are shares of a text's words plus this many, so that a few words cannot condemn it.
-_NEUTRAL_WORDS = 10
-_LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
-_SHAPE_OF = bytes.maketrans(_LETTERS_AND_DIGITS, b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128)
+# The traits of a word lie in separate ranges, above those of its three-byte shape.
+_WORD_GAP, _TRIGRAM_GAP, _CODE = 1 << 24, 2 << 24, 3 << 24
+# Weights are drawn to these values, and all others to zero. So junk that is too rare to be in the
+# sample is still known by its pieces of code, or by its words that repeat the one before.
+_PRIOR_WEIGHTS = {_CODE: -2.0, _WORD_GAP + 1: -24.0}
+_RIDGE = 0.02
+_TOLERANCE = 1e-5
+_SHAPES = {
+    b"a": string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    b"A": string.ascii_uppercase.encode(),
+    b"0": string.digits.encode(),
+    b"#": SYMBOLS.replace(b"!", b""),
+}
+_SHAPE_OF = bytes.maketrans(
+    b"".join(_SHAPES.values()), b"".join(shape * len(each) for shape, each in _SHAPES.items())
+)
 
 
 class QualityModel(NamedTuple):
@@ -39,12 +50,13 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(
-    docs: DataFrame, sample_texts: int = 8192, sample_bytes: int = 32 << 20
+    docs: DataFrame, sample_texts: int = 8192, sample_bytes: int = 32 << 20, max_passes: int = 200
 ) -> QualityModel:
     """Fit the label model on all documents, and the scorer on a bounded sample of them.
 
     The sample has at most ``sample_texts`` distinct whole texts and about ``sample_bytes``. It is
     drawn by a hash of the text, so refits agree. Without texts, the model passes everything.
+    Raises ``NotConvergedError`` if the scorer is still improving after ``max_passes``.
     """
     texts = docs.select(text_bytes())
     tallies = texts.mapInArrow(_tally_votes, "votes binary, n_bytes long").groupBy("votes")
@@ -62,7 +74,7 @@ def fit_quality_model(
         "label double, features binary, shares binary",
     )
     sample = examples.where(F.length("features") > 0).dropDuplicates(["draw"])
-    return _train_scorer(labels, sample.orderBy("draw").limit(sample_texts).toArrow())
+    return _train_scorer(labels, sample.orderBy("draw").limit(sample_texts).toArrow(), max_passes)
 
 
 def classify_quality(
@@ -73,9 +85,10 @@ def classify_quality(
     Returns ``doc_id``, ``quality_score`` (the probability of being good) and ``keep``, which is
     true from ``threshold`` upwards.
 
-    A text without words, null included, scores zero. A score depends on the text alone, so null
-    ids and repeated rows are just carried along. Other columns are ignored, and an empty table
-    gives no rows.
+    A text without words, null included, scores zero. Texts of all other lengths are judged alike,
+    and a run without spaces counts as a word for every 12 bytes, so an encoded blob fails while
+    prose in a script without spaces passes. A score depends on the text alone, so null ids and
+    repeated rows are just carried along. Other columns are ignored, and no rows give no rows.
     """
     scored = _scored(docs.select(doc_id(), text_bytes()), model or fit_quality_model(docs))
     return scored.withColumn("keep", F.col("quality_score") >= threshold)
@@ -96,7 +109,7 @@ def _scored(rows: DataFrame, model: QualityModel) -> DataFrame:
         profile = TextProfile(chunk["text"])
         counts = profile.words.counts
         sums = run_sums(sum(weights[each] for each in _features(profile)), profile.words.offsets)
-        return {"quality_score": logistic(bias + sums / (counts + _NEUTRAL_WORDS)) * (counts > 0)}
+        return {"quality_score": logistic(bias + sums / np.maximum(counts, 1)) * (counts > 0)}
 
     return map_texts(rows, score, "quality_score double")
 
@@ -118,12 +131,16 @@ def _features(profile: TextProfile) -> list[np.ndarray]:
         for places in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)
     )
     traits = (
+        profile.hashes,
         first << 16 | before_last << 8 | last,
-        np.minimum(profile.word_gaps, 2) | 1 << 24,
-        np.minimum(profile.trigram_gaps, 1) | 2 << 24,
+        np.minimum(profile.word_gaps, 2) | _WORD_GAP,
+        np.minimum(profile.trigram_gaps, 1) | _TRIGRAM_GAP,
     )
-    hashes = [profile.hashes, *(scramble(trait.view(np.uint64)) for trait in traits)]
-    return [(each >> 64 - _FEATURE_BITS).view(np.int64) for each in hashes]
+    return [_feature(np.where(words.is_code, _CODE, trait)) for trait in traits]
+
+
+def _feature(traits: np.ndarray) -> np.ndarray:
+    return (scramble(traits.view(np.uint64)) >> 64 - _FEATURE_BITS).view(np.int64)
 
 
 def _examples(labels: LabelModel, texts: pa.Array) -> dict:
@@ -133,7 +150,7 @@ def _examples(labels: LabelModel, texts: pa.Array) -> dict:
     entries, counts = np.unique(np.concatenate(entries), return_counts=True)
     owners = entries >> _FEATURE_BITS
     offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    shares = counts / (profile.words.counts[owners] + _NEUTRAL_WORDS)
+    shares = counts / profile.words.counts[owners]
     return {
         "label": labels.posterior(profile.votes()),
         "features": pack(entries.astype(np.uint16), offsets),
@@ -141,17 +158,47 @@ def _examples(labels: LabelModel, texts: pa.Array) -> dict:
     }
 
 
-def _train_scorer(labels: LabelModel, sample: pa.Table) -> QualityModel:
-    """Minimise the cross-entropy with the soft labels, by mini-batch descent with momentum."""
-    batches = [sample.slice(start, _BATCH_TEXTS) for start in range(0, len(sample), _BATCH_TEXTS)]
-    weights, velocity = np.zeros((2, 1 << _FEATURE_BITS))
+def _train_scorer(labels: LabelModel, sample: pa.Table, max_passes: int) -> QualityModel:
+    """Minimise the whole sample's cross-entropy with the soft labels, by damped Newton steps."""
+    features, offsets = unpack(sample["features"], np.uint16)
+    features, shares = features.astype(np.intp), unpack(sample["shares"], np.float32)[0]
+    targets, prior = sample["label"].to_numpy(), np.zeros(1 << _FEATURE_BITS)
+    prior[_feature(np.array(list(_PRIOR_WEIGHTS)))] = list(_PRIOR_WEIGHTS.values())
     bias = math.log(labels.good_share / (1 - labels.good_share))
-    for step, batch in zip(range(_STEPS), cycle(batches)):
-        features, offsets = unpack(batch["features"], np.uint16)
-        shares = unpack(batch["shares"], np.float32)[0]
-        scores = logistic(bias + run_sums(weights[features] * shares, offsets))
-        errors = np.repeat(scores - batch["label"].to_numpy(), np.diff(offsets))
-        velocity *= _MOMENTUM
-        velocity += np.bincount(features, errors * shares, len(weights)) / len(batches[0])
-        weights -= _RATE * (1 - step / _STEPS) * velocity
-    return QualityModel(labels, weights.astype(np.float32), bias)
+
+    def by_text(weights: np.ndarray) -> np.ndarray:
+        return run_sums(weights[features] * shares, offsets)
+
+    def by_feature(errors: np.ndarray) -> np.ndarray:
+        return np.bincount(features, np.repeat(errors, np.diff(offsets)) * shares, len(prior))
+
+    def loss(weights: np.ndarray, log_odds: np.ndarray) -> float:
+        penalty = _RIDGE / 2 * np.square(weights - prior).sum()
+        return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + penalty
+
+    def newton_step(gradient: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        return _solve(lambda step: by_feature(slopes * by_text(step)) + _RIDGE * step, gradient)
+
+    weights, log_odds = prior, bias + by_text(prior)
+    for _ in range(max_passes):
+        scores = logistic(log_odds)
+        gradient = by_feature(scores - targets) + _RIDGE * (weights - prior)
+        step = newton_step(gradient, scores * (1 - scores))
+        if gradient @ step <= _TOLERANCE * len(targets):
+            return QualityModel(labels, weights.astype(np.float32), bias)
+        change, before = by_text(step), loss(weights, log_odds)
+        while loss(weights - step, log_odds - change) > before:
+            step, change = step / 2, change / 2
+        weights, log_odds = weights - step, log_odds - change
+    raise NotConvergedError(f"the quality scorer was still improving after {max_passes} passes")
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Invert a positive definite map by conjugate gradients, until a quarter of the target is left."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while (left := residual @ residual) > target @ target / 16:
+        image = times(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + residual @ residual / left * direction
+    return solution

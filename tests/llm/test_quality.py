@@ -1,8 +1,12 @@
 """The junk here is prose that the tests corrupt on purpose."""
 
+import base64
+import random
+
 import numpy as np
 import pytest
 
+from spreadloom.errors import NotConvergedError
 from spreadloom.llm.labellers import ABSTAIN, BAD, GOOD, LabelModel
 from spreadloom.llm.quality import classify_quality, drop_low_quality, fit_quality_model
 from tests.llm import brute
@@ -40,6 +44,8 @@ def test_the_label_model_recovers_accuracies_without_labels():
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert fitted.good_share == pytest.approx(0.7, abs=0.01)
     assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
+    expected = [brute.posterior_of_good(each, *fitted) for each in votes[:200]]
+    assert fitted.posterior(votes[:200]) == pytest.approx(expected)
 
 
 def test_held_out_texts_are_told_apart_and_short_prose_is_kept(spark, model):
@@ -48,6 +54,24 @@ def test_held_out_texts_are_told_apart_and_short_prose_is_kept(spark, model):
     assert [row.keep for row in result] == list(truth)
 
 
+def test_blobs_and_short_junk_fail_while_prose_without_spaces_passes(spark, model):
+    chance = random.Random(0)
+    junk = [
+        base64.b64encode(chance.randbytes(750_000)).decode(),
+        *("$#@!%^&*" * 100_000, "Home|About|Login" * 5000, "字" * 3000),
+        *("ba*** ce###", "di | fo | gu |", "ha ha je je ki ki lo lo", "buy buy buy buy"),
+    ]
+    characters = "".join(chr(0x4E00 + chance.randrange(2000)) for _ in range(50_000))
+    good = [characters, characters[:30], prose(1, 300).replace(" ", ""), "Ba ce.", "Di fo, gu!"]
+    result = sorted(classify_quality(table(spark, numbered(junk + good)), model).collect())
+    assert [row.keep for row in result] == [False] * len(junk) + [True] * len(good)
+
+
+def test_a_scorer_that_runs_out_of_passes_raises(odd_docs):
+    with pytest.raises(NotConvergedError):
+        fit_quality_model(odd_docs, max_passes=1)
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     docs = table(spark, numbered(prose(seed, 3 + seed) for seed in range(150)))
     assert drop_low_quality(docs).count() == 150
