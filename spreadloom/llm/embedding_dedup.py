@@ -3,6 +3,10 @@
 Every distinct vector lives in its nearest cell and visits the next nearest ones. Of two vectors,
 only the one whose cell has the smaller number visits, so each pair is compared at most once and
 links can be counted where they are found. No pair is ever written out.
+
+A traversal keeps to a few rows of the grid. The cells of a row therefore share a *bucket*, and a
+vector is sent once to each bucket, with the cells that it visits there. A crowded cell is a bucket
+of its own.
 """
 
 from __future__ import annotations
@@ -11,23 +15,33 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.llm.arrays import run_starts
 from spreadloom.llm.linking import tiles, with_components
-from spreadloom.llm.multi_index import MultiIndex, unit_rows
+from spreadloom.llm.multi_index import MultiIndex, close_pairs, small_batches, unit_rows
+from spreadloom.llm.recall import Recall, RecallProbes
 from spreadloom.llm.texts import per_worker
 from spreadloom.operators.joins import lookup
 from spreadloom.shared import materialize
 
-_CELL = ["label", "width", "cell"]
+_BUCKET = ["label", "width", "bucket"]
 _VECTORS_PER_CELL = 128
 _FEWEST_CODEWORDS = 4
 _SAMPLE_COMPONENTS = 1 << 22
-_BATCH_ROWS = 1024
+# This bounds the list that is broadcast. Further crowded cells are tiled within their rows.
+_MOST_CROWDED = 1 << 16
+# A row's vectors meet only within their cells, so its tiles may hold this many components for each
+# vector that a tile of one crowded cell may hold.
+_ROW_COMPONENTS = 1 << 12
+_HELD_LINKS = 1 << 20
 _IN_CORE, _VISITING = 1, 2
 _LINKS = "node long, parent long, n_links long"
+_STOPS = "array<struct<bucket: long, is_visitor: boolean, cells: array<long>>>"
 
 
 def near_duplicate_vectors(
@@ -35,18 +49,22 @@ def near_duplicate_vectors(
     threshold: float = 0.93,
     target_recall: float = 0.98,
     sample_size: int = 32_768,
-    recall_queries: int = 512,
+    recall_queries: int = 8192,
     tile_rows: int = 1024,
 ) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine, in double precision, reaches ``threshold``.
 
     The codebooks are fitted on at most ``sample_size`` distinct vectors and four million
-    components; all rows are indexed. The first ``recall_queries`` of the sample are also compared
-    with all rows by brute force, and the search visits further cells until it has found
-    ``target_recall`` of their links. A target of one visits every cell and is exact.
+    components; all rows are indexed. The search visits as many cells as it takes to reach
+    ``target_recall`` of neighbours planted at the threshold, with 95 percent confidence. Vectors
+    of the sample, at most ``recall_queries``, are then compared with all rows by brute force until
+    that recall is confirmed. If it is missed, twice the cells are visited. A target of one visits
+    every cell and is exact.
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
-    that links reach), ``kept`` (that id is the row's own) and the ``measured_recall``.
+    that links reach) and ``kept`` (that id is the row's own). Every row also has the
+    ``measured_recall``, its lower confidence bound ``recall_at_least``, and the number of true
+    ``recall_links`` behind them. Without any such link, both are null.
 
     A row links with nothing if its label is null, or its ``embedding`` is null, empty or zero or
     holds a null or non-finite component. Vectors of different lengths do not link. Each row counts,
@@ -71,7 +89,9 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
-        F.lit(recall).alias("measured_recall"),
+        F.lit(recall.share).cast("double").alias("measured_recall"),
+        F.lit(recall.at_least).cast("double").alias("recall_at_least"),
+        F.lit(recall.n_links).cast("long").alias("recall_links"),
     )
 
 
@@ -108,31 +128,31 @@ def _search(
     sample_size: int,
     recall_queries: int,
     tile_rows: int,
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, Recall]:
     """Partial link counts and connecting edges between distinct vectors, and their recall."""
     spark = vectors.sparkSession
     scopes = vectors.groupBy("label", "width").count()
     most, width = scopes.agg(F.max("count"), F.max("width")).first()
-    links = spark.createDataFrame([], _LINKS).limit(0)
     if not most:
-        return links, 1.0
+        return spark.createDataFrame([], _LINKS).limit(0), Recall()
 
     size = max(1, min(sample_size, _SAMPLE_COMPONENTS // width))
     sample = _sample(vectors, size)
     units = unit_rows(sample["vector"], width)
     codewords = min(math.ceil(math.sqrt(most / _VECTORS_PER_CELL)), size // 8)
     index = MultiIndex.fit(units, max(codewords, _FEWEST_CODEWORDS))
-    expected = _brute_force_links(vectors, sample.slice(0, recall_queries), width, threshold)
+    crowded = _crowded_cells(vectors, index, tile_rows) if most > tile_rows else np.zeros(0, int)
+    row_room = tile_rows * max(1, _ROW_COMPONENTS // width)
+    probes = RecallProbes(vectors, sample[:recall_queries], threshold)
 
-    visited, wanted = 0, index.cells_for_recall(units[:_BATCH_ROWS], threshold, target_recall)
+    visits = index.cells_for_recall(units, threshold, target_recall)
     while True:
-        placed = _place(vectors, index, visited, wanted)
-        more = _verify(placed, threshold, tile_rows, with_home=not visited)
-        links = links.unionByName(materialize(more))
-        recall = _recall(links, expected)
-        if recall >= target_recall or wanted == index.n_cells:
+        placed = _place(vectors, index, visits, crowded, math.ceil(row_room / 2 / _VECTORS_PER_CELL))
+        links = materialize(_verify(placed, threshold, tile_rows, row_room))
+        recall = probes.measure(links, target_recall)
+        if not recall.misses(target_recall) or visits == index.n_cells:
             return links, recall
-        visited, wanted = wanted, min(2 * wanted, index.n_cells)
+        visits = min(2 * visits, index.n_cells)
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
@@ -142,73 +162,61 @@ def _sample(vectors: DataFrame, size: int) -> pa.Table:
     return thinned.orderBy("digest").limit(size).toArrow()
 
 
-def _brute_force_links(
-    vectors: DataFrame, queries: pa.Table, width: int, threshold: float
-) -> dict[int, int]:
-    """For each query with a link, the number of rows with another vector that it truly has."""
-    asked = per_worker(
-        vectors.sparkSession, lambda rows: (rows, unit_rows(rows["vector"], width)), queries
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, units = asked()
-        totals = np.zeros(len(rows), np.int64)
-        for batch in _small_batches(batches):
-            query, other = np.nonzero(units @ unit_rows(batch["vector"], width).T >= threshold)
-            label, length, node = (
-                np.asarray(rows[name])[query] == np.asarray(batch[name])[other]
-                for name in ("label", "width", "node")
-            )
-            np.add.at(totals, query, batch["copies"].to_numpy()[other] * (label & length & ~node))
-        yield pa.record_batch({"node": rows["node"].to_numpy(), "n": totals}).filter(totals > 0)
-
-    counts = vectors.mapInArrow(count, "node long, n long")
-    return dict(counts.groupBy("node").sum("n").collect())
+def _crowded_cells(vectors: DataFrame, index: MultiIndex, tile_rows: int) -> np.ndarray:
+    """The fullest of the cells in which some label has more than a tile of vectors."""
+    grid = per_worker(vectors.sparkSession, MultiIndex, *index.codebooks)
 
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            homes = grid().nearest_cells(unit_rows(batch["vector"], grid().width), 1)
+            yield pa.record_batch({"label": batch["label"], "cell": homes.ravel()})
 
-def _recall(links: DataFrame, expected: dict[int, int]) -> float:
-    """The share of true links found: over all queries or on average, whichever is worse."""
-    if not expected:
-        return 1.0
-    asked = links.where(F.col("node").isin(list(expected)))
-    found = dict(asked.groupBy("node").sum("n_links").collect())
-    average = sum(found.get(node, 0) / count for node, count in sorted(expected.items()))
-    return min(average / len(expected), sum(found.values()) / sum(expected.values()))
+    homes = vectors.select("label", "vector").mapInArrow(settle, "label string, cell long")
+    crowded = homes.groupBy("label", "cell").count().where(F.col("count") > tile_rows)
+    return crowded.orderBy(F.desc("count"), "cell").limit(_MOST_CROWDED).toArrow()["cell"].to_numpy()
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _BATCH_ROWS):
-            yield batch.slice(start, _BATCH_ROWS)
-
-
-def _place(vectors: DataFrame, index: MultiIndex, visited: int, wanted: int) -> DataFrame:
-    """Each vector in its home cell, and in the cells of its traversal not ``visited`` so far."""
-    shared_index = per_worker(vectors.sparkSession, MultiIndex, *index.codebooks)
+def _place(
+    vectors: DataFrame, index: MultiIndex, visits: int, crowded: np.ndarray, bucket_cells: int
+) -> DataFrame:
+    """Each vector once in every bucket with its ``home`` or with greater ``cells`` that it visits."""
+    shared = per_worker(
+        vectors.sparkSession, lambda own, *books: (own, MultiIndex(*books)), crowded, *index.codebooks
+    )
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grid = shared_index()
-        for batch in _small_batches(batches):
-            cells = grid.nearest_cells(unit_rows(batch["vector"], grid.width), wanted)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * wanted
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+        on_their_own, grid = shared()
+        for batch in small_batches(batches):
+            nearest = grid.nearest_cells(unit_rows(batch["vector"], grid.width), visits)
+            rows, steps = np.nonzero(nearest >= nearest[:, :1])
+            cells = nearest[rows, steps]
+            run_start = cells - cells % len(grid.codebooks[1]) % bucket_cells
+            buckets = np.where(np.isin(cells, on_their_own), -1 - cells, run_start)
+            order = np.lexsort((buckets, rows))
+            firsts = np.flatnonzero(run_starts(rows) | run_starts(buckets[order]))
+            stops = {
+                "bucket": buckets[order][firsts],
+                "is_visitor": steps[order][firsts] > 0,
+                "cells": pa.ListArray.from_arrays(np.append(firsts, len(rows)), cells[order]),
+            }
+            offsets = np.searchsorted(rows[firsts], np.arange(len(batch) + 1))
+            listed = pa.ListArray.from_arrays(offsets, pa.record_batch(stops).to_struct_array())
+            yield batch.append_column("home", nearest[:, 0].copy()).append_column("stops", listed)
 
     needed = vectors.select("label", "width", "node", "copies", "vector")
-    schema = needed.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    routes = materialize(needed.mapInArrow(traverse, schema))
-    home, step = F.col("cells")[0].alias("home"), F.col("step")
-    stops = routes.select(*needed.columns, home, F.posexplode("cells").alias("step", "cell"))
-    is_due = (step == 0) | (step >= visited) & (F.col("cell") > F.col("home"))
-    return stops.where(is_due).select(*needed.columns, "cell", (step > 0).alias("is_visitor"))
+    added = {"home": F.lit(None).cast("long"), "stops": F.lit(None).cast(_STOPS)}
+    routes = materialize(needed.mapInArrow(traverse, needed.withColumns(added).schema))
+    return routes.select(*needed.columns, "home", F.inline("stops"))
 
 
-def _verify(placed: DataFrame, threshold: float, tile_rows: int, with_home: bool) -> DataFrame:
-    """Compare each cell's residents with its visitors and, ``with_home``, with each other.
+def _verify(placed: DataFrame, threshold: float, tile_rows: int, row_room: int) -> DataFrame:
+    """Compare each cell's residents with each other and with its visitors.
 
     In a crowded cell, the vectors within half the threshold angle of one resident form a *core*.
     They all link with each other by the triangle inequality, so they are counted, not compared.
     """
-    residents = placed.where(~F.col("is_visitor")).groupBy(*_CELL)
+    is_one_cell = F.col("bucket") < 0
+    residents = placed.where(is_one_cell & ~F.col("is_visitor")).groupBy(*_BUCKET)
     centre = F.min_by("vector", F.xxhash64("vector")).alias("centre")
     cells = residents.agg(centre, F.count("*").alias("residents"))
     centres = cells.where(F.col("residents") > tile_rows).drop("residents")
@@ -216,13 +224,14 @@ def _verify(placed: DataFrame, threshold: float, tile_rows: int, with_home: bool
     nearness = F.when(F.col("centre").isNotNull(), _cosine(F.col("vector"), F.col("centre")))
     in_core = F.when(nearness.between(half_angle_cosine, 2), _IN_CORE).otherwise(0)
     kind = in_core + F.when(F.col("is_visitor"), _VISITING).otherwise(0)
-    marked = lookup(placed, centres, _CELL, "node", "left")
-    marked = marked.select(*placed.columns, kind.alias("kind"), F.lit(1).alias("load"))
-    compared = tiles(marked, _CELL, tile_rows).applyInArrow(
-        lambda rows: _compare(rows, threshold, with_home), _LINKS
+    load = F.when(is_one_cell, row_room // tile_rows).otherwise(1)
+    marked = lookup(placed, centres, _BUCKET, "node", "left")
+    marked = marked.select(*placed.columns, kind.alias("kind"), load.alias("load"))
+    compared = tiles(marked, _BUCKET, row_room).applyInArrow(
+        lambda rows: _compare(rows, threshold), _LINKS
     )
     core = marked.where(F.col("kind").bitwiseAND(_IN_CORE) > 0).drop("vector")
-    return compared.unionByName(_core_links(core, with_home))
+    return compared.unionByName(_core_links(core))
 
 
 def _cosine(left: Column, right: Column) -> Column:
@@ -233,38 +242,56 @@ def _cosine(left: Column, right: Column) -> Column:
     return F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
 
 
-def _core_links(core: DataFrame, with_home: bool) -> DataFrame:
+def _core_links(core: DataFrame) -> DataFrame:
     is_visitor, copies = F.col("is_visitor"), F.col("copies")
-    totals = core.groupBy(*_CELL).agg(
+    totals = core.groupBy(*_BUCKET).agg(
         F.min("node").alias("parent"),
         F.sum(F.when(is_visitor, copies).otherwise(0)).alias("visitors"),
         F.sum(F.when(is_visitor, 0).otherwise(copies)).alias("residents"),
     )
-    neighbours = F.col("residents") - copies if with_home else F.lit(0)
+    neighbours = F.col("residents") - copies
     n_links = F.when(is_visitor, F.col("residents")).otherwise(F.col("visitors") + neighbours)
-    counted = lookup(core, totals.where("residents > 0"), _CELL, "node")
+    counted = lookup(core, totals.where("residents > 0"), _BUCKET, "node")
     return counted.select("node", "parent", n_links.alias("n_links"))
 
 
-def _compare(rows: pa.Table, threshold: float, with_home: bool) -> pa.Table:
+def _compare(rows: pa.Table, threshold: float) -> pa.Table:
     """Each vector's links within one tile, and the least node that they connect it with."""
     rows = rows.sort_by("node")
-    nodes, copies, part = (rows[name].to_numpy() for name in ("node", "copies", "part"))
-    is_visitor, units = rows["is_visitor"].to_numpy(), unit_rows(rows["vector"])
-    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-    left = np.flatnonzero(~is_visitor if low == high else part == low)
-    right = np.flatnonzero(part == high)
-    a, b = np.nonzero(units[left] @ units[right].T >= threshold)
-    a, b = left[a], right[b]
-    is_due = is_visitor[a] | is_visitor[b] | with_home & ((low != high) | (a < b))
-    a, b = a[is_due], b[is_due]
-    n_links = np.zeros(len(nodes), np.int64)
-    np.add.at(n_links, a, copies[b])
-    np.add.at(n_links, b, copies[a])
-    parents = nodes[_least_connected(len(nodes), a, b)]
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    n_links, each = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    edges, held = [(each, each)], 0
+    for a, b in _linked_rows(rows, threshold):
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b, copies[a])
+        edges.append((a, b))
+        if (held := held + len(a)) > _HELD_LINKS:
+            edges, held = [(each, _least_connected(len(nodes), *np.hstack(edges)))], 0
+    parents = nodes[_least_connected(len(nodes), *np.hstack(edges))]
     return pa.table({"node": nodes, "parent": parents, "n_links": n_links}).filter(n_links > 0)
 
 
+def _linked_rows(rows: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, its residents in one part of a tile and the close vectors from the other."""
+
+    def by_cell(members: np.ndarray, cells: np.ndarray, is_due: np.ndarray) -> dict:
+        due = members[is_due]
+        return {cell: due[at] for cell, at in pd.Series(due).groupby(cells[is_due]).indices.items()}
+
+    part, home, is_visitor = (rows[name].to_numpy() for name in ("part", "home", "is_visitor"))
+    units, visits = unit_rows(rows["vector"]), rows["cells"].combine_chunks()
+    seekers, sought = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    for hosting, visiting in {(low, high), (high, low)}:
+        hosts = by_cell(np.arange(len(rows)), home, (part == hosting) & ~is_visitor)
+        guests = by_cell(seekers, sought, part[seekers] == visiting)
+        for cell in hosts.keys() & guests.keys():
+            for a, b in close_pairs(units[hosts[cell]], units[guests[cell]], threshold):
+                a, b = hosts[cell][a], guests[cell][b]
+                is_new = (home[b] != cell) | (a < b)
+                yield a[is_new], b[is_new]
+
+
 def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The least vertex that the edges from ``a`` to ``b`` connect each vertex with."""
     least = np.arange(count)

@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Lloyd steps. The codebooks only set how much is searched; the recall is measured afterwards.
 _REFINEMENTS = 12
+_BATCH_ROWS = 1024
+# Enough neighbours are planted for the target to allow this many misses, up to a bound.
+_PLANTED_MISSES, _MOST_PLANTED = 80, 1 << 15
+# The normal quantile of one-sided 95 percent confidence.
+_Z = 1.645
+
+
+def lower_bound(share: np.ndarray | float, trials: int) -> np.ndarray | float:
+    """Wilson's lower confidence bound on a share that was seen in some trials."""
+    spread = _Z * np.sqrt(share * (1 - share) * trials + _Z**2 / 4)
+    return (share * trials + _Z**2 / 2 - spread) / (trials + _Z**2)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _BATCH_ROWS):
+            yield batch.slice(start, _BATCH_ROWS)
+
+
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of two sets of unit vectors that reach a cosine, a bounded block at a time."""
+    for i, j in product(range(0, len(left), _BATCH_ROWS), range(0, len(right), _BATCH_ROWS)):
+        a, b = np.nonzero(left[i : i + _BATCH_ROWS] @ right[j : j + _BATCH_ROWS].T >= cosine)
+        yield a + i, b + j
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -59,18 +89,35 @@ class MultiIndex:
         return cells
 
     def cells_for_recall(self, sample: np.ndarray, cosine: float, recall: float) -> int:
-        """How many cells reach that share of neighbours at just the given cosine, the hardest."""
-        sideways = np.random.default_rng(0).standard_normal(sample.shape)
-        sideways -= sample * (sideways * sample).sum(axis=1, keepdims=True)
-        sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
-        homes = self.nearest_cells(cosine * sample + np.sqrt(1 - cosine**2) * sideways, 1)
-        count = 1
-        while count < self.n_cells and recall < 1:
+        """How many cells surely reach that share of neighbours at just the cosine, the hardest.
+
+        Neighbours are planted beside a shuffled sample in two ways: along the differences of its
+        vectors, which cross the most cells where data has few real dimensions, and along noise.
+        """
+        if recall >= 1:
+            return self.n_cells
+        random = np.random.default_rng(0)
+        count = min(math.ceil(_PLANTED_MISSES / (1 - recall)), _MOST_PLANTED)
+        probes, first, second = sample[random.integers(len(sample), size=(3, count))]
+        directions = first - second, random.standard_normal(probes.shape)
+        neighbours = (_turned(probes, each, cosine) for each in directions)
+        return max(self._cells_to_reach(probes, each, recall) for each in neighbours)
+
+    def _cells_to_reach(self, probes: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
+        homes, count = self.nearest_cells(neighbours, 1), 1
+        while True:
             count = min(4 * count, self.n_cells)
-            reached = np.cumsum((self.nearest_cells(sample, count) == homes).mean(axis=0))
-            if reached[-1] >= recall:
-                return int(np.searchsorted(reached, recall)) + 1
-        return self.n_cells
+            found = np.cumsum((self.nearest_cells(probes, count) == homes).sum(axis=0)) / len(probes)
+            is_enough = (lower_bound(found, len(probes)) >= recall) | (found == 1)
+            if is_enough.any():
+                return int(is_enough.argmax()) + 1
+
+
+def _turned(vectors: np.ndarray, directions: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors, each turned towards a direction until that cosine is left."""
+    sideways = directions - vectors * (directions * vectors).sum(axis=1, keepdims=True)
+    sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
 
 
 def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from spreadloom.llm.embedding_dedup import near_duplicate_vectors
 from spreadloom.llm.multi_index import MultiIndex
@@ -50,5 +52,28 @@ def test_the_search_widens_until_it_has_the_recall(spark, monkeypatch):
     assert result[0].measured_recall >= 0.98
 
 
+def test_rare_pairs_at_the_threshold_are_found_in_vectors_of_low_rank(spark):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    chance, count, planted = np.random.default_rng(1), 20_000, 200
+    points, turns = unit(chance.standard_normal((count, 24))), chance.standard_normal((planted, 24))
+    turns = unit(turns - points[:planted] * (turns * points[:planted]).sum(axis=1, keepdims=True))
+    points = np.vstack([points, 0.931 * points[:planted] + math.sqrt(1 - 0.931**2) * turns])
+    vectors = points @ np.linalg.qr(chance.standard_normal((96, 24)))[0].T
+    rows = pa.table({"vec_id": np.arange(len(points)), "embedding": list(vectors.astype("f4"))})
+    result = near_duplicate_vectors(spark.createDataFrame(rows).withColumn("label", F.lit(0)))
+    found = result.where(F.col("vec_id") - F.col("component_id") == count).collect()
+    assert len(found) >= 0.95 * planted
+    assert found[0].recall_links > 100 and 0.9 < found[0].recall_at_least < found[0].measured_recall
+
+
+def test_a_cosine_at_the_threshold_links_and_no_link_means_no_measured_recall(spark):
+    vectors = table(spark, [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0)], EMBEDDINGS)
+    at, above = (near_duplicate_vectors(vectors, each).first() for each in (0.6, 0.6 + 1e-12))
+    assert (at.n_links, at.measured_recall, at.recall_links) == (1, 1, 2) and at.recall_at_least < 0.5
+    assert (above.n_links, *above[4:]) == (0, None, None, 0)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(table(spark, [], EMBEDDINGS)).collect() == []
