@@ -1,7 +1,7 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax (Goodman, 2001).
 
-It reads and predicts *symbols*. The first ``SHORTLIST`` stand for single tokens, in classes of
-``CLASS_SIZE``; each further one stands for a whole class of rare words. A symbol's probability is
+It reads and predicts *symbols*. Those of the shortlist stand for single tokens, in classes of
+equal size; each further one stands for a whole class of rare words. A symbol's probability is
 that of its class times its own within the class, which takes two small softmaxes for a large one.
 Symbol ``END`` closes a document, and reading it clears the state.
 """
@@ -10,55 +10,68 @@ from __future__ import annotations
 
 import math
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from spreadloom.llm.arrays import offsets_of
 
 END = 0
-CLASS_SIZE = 32
-WORD_CLASSES = 32
 RARE_CLASSES = 32
-SHORTLIST = WORD_CLASSES * CLASS_SIZE
-SYMBOLS = SHORTLIST + RARE_CLASSES
 
-_CLASS_OF = np.r_[np.arange(SHORTLIST) // CLASS_SIZE, WORD_CLASSES + np.arange(RARE_CLASSES)]
 _IMPOSSIBLE = -1e4
 _WINDOW_TOKENS = 8192
 _FEWEST_UPDATES = 64
 
 
-def _shapes(hidden: int) -> list[tuple[int, ...]]:
-    """Embeddings, input and recurrent gate weights, and both output layers with their biases."""
-    gates, features = (3 * hidden, hidden), hidden + 1
-    outputs = [(WORD_CLASSES + RARE_CLASSES, features), (WORD_CLASSES, CLASS_SIZE, features)]
-    return [(SYMBOLS, hidden), gates, gates, *outputs]
+class Layout(NamedTuple):
+    """The ``hidden`` units of a network, whose shortlist has ``side`` classes of as many tokens."""
+
+    hidden: int
+    side: int
+
+    @property
+    def shortlist(self) -> int:
+        return self.side**2
+
+    @property
+    def symbols(self) -> int:
+        return self.shortlist + RARE_CLASSES
+
+    def class_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.maximum(symbols // self.side, symbols - (self.shortlist - self.side))
+
+    def shapes(self) -> list[tuple[int, ...]]:
+        """Embeddings, input and recurrent gate weights, and both output layers with biases."""
+        gates, features = (3 * self.hidden, self.hidden), self.hidden + 1
+        outputs = [(self.side + RARE_CLASSES, features), (self.side, self.side, features)]
+        return [(self.symbols, self.hidden), gates, gates, *outputs]
 
 
 class Gru:
     """The layers of the network, as views of the one flat vector ``weights``."""
 
-    def __init__(self, hidden: int, weights: np.ndarray) -> None:
-        self.hidden, self.weights = hidden, weights
-        shapes = _shapes(hidden)
+    def __init__(self, layout: Layout, weights: np.ndarray) -> None:
+        self.layout, self.hidden, self.weights = layout, layout.hidden, weights
+        shapes = layout.shapes()
         bounds = pairwise(offsets_of([math.prod(shape) for shape in shapes]))
         self.embeddings, self.from_input, self.from_state, self.to_class, self.to_word = (
             weights[start:end].reshape(shape) for (start, end), shape in zip(bounds, shapes)
         )
 
     @classmethod
-    def untrained(cls, hidden: int, symbol_counts: np.ndarray) -> Gru:
+    def untrained(cls, layout: Layout, symbol_counts: np.ndarray) -> Gru:
         """A network that predicts the given frequencies; a symbol with none never occurs."""
-        random = np.random.default_rng(0)
-        model = cls(hidden, np.zeros(sum(map(math.prod, _shapes(hidden))), np.float32))
+        random, hidden = np.random.default_rng(0), layout.hidden
+        model = cls(layout, np.zeros(sum(map(math.prod, layout.shapes())), np.float32))
         for layer in (model.embeddings, model.from_input, model.from_state):
             layer[:] = random.normal(0, hidden**-0.5, layer.shape)
         # The first input feature serves as the bias, and gives the units short to long memories.
         model.embeddings[:, 0] = 1
         model.from_input[:, 0] = 0
         model.from_input[hidden : 2 * hidden, 0] = np.linspace(-1, 2, hidden)
-        by_word = symbol_counts[:SHORTLIST].reshape(WORD_CLASSES, CLASS_SIZE)
-        by_class = np.bincount(_CLASS_OF, symbol_counts)
+        by_word = symbol_counts[: layout.shortlist].reshape(layout.side, layout.side)
+        by_class = np.bincount(layout.class_of(np.arange(layout.symbols)), symbol_counts)
         for layer, counts in ((model.to_word, by_word), (model.to_class, by_class)):
             layer[..., -1] = np.where(counts > 0, np.log(np.maximum(counts, 1)), _IMPOSSIBLE)
         return model
@@ -120,17 +133,17 @@ class Window:
 
     def _predict(self, targets: np.ndarray) -> None:
         model, symbols = self.model, targets.ravel()
-        classes = _CLASS_OF[symbols]
+        classes, side = model.layout.class_of(symbols), model.layout.side
         self.class_layer = _Softmax(model.to_class @ self.features.T, classes)
 
-        bounds = offsets_of(np.bincount(classes, minlength=WORD_CLASSES)[:WORD_CLASSES]).tolist()
+        bounds = offsets_of(np.bincount(classes, minlength=side)[:side]).tolist()
         self.runs = [(each, slice(a, b)) for each, (a, b) in enumerate(pairwise(bounds)) if a < b]
         self.listed = np.argsort(classes.astype(np.uint8), kind="stable")[: bounds[-1]]
         self.listed_features = self.features.take(self.listed, axis=0)
-        logits = np.empty((CLASS_SIZE, bounds[-1]), model.weights.dtype)
+        logits = np.empty((side, bounds[-1]), model.weights.dtype)
         for each, run in self.runs:
             np.matmul(model.to_word[each], self.listed_features[run].T, out=logits[:, run])
-        self.word_layer = _Softmax(logits, symbols[self.listed] % CLASS_SIZE)
+        self.word_layer = _Softmax(logits, symbols[self.listed] % side)
 
         total = self.class_layer.log_probabilities.copy()
         total[self.listed] += self.word_layer.log_probabilities
@@ -139,7 +152,7 @@ class Window:
     def gradient(self) -> np.ndarray:
         """The gradient of the summed loss, propagated back no further than this window."""
         model, hidden = self.model, self.model.hidden
-        total = Gru(hidden, np.zeros_like(model.weights))
+        total = Gru(model.layout, np.zeros_like(model.weights))
         from_outputs = self._output_gradient(total).reshape(*self.inputs.shape, hidden + 1)
         by_input = np.empty((hidden, *self.inputs.shape), model.weights.dtype)
         by_state, by_gates = np.zeros_like(self.last_state), np.empty_like(self.gates[0])
@@ -161,7 +174,7 @@ class Window:
             by_state *= self.continues[step]
         read = self.inputs.ravel().astype(np.intp)
         for feature, values in enumerate(by_input):
-            total.embeddings[:, feature] = np.bincount(read, values.ravel(), SYMBOLS)
+            total.embeddings[:, feature] = np.bincount(read, values.ravel(), model.layout.symbols)
         return total.weights
 
     def _output_gradient(self, total: Gru) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Scoring documents with a gated recurrent language model that is trained on the whole corpus.
 
-The network predicts the thousand most frequent tokens itself. For any other word it predicts the
+The network predicts a shortlist of frequent tokens itself. For any other word it predicts the
 class of its ending, and the word takes its add-one share of that class by exact corpus counts. The
 counts of frequent words are broadcast. Those of the rest are joined, and so meet no hot key.
 """
@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.arrays import run_sums
-from spreadloom.llm.gru import SHORTLIST, Gru, Trainer
+from spreadloom.llm.arrays import pack, run_sums, unpack
+from spreadloom.llm.gru import Gru, Layout
+from spreadloom.llm.lm_training import train
 from spreadloom.llm.lm_vocabulary import CHUNK_BYTES, Vocabulary, count_token_keys, token_keys
-from spreadloom.llm.texts import chunks, doc_id, map_texts, per_worker, text_bytes
+from spreadloom.llm.texts import chunks, doc_id, map_texts, per_worker, text_bytes, with_draw
 from spreadloom.shared import spool
 
-# The training documents fall into 16 lots. Each phase has its range of lots and its learning rate.
-_LOTS = 16
-_PHASES = ((0, 0, 0.03), (1, 3, 0.02), (4, 15, 0.01))
+# A symbol takes 16 bits and a class 8, which leaves room for this many classes of listed tokens.
+_LARGEST_SIDE = 180
 _PARTIAL_SCORES = (
-    "n_tokens long, n_known long, log_counts double, score double, rare_keys array<long>"
+    "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, "
+    "rare_keys array<long>"
 )
 
 
@@ -36,12 +37,15 @@ def score_documents(
     truncation: int = 16,
     epochs: int = 1,
     broadcast_words: int = 1 << 20,
+    shortlist: int = 1024,
 ) -> DataFrame:
     """Train on every document that is not ``held_out``, and score all of them whole.
 
     Tokens are the words between ASCII white space with A-Z lower-cased, told apart by a 64-bit key,
     and one end per document. The network has ``hidden`` units and propagates errors back over
-    ``truncation`` tokens. At most ``broadcast_words`` counts are broadcast.
+    ``truncation`` tokens. Its ``shortlist`` is rounded down to a square. At most
+    ``broadcast_words`` counts are broadcast. The texts are read once, and how they are partitioned
+    changes no score beyond rounding.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, and two log10 probabilities of the text: ``base_score`` by add-one unigram
@@ -51,54 +55,52 @@ def score_documents(
     are each learned from and scored. Without training documents, the scores are those of the
     untrained model. Other columns are ignored, and an empty table gives no rows.
     """
-    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    rows = docs.select(F.struct(doc_id(), is_held_out).alias("row"), text_bytes())
-    training = rows.where("NOT row.held_out")
+    if not 1 <= shortlist <= _LARGEST_SIDE**2:
+        raise ValueError(f"the shortlist has from 1 to {_LARGEST_SIDE**2} tokens")
+    layout, documents = Layout(hidden, math.isqrt(shortlist)), _tokenized(docs, held_out)
+    training = documents.where("NOT held_out")
     counts = count_token_keys(training)
-    vocabulary = Vocabulary.most_frequent(counts, broadcast_words)
-    shared_vocabulary = per_worker(docs.sparkSession, Vocabulary, *vocabulary.arrays)
+    vocabulary = Vocabulary.most_frequent(counts, broadcast_words, layout.shortlist)
+    shared = per_worker(docs.sparkSession, Vocabulary, layout.shortlist, *vocabulary.arrays)
+    untrained = Gru.untrained(layout, vocabulary.symbol_counts)
+    model = train(untrained, _as_symbols(training, shared), vocabulary.n_tokens, truncation, epochs)
 
-    model = Gru.untrained(hidden, vocabulary.symbol_counts)
-    lot = F.pmod(F.xxhash64("row.doc_id"), F.lit(_LOTS))
-    for first_lot, last_lot, rate in _PHASES * epochs:
-        texts = training.where(lot.between(first_lot, last_lot)).select("text")
-        model = _train(model, texts, shared_vocabulary, rate, truncation)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, CHUNK_BYTES, "keys"):
+            scores = _partial_scores(model, shared(), *unpack(chunk["keys"], np.int64))
+            yield pa.record_batch({name: chunk[name] for name in ("doc_id", "held_out")} | scores)
 
-    def score(chunk: pa.RecordBatch) -> dict:
-        return _partial_scores(model, shared_vocabulary(), chunk["text"])
-
-    scored = map_texts(rows, score, _PARTIAL_SCORES, CHUNK_BYTES)
+    scored = documents.mapInArrow(score, _PARTIAL_SCORES)
     numbered = spool(scored.withColumn("number", F.monotonically_increasing_id()), "lm-scores")
     return _add_rare_counts(numbered, counts, vocabulary)
 
 
-def _train(
-    model: Gru, texts: DataFrame, vocabulary: Callable[[], Vocabulary], rate: float, truncation: int
-) -> Gru:
-    """Let each task train a copy on its partition, and average the copies by their tokens."""
-    hidden, weights = model.hidden, model.weights
+def _tokenized(docs: DataFrame, held_out: Column) -> DataFrame:
+    """The one pass over the texts: each row with the packed ``keys`` of its tokens."""
+    row = F.struct(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out")).alias("row")
+    rows = docs.select(row, text_bytes())
+    keyed = map_texts(rows, lambda chunk: {"keys": pack(*token_keys(chunk["text"]))}, "keys binary")
+    return spool(keyed.select("row.*", "keys"), "lm-tokens")
+
 
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(Gru(hidden, weights.copy()), rate, truncation)
-        for chunk in chunks(batches, CHUNK_BYTES):
-            trainer.learn(vocabulary().look_up(token_keys(chunk["text"])[0])[0])
-        if trainer.tokens:
-            yield pa.record_batch({"tokens": [trainer.tokens], "weights": [trainer.model.weights]})
+def _as_symbols(documents: DataFrame, vocabulary: Callable[[], Vocabulary]) -> DataFrame:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, CHUNK_BYTES, "keys"):
+            keys, offsets = unpack(chunk["keys"], np.int64)
+            symbols = pack(vocabulary().look_up(keys)[0], offsets)
+            yield pa.record_batch({"draw": chunk["draw"], "symbols": symbols})
 
-    copies = texts.mapInArrow(train_copy, "tokens long, weights array<float>")
-    entries = copies.select("tokens", F.posexplode("weights").alias("slot", "weight"))
-    mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
-    averaged = entries.groupBy("slot").agg(mean.cast("float").alias("weight")).toArrow()
-    return Gru(hidden, averaged.sort_by("slot")["weight"].to_numpy()) if len(averaged) else model
+    return with_draw(documents).mapInArrow(convert, "draw long, symbols binary")
 
 
-def _partial_scores(model: Gru, vocabulary: Vocabulary, texts: pa.Array) -> dict:
+def _partial_scores(
+    model: Gru, vocabulary: Vocabulary, keys: np.ndarray, offsets: np.ndarray
+) -> dict:
     """Score texts as if the words outside the broadcast vocabulary had never been seen."""
-    keys, offsets = token_keys(texts)
     symbols, counts = vocabulary.look_up(keys)
     log_counts = np.log10(counts + 1)
     log_class_sizes = np.log10(np.maximum(vocabulary.symbol_counts, 1))
-    log_shares = np.where(symbols < SHORTLIST, 0, log_counts - log_class_sizes[symbols])
+    log_shares = np.where(symbols < vocabulary.shortlist, 0, log_counts - log_class_sizes[symbols])
     within_class = run_sums(log_shares, offsets)
     rare = np.flatnonzero(counts == 0)
     rare_offsets = np.searchsorted(rare, offsets)
@@ -120,7 +122,8 @@ def _add_rare_counts(scored: DataFrame, counts: DataFrame, vocabulary: Vocabular
     credit = F.coalesce("credit", F.lit(0.0))
     log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
     return scored.join(credits, "number", "left").select(
-        "row.*",
+        "doc_id",
+        "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),

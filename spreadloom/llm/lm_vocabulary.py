@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.arrays import scramble
-from spreadloom.llm.gru import RARE_CLASSES, SHORTLIST, SYMBOLS
+from spreadloom.llm.arrays import scramble, unpack
+from spreadloom.llm.gru import RARE_CLASSES
 from spreadloom.llm.texts import chunks
 from spreadloom.llm.words import Words
 from spreadloom.shared import spool
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 
 _END_KEY = 0
 _CLASS_MASK = RARE_CLASSES - 1
@@ -38,15 +38,15 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, words.offsets + np.arange(len(words.offsets))
 
 
-def count_token_keys(texts: DataFrame) -> DataFrame:
-    """The ``count`` of every ``key`` in the binary ``text`` column."""
+def count_token_keys(documents: DataFrame) -> DataFrame:
+    """The ``count`` of every ``key`` in the packed column ``keys``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, CHUNK_BYTES):
-            keys, counts = np.unique(token_keys(chunk["text"])[0], return_counts=True)
+        for chunk in chunks(batches, CHUNK_BYTES, "keys"):
+            keys, counts = np.unique(unpack(chunk["keys"], np.int64)[0], return_counts=True)
             yield pa.record_batch({"key": keys, "count": counts})
 
-    partial_counts = texts.select("text").mapInArrow(count, "key long, count long")
+    partial_counts = documents.select("keys").mapInArrow(count, "key long, count long")
     return spool(partial_counts.groupBy("key").agg(F.sum("count").alias("count")), "token-counts")
 
 
@@ -54,21 +54,26 @@ class Vocabulary:
     """The most frequent tokens with their counts, and totals over all tokens by ending class."""
 
     def __init__(
-        self, keys: np.ndarray, counts: np.ndarray, tokens: np.ndarray, distinct: np.ndarray
+        self,
+        shortlist: int,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        tokens: np.ndarray,
+        distinct: np.ndarray,
     ) -> None:
-        self.arrays = keys, counts, tokens, distinct
+        self.shortlist, self.arrays = shortlist, (keys, counts, tokens, distinct)
         self.n_tokens, self.n_distinct = int(tokens.sum()), int(distinct.sum())
         self._index, self._counts = pd.Index(keys), np.append(counts, 0)
 
         # Every token, and one unseen word in each class, counts once more than it was seen.
-        listed, classes = counts[:SHORTLIST], keys[:SHORTLIST] & _CLASS_MASK
-        self.symbol_counts = np.zeros(SYMBOLS)
+        listed, classes = counts[:shortlist], keys[:shortlist] & _CLASS_MASK
+        self.symbol_counts = np.zeros(shortlist + RARE_CLASSES)
         self.symbol_counts[: len(listed)] = listed + 1
         taken_out = np.bincount(classes, listed + (listed > 0), RARE_CLASSES)
-        self.symbol_counts[SHORTLIST:] = tokens + distinct + 1 - taken_out
+        self.symbol_counts[shortlist:] = tokens + distinct + 1 - taken_out
 
     @classmethod
-    def most_frequent(cls, counts: DataFrame, size: int) -> Vocabulary:
+    def most_frequent(cls, counts: DataFrame, size: int, shortlist: int) -> Vocabulary:
         """The end token, and at most ``size`` others: all that are above some count."""
         key, count = F.col("key"), F.col("count")
         # Bands of 2 percent keep the histogram small for any corpus.
@@ -85,11 +90,12 @@ class Vocabulary:
             keys, seen = np.array([_END_KEY]), np.array([0])
         order = np.lexsort((keys, -seen, keys != _END_KEY))
         totals = histogram.groupby("ending").sum().reindex(range(RARE_CLASSES), fill_value=0)
-        return cls(keys[order], seen[order], *totals[["tokens", "distinct"]].to_numpy().T)
+        tokens, distinct = totals[["tokens", "distinct"]].to_numpy().T
+        return cls(shortlist, keys[order], seen[order], tokens, distinct)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol and count; the count is zero for a token that is not held here."""
         ranks = self._index.get_indexer(keys)
-        is_listed = (ranks >= 0) & (ranks < SHORTLIST)
-        symbols = np.where(is_listed, ranks, SHORTLIST + (keys & _CLASS_MASK))
+        is_listed = (ranks >= 0) & (ranks < self.shortlist)
+        symbols = np.where(is_listed, ranks, self.shortlist + (keys & _CLASS_MASK))
         return symbols.astype(np.int16), self._counts[ranks]

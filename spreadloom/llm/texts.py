@@ -62,14 +62,14 @@ def with_draw(rows: DataFrame) -> DataFrame:
 
 
 def chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into pieces of at most ``chunk_bytes`` of text plus one text.
 
     What Arrow took for one piece is handed back before the next, or an idle worker would keep it.
     """
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // chunk_bytes))
         for start, end in pairwise([*cuts, len(sizes)]):
             yield batch.slice(start, end - start)

@@ -1,24 +1,27 @@
 import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spreadloom.llm import lm_training
 from spreadloom.llm.arrays import offsets_of
-from spreadloom.llm.gru import END, SYMBOLS, Gru, Window
+from spreadloom.llm.gru import END, Gru, Layout, Window
 from spreadloom.llm.lm_scoring import score_documents
 from tests.llm import brute
 from tests.llm.corpora import in_order, numbered, odd_rows, pairs, table
 
-HIDDEN = 3
+LAYOUT = Layout(hidden=3, side=8)
+HIDDEN, SYMBOLS = LAYOUT.hidden, LAYOUT.symbols
 
 
 @pytest.fixture
 def model():
     """Random weights in double precision."""
-    size = Gru.untrained(HIDDEN, np.ones(SYMBOLS)).weights.size
-    return Gru(HIDDEN, np.random.default_rng(0).normal(0, 0.7, size))
+    size = Gru.untrained(LAYOUT, np.ones(SYMBOLS)).weights.size
+    return Gru(LAYOUT, np.random.default_rng(0).normal(0, 0.7, size))
 
 
 def test_the_gradient_matches_finite_differences(model):
@@ -26,7 +29,7 @@ def test_the_gradient_matches_finite_differences(model):
     state = np.full((HIDDEN, 4), 0.3)
 
     def loss(weights):
-        window = Window(Gru(HIDDEN, weights), symbols[:-1], symbols[1:], state)
+        window = Window(Gru(LAYOUT, weights), symbols[:-1], symbols[1:], state)
         return -window.log_probabilities.sum()
 
     gradient = Window(model, symbols[:-1], symbols[1:], state).gradient()
@@ -41,13 +44,12 @@ def test_the_probabilities_of_all_symbols_add_up_to_one(model):
     assert np.exp(window.log_probabilities).sum() == pytest.approx(1)
 
 
-def test_carrying_state_across_windows_equals_one_window_per_document(model):
+def test_carrying_state_across_windows_equals_reading_symbol_by_symbol(model):
     chance = np.random.default_rng(3)
     documents = [np.append(chance.integers(1, SYMBOLS, n), END) for n in (40, 0, 9000, 3, 3, 700)]
     together = model.log_likelihoods(np.concatenate(documents), offsets_of([*map(len, documents)]))
     for symbols, total in zip(documents, together):
-        alone = Window(model, np.roll(symbols, 1)[:, None], symbols[:, None], np.zeros((HIDDEN, 1)))
-        assert total == pytest.approx(alone.log_probabilities.sum())
+        assert total == pytest.approx(brute.recurrent_log_likelihood(model, symbols))
 
 
 @pytest.mark.parametrize("broadcast_words", [30, 1 << 20])
@@ -71,6 +73,40 @@ def test_word_order_is_learned_and_holds_on_held_out_texts(spark):
     assert backwards.score < backwards.base_score == pytest.approx(held_out[0].base_score)
 
 
+def test_scores_are_the_same_for_any_partitions_and_every_token_is_learned(odd_docs, monkeypatch):
+    average, learned = lm_training.average, []
+
+    def counting(copies, count):
+        tokens = [row.tokens for row in copies.cache().collect()]
+        assert len(tokens) <= count
+        learned.extend(tokens)
+        return average(copies, count)
+
+    def scores(docs):
+        scored = score_documents(docs, F.col("doc_id") % 7 == 2, shortlist=100)
+        return np.array([row[4:] for row in in_order(scored.collect())])
+
+    monkeypatch.setattr(lm_training, "SHARD_TOKENS", 4500)
+    few = scores(odd_docs.coalesce(2))
+    monkeypatch.setattr(lm_training, "average", counting)
+    assert scores(odd_docs.repartition(16)) == pytest.approx(few, rel=1e-5)
+    assert sum(learned) == few[0, 0] and len(learned) > 4
+
+
+def test_a_tree_of_averages_equals_the_plain_average(spark, monkeypatch):
+    monkeypatch.setattr(lm_training, "FAN_IN", 5)
+    weights, tokens = np.random.default_rng(0).random((40, 6), np.float32), range(1, 41)
+    rows = [(n + 3, n, each.tobytes()) for n, each in zip(tokens, weights)]
+    copies = spark.createDataFrame(rows, "shard long, tokens long, weights binary")
+    assert lm_training.average(copies, 40) == pytest.approx(np.average(weights, 0, tokens))
+
+
+def test_more_data_brings_more_turns_while_shards_stay_small():
+    schedules = [lm_training.Schedule.for_tokens(10**power) for power in (7, 9, 11, 13)]
+    assert all(b.n_turns > 2 * a.n_turns for a, b in pairwise(schedules))
+    assert 10**13 / schedules[-1].n_shards < 1 << 24
+
+
 def test_nothing_to_train_on_and_nothing_to_score(spark, no_docs):
     (row,) = score_documents(table(spark, numbered(["a b"])), F.lit(True)).collect()
     assert row[:6] == (0, True, 3, 0, 0, 0.0) and -math.inf < row.score < 0
