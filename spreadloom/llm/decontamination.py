@@ -1,38 +1,36 @@
 """Finding and removing benchmark passages, with an FM-index over each shard of the corpus.
 
-Each task indexes its documents shard by shard where they lie, and searches the index for every
-phrase of the benchmark. Words are compared by their spelling, not by a hash.
+The corpus is read once, whatever the size of the benchmark. A shard is indexed once, and searched
+only for the phrases whose fingerprints it holds. The search compares spellings, not hashes.
+
+Phrases of a measured small size are broadcast, and every shard is indexed where it lies. More stay
+in their table: a filter then clears most documents, the rest are dealt into shards, and a join
+brings each shard its phrases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+import math
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spreadloom.llm.arrays import merge_spans, offsets_of, ranges, run_sums
+from spreadloom.llm.arrays import merge_spans, ranges, run_sums
 from spreadloom.llm.fm_index import FmIndex
-from spreadloom.llm.texts import (
-    content_digest,
-    doc_id,
-    map_texts,
-    per_worker,
-    text_bytes,
-    whole_row,
-)
-from spreadloom.llm.words import ASCII_NON_ALPHANUMERIC, Words
-from spreadloom.operators.joins import sized_for_join
+from spreadloom.llm.phrases import Phrases, passes, window_fingerprints, words_of
+from spreadloom.llm.texts import doc_id, map_texts, per_worker, text_bytes, whole_row
+from spreadloom.llm.words import Words
+from spreadloom.operators.joins import fits_broadcast, salted_lookup
+from spreadloom.shared import spool
 
-BENCHMARK_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
-_SHARD_BYTES = 2 << 20
-_ITEM_BYTES = 32
 _BOUNDARY, _FIRST_WORD = 1, 2
 _FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>,"
@@ -40,14 +38,11 @@ _FINDINGS = (
 )
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, benchmark_bytes: int = BENCHMARK_BYTES
-) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Find every occurrence of ``window`` consecutive words of a benchmark item in the documents.
 
     ``benchmark`` has ``item_id`` and ``text``; an item with fewer words is one phrase. Words are
-    runs of ASCII letters, lower-cased, of digits and of non-ASCII characters. The benchmark is
-    broadcast in parts of ``benchmark_bytes``, and the corpus is searched once for each part.
+    runs of ASCII letters, lower-cased, of digits and of non-ASCII characters.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), ``item_ids`` (sorted as
     strings), the merged ``spans`` of word numbers to remove, and ``clean_text``, the text without
@@ -57,87 +52,90 @@ def find_contamination(
     a null id hits without being listed. Each document row is judged alone, whatever its id. Other
     columns are ignored. No documents give no rows, and no items give no hits.
     """
-    found = _scan(docs, [doc_id(), text_bytes()], benchmark, window, benchmark_bytes)
+    found = _search(docs.select(doc_id(), text_bytes()), benchmark, window)
     return found.withColumn("clean_text", F.col("clean_text").cast("string"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    found = _scan(docs, [whole_row()], benchmark, window, BENCHMARK_BYTES)
+    found = _search(docs.select(whole_row()), benchmark, window)
     return found.where("n_hit = 0").select("row.*")
 
 
-class _Phrases:
-    """The phrases of some benchmark items, as runs within one array of word numbers."""
-
-    def __init__(self, item_ids: list[str | None], texts: list[bytes], window: int) -> None:
-        words = Words(pa.array(texts, pa.binary()), ASCII_NON_ALPHANUMERIC, lower=True)
-        coded = words.spellings().dictionary_encode()
-        self.vocabulary, self.words = coded.dictionary, coded.indices.to_numpy()
-        widths = np.minimum(words.counts, window)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        self.starts, self.lengths = ranges(words.offsets[:-1], counts), np.repeat(widths, counts)
-        self.item_ids = np.repeat(np.array(item_ids, object), counts)
-
-
-def _scan(
-    docs: DataFrame, sent: list[Column], benchmark: DataFrame, window: int, part_bytes: int
-) -> DataFrame:
-    """The findings for each row. Those of further benchmark parts are merged into the first."""
+def _search(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Each row's first column, followed by its findings."""
     if window < 1:
         raise ValueError("a window has at least one word")
-
-    def search(rows: DataFrame, phrases: Callable[[], _Phrases]) -> DataFrame:
-        return map_texts(rows, lambda shard: _findings(shard, phrases()), _FINDINGS, _SHARD_BYTES)
-
-    first, *further = (
-        per_worker(docs.sparkSession, _Phrases, item_ids, texts, window)
-        for item_ids, texts in _benchmark_parts(benchmark, part_bytes)
-    )
-    if not further:
-        return search(docs.select(sent), first)
-    digest = content_digest(text_bytes()).alias("digest")
-    hits = [search(docs.select(digest, text_bytes()), part).where("n_hit > 0") for part in further]
-    gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
-    earlier = reduce(DataFrame.unionByName, hits).groupBy("digest").agg(*gathered)
-    rows = docs.select(*sent, digest).join(sized_for_join(earlier), "digest", "left")
-    return search(rows.drop("digest"), first)
-
-
-def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[list, list]]:
-    """The ids and texts of all items, a bounded part at a time; there is at least one part."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    item_ids, texts, size = [], [], 0
-    for item in items.toLocalIterator():
-        if texts and size + len(item.text) > part_bytes:
-            yield item_ids, texts
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item.item_id)
-        texts.append(bytes(item.text))
-        size += len(item.text) + _ITEM_BYTES
-    yield item_ids, texts
-
-
-def _findings(shard: pa.RecordBatch, phrases: _Phrases) -> dict:
-    words = Words(shard["text"], ASCII_NON_ALPHANUMERIC, lower=True)
+    phrases = Phrases(benchmark, window)
+    if fits_broadcast(rows.sparkSession, phrases.n_bytes):
+        return _search_in_place(rows, phrases)
+    return _search_suspects(_sift(rows, phrases), phrases)
+
+
+def _search_in_place(rows: DataFrame, phrases: Phrases) -> DataFrame:
+    table, widths = per_worker(rows.sparkSession, pa.table, phrases.rows.toArrow()), phrases.widths
+
+    def search(shard: pa.RecordBatch) -> dict:
+        words, known = words_of(shard["text"]), table()["fingerprint"]
+        held = pa.chunked_array([each for _, each in window_fingerprints(words, widths)])
+        is_held = pc.is_in(known, held.filter(pc.is_in(held, known)))
+        return _findings(shard["text"], words, table().filter(is_held))
+
+    return map_texts(rows, search, _FINDINGS, SHARD_BYTES)
+
+
+def _sift(rows: DataFrame, phrases: Phrases) -> DataFrame:
+    """Each row with the ``fingerprints`` that pass the filter, and its ``text`` if there are any."""
+    blocks, widths = per_worker(rows.sparkSession, np.asarray, phrases.bloom_filter()), phrases.widths
+
+    def sift(chunk: pa.RecordBatch) -> dict:
+        words = words_of(chunk["text"])
+        windows = map(np.array, window_fingerprints(words, widths))
+        passed = np.hstack([each[:, passes(blocks(), each[1])] for each in windows])
+        starts, fingerprints = passed[:, np.argsort(passed[0])]
+        offsets = np.searchsorted(starts, words.offsets)
+        return {
+            "n_words": words.counts,
+            "fingerprints": pa.ListArray.from_arrays(offsets.astype(np.int32), fingerprints),
+            "text": pc.if_else(np.diff(offsets) > 0, chunk["text"], None),
+        }
+
+    sifted = map_texts(rows, sift, "n_words long, fingerprints array<long>, text binary")
+    return spool(sifted.withColumn("number", F.monotonically_increasing_id()), "sifted")
+
+
+def _search_suspects(sifted: DataFrame, phrases: Phrases) -> DataFrame:
+    carried, findings = sifted.schema[0], StructType.fromDDL(_FINDINGS)
+    arrow_findings = to_arrow_schema(findings)
+
+    def search(shard: pa.Table, wanted: pa.Table) -> pa.Table:
+        texts = shard["text"]
+        found = pa.Table.from_pydict(_findings(texts, words_of(texts), wanted), arrow_findings)
+        return found.add_column(0, shard.field(carried.name), shard[carried.name])
+
+    suspects = sifted.where("text IS NOT NULL")
+    n_shards = math.ceil((suspects.agg(F.sum(F.length("text"))).first()[0] or 1) / SHARD_BYTES)
+    shard = F.pmod(F.xxhash64("number"), n_shards).alias("shard")
+    asked = suspects.select(shard, F.explode("fingerprints").alias("fingerprint")).distinct()
+    wanted = salted_lookup(spool(asked, "asked"), phrases.rows, ["fingerprint"], "shard")
+    shards = suspects.select(carried.name, "text", shard).groupBy("shard")
+    both = shards.cogroup(wanted.select("shard", "phrase", "item_id").distinct().groupBy("shard"))
+    searched = both.applyInArrow(search, StructType([carried, *findings]))
+    nothing = F.lit(0), F.array(), F.array(), F.lit(None)
+    return searched.union(sifted.where("text IS NULL").select(carried.name, "n_words", *nothing))
+
+
+def _findings(texts: pa.Array, words: Words, phrases: pa.Table) -> dict:
     # In the indexed text a boundary follows each document, so no phrase or span joins two.
     origins = words.offsets + np.arange(len(words.offsets))
     starts, ends, item_ids = _occurrences(words, origins, phrases)
-    if "spans" in shard.schema.names:
-        shift = origins[pc.list_parent_indices(shard["spans"]).to_numpy()]
-        earlier = shard["spans"].flatten()
-        starts = np.append(starts, earlier.field("start").to_numpy() + shift)
-        ends = np.append(ends, earlier.field("end").to_numpy() + shift)
-        for found, more in zip(item_ids, shard["item_ids"].to_pylist()):
-            found.update(more or ())
-
     starts, ends = merge_spans(starts, ends)
     offsets = np.searchsorted(starts, origins)
     shift = np.repeat(origins[:-1], np.diff(offsets))
     starts, ends = starts - shift, ends - shift
-    clean_texts = [None] * len(shard)
+    clean_texts = [None] * len(texts)
     for number in np.flatnonzero(np.diff(offsets)):
-        own, text = slice(offsets[number], offsets[number + 1]), shard["text"][number].as_py()
+        own, text = slice(offsets[number], offsets[number + 1]), texts[number].as_py()
         clean_texts[number] = _without(text, words, number, starts[own], ends[own])
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return {
@@ -150,28 +148,26 @@ def _findings(shard: pa.RecordBatch, phrases: _Phrases) -> dict:
 
 
 def _occurrences(
-    words: Words, origins: np.ndarray, phrases: _Phrases
+    words: Words, origins: np.ndarray, phrases: pa.Table
 ) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
     """Index a shard. Returns where phrases start and end in it, and each document's items."""
     coded = words.spellings().dictionary_encode()
     index = FmIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _BOUNDARY))
 
-    known_as = pc.index_in(coded.dictionary, phrases.vocabulary).fill_null(-1).to_numpy()
-    symbol_of = np.zeros(len(phrases.vocabulary), np.int64)
-    symbol_of[known_as[known_as >= 0]] = np.flatnonzero(known_as >= 0) + _FIRST_WORD
-    symbols = symbol_of[phrases.words]
-    absent = offsets_of(symbols == 0)
-    spelled = np.flatnonzero(absent[phrases.starts] == absent[phrases.starts + phrases.lengths])
-    low, high = index.search(symbols, phrases.starts[spelled], phrases.lengths[spelled])
+    sought = words_of(phrases["phrase"])
+    symbols = pc.index_in(sought.spellings(), coded.dictionary).fill_null(-1).to_numpy()
+    spelled = np.flatnonzero(run_sums(symbols < 0, sought.offsets) == 0)
+    low, high = index.search(symbols + _FIRST_WORD, sought.offsets[spelled], sought.counts[spelled])
 
     # Items may share a phrase, whose occurrences are then located only once.
     found = spelled[low < high]
-    matches = np.stack([low[low < high], high[low < high], phrases.lengths[found]])
+    matches = np.stack([low[low < high], high[low < high], sought.counts[found]])
     (low, high, lengths), match_of = np.unique(matches, axis=1, return_inverse=True)
     starts = index.locate(ranges(low, high - low))
     match = np.repeat(np.arange(len(low)), high - low)
     places = pd.DataFrame({"match": match, "text": np.searchsorted(origins, starts, "right") - 1})
-    items = pd.DataFrame({"match": match_of.ravel(), "item": phrases.item_ids[found]}).dropna()
+    owners = phrases["item_id"].take(found).to_numpy()
+    items = pd.DataFrame({"match": match_of.ravel(), "item": owners}).dropna()
     item_ids = [set() for _ in words.counts]
     for hit in places.drop_duplicates().merge(items.drop_duplicates()).itertuples():
         item_ids[hit.text].add(hit.item)

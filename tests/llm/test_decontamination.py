@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spreadloom.llm import phrases
 from spreadloom.llm.decontamination import drop_contaminated, find_contamination
 from spreadloom.llm.fm_index import FmIndex, suffix_array
 from tests.llm import brute
@@ -42,21 +43,45 @@ def test_the_index_locates_every_occurrence(text, phrase):
     assert sorted(index.locate(np.arange(low, high))) == expected
 
 
-@pytest.mark.parametrize("benchmark_bytes", [400, 1 << 20])
-def test_odd_rows_match_brute_force_however_the_benchmark_is_cut(spark, odd_docs, benchmark_bytes):
-    found = find_contamination(odd_docs, table(spark, ITEMS, BENCHMARK), 10, benchmark_bytes)
+@pytest.fixture(params=["spark", "without_broadcasts"])
+def either_size(request):
+    """Broadcast the phrases, and then leave them in their table as those of a large benchmark."""
+    request.getfixturevalue(request.param)
+
+
+def test_odd_rows_match_brute_force_in_one_scan(spark, odd_docs, either_size):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = odd_docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = find_contamination(docs, table(spark, ITEMS, BENCHMARK))
     expected = brute.contamination(pairs(odd_rows()), ITEMS)
     assert in_order(row[:4] for row in found.collect()) == in_order(expected)
+    assert rows_read.value == len(expected)
+
+
+def test_the_filter_passes_every_phrase_and_hardly_anything_else(spark, monkeypatch):
+    listed = phrases.Phrases(table(spark, [(1, prose("many", 5000))], BENCHMARK), 10)
+    known = listed.rows.toArrow()["fingerprint"].to_numpy()
+    others = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 100_000)
+    roomy = listed.bloom_filter()
+    assert phrases.passes(roomy, known).all() and phrases.passes(roomy, others).mean() < 1e-3
+    monkeypatch.setattr(phrases, "_MOST_BLOCKS", 300)
+    assert phrases.passes(listed.bloom_filter(), known).all()
 
 
-def test_spans_merge_within_a_document_but_never_across_two(spark):
+def test_spans_merge_within_a_document_but_never_across_two(spark, either_size):
     docs = table(spark, numbered(["É: A b, c d! keep a b c", "b c d; a b", "c d"])).coalesce(1)
     found = find_contamination(docs, table(spark, [(1, "a b c d")], BENCHMARK), window=3)
     result = [(in_order(row.spans), row.clean_text) for row in sorted(found.collect())]
     assert result == [([(1, 5), (6, 9)], "É: ! keep "), ([(0, 3)], "; a b"), ([], None)]
 
 
-def test_only_contaminated_rows_are_dropped(spark, odd_docs):
+def test_only_contaminated_rows_are_dropped(spark, odd_docs, either_size):
     kept = drop_contaminated(odd_docs, table(spark, ITEMS, BENCHMARK))
     hits = brute.contamination(pairs(odd_rows()), ITEMS)
     expected = [row for row, (_, _, n_hit, _) in zip(odd_rows(), hits) if not n_hit]
@@ -64,6 +89,6 @@ def test_only_contaminated_rows_are_dropped(spark, odd_docs):
     assert in_order(row[:3] for row in kept.collect()) == in_order(expected)
 
 
-def test_either_table_may_be_empty(spark, odd_docs, no_docs):
+def test_either_table_may_be_empty(spark, odd_docs, no_docs, either_size):
     assert find_contamination(no_docs, table(spark, ITEMS, BENCHMARK)).collect() == []
     assert drop_contaminated(odd_docs, table(spark, [], BENCHMARK)).count() == len(odd_rows())
