@@ -97,9 +97,9 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return export_tokens(read_table(spark, folder), scratch_folder(spark, "tokens"))
 
 
-def export_tokens(docs: DataFrame, target: str) -> DataFrame:
+def export_tokens(docs: DataFrame, target: str, order_seed: int | None = None) -> DataFrame:
     """Write token files to ``target``, and read every document back to give its checksum."""
-    write_token_files(docs, training_tokenizer(), target, END_ID)
+    write_token_files(docs, training_tokenizer(), target, END_ID, order_seed=order_seed)
     written = read_token_files(docs.sparkSession, target)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from spreadloom.llm.arrays import offsets_of, run_starts
 from spreadloom.llm.seekable import FrameReader, FrameWriter
-from spreadloom.llm.texts import chunks, doc_id, text_bytes
+from spreadloom.llm.texts import chunks, doc_id, text_bytes, with_draw
 from spreadloom.llm.tokenizing import Encoder, TokenizerFile
-from spreadloom.shared import open_folder
+from spreadloom.sources.task_folders import open_folder, writing_to
 
 FILE_TOKENS = 1 << 27
 
@@ -53,39 +53,39 @@ def write_token_files(
     folder: str,
     end_id: int,
     file_tokens: int = FILE_TOKENS,
+    order_seed: int | None = None,
 ) -> DataFrame:
     """Write the ids of every whole text and ``end_id``, by ascending ``doc_id``.
 
-    ``folder`` is on shared storage that both Spark and ``pyarrow.fs`` can open, and holds no
-    manifest yet. A file is closed at about ``file_tokens``. Returns the manifest: each file's
-    ``name``, ``first_id``, ``last_id``, ``n_docs``, ``n_tokens`` and ``start`` (earlier tokens).
+    With an ``order_seed`` they come in a random order for training instead, which the seed and the
+    rows decide, and in which the copies of a row lie apart.
+
+    ``folder`` means what it means to Spark, and holds no manifest yet. The job fails if its tasks
+    do not all see that folder. A file is closed at about ``file_tokens``. Returns the manifest:
+    each file's ``name``, its least ``first_id`` and greatest ``last_id``, ``n_docs``, ``n_tokens``
+    and ``start`` (earlier tokens).
 
     A null or empty text is the end id alone. Every row is written, repeated ones too. A hash of
     the text orders rows with equal ids, and null ids come last. Other columns are ignored, and an
     empty table gives an empty manifest.
     """
-    spark, (file_system, base) = docs.sparkSession, open_folder(folder)
+    spark = docs.sparkSession
     encoder, schema = tokenizer.for_tasks(spark), to_arrow_schema(StructType.fromDDL(_FILES))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+        part, (file_system, base) = TaskContext.get().partitionId(), target()
         encoded = _encode(batches, encoder(), end_id, file_tokens)
         for number, documents in groupby(encoded, lambda document: document.file_number):
             name = f"tokens-{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.zst"
-            file_system.create_dir(base)
             with file_system.open_output_stream(f"{base}/{name}", None, _BUFFER_BYTES) as stream:
                 summary = _write_file(FrameWriter(stream), documents)
             entry = {"part": part, "number": number, "name": name, **summary}
             yield pa.RecordBatch.from_pylist([entry], schema)
 
-    # The partition of origin lets even one endlessly repeated row be split between tasks.
-    tiebreaks = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    order = [F.asc_nulls_last("doc_id"), *tiebreaks]
-    rows = docs.select(doc_id(), text_bytes()).withColumns(tiebreaks)
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = ordered.select("doc_id", "text").mapInArrow(write, _FILES)
     start = F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens")
-    files.withColumn("start", start).drop("part", "number").write.parquet(f"{folder}/manifest")
+    with writing_to(spark, folder) as target:
+        files = _in_order(docs.select(doc_id(), text_bytes()), order_seed).mapInArrow(write, _FILES)
+        files.withColumn("start", start).drop("part", "number").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -97,7 +97,8 @@ def read_token_files(
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``,
     packed as little-endian unsigned 32-bit integers. A damaged frame fails the job.
     """
-    files, (file_system, base) = spark.read.parquet(f"{folder}/manifest"), open_folder(folder)
+    files = spark.read.parquet(f"{folder}/manifest")
+    file_system, base = open_folder(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(_DOCUMENTS))
     wanted = None if doc_ids is None else frozenset(doc_ids)
     if wanted is not None:
@@ -115,6 +116,19 @@ def read_token_files(
     return files.repartition(max(1, files.count())).mapInArrow(read, _DOCUMENTS)
 
 
+def _in_order(rows: DataFrame, seed: int | None) -> DataFrame:
+    if seed is None:
+        # The partition of origin lets even one endlessly repeated row be split between tasks.
+        tiebreaks = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        rows, order = rows.withColumns(tiebreaks), [F.asc_nulls_last("doc_id"), *tiebreaks]
+    else:
+        distinct = with_draw(rows).groupBy("draw", "doc_id", "text").count()
+        copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        place = F.xxhash64(F.lit(seed), "draw", "copy", "text")
+        rows, order = copies.withColumn("place", place), ["place", "doc_id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, file_tokens: int
 ) -> Iterator[_Encoded]:
@@ -136,7 +150,7 @@ def _write_file(writer: FrameWriter, documents: Iterable[_Encoded]) -> dict:
         n_tokens, id_bytes = n_tokens + len(document.ids), document.ids.itemsize
     writer.finish(json.dumps({"id_bytes": id_bytes, "doc_ids": doc_ids}).encode())
     known = [each for each in doc_ids if each is not None] or [None]
-    return dict(first_id=known[0], last_id=known[-1], n_docs=len(doc_ids), n_tokens=n_tokens)
+    return dict(first_id=min(known), last_id=max(known), n_docs=len(doc_ids), n_tokens=n_tokens)
 
 
 def _read_file(reader: FrameReader, start: int, wanted: frozenset[int] | None) -> Iterator[dict]:

@@ -1,5 +1,7 @@
 import hashlib
 import zlib
+from itertools import accumulate
+from operator import itemgetter
 
 import pytest
 
@@ -7,7 +9,7 @@ import corpus_pipeline
 from spreadloom.llm import queries
 from spreadloom.llm.token_files import read_token_files
 from spreadloom.shared import materialize
-from tests.llm.corpora import edited, numbered, prose, table
+from tests.llm.corpora import edited, in_order, numbered, prose, table
 
 # Made up: forty clean texts, then junk, a copy, a near copy, a leak and a null.
 ITEM = prose("item", 15)
@@ -44,6 +46,33 @@ def test_every_stage_takes_an_empty_table(spark, no_docs, folder, name, stage):
     assert result.columns == no_docs.columns or name == corpus_pipeline.STAGES[-1][0]
 
 
+LONG, TIED = (1, prose("long", 40_000), "web"), [(2, prose(seed, 60), None) for seed in (70, 71)]
+REPEATED, NAMELESS, EMPTY = (3, CLEAN[1], "web"), (None, CLEAN[2], "web"), (4, None, "web")
+LEAK = (5, f"{prose('leak', 30_000)} {ITEM}", "web")
+ODD = [LONG, *TIED, REPEATED, REPEATED, NAMELESS, EMPTY, LEAK]
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("quality", EMPTY), ("near_duplicates", REPEATED), ("decontamination", LEAK)],
+    ids=["quality", "near_duplicates", "decontamination"],
+)
+def test_of_long_tied_and_repeated_rows_a_filter_drops_only_its_own(spark, folder, name, dropped):
+    docs = table(spark, ODD)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert in_order([dropped, *(row[:3] for row in kept.collect())]) == in_order(ODD)
+
+
+def test_long_tied_and_repeated_rows_are_mixed_and_all_written(spark, folder):
+    mixed = materialize(corpus_pipeline.mix_sources(spark, table(spark, ODD), folder))
+    rows = [row[:3] for row in mixed.collect()]
+    assert set(rows) == set(ODD) and {rows.count(row) / ODD.count(row) for row in ODD} == {1, 2}
+    written = sorted(corpus_pipeline.write_tokens(spark, mixed, folder).collect(), key=itemgetter(1))
+    assert in_order(row[:1] for row in written) == in_order(row[:1] for row in rows)
+    assert [row.start for row in written] == [0, *accumulate(row.n_tokens for row in written[:-1])]
+
+
 def test_the_reports_digest_what_was_found(spark, folder):
     (leak,) = queries.benchmark_contamination(spark, folder).where("contaminated").collect()
     assert leak == (48, 105, 15, 1, hashlib.sha256(b"7").hexdigest(), True)

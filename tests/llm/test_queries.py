@@ -1,10 +1,20 @@
-"""The corpus queries that SQL can state, against DuckDB on the whole sample tables."""
+"""The corpus queries: against DuckDB on the sample tables, and against plain Python on odd rows."""
+
+import zlib
+from collections import Counter
+from itertools import batched
 
 import duckdb
+import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from spreadloom.llm import queries, sql
+from spreadloom.llm.tokenizing import TokenizerFile
 from tests.helpers import assert_same_table
+from tests.llm import brute
+from tests.llm.corpora import in_order, odd_rows, pairs, table
 
 # Each query with its statement, and a condition that shows it had something to find.
 CASES = {
@@ -25,3 +35,74 @@ def test_query_agrees_with_its_statement(spark, sample_dir, name):
         expected = connection.sql(statement).to_arrow_table()
         assert 0 < len(connection.from_arrow(expected).filter(finding)) < len(expected)
     assert_same_table(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
+
+
+# Made-up vectors at cosines of about 0.935 and 0.925 from the first, and some that cannot link.
+VECTORS = [
+    *((1, [1.0, 0.0], 0), (2, [1.0, 0.38], 0), (3, [1.0, -0.41], 0), (4, [1.0, 0.0], 1)),
+    *((5, None, 0), (6, [0.0, 0.0], 0), (7, [1.0, 0.0], None)),
+]
+
+
+@pytest.fixture(scope="module")
+def answer(spark, tmp_path_factory):
+    """Runs a query on tables of odd rows."""
+    folder = tmp_path_factory.mktemp("odd-corpus")
+    table(spark, odd_rows()).write.parquet(f"{folder}/documents.parquet")
+    vectors = table(spark, VECTORS, "vec_id long, embedding array<float>, label int")
+    vectors.write.parquet(f"{folder}/embeddings.parquet")
+    return lambda query: query(spark, str(folder)).collect()
+
+
+def test_vectors_link_from_a_cosine_of_93_percent(answer):
+    result = answer(queries.embedding_near_duplicates)
+    assert in_order(row[:4] for row in result) == in_order(brute.near_duplicate_vectors(VECTORS))
+
+
+def test_a_checksum_of_the_id_holds_one_document_in_seven_out(answer):
+    def is_held_out(doc_id):
+        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
+
+    result = in_order(row[:5] for row in answer(queries.language_model_scores))
+    assert result == in_order(row[:5] for row in brute.unigram_scores(pairs(odd_rows()), is_held_out))
+
+
+def test_token_counts_flag_texts_beyond_one_context(answer):
+    pieces = SentencePieceProcessor(model_proto=TokenizerFile("piece_bpe_32k.model").definition)
+    counts = [(n, len((t or "").encode()), len(pieces.encode(t or ""))) for n, t, _ in odd_rows()]
+    result = [(*row[:3], row.over_limit) for row in answer(queries.token_counts)]
+    assert in_order(result) == in_order((*row, row[2] > 4096) for row in counts)
+
+
+def test_quality_scores_keep_the_prose(answer):
+    kept = {row.doc_id for row in answer(queries.quality_scores) if row.keep}
+    junk = {n for n, text, _ in odd_rows() if n and text in (None, "", "again " * 90, "x" * 3000)}
+    assert kept >= set(range(31)) and not kept & junk
+
+
+def test_files_and_sequences_give_back_the_checksums_of_all_ids(answer, tokenizer):
+    def digest(ids):
+        return len(ids), zlib.crc32(np.array(ids, "<u4"))
+
+    library = Tokenizer.from_buffer(tokenizer.definition)
+    encoded = [(doc_id, [*library.encode(text or "").ids, 1]) for doc_id, text, _ in odd_rows()]
+    in_files = [(row.doc_id, *row[2:]) for row in answer(queries.token_id_files)]
+    assert in_order(in_files) == in_order((doc_id, *digest(ids)) for doc_id, ids in encoded)
+    assert in_order(row[:5] for row in answer(queries.packed_pieces)) == in_order(
+        (doc_id, 2048 * number, *digest(piece), len(ids))
+        for doc_id, ids in encoded
+        for number, piece in enumerate(batched(ids, 2048))
+    )
+
+
+def test_the_mix_has_the_targets_of_sharing_again_and_again(answer):
+    sizes, taken, result = Counter(), Counter(), answer(queries.source_mix)
+    for _, text, source in odd_rows():
+        sizes[source] += len(brute.words(text))
+    for row in result:
+        taken[row.source] += row.taken
+    targets = brute.mix_targets(sizes)
+    assert {row.source: row.target for row in result} == pytest.approx(targets)
+    for source, target in targets.items():
+        largest = max(row.size * result.count(row) for row in result if row.source == source)
+        assert abs(taken[source] - target) <= largest / 2

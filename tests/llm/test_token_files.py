@@ -14,6 +14,7 @@ from spreadloom.llm import tokenizing
 from spreadloom.llm.seekable import DamagedFileError, FrameReader, FrameWriter
 from spreadloom.llm.token_files import read_token_files, write_token_files
 from spreadloom.llm.tokenizing import Encoder, TokenizerFile, WordEncoder
+from tests.helpers import mounted_session, rows_of
 from tests.llm.corpora import in_order, numbered, odd_rows, table
 
 AWKWARD = st.sampled_from([*"aΣ'sé1. \n\v\x1c\x85 ́字", "<|endoftext|>", "'ll"])
@@ -88,6 +89,24 @@ def test_a_reader_touches_only_the_documents_it_wants(spark, tokenizer, tmp_path
         write_token_files(docs, tokenizer, folder, end_id=1)
 
 
+def test_a_seed_gives_one_random_order_in_which_copies_lie_apart(spark, tokenizer, tmp_path):
+    docs, orders = table(spark, sorted(2 * numbered(map(str, range(100))))), []
+    for name, rows, seed in [("a", docs, 1), ("b", docs.repartition(5), 1), ("c", docs, 2)]:
+        write_token_files(rows, tokenizer, f"{tmp_path}/{name}", end_id=1, order_seed=seed)
+        written = read_token_files(spark, f"{tmp_path}/{name}")
+        orders.append([doc_id for _, doc_id in rows_of(written, "start", "doc_id")])
+    assert orders[0] == orders[1] != orders[2] and sorted(orders[0]) == sorted(2 * [*range(100)])
+    assert (np.diff(orders[0]) == 0).sum() < 6
+    assert rows_of(read_token_files(spark, f"{tmp_path}/a", [42]), "doc_id") == [(42,), (42,)]
+
+
+def test_frames_and_manifest_share_a_bare_path_on_the_default_file_system(spark, tokenizer, tmp_path):
+    session = mounted_session(spark, "/store", tmp_path)
+    manifest = write_token_files(table(session, numbered(["one"])), tokenizer, "/store/tokens", 1)
+    assert {path.name for path in (tmp_path / "tokens").iterdir()} == {"manifest", manifest.first().name}
+    assert rows_of(read_token_files(session, "/store/tokens"), "n_tokens") == [(2,)]
+
+
 def test_an_empty_table_gives_an_empty_manifest(spark, no_docs, tokenizer, tmp_path):
     assert write_token_files(no_docs, tokenizer, str(tmp_path), end_id=1).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
