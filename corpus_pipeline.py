@@ -23,6 +23,7 @@ from spreadloom.session import build_session
 from spreadloom.shared import scratch_folder, spool
 
 TOKEN_FOLDER_SETTING = "spark.spreadloom.tokenFolder"
+ORDER_SEED = 0
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +61,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files, and return its place and checksum as read back from them.
 
-    A null or empty text is one end token, repeated rows are all written, and null ids come last.
+    The rows come in a seeded random order, so that training does not meet a document's copies in a
+    row. A null or empty text is one end token, and repeated rows and null ids are all written.
     The files go to ``spark.spreadloom.tokenFolder``; if that is unset, to a scratch folder.
     """
     target = spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_folder(spark, "tokens")
-    return export_tokens(docs, target)
+    return export_tokens(docs, target, ORDER_SEED)
 
 
 STAGES = [
