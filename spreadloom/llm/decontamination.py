@@ -85,8 +85,9 @@ def _search_in_place(rows: DataFrame, phrases: Phrases) -> DataFrame:
 
 
 def _sift(rows: DataFrame, phrases: Phrases) -> DataFrame:
-    """Each row with the ``fingerprints`` that pass the filter, and its ``text`` if there are any."""
-    blocks, widths = per_worker(rows.sparkSession, np.asarray, phrases.bloom_filter()), phrases.widths
+    """Each row with the ``fingerprints`` that pass the filter and, if any do, its ``text``."""
+    blocks = per_worker(rows.sparkSession, np.asarray, phrases.bloom_filter())
+    widths = phrases.widths
 
     def sift(chunk: pa.RecordBatch) -> dict:
         words = words_of(chunk["text"])

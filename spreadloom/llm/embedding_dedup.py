@@ -143,11 +143,12 @@ def _search(
     index = MultiIndex.fit(units, max(codewords, _FEWEST_CODEWORDS))
     crowded = _crowded_cells(vectors, index, tile_rows) if most > tile_rows else np.zeros(0, int)
     row_room = tile_rows * max(1, _ROW_COMPONENTS // width)
+    bucket_cells = math.ceil(row_room / 2 / _VECTORS_PER_CELL)
     probes = RecallProbes(vectors, sample[:recall_queries], threshold)
 
     visits = index.cells_for_recall(units, threshold, target_recall)
     while True:
-        placed = _place(vectors, index, visits, crowded, math.ceil(row_room / 2 / _VECTORS_PER_CELL))
+        placed = _place(vectors, index, visits, crowded, bucket_cells)
         links = materialize(_verify(placed, threshold, tile_rows, row_room))
         recall = probes.measure(links, target_recall)
         if not recall.misses(target_recall) or visits == index.n_cells:
@@ -173,19 +174,19 @@ def _crowded_cells(vectors: DataFrame, index: MultiIndex, tile_rows: int) -> np.
 
     homes = vectors.select("label", "vector").mapInArrow(settle, "label string, cell long")
     crowded = homes.groupBy("label", "cell").count().where(F.col("count") > tile_rows)
-    return crowded.orderBy(F.desc("count"), "cell").limit(_MOST_CROWDED).toArrow()["cell"].to_numpy()
+    fullest = crowded.orderBy(F.desc("count"), "cell").limit(_MOST_CROWDED)
+    return fullest.toArrow()["cell"].to_numpy()
 
 
 def _place(
     vectors: DataFrame, index: MultiIndex, visits: int, crowded: np.ndarray, bucket_cells: int
 ) -> DataFrame:
-    """Each vector once in every bucket with its ``home`` or with greater ``cells`` that it visits."""
-    shared = per_worker(
-        vectors.sparkSession, lambda own, *books: (own, MultiIndex(*books)), crowded, *index.codebooks
-    )
+    """Each vector once in every bucket that has its ``home`` or greater ``cells`` it visits."""
+    shared = per_worker(vectors.sparkSession, tuple, (crowded, index.codebooks))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        on_their_own, grid = shared()
+        on_their_own, codebooks = shared()
+        grid = MultiIndex(*codebooks)
         for batch in small_batches(batches):
             nearest = grid.nearest_cells(unit_rows(batch["vector"], grid.width), visits)
             rows, steps = np.nonzero(nearest >= nearest[:, :1])

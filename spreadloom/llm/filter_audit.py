@@ -89,8 +89,8 @@ def cleaning_verdicts(
     judged = spool(judged, "verdicts")
 
     first_id = F.col("first_id")
-    copies = judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    judged = lookup(judged, copies.where("n > 1").drop("n"), ["digest"], "number", "left")
+    texts = judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    judged = lookup(judged, texts.where("n > 1").drop("n"), ["digest"], "number", "left")
     is_copy = first_id.isNotNull() & ~first_id.eqNullSafe(F.col("doc_id"))
     judged = judged.withColumn("E", is_copy).drop("digest", "first_id")
 

@@ -46,7 +46,7 @@ class Spellings:
             self.used_groups |= (counts > 0) << group
 
     def halves(self, shorter_by: int = 0) -> np.ndarray:
-        """Two rows of hashes: of both ends of each word, half as long as a word that much shorter."""
+        """Hashes of the head and the tail of each word, half as long as one that much shorter."""
         width, hashes = (self.lengths - shorter_by) // 2, scramble(self.letters + GOLDEN)
         ends = self.starts, self.starts + self.lengths - np.maximum(width, 1)
         return np.array([sequence_hashes(hashes, starts, width) for starts in ends])
@@ -150,14 +150,15 @@ class _Shelf:
         self._offsets = offsets_of(np.bincount(groups))
 
     def matches(self, keys: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The places of keys beside the words that have them, a bounded number of letters a time."""
+        """The places of keys beside the words that have them, in batches of bounded letters."""
         groups = self._index.get_indexer(keys)
         found = np.flatnonzero(groups >= 0)
         starts = self._offsets[groups[found]]
         sizes = self._offsets[groups[found] + 1] - starts
         cuts = np.flatnonzero(run_starts(np.cumsum(sizes * lengths[found]) // _BATCH_LETTERS))
         for some in np.split(np.arange(len(found)), cuts)[1:]:
-            yield np.repeat(found[some], sizes[some]), self._words[ranges(starts[some], sizes[some])]
+            words = self._words[ranges(starts[some], sizes[some])]
+            yield np.repeat(found[some], sizes[some]), words
 
 
 def _one_edit_apart(

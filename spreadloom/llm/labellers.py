@@ -91,7 +91,7 @@ class TextProfile:
     def measures(self) -> dict[str, np.ndarray]:
         """Shares between zero and one, all of which are low in ordinary prose of any length.
 
-        One capital, stop or doubled word is normal even in a few words, so the first is not counted.
+        One capital, stop or doubled word is normal even in a few words, so the first is left out.
         """
         words = self.words
         is_letter, is_symbol = self._bytes_among(_LETTERS), self._bytes_among(SYMBOLS)

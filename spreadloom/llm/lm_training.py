@@ -57,8 +57,9 @@ def train(model: Gru, documents: DataFrame, n_tokens: int, truncation: int, epoc
     turn_of_shard = F.floor(F.sqrt(F.col("shard") / schedule.n_shards) * schedule.n_turns)
     shards.withColumn("turn", turn_of_shard).write.parquet(folder, partitionBy="turn")
 
-    turns = sorted(int(path.rsplit("=", 1)[1]) for path in matching_paths(spark, f"{folder}/turn=*"))
-    for turn, rate in zip(turns * epochs, np.linspace(_FIRST_RATE, _LAST_RATE, len(turns) * epochs)):
+    folders = matching_paths(spark, f"{folder}/turn=*")
+    turns = sorted(int(path.rsplit("=", 1)[1]) for path in folders) * epochs
+    for turn, rate in zip(turns, np.linspace(_FIRST_RATE, _LAST_RATE, len(turns))):
         due = spark.read.schema(_SHARDS).parquet(f"{folder}/turn={turn}")
         copies = _trained_copies(model, due, float(rate), truncation)
         model = Gru(model.layout, average(copies, schedule.most_shards(turn)))
@@ -76,7 +77,8 @@ def average(copies: DataFrame, count: int) -> np.ndarray:
 
 def _as_one_stream(rows: pa.Table) -> pa.Table:
     ordered = rows.sort_by([("draw", "ascending"), ("symbols", "ascending")])
-    return pa.table({"shard": rows["shard"][:1], "symbols": [b"".join(ordered["symbols"].to_pylist())]})
+    stream = b"".join(ordered["symbols"].to_pylist())
+    return pa.table({"shard": rows["shard"][:1], "symbols": [stream]})
 
 
 def _trained_copies(model: Gru, shards: DataFrame, rate: float, truncation: int) -> DataFrame:

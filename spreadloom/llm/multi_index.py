@@ -107,7 +107,7 @@ class MultiIndex:
         homes, count = self.nearest_cells(neighbours, 1), 1
         while True:
             count = min(4 * count, self.n_cells)
-            found = np.cumsum((self.nearest_cells(probes, count) == homes).sum(axis=0)) / len(probes)
+            found = (self.nearest_cells(probes, count) == homes).sum(axis=0).cumsum() / len(probes)
             is_enough = (lower_bound(found, len(probes)) >= recall) | (found == 1)
             if is_enough.any():
                 return int(is_enough.argmax()) + 1

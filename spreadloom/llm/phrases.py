@@ -58,7 +58,8 @@ class Phrases:
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch(_marks(batch["fingerprint"].to_numpy(), n_blocks), ["n", "bits"])
+                places, bits = _marks(batch["fingerprint"].to_numpy(), n_blocks)
+                yield pa.record_batch({"n": places, "bits": bits})
 
         marks = self.rows.select("fingerprint").mapInArrow(mark, "n long, bits long")
         merged = marks.groupBy("n").agg(F.bit_or("bits").alias("bits")).toArrow()

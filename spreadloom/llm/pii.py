@@ -38,8 +38,9 @@ def find_personal_data(
     until it discovers nothing new, and a known identifier is then marked wherever it occurs.
 
     Returns ``doc_id`` and ``spans``, each with its ``kind``, ``start`` and exclusive ``end`` in
-    code points, its ``confidence``, and ``by_rule`` if its shape tells it. They are ordered by kind
-    (email, ip, card, phone, others) and start. Discovered spans never overlap those of the rules.
+    code points, its ``confidence``, ``by_rule`` if its shape tells it, and ``is_seed`` unless only
+    a pattern led to it. They are ordered by kind (email, ip, card, phone, others) and start.
+    Discovered spans never overlap those of the rules.
 
     A null or empty text has no spans. Repeated rows each get their spans, but add no evidence. Of
     two equally likely kinds the later in the alphabet wins. Ids play no part, other columns are
@@ -99,7 +100,8 @@ def _span(kind: Column, start: Column, end: Column, confidence: Column, by_rule:
     listed = F.array_position(F.lit(list(KINDS)), kind)
     place = F.when(listed > 0, listed).otherwise(len(KINDS) + 1)
     fields = {"place": place, "kind": kind, "start": start, "end": end, "confidence": confidence}
-    return F.struct(*[v.alias(k) for k, v in fields.items()], F.lit(by_rule).alias("by_rule"))
+    fields |= {"by_rule": F.lit(by_rule), "is_seed": confidence == 1}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _bootstrap(
@@ -132,4 +134,4 @@ def _score_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
 
 def _most_confident(claims: DataFrame) -> DataFrame:
     best = F.max(F.struct("confidence", "kind")).alias("best")
-    return materialize(claims.groupBy("instance").agg(best).select("instance", "best.*"))
+    return spool(claims.groupBy("instance").agg(best).select("instance", "best.*"), "instances")

@@ -194,7 +194,7 @@ def _train_scorer(labels: LabelModel, sample: pa.Table, max_passes: int) -> Qual
 
 
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Invert a positive definite map by conjugate gradients, until a quarter of the target is left."""
+    """Invert a positive definite map by conjugate gradients, to a quarter of the residual."""
     solution, residual, direction = np.zeros_like(target), target, target
     while (left := residual @ residual) > target @ target / 16:
         image = times(direction)

@@ -1,4 +1,4 @@
-"""How many true links a similarity search found, measured by brute force on more and more probes."""
+"""How many true links a similarity search found, measured by brute force on ever more probes."""
 
 from __future__ import annotations
 
@@ -41,7 +41,8 @@ class RecallProbes:
     def measure(self, links: DataFrame, target: float) -> Recall:
         """Add probes until the target is proven or missed, or until there are no more."""
         nodes = links.sparkSession.createDataFrame(self._sample.select(["node"]))
-        found = dict(links.join(F.broadcast(nodes), "node").groupBy("node").sum("n_links").collect())
+        probed = links.join(F.broadcast(nodes), "node")
+        found = dict(probed.groupBy("node").sum("n_links").collect())
         while True:
             recall = self._compare(found)
             if recall.proves(target) or recall.misses(target) or self.used == len(self._sample):
@@ -57,7 +58,8 @@ class RecallProbes:
         """
         if not self._expected:
             return Recall()
-        got, due = np.array([(found.get(node, 0), n) for node, n in sorted(self._expected.items())]).T
+        nodes = sorted(self._expected)
+        got, due = np.array([(found.get(node, 0), self._expected[node]) for node in nodes]).T
         share = float(min((got / due).mean(), got.sum() / due.sum(), 1))
         return Recall(int(due.sum()), share, float(lower_bound(share, len(due))))
 

@@ -31,11 +31,12 @@ _MOST_SECTIONS = 1 << 14
 # A section's own words take this part of its room, and its visitors the rest.
 _RESIDENT_SHARE = 1 / 8
 _RESIDENT, _VISITOR = 0, 1
+_VISITS = "word string, n long, section long, kind long"
 _TOTALS = "word string, n long, n_near long, best string, best_n long"
 
 
 def count_words(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """Each ``word`` of at least ``min_length`` code points that occurs ``n`` >= ``min_count`` times.
+    """Each ``word`` of ``min_length`` code points or more if its ``n`` reaches ``min_count``.
 
     Words are the runs of A-Z, a-z and U+00C0 to U+00FF in the whole texts, with A-Z lower-cased. A
     null text has none, and repeated rows count each time. Ids and other columns play no part.
@@ -75,8 +76,8 @@ def group_variants(
     has_form = best_n >= n * ratio
     form, form_n = F.when(has_form, F.col("best")), F.when(has_form, best_n)
     formed = materialize(near.select(word, form.alias("form"), n, "n_near", form_n.alias("form_n")))
-    rooted = formed.join(_roots(formed), "word", "left").withColumn("root", F.coalesce("root", word))
-    return rooted.select(word, "form", "root", n, "n_near", "form_n")
+    rooted, root = formed.join(_roots(formed), "word", "left"), F.coalesce("root", word)
+    return rooted.select(word, "form", root.alias("root"), n, "n_near", "form_n")
 
 
 def _cuts(words: DataFrame, section_letters: int) -> np.ndarray:
@@ -114,7 +115,7 @@ def _visits(words: DataFrame, cuts: np.ndarray) -> DataFrame:
             kinds = np.where(is_home, _RESIDENT, _VISITOR)
             yield batch.take(rows).append_column("section", sections).append_column("kind", kinds)
 
-    visits = spool(words.mapInArrow(route, "word string, n long, section long, kind long"), "visits")
+    visits = spool(words.mapInArrow(route, _VISITS), "visits")
     return visits.withColumns({"node": F.hash("word"), "load": F.length("word")})
 
 
@@ -142,7 +143,7 @@ def _roots(formed: DataFrame) -> DataFrame:
     pointers = formed.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         onward = pointers.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        jumped = materialize(lookup(pointers, onward, ["root"], "word", "left"))
+        jumped = spool(lookup(pointers, onward, ["root"], "word", "left"), "roots")
         if jumped.where("further IS NOT NULL").isEmpty():
             return pointers
         pointers = jumped.select("word", F.coalesce("further", "root").alias("root"))

@@ -131,7 +131,7 @@ orders AS (
     FROM (SELECT unnest({list(map("".join, permutations("ABCDE")))}) AS filter_order)),
 fates AS (
     SELECT *, filter_order[step] AS letter, coalesce(list_min(
-        [strpos(filter_order, failed[n]) FOR n IN generate_series(1, length(failed))]), 6) AS ends_at
+        [strpos(filter_order, failed[n]) FOR n IN range(1, length(failed) + 1)]), 6) AS ends_at
     FROM judged, orders)
 SELECT part, filter_order, step, count(*) FILTER (ends_at > step) AS kept,
     count(*) FILTER (ends_at = step) AS removed,

@@ -58,7 +58,8 @@ def with_draw(rows: DataFrame) -> DataFrame:
     keyed = rows.withColumns({"id": F.struct("doc_id"), "origin": F.spark_partition_id()})
     crowded = keyed.groupBy("id").count().where(F.col("count") > _CROWDED_ROWS)
     draw = F.xxhash64("doc_id", F.when(F.col("count").isNotNull(), F.col("origin")))
-    return lookup(keyed, crowded, ["id"], "origin", "left").select(*rows.columns, draw.alias("draw"))
+    counted = lookup(keyed, crowded, ["id"], "origin", "left")
+    return counted.select(*rows.columns, draw.alias("draw"))
 
 
 def chunks(

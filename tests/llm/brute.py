@@ -274,3 +274,23 @@ def mix_targets(sizes, cycle=(5, 2, 1), budget=1.5, most=2):
         for source in full:
             targets[source] = most * sizes[source]
             del weights[source]
+
+
+def bootstrapped(mentions, min_confidence=0.7, min_support=3):
+    """The confidence and kind of every value that seeds or trusted patterns make known."""
+    known, members, size = {m.value: (1.0, m.kind) for m in mentions if m.kind}, {}, 0
+    for mention in mentions:
+        for pattern in mention.patterns:
+            members.setdefault(pattern, set()).add(mention.value)
+    while len(known) > size:
+        size, earlier = len(known), dict(known)
+        for values in members.values():
+            by_kind = {}
+            for confidence, kind in (earlier[value] for value in values if value in earlier):
+                by_kind.setdefault(kind, []).append(confidence)
+            claims = [(sum(each), kind, len(each)) for kind, each in by_kind.items()]
+            evidence, kind, support = max(claims, default=(0, None, 0))
+            claim = (evidence / (len(values) + 1), kind)
+            if claim[0] >= min_confidence and support >= min_support:
+                known |= {value: max(known.get(value, claim), claim) for value in values}
+    return known

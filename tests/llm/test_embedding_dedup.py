@@ -71,7 +71,8 @@ def test_rare_pairs_at_the_threshold_are_found_in_vectors_of_low_rank(spark):
 def test_a_cosine_at_the_threshold_links_and_no_link_means_no_measured_recall(spark):
     vectors = table(spark, [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0)], EMBEDDINGS)
     at, above = (near_duplicate_vectors(vectors, each).first() for each in (0.6, 0.6 + 1e-12))
-    assert (at.n_links, at.measured_recall, at.recall_links) == (1, 1, 2) and at.recall_at_least < 0.5
+    assert (at.n_links, at.measured_recall, at.recall_links) == (1, 1, 2)
+    assert at.recall_at_least < 0.5
     assert (above.n_links, *above[4:]) == (0, None, None, 0)
 
 

@@ -1,7 +1,9 @@
 """All addresses, numbers and codes here are made up for the tests."""
 
+import random
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,6 +54,21 @@ def test_confidence_spreads_over_several_hops_but_not_by_weak_patterns(spark, wi
     assert found == {(90 + n, "phone", value) for n, value in enumerate(values)}
 
 
+def test_the_bootstrap_matches_brute_force_and_tells_seeds_from_discoveries(spark):
+    chance, texts = random.Random(0), []
+    for cue in range(12):
+        seed = ["+1 202 555 01{:02d}", "u{}@example.org"][cue % 2]
+        shapes = chance.choices([seed, "code{:02d}x"], [14 - cue, 1 + cue // 2], k=20)
+        texts += [f"{'abcdefghijkl'[cue]} {shape.format(chance.randrange(40))}" for shape in shapes]
+    expected = brute.bootstrapped([each for text in texts for each in find_mentions(text)])
+    result = find_personal_data(table(spark, numbered(texts))).collect()
+    found = {texts[row.doc_id][span.start : span.end]: span for row in result for span in row.spans}
+    assert found.keys() == expected.keys() and any(value.startswith("code") for value in found)
+    for value, span in found.items():
+        assert (pytest.approx(span.confidence, abs=1e-5), span.kind) == expected[value]
+        assert span.is_seed != value.startswith("code")
+
+
 def test_given_seeds_teach_a_new_kind_and_disguised_addresses_are_found(spark):
     texts = [f"Staff badge QX-{n}234" for n in range(7)]
     texts += [*(f"mail to u{n}@example.org" for n in range(6)), "mail to u [at] example [dot] org"]

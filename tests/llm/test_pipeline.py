@@ -1,7 +1,6 @@
 import hashlib
 import zlib
 from itertools import accumulate
-from operator import itemgetter
 
 import pytest
 
@@ -68,7 +67,8 @@ def test_long_tied_and_repeated_rows_are_mixed_and_all_written(spark, folder):
     mixed = materialize(corpus_pipeline.mix_sources(spark, table(spark, ODD), folder))
     rows = [row[:3] for row in mixed.collect()]
     assert set(rows) == set(ODD) and {rows.count(row) / ODD.count(row) for row in ODD} == {1, 2}
-    written = sorted(corpus_pipeline.write_tokens(spark, mixed, folder).collect(), key=itemgetter(1))
+    written = corpus_pipeline.write_tokens(spark, mixed, folder).collect()
+    written.sort(key=lambda row: row.start)
     assert in_order(row[:1] for row in written) == in_order(row[:1] for row in rows)
     assert [row.start for row in written] == [0, *accumulate(row.n_tokens for row in written[:-1])]
 

@@ -30,8 +30,8 @@ CASES = {
 def test_query_agrees_with_its_statement(spark, sample_dir, name):
     statement, finding = CASES[name]
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "labels"):
-            connection.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+        for view in ("documents", "benchmark", "labels"):
+            connection.sql(f"CREATE VIEW {view} AS FROM '{sample_dir}/{view}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
         assert 0 < len(connection.from_arrow(expected).filter(finding)) < len(expected)
     assert_same_table(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
@@ -64,7 +64,8 @@ def test_a_checksum_of_the_id_holds_one_document_in_seven_out(answer):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
     result = in_order(row[:5] for row in answer(queries.language_model_scores))
-    assert result == in_order(row[:5] for row in brute.unigram_scores(pairs(odd_rows()), is_held_out))
+    expected = brute.unigram_scores(pairs(odd_rows()), is_held_out)
+    assert result == in_order(row[:5] for row in expected)
 
 
 def test_token_counts_flag_texts_beyond_one_context(answer):

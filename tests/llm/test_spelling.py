@@ -38,7 +38,8 @@ def test_the_trie_finds_every_near_pair_exactly_once(words):
         if a < b or not is_mutual
     ]
     pairs = combinations(range(len(words)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if brute.is_one_edit_apart(words[a], words[b])]
+    expected = [(a, b) for a, b in pairs if brute.is_one_edit_apart(words[a], words[b])]
+    assert sorted(found) == expected
 
 
 def test_a_search_reaches_only_the_leaves_within_its_budget():

@@ -100,10 +100,11 @@ def test_a_seed_gives_one_random_order_in_which_copies_lie_apart(spark, tokenize
     assert rows_of(read_token_files(spark, f"{tmp_path}/a", [42]), "doc_id") == [(42,), (42,)]
 
 
-def test_frames_and_manifest_share_a_bare_path_on_the_default_file_system(spark, tokenizer, tmp_path):
+def test_a_bare_path_puts_the_frames_beside_the_manifest(spark, tokenizer, tmp_path):
     session = mounted_session(spark, "/store", tmp_path)
     manifest = write_token_files(table(session, numbered(["one"])), tokenizer, "/store/tokens", 1)
-    assert {path.name for path in (tmp_path / "tokens").iterdir()} == {"manifest", manifest.first().name}
+    names = {path.name for path in (tmp_path / "tokens").iterdir()}
+    assert names == {"manifest", manifest.first().name}
     assert rows_of(read_token_files(session, "/store/tokens"), "n_tokens") == [(2,)]
 
 
