@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.panel import stack_rows
 from spreadloom.operators.joins import lookup
-from spreadloom.shared import materialize
+from spreadloom.shared import materialize, spool
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Each edge leads from a ``node`` to a lesser ``parent``. The least node of a component has no row
     in the result. The number of steps grows with the logarithm of the longest chain.
     """
-    edges = materialize(edges.select("node", "parent").distinct())
+    edges = spool(edges.select("node", "parent").distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = spool(_small_star(materialize(_large_star(edges))), "edges")
     return edges
 
 

@@ -53,7 +53,11 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column."""
+    """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column.
+
+    Loops with joins must use this. A checkpoint inherits the size estimate of its plan, whose
+    digits multiply with every pass, until Spark takes longer to work it out than to run the job.
+    """
     folder = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from spreadloom.operators.components import component_roots
 from spreadloom.operators.joins import BROADCAST_SETTING, lookup, salted_lookup
 from spreadloom.plans.listing import all_queries
 from spreadloom.shared import materialize_and_release
@@ -144,3 +145,9 @@ def test_a_released_shuffle_is_gone_while_its_result_stays(spark):
     shuffled = spark.range(50, numPartitions=1).mapInArrow(visit, "id long").repartition(3, "id")
     assert materialize_and_release(shuffled).count() == 50 and visits.value == 1
     assert len(shuffled.collect()) == 50 and visits.value > 1
+
+
+def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark):
+    roots = component_roots(spark.range(1, 9).selectExpr("id AS node", "id - 1 AS parent"))
+    assert sorted(roots.collect()) == [(node, 0) for node in range(1, 9)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
