@@ -96,8 +96,10 @@ def assemble(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> Dat
             raise MissingDataError("no panel has a usable raw file; fetch the sources first")
         return saved_panel(workspace).overwrite(complete_panel(catalogs.align_entries(entries)))
 
-    problems = catalogs.panel_problems(entries)
-    return side_by_side(workspace.spark, save, lambda: saved_problems(workspace).overwrite(problems))[0]
+    def explain() -> None:
+        saved_problems(workspace).overwrite(catalogs.panel_problems(entries))
+
+    return side_by_side(workspace.spark, save, explain)[0]
 
 
 def build(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -195,7 +195,7 @@ def periods_in_bps(slips: DataFrame) -> DataFrame:
 
 
 def covered_history(observations: DataFrame) -> DataFrame:
-    """Each date as the newest snapshot that reaches back to it has it; if that lacks it, it is gone.
+    """Each date as the newest snapshot that reaches back to it has it, or lacks it.
 
     That snapshot is the newest to hold any date up to this one, so a running maximum over the last
     sightings finds it without a join. ``is_restored`` marks dates that the newest snapshot lost.
@@ -216,7 +216,7 @@ def covered_history(observations: DataFrame) -> DataFrame:
 
 
 def repaired_history(observations: DataFrame) -> DataFrame:
-    """Each series' longest history, all in percent: lost early dates restored, unit slips undone."""
+    """Each series' longest history, with lost early dates restored and unit slips undone."""
     rows, fetched, value = covered_history(observations), F.col("snapshot_date"), F.col("value")
     periods = periods_in_bps(unit_slips(observations))
     periods = sized_for_join(periods.withColumnsRenamed({key: f"of_{key}" for key in SERIES_KEYS}))

@@ -83,12 +83,14 @@ def repair_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 REPAIR_HISTORY_SQL = f"""{sql.OBSERVED},
 slips AS MATERIALIZED ({UNIT_SLIPS_SQL}),
-reaches AS (SELECT panel_id, series, snapshot_date, min(obs_date) AS first FROM snapshots GROUP BY ALL),
+reaches AS (
+    SELECT panel_id, series, snapshot_date, min(obs_date) AS first FROM snapshots GROUP BY ALL),
 judged AS (
     SELECT *, min(first) OVER (PARTITION BY panel_id, series ORDER BY snapshot_date
             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS covered_from,
         (SELECT coalesce(
-            arg_max(direction, s.snapshot_date) FILTER (s.snapshot_date <= r.snapshot_date) = 'to_bps',
+            arg_max(direction, s.snapshot_date)
+                FILTER (s.snapshot_date <= r.snapshot_date) = 'to_bps',
             arg_min(direction, s.snapshot_date) = 'to_percent')
         FROM slips s WHERE s.panel_id = r.panel_id AND s.series = r.series) IS true AS is_rescaled
     FROM reaches r)

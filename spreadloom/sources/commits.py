@@ -68,7 +68,7 @@ class CommitLog:
         n_bytes = folder_bytes(self.spark, f"{self.path}/{commit.name}")
         version = Version(commit.number, [*kept, commit._replace(n_bytes=n_bytes)], schema)
         commits = [each._asdict() for each in version.commits]
-        text = json.dumps({"number": commit.number, "commits": commits, "schema": schema.jsonValue()})
+        text = json.dumps(dict(number=commit.number, commits=commits, schema=schema.jsonValue()))
         write_note(self.spark, self._location(f"{commit.number:08d}"), text)
         if commit.number % _CHECKPOINT_EVERY == 0:
             write_note(self.spark, self._location("checkpoint"), text)

@@ -70,8 +70,9 @@ class IndexedTable(SavedTable):
             n_bytes += size
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        chosen = hinted_by_size(entries.select(self.key, F.col("version").alias("_commit")), n_bytes)
-        return self._scan(schema, paths).join(chosen, chosen.columns, "left_semi").select(schema.names)
+        chosen = entries.select(self.key, F.col("version").alias("_commit"))
+        rows, chosen = self._scan(schema, paths), hinted_by_size(chosen, n_bytes)
+        return rows.join(chosen, chosen.columns, "left_semi").select(schema.names)
 
     def describe(self, columns: Sequence[str] = ()) -> dict:
         """What another program needs to read some columns, or all, of the table as of now."""
@@ -104,13 +105,15 @@ class IndexedTable(SavedTable):
         folder = self._folder(commit)
         writer = self._in_slots(rows).write.options(**_OPTIONS[self.file_format])
         writer.save(f"{folder}/rows", self.file_format, partitionBy="slot")
-        written = self._load(rows.schema, [f"{folder}/rows"]).select(self.key, "_metadata.file_path")
+        path = F.col("_metadata.file_path").alias("path")
+        counts = self._load(rows.schema, [f"{folder}/rows"]).groupBy(self.key, path).count()
+        file, n_rows = F.substring_index("path", "/", -4), F.col("count")
+        entries = counts.select(self.key, file.alias("file"), n_rows.alias("n_rows"))
         if cleared is not None:
-            written = written.unionByName(cleared.select(self.key), allowMissingColumns=True)
-        counts = written.groupBy(self.key, "file_path").agg(F.count("file_path").alias("n_rows"))
-        file = F.substring_index("file_path", "/", -4).alias("file")
-        entries = counts.select(self.key, file, "n_rows", F.lit(commit.number).alias("version"))
-        entries.write.parquet(f"{folder}/manifest")
+            named = counts.unionByName(cleared.select(self.key), allowMissingColumns=True)
+            totals = F.max(file).alias("file"), F.zeroifnull(F.sum(n_rows)).alias("n_rows")
+            entries = named.groupBy(self.key).agg(*totals)
+        entries.withColumn("version", F.lit(commit.number)).write.parquet(f"{folder}/manifest")
 
     def _in_slots(self, rows: DataFrame) -> DataFrame:
         """Sort each task's rows, and give the keys that share a file the same ``slot``."""
@@ -141,7 +144,7 @@ class IndexedTable(SavedTable):
         return entries.withColumnRenamed("version", "_commit")
 
     def _scan(self, schema: StructType, paths: Mapping[int, list[str]]) -> DataFrame:
-        parts = [self._load(schema, some).withColumn("_commit", F.lit(n)) for n, some in paths.items()]
+        parts = [self._load(schema, paths[n]).withColumn("_commit", F.lit(n)) for n in paths]
         return reduce(DataFrame.union, parts)
 
     def _load(self, schema: StructType, paths: list[str]) -> DataFrame:

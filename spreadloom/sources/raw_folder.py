@@ -98,7 +98,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
             file_system.move(draft, path)
             with file_system.open_input_file(path) as stream:
                 found = stream.read()
-            return [(source_id, file_name, "written", len(found), hashlib.sha256(found).hexdigest())]
+            digest = hashlib.sha256(found).hexdigest()
+            return [(source_id, file_name, "written", len(found), digest)]
 
         written = spool(for_each_name(accepted, write, _WRITTEN), "raw-export")
     refused = files.where(~is_safe).select(*FILE_KEYS, F.lit("refused").alias("status"))

@@ -83,7 +83,7 @@ class SavedTable:
         return self.read() if self.exists() else None
 
     def changes_since(self, version: int) -> Changes | None:
-        """At least what was replaced after a version; None if anything else, or nothing, was done."""
+        """All that was replaced after a version; None if anything else, or nothing, was done."""
         now = self._saved()
         later = now._replace(commits=[each for each in now.commits if each.number > version])
         if {commit.kind for commit in later.commits} != {REPLACE}:
@@ -102,7 +102,8 @@ class SavedTable:
             self._commit(now._replace(commits=()), FULL, fold(self._merge(now)))
             return
         cleared = self._keys(recent).select(self.keys).distinct() if kind == REPLACE else None
-        self._commit(now._replace(commits=now.commits[:first]), kind, fold(self._merge(recent)), cleared)
+        older = now._replace(commits=now.commits[:first])
+        self._commit(older, kind, fold(self._merge(recent)), cleared)
 
     def _saved(self, number: int | None = None) -> Version:
         version = self.log.current() if number is None else self.log.version(number)

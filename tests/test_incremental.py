@@ -5,8 +5,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv, parquet
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -40,24 +40,18 @@ def outside_view(workspace):
     pointer = json.loads(Path(workspace.folder, "current.json").read_text())
     export = pointer["exports"]["summary_csv"]
     manifests = duckdb.read_parquet([f"{folder}/*.parquet" for folder in export["manifests"]])
-    newest = manifests.aggregate("panel_id, first(file ORDER BY version DESC, file) AS file")
-    rows = [
-        row
-        for panel_id, file in newest.filter("file IS NOT NULL").fetchall()
-        for row in duckdb.read_csv(f"{export['folder']}/{file}").select("panel_id, Current").fetchall()
-        if row[0] == panel_id
-    ]
+    newest, rows = manifests.aggregate("panel_id, arg_max_null(file, version) AS file"), []
+    for panel_id, file in newest.filter("file IS NOT NULL").fetchall():
+        own = duckdb.read_csv(f"{export['folder']}/{file}").filter(f"panel_id = {panel_id}")
+        rows += own.select("panel_id, Current").fetchall()
     return pointer["edition"], sorted(rows)
 
 
 def rows_on_disk(workspace, name):
     """The rows in all files that were ever written for a table, its manifests aside."""
     files = Path(workspace.path(name)).glob("**/part-*")
-    return sum(
-        pq.read_metadata(file).num_rows if file.suffix != ".csv" else file.read_text().count("\n") - 1
-        for file in files
-        if file.parent.name != "manifest"
-    )
+    readers = {".csv": csv.read_csv, ".parquet": parquet.read_metadata}
+    return sum(readers[f.suffix](f).num_rows for f in files if f.parent.name != "manifest")
 
 
 @contextmanager
@@ -158,7 +152,7 @@ def test_a_merge_opens_only_the_files_of_its_own_panels(spark, workspace):
     later = table(spark, "observations", snapshot("IG_OAS", [1, 3], 7, day(9)))
     with settings(spark, {FILE_BYTES_SETTING: "500"}):
         panels.save_filled(workspace, table(spark, "observations", earlier))
-    with other_files_unreadable(later, panels.filled_table(workspace), workspace.indexed("sightings")):
+    with other_files_unreadable(later, *map(workspace.indexed, ["filled", "sightings"])):
         changes = panels.merge_snapshots(workspace, later, day(5))
         assert rows_of(changes, "panel_id", "obs_date", "ig_oas") == [(7, day(2), 3)]
     assert len(data_files(changes)) == 2 and rows_on_disk(workspace, "filled") == 42

@@ -72,7 +72,7 @@ def test_the_slower_of_two_writers_fails_and_changes_nothing(workspace, pairs):
     assert rows_of(slow.read()) == [(1, "fast")]
 
 
-def test_merging_small_commits_spares_the_large_one_and_keeps_removals(workspace, pairs, monkeypatch):
+def test_a_merge_spares_the_large_commit_and_keeps_removals(workspace, pairs, monkeypatch):
     monkeypatch.setattr("spreadloom.sources.saved.COMPACT_AFTER", 2)
     saved = workspace.table("t", ["key"])
     saved.overwrite(pairs(*[(n, str(n)) for n in range(20_000)]))

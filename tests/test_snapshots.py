@@ -106,7 +106,7 @@ def test_a_folder_gives_back_every_file_even_an_empty_one(spark, odd_dir, tmp_pa
 def test_unsafe_names_are_refused_and_all_others_are_kept_as_they_are(spark, tmp_path):
     unsafe = ["", ".", "..", "../../escaped.csv", "a\\b", "c:", "line\n", "\x7f", "é" * 128]
     safe = ["a%2Fb", " é #?*[x] ", ".hidden", "_x.crc", "x" * 255]
-    files = [file for name in unsafe + safe for file in [(name, "f", "\ufeffx\r\n"), ("A", name, "")]]
+    files = [file for n in unsafe + safe for file in [(n, "f", "\ufeffx\r\n"), ("A", n, "")]]
     root = str(tmp_path / "raw 100%")
     result = raw_folder.write_files(raw_files(spark, *files), root)
     assert [path.name for path in tmp_path.iterdir()] == ["raw 100%"]
@@ -142,7 +142,7 @@ def test_hadoop_schemes_are_mapped_for_tasks_or_refused():
 
 def test_tasks_refuse_a_folder_that_is_not_the_one_spark_sees(spark, tmp_path, monkeypatch):
     mapped = task_folders.arrow_uri
-    monkeypatch.setattr(task_folders, "arrow_uri", lambda uri: mapped(uri).replace("/ours", "/theirs"))
+    monkeypatch.setattr(task_folders, "arrow_uri", lambda uri: f"{mapped(uri)}-elsewhere")
     with pytest.raises(PythonException, match="all executors share"):
         raw_folder.write_files(raw_files(spark, ("A", "latest.csv", "x")), str(tmp_path / "ours"))
     assert [path.name for path in tmp_path.rglob("*")] == ["ours"]
