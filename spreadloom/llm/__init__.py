@@ -2,7 +2,7 @@
 
 They take documents as a DataFrame with an integer ``doc_id`` and a ``text``, and share these rules:
 
-- Every input row gets one output row, so a repeated row is answered as often as it occurs.
+- Every input row counts, so a report by document answers a repeated row as often as it occurs.
 - A null text is an empty one, and texts of any length are processed whole.
 - A null ``doc_id`` is carried along, and sorts after all other ids.
 - An empty table gives an empty result with the usual columns.
