@@ -95,10 +95,11 @@ def _sift(rows: DataFrame, phrases: Phrases) -> DataFrame:
         passed = np.hstack([each[:, passes(blocks(), each[1])] for each in windows])
         starts, fingerprints = passed[:, np.argsort(passed[0])]
         offsets = np.searchsorted(starts, words.offsets)
+        suspects = pa.array(np.arange(len(chunk)), mask=np.diff(offsets) == 0)
         return {
             "n_words": words.counts,
             "fingerprints": pa.ListArray.from_arrays(offsets.astype(np.int32), fingerprints),
-            "text": pc.if_else(np.diff(offsets) > 0, chunk["text"], None),
+            "text": chunk["text"].take(suspects),
         }
 
     sifted = map_texts(rows, sift, "n_words long, fingerprints array<long>, text binary")

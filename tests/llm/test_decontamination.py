@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from spreadloom.llm import phrases
 from spreadloom.llm.decontamination import drop_contaminated, find_contamination
 from spreadloom.llm.fm_index import FmIndex, suffix_array
+from tests.helpers import rows_of
 from tests.llm import brute
 from tests.llm.corpora import in_order, numbered, odd_rows, pairs, prose, table
 
@@ -81,6 +82,14 @@ def test_spans_merge_within_a_document_but_never_across_two(spark, either_size):
     assert result == [([(1, 5), (6, 9)], "É: ! keep "), ([(0, 3)], "; a b"), ([], None)]
 
 
+def test_a_partition_of_several_shards_is_searched_whole(spark, either_size):
+    filler = "unrelated-words-of-some-length " * 20_000
+    texts = [filler + ("Two words" if n % 3 == 0 else "") for n in range(10)]
+    docs, items = table(spark, numbered(texts)).coalesce(1), table(spark, ITEMS, BENCHMARK)
+    hits = rows_of(find_contamination(docs, items), "doc_id", "n_hit")
+    assert hits == [(n, 0 if n % 3 else 2) for n in range(10)]
+
+
 def test_only_contaminated_rows_are_dropped(spark, odd_docs, either_size):
     kept = drop_contaminated(odd_docs, table(spark, ITEMS, BENCHMARK))
     hits = brute.contamination(pairs(odd_rows()), ITEMS)
