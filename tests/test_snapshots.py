@@ -93,14 +93,17 @@ def test_huge_and_badly_quoted_lines_do_not_fail(spark):
 def test_a_folder_gives_back_every_file_even_an_empty_one(spark, odd_dir, tmp_path):
     files = read_input(spark, odd_dir, "snapshot_files")
     root = str(tmp_path / "raw")
-    raw_folder.write_files(files, root)
+    outcomes = raw_folder.write_files(files, root)
+    has_folder = "source_id NOT IN ('', '.', '..') AND NOT contains(source_id, '/')"
+    assert outcomes.where(f"(status = 'written') != ({has_folder})").isEmpty()
+    files = files.where(has_folder)
     listing = raw_folder.list_files(raw_folder.list_sources(spark, root), root)
     columns = ["source_id", "file_name", "content"]
     assert rows_of(raw_folder.read_files(listing, root), *columns) == rows_of(files, *columns)
     only_chosen = raw_folder.read_files(snapshots.choose_files(listing), root)
     assert rows_of(only_chosen, *columns) == rows_of(snapshots.choose_files(files), *columns)
     from_folder = read_series_csv(spark, odd_dir, raw_root=root)
-    assert rows_of(from_folder) == rows_of(read_series_csv(spark, odd_dir))
+    assert rows_of(from_folder) == rows_of(read_series_csv(spark, odd_dir).where(has_folder))
 
 
 def test_unsafe_names_are_refused_and_all_others_are_kept_as_they_are(spark, tmp_path):
