@@ -4,11 +4,7 @@ A sketch small enough to broadcast fills up on a large corpus and then calls eve
 This one is cut into slices by hash, and no process ever holds more than one. The corpus is dealt
 into blocks. Each block sends its own sketch in sparse form, four bytes and a count per distinct
 fingerprint. Each slice adds those up, and tells every block which of its entries came to more
-than one.
-
-With very many slices, a block has hardly one entry for each, and rows would be mostly overhead.
-Blocks then write to *bands* of slices, and a *relay* merges what a run of blocks has for one band.
-Both steps fan out by only the square root of the slices, and a relay is as big as a block.
+than one. ``bands`` keeps the rows of both shuffles thick, however many slices there are.
 """
 
 from __future__ import annotations
@@ -22,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.arrays import pack, run_starts, scramble, unpack
+from spreadloom.llm.arrays import scramble
+from spreadloom.llm.bands import Bands, Entries, take
 from spreadloom.llm.texts import doc_id, plain_text, row_key, text_bytes
 
 BLOCK_BYTES = 4 << 20
-# Up to here, a block of prose still has about ten entries for each slice.
-DIRECT_SLICES = 1 << 16
+# A block writes at most one row for this much of its text, which is over a hundred words.
+BAND_BYTES = 1 << 10
 
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _ROW_BYTES = 32
@@ -35,9 +32,7 @@ _ROW_BYTES = 32
 _DEPTH = 3
 _COUNTERS_PER_ENTRY = 4
 _SATURATED = np.iinfo(np.uint16).max
-_FOR_SLICE = "block long, slice long, probes binary, counts binary"
-# Here the slice is a band's first, and each entry has its number of steps from there.
-_FOR_BAND = f"{_FOR_SLICE}, steps binary"
+_COUNTED = {"probes": np.uint32, "counts": np.uint16}
 
 
 class Blocks:
@@ -51,6 +46,7 @@ class Blocks:
         total = docs.agg(F.sum(F.octet_length(plain_text()) + _ROW_BYTES)).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(total / block_bytes), min(cores, total // _SMALLEST_BLOCK_BYTES))
+        self.bands = Bands(self.count, block_bytes // BAND_BYTES)
         rows = docs.select(doc_id(), row_key()["text_hash"].alias("text_hash"), text_bytes())
         draw = F.xxhash64("doc_id", "text_hash", F.spark_partition_id())
         dealt = rows.withColumn("block", F.pmod(draw, F.lit(self.count))).repartition("block")
@@ -70,131 +66,53 @@ class Blocks:
 class CountMin:
     """The layout of a sketch of 64-bit fingerprints; with a slice per block, the two are as big."""
 
-    def __init__(self, slices: int) -> None:
-        self.slices = slices
-        self.band_slices = math.isqrt(slices) + 1
+    def __init__(self, bands: Bands) -> None:
+        self.bands = bands
 
     def replies(
         self, blocks: Blocks, fingerprints_of: Callable[[pa.Table], np.ndarray]
     ) -> DataFrame:
         """Sketch the fingerprints of all blocks, giving the rows that ``estimates`` reads."""
 
-        def sketch(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def sketch(block: pa.Table) -> pa.Table:
             addresses = self._addresses(fingerprints_of(block))
             addresses, counts = np.unique(addresses, return_counts=True)
-            return np.broadcast_to(block["block"][0].as_py(), len(counts)), addresses, counts
-
-        if self.slices <= DIRECT_SLICES:
-            return _merged(blocks.map(lambda block: _slice_rows(*sketch(block)), _FOR_SLICE))
+            entries = {
+                "block": np.full(len(counts), block["block"][0].as_py()),
+                "slice": addresses >> 32,
+                "probes": addresses.astype(np.uint32),
+                "counts": np.minimum(counts, _SATURATED).astype(np.uint16),
+            }
+            return self.bands.rows(entries)
 
-        span = self.band_slices
-        sent = blocks.map(lambda block: _band_rows(span, *sketch(block)), _FOR_BAND)
-        # There are no more runs of blocks than a band has slices, so this number is unique.
-        relay = F.col("slice") + F.expr(f"block DIV {span}")
-        relays = sent.withColumn("relay", relay).repartition("relay").groupBy(F.col("relay"))
-        answers = _merged(relays.applyInArrow(lambda rows: _pass_on(rows), _FOR_SLICE))
-        both = relays.cogroup(answers.groupBy(F.col("block")))
-        return both.applyInArrow(lambda rows, answer: _pass_back(span, rows, answer), _FOR_BAND)
+        sent = blocks.map(sketch, self.bands.schema(_COUNTED))
+        return self.bands.answer(sent, _COUNTED, _merge_slice, _COUNTED)
 
     def estimates(self, fingerprints: np.ndarray, replies: pa.Table) -> np.ndarray:
         """How often each of a block's fingerprints occurs at most, saturating at 65,535.
 
         All blocks get the same estimate for a fingerprint, and an estimate of one is exact.
         """
-        return _counts_at(self._addresses(fingerprints), replies)
+        repeated = self.bands.entries(replies, _COUNTED)
+        listed = pd.Index(repeated["slice"] << 32 | repeated["probes"])
+        counts = np.append(repeated["counts"], np.uint16(1))
+        return counts[listed.get_indexer(self._addresses(fingerprints))]
 
     def slice_of(self, fingerprints: np.ndarray) -> np.ndarray:
-        return (fingerprints >> 32) * np.uint64(self.slices) >> 32
+        return ((fingerprints >> 32) * np.uint64(self.bands.slices) >> 32).view(np.int64)
 
     def _addresses(self, fingerprints: np.ndarray) -> np.ndarray:
         """The slice in the upper 32 bits, and below it the probe that picks the counters."""
-        return self.slice_of(fingerprints) << 32 | fingerprints & 0xFFFFFFFF
-
-
-def rows_by_slice(block: pa.Table, slices: np.ndarray) -> tuple[dict, np.ndarray]:
-    """The ``block`` and ``slice`` of one row for each run of sorted slices, and their offsets."""
-    firsts = np.flatnonzero(run_starts(slices))
-    sender = np.full(len(firsts), block["block"][0].as_py())
-    headers = {"block": sender, "slice": slices[firsts].astype(np.int64)}
-    return headers, np.append(firsts, len(slices))
-
-
-def _slice_rows(senders: np.ndarray, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Sorted entries as a row for each sender and slice."""
-    return _rows(senders, addresses >> 32, counts, probes=addresses.astype(np.uint32))
-
-
-def _band_rows(
-    span: int, senders: np.ndarray, addresses: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """Sorted entries as a row for each sender and band of ``span`` slices."""
-    bands, steps = np.divmod(addresses >> 32, span)
-    probes = addresses.astype(np.uint32)
-    return _rows(senders, bands * span, counts, probes=probes, steps=steps.astype(np.uint16))
-
-
-def _rows(
-    senders: np.ndarray, slices: np.ndarray, counts: np.ndarray, **fields: np.ndarray
-) -> pa.Table:
-    firsts = np.flatnonzero(run_starts(senders) | run_starts(slices))
-    offsets = np.append(firsts, len(slices))
-    fields["counts"] = np.minimum(counts, _SATURATED).astype(np.uint16)
-    headers = {"block": senders[firsts], "slice": slices[firsts].astype(np.int64)}
-    return pa.table(headers | {name: pack(values, offsets) for name, values in fields.items()})
-
-
-def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sender, address and count of every entry, from rows for slices or for bands."""
-    probes, offsets = unpack(rows["probes"], np.uint32)
-    senders, slices = (np.repeat(rows[k].to_numpy(), np.diff(offsets)) for k in ("block", "slice"))
-    if "steps" in rows.schema.names:
-        slices += unpack(rows["steps"], np.uint16)[0]
-    return senders, slices.view(np.uint64) << 32 | probes, unpack(rows["counts"], np.uint16)[0]
-
-
-def _counts_at(addresses: np.ndarray, replies: pa.Table) -> np.ndarray:
-    """The count that the replies give for each address; they leave out those of one."""
-    _, listed, counts = _entries(replies)
-    return np.append(counts, np.uint16(1))[pd.Index(listed).get_indexer(addresses)]
-
-
-def _pass_on(rows: pa.Table) -> pa.Table:
-    """Add up what reached a relay, and send it to the slices as if the relay were a block."""
-    _, addresses, counts = _entries(rows)
-    distinct, places = np.unique(addresses, return_inverse=True)
-    senders = np.broadcast_to(rows["relay"][0].as_py(), len(distinct))
-    return _slice_rows(senders, distinct, np.bincount(places, counts))
-
-
-def _pass_back(span: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
-    """Give each block of a relay the estimates of its own repeated entries."""
-    senders, addresses, _ = _entries(rows)
-    estimates = _counts_at(addresses, replies)
-    repeated = np.flatnonzero(estimates > 1)
-    return _band_rows(span, senders[repeated], addresses[repeated], estimates[repeated])
-
-
-def _merged(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("slice").applyInArrow(lambda parts: _merge_slice(parts), _FOR_SLICE)
+        return self.slice_of(fingerprints) << 32 | fingerprints.astype(np.uint32)
 
 
-def _merge_slice(parts: pa.Table) -> pa.Table:
-    """Add up the blocks' sketches of one slice, and return each cut to its repeated entries."""
-    probes, offsets = unpack(parts["probes"], np.uint32)
-    counts = unpack(parts["counts"], np.uint16)[0].astype(np.float64)
-    width = np.uint64(_COUNTERS_PER_ENTRY * len(probes))
-    estimates = np.full(len(probes), _SATURATED, np.float64)
-    hashes = probes.astype(np.uint64)
+def _merge_slice(entries: Entries) -> Entries:
+    """Add up the blocks' sketches of one slice, and return the entries that seem repeated."""
+    hashes, counts = entries["probes"].astype(np.uint64), entries["counts"].astype(np.float64)
+    width = np.uint64(_COUNTERS_PER_ENTRY * len(hashes))
+    estimates = np.full(len(hashes), _SATURATED, np.float64)
     for _ in range(_DEPTH):
         hashes = scramble(hashes)
         cells = ((hashes >> 32) * width >> 32).view(np.int64)
         np.minimum(estimates, np.bincount(cells, counts)[cells], out=estimates)
-    repeated = np.flatnonzero(estimates > 1)
-    offsets = np.searchsorted(repeated, offsets)
-    replies = {
-        "block": parts["block"],
-        "slice": parts["slice"],
-        "probes": pack(probes[repeated], offsets),
-        "counts": pack(estimates[repeated].astype(np.uint16), offsets),
-    }
-    return pa.table(replies).filter(np.diff(offsets) > 0)
+    return take(entries | {"counts": estimates.astype(np.uint16)}, np.flatnonzero(estimates > 1))

@@ -100,7 +100,7 @@ def _components(
 ) -> DataFrame:
     """Every document with its ``root`` and ``component_id``; both are null if it cannot link."""
     blocks = Blocks(docs, block_bytes)
-    sketch = CountMin(blocks.count)
+    sketch = CountMin(blocks.bands)
     frequencies = sketch.replies(blocks, lambda block: _shingle_sets(width, block)[0])
     describe = partial(_describe_sets, sketch, width, threshold)
     described = materialize_and_release(blocks.map_with(frequencies, describe, _SETS))

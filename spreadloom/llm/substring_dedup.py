@@ -15,15 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.arrays import merge_spans, pack_planes, ranges, unpack_planes
-from spreadloom.llm.count_min import BLOCK_BYTES, Blocks, CountMin, rows_by_slice
+from spreadloom.llm.arrays import merge_spans, ranges
+from spreadloom.llm.bands import Bands, Entries
+from spreadloom.llm.count_min import BLOCK_BYTES, Blocks, CountMin
 from spreadloom.llm.words import Words, sequence_hashes
 
 _LAST_ID = np.iinfo(np.int64).max
-_CANDIDATES = (
-    "block long, slice long, checks binary, doc_ids binary, starts binary, places binary, "
-    "settled binary"
-)
+_SETTLED = -1
+_REPEATS = {"places": np.int32}
+_CANDIDATES = {"checks": np.uint64, "doc_ids": np.int64, "starts": np.int64, **_REPEATS}
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text binary"
 
 
@@ -44,13 +44,12 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     blocks = Blocks(docs, block_bytes)
-    sketch = CountMin(blocks.count)
+    bands, sketch = blocks.bands, CountMin(blocks.bands)
     estimates = sketch.replies(blocks, partial(_window_fingerprints, window))
-    candidates = blocks.map_with(estimates, partial(_candidates, sketch, window), _CANDIDATES)
-    repeats = candidates.groupBy("slice").applyInArrow(
-        lambda rows: _repeats(rows), "block long, places binary"
-    )
-    cut = blocks.map_with(repeats, partial(_cut, window), _RESULT)
+    suspect = partial(_candidates, sketch, window)
+    candidates = blocks.map_with(estimates, suspect, bands.schema(_CANDIDATES))
+    repeats = bands.answer(candidates, _CANDIDATES, _repeats, _REPEATS)
+    cut = blocks.map_with(repeats, partial(_cut, bands, window), _RESULT)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
@@ -65,10 +64,10 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 def _candidates(sketch: CountMin, window: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-    """The windows that the sketch takes for repeated, as a row for each slice.
+    """The windows that the sketch takes for repeated, addressed to their slices.
 
-    Repeats within the block are settled here and travel on in a row of their own, so a passage
-    that fills a third of the corpus reaches its slice only once per block.
+    Repeats within the block are settled here, and only their places pass through the slice of the
+    block's own number. A passage that fills a third of the corpus reaches its slice once per block.
     """
     block = _in_order(block)
     words = Words(block["text"])
@@ -77,33 +76,28 @@ def _candidates(sketch: CountMin, window: int, block: pa.Table, replies: pa.Tabl
     suspects = np.flatnonzero(sketch.estimates(fingerprints, replies) > 1)
     places, slices = places[suspects], sketch.slice_of(fingerprints[suspects])
     owners = words.owners()[places]
-    windows = {
-        "checks": sequence_hashes(hashes, places, window, seed=1).view(np.int64),
-        "doc_ids": block["doc_id"].fill_null(_LAST_ID).to_numpy()[owners],
-        "starts": places - words.offsets[owners],
+    checks = sequence_hashes(hashes, places, window, seed=1)
+    doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[owners]
+    starts, number = places - words.offsets[owners], block["block"][0].as_py()
+    is_settled = _has_earlier_twin(checks, doc_ids, starts)
+    entries = {
+        "block": np.full(len(places), number),
+        "slice": np.where(is_settled, number, slices),
+        "checks": np.where(is_settled, 0, checks),
+        "doc_ids": doc_ids,
+        "starts": np.where(is_settled, _SETTLED, starts),
+        "places": places.astype(np.int32),
     }
-    is_settled = _has_earlier_twin(**windows)
-    sent = np.flatnonzero(~is_settled)
-    sent = sent[np.argsort(slices[sent], kind="stable")]
-    headers, offsets = rows_by_slice(block, slices[sent])
-    columns = {**windows, "places": places}
-    rows = pa.table(headers | {k: pack_planes(v[sent], offsets) for k, v in columns.items()})
+    return sketch.bands.rows(entries)
 
-    number = block["block"][:1]
-    settled = pack_planes(places[is_settled], np.array([0, is_settled.sum()]))
-    own_row = pa.table({"block": number, "slice": number, "settled": settled})
-    return pa.concat_tables([rows, own_row], promote_options="default")
 
-
-def _repeats(rows: pa.Table) -> pa.Table:
+def _repeats(entries: Entries) -> Entries:
     """Group one slice's candidates exactly, and tell each block where its repeats begin."""
-    settled = rows.select(["block", "settled"]).drop_null().rename_columns(["block", "places"])
-    rows = rows.filter(rows["settled"].is_null())
-    places, offsets = unpack_planes(rows["places"], np.int64)
-    windows = {k: unpack_planes(rows[k], np.int64)[0] for k in ("checks", "doc_ids", "starts")}
-    later = np.flatnonzero(_has_earlier_twin(**windows))
-    found = [rows["block"], pack_planes(places[later], np.searchsorted(later, offsets))]
-    return pa.concat_tables([settled, pa.table(found, schema=settled.schema)])
+    is_repeat = entries["starts"] == _SETTLED
+    undecided = np.flatnonzero(~is_repeat)
+    windows = [entries[name][undecided] for name in ("checks", "doc_ids", "starts")]
+    is_repeat[undecided] = _has_earlier_twin(*windows)
+    return {name: entries[name][is_repeat] for name in ("block", "slice", *_REPEATS)}
 
 
 def _has_earlier_twin(checks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -118,10 +112,10 @@ def _has_earlier_twin(checks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarra
     return ~is_least(np.where(is_least(doc_ids), starts, _LAST_ID))
 
 
-def _cut(window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
+def _cut(bands: Bands, window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
     block = _in_order(block)
     words = Words(block["text"])
-    places = unpack_planes(repeats["places"], np.int64)[0]
+    places = bands.entries(repeats, _REPEATS)["places"].astype(np.int64)
     starts, ends = merge_spans(places, places + window)
     is_kept = np.ones(len(words), bool)
     is_kept[ranges(starts, ends - starts)] = False

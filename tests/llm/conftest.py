@@ -32,8 +32,7 @@ def without_broadcasts(spark):
         spark.conf.unset(name)
 
 
-@pytest.fixture(params=["direct", "relayed"])
+@pytest.fixture(params=["direct", "banded"])
 def either_route(request, monkeypatch):
-    """Send sketches straight to their slices, and then as a very large corpus does."""
-    if request.param == "relayed":
-        monkeypatch.setattr(count_min, "DIRECT_SLICES", 0)
+    """Send entries straight to their slices, and then in bands as a very large corpus does."""
+    monkeypatch.setattr(count_min, "BAND_BYTES", 1 if request.param == "direct" else 1 << 40)

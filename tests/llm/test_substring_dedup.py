@@ -4,7 +4,19 @@ import pytest
 
 from spreadloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute
-from tests.llm.corpora import in_order, numbered, odd_rows, pairs, table
+from tests.llm.corpora import in_order, numbered, odd_rows, pairs, prose, table
+
+
+def shuffle_sizes(plan):
+    """The bytes that each shuffle of an executed plan wrote."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffle_sizes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffle_sizes(plan.plan())
+    own = [plan.metrics().apply("shuffleBytesWritten").value()] if name == "Exchange" else []
+    children = map(plan.children().apply, range(plan.children().size()))
+    return own + [size for child in children for size in shuffle_sizes(child)]
 
 
 @pytest.mark.parametrize("block_bytes", [10_000, 1 << 22])
@@ -22,12 +34,27 @@ def test_dense_overlapping_repeats_match_brute_force(spark, either_route):
 
 def test_the_first_occurrence_stays_and_the_texts_are_shuffled_once(spark, either_route):
     rows = numbered(["a b c d", "x a\nb  c y", "a b", "p q r p q r", "A b c"])
-    result = remove_repeated_passages(table(spark, rows), window=3)
+    result = remove_repeated_passages(table(spark, rows), window=3, block_bytes=40)
     kept = {row.doc_id: row.kept_text for row in result.collect()}
     assert kept == {0: "a b c d", 1: "x y", 2: "a b", 3: "p q r", 4: "A b c"}
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
     assert plan.count("Scan ") == 1
 
 
+def test_shuffles_hardly_grow_when_a_block_has_few_windows_for_each_slice(spark):
+    rows = numbered(prose(seed % 900, 400) for seed in range(1000))
+    docs, expected = table(spark, rows), in_order(brute.repeated_passages(pairs(rows)))
+
+    def shuffled(n_blocks):
+        block_bytes = sum(len(text) for _, text, _ in rows) // n_blocks
+        result = remove_repeated_passages(docs, block_bytes=block_bytes)
+        assert in_order(result.collect()) == expected
+        return shuffle_sizes(result._jdf.queryExecution().executedPlan())
+
+    few, many = shuffled(8), shuffled(200)
+    assert len(many) == len(few) == 5
+    assert sum(many) < 1.25 * sum(few)
+
+
 def test_an_empty_table_gives_no_rows(no_docs, either_route):
     assert remove_repeated_passages(no_docs).collect() == []

@@ -5,7 +5,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spreadloom.llm import count_min
 from spreadloom.llm.arrays import merge_spans, pack, run_sums, unpack
 from spreadloom.llm.count_min import Blocks, CountMin
 from spreadloom.llm.texts import chunks
@@ -66,7 +65,7 @@ def test_chunks_are_cut_between_whole_texts():
 
 def test_the_sketch_never_underestimates_and_clears_most_unique_words(odd_docs, either_route):
     blocks = Blocks(odd_docs, block_bytes=20_000)
-    sketch = CountMin(blocks.count)
+    sketch = CountMin(blocks.bands)
     replies = sketch.replies(blocks, lambda block: Words(block["text"]).hashes())
 
     def look_up(block, replied):
@@ -81,14 +80,8 @@ def test_the_sketch_never_underestimates_and_clears_most_unique_words(odd_docs,
     assert min(excess) == 0 and np.mean(np.array(excess) > 0) < 0.03
 
 
-def test_relays_cut_the_rows_of_a_block_to_the_root_of_the_slices(spark, monkeypatch):
+def test_bands_cut_the_rows_of_a_block_to_the_root_of_the_slices(spark):
     blocks = Blocks(table(spark, numbered([prose(0, 400)] * 100)), block_bytes=2500)
-    sketch = CountMin(blocks.count)
-
-    def most_rows():
-        replies = sketch.replies(blocks, lambda block: Words(block["text"]).hashes())
-        return max(Counter(row.block for row in replies.collect()).values())
-
-    assert blocks.count > 80 and most_rows() > 0.8 * blocks.count
-    monkeypatch.setattr(count_min, "DIRECT_SLICES", 0)
-    assert most_rows() <= blocks.count**0.5 + 1
+    replies = CountMin(blocks.bands).replies(blocks, lambda block: Words(block["text"]).hashes())
+    most_rows = max(Counter(row.block for row in replies.collect()).values())
+    assert blocks.count > 80 and most_rows <= blocks.count**0.5 + 1
