@@ -276,6 +276,24 @@ def mix_targets(sizes, cycle=(5, 2, 1), budget=1.5, most=2):
             del weights[source]
 
 
+def pareto_copies(sizes, randoms, target):
+    """The copies of one source's documents: the certain ones, and one more in order of rank."""
+    total = sum(sizes.values())
+    whole, fraction = divmod(target / total, 1)
+    liking = {doc: size / (size + 256) for doc, size in sizes.items()}
+    mean_liking = sum(size * liking[doc] for doc, size in sizes.items()) / total
+
+    def rank(doc):
+        inclusion = fraction + fraction * (1 - fraction) * (liking[doc] - mean_liking)
+        return inclusion and randoms[doc] / (1 - randoms[doc]) * (1 - inclusion) / inclusion
+
+    copies, left = {}, fraction * total
+    for doc in sorted(sizes, key=rank):
+        copies[doc] = int(whole) + (sizes[doc] / 2 < left)
+        left -= sizes[doc]
+    return copies
+
+
 def bootstrapped(mentions, min_confidence=0.7, min_support=3):
     """The confidence and kind of every value that seeds or trusted patterns make known."""
     known, members, size = {m.value: (1.0, m.kind) for m in mentions if m.kind}, {}, 0

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadloom.llm.mixing import cyclic_weights, mix_documents, plan_mix
+from spreadloom.llm.texts import row_key
 from tests.llm import brute
 from tests.llm.corpora import in_order, odd_rows, table
 
@@ -32,6 +33,23 @@ def test_excess_is_shared_again_and_draws_follow_their_probabilities(spark, with
     assert drawn.tolist() == pytest.approx(drawn.index.tolist(), abs=0.03)
 
 
+def test_every_draw_matches_a_plain_sort_by_odds(spark):
+    sources = ["hot", "hot", "hot", "books", "web", "web", None]
+    rows = [(n, "w " * (n * 37 % 500), sources[n % len(sources)]) for n in range(400)]
+    docs, sizes = table(spark, rows), {}
+    for doc_id, text, source in rows:
+        sizes.setdefault(source, {})[doc_id] = len(brute.words(text))
+    hashes = docs.select("doc_id", F.xxhash64(F.lit(3), row_key())).collect()
+    randoms = {doc_id: value % 2**64 / 2**64 for doc_id, value in hashes}
+    targets = brute.mix_targets({source: sum(own.values()) for source, own in sizes.items()})
+    expected = {}
+    for source, target in targets.items():
+        expected |= brute.pareto_copies(sizes[source], randoms, target)
+
+    plan = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), seed=3)
+    assert dict(plan.select("doc_id", "copies").collect()) == expected
+
+
 def test_odd_rows_are_planned_and_mixed_alike_however_they_are_partitioned(odd_docs):
     weights = cyclic_weights(odd_docs, (5, 2, 1))
     plan = plan_mix(odd_docs, weights, budget=0.1).collect()
