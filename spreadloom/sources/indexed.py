@@ -4,6 +4,8 @@ Each commit holds ``rows``, Parquet or CSV files of bounded size in which a key'
 and a Parquet ``manifest`` that gives each key's ``file`` and ``n_rows`` as of that ``version``. The
 file is null for a key that was cleared. Unless the table is appended to, any program finds a key's
 rows in the file that the key's newest version names.
+
+Both kinds of file are sorted by key, so Parquet's page statistics lead straight to a few keys.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadloom.operators.joins import hinted_by_size
-from spreadloom.sources.commits import Commit, Version
+from spreadloom.sources.commits import REPLACE, Commit, Version
 from spreadloom.sources.saved import SavedTable
 
 FILE_BYTES_SETTING = "spark.spreadloom.fileBytes"
@@ -33,6 +35,8 @@ _OPTIONS = {
 # The low bits of Spark's increasing ids count the rows of a partition.
 _PLACE_MASK = (1 << 33) - 1
 _ENTRY_BYTES = 32
+# Up to this many keys are named in a filter. More of them would leave few pages to skip.
+_FILTER_KEYS = 64
 
 
 class IndexedTable(SavedTable):
@@ -54,15 +58,15 @@ class IndexedTable(SavedTable):
 
     def manifest(self, wanted: DataFrame | None = None) -> DataFrame:
         """The ``file``, ``n_rows`` and ``version`` of the current rows of some keys, or of all."""
-        version = self._saved()
-        entries = self._keys(version).where("file IS NOT NULL")
-        if wanted is not None:
-            entries = entries.join(wanted.select(self.key), self.key, "left_semi")
-        return self._standing(entries, version).withColumnRenamed("_commit", "version")
+        return self._entries(wanted, None if wanted is None else self._filter_for(wanted))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted``, which is read twice. No other file is opened."""
-        schema, entries = self._saved().schema, self.manifest(wanted)
+        """The rows of the keys in ``wanted``, which may be read thrice. No other file is opened.
+
+        For a few keys, only the Parquet pages that can hold them are read, of the manifests too.
+        """
+        schema, is_wanted = self._saved().schema, self._filter_for(wanted)
+        entries = self._entries(wanted, is_wanted)
         entry_bytes = F.sum(F.octet_length(F.col(self.key).cast("string")) + _ENTRY_BYTES)
         paths, n_bytes = {}, 0
         for number, file, size in entries.groupBy("version", "file").agg(entry_bytes).collect():
@@ -72,6 +76,8 @@ class IndexedTable(SavedTable):
             return self.spark.createDataFrame([], schema).limit(0)
         chosen = entries.select(self.key, F.col("version").alias("_commit"))
         rows, chosen = self._scan(schema, paths), hinted_by_size(chosen, n_bytes)
+        if is_wanted is not None:
+            rows = rows.where(is_wanted)
         return rows.join(chosen, chosen.columns, "left_semi").select(schema.names)
 
     def describe(self, columns: Sequence[str] = ()) -> dict:
@@ -101,6 +107,25 @@ class IndexedTable(SavedTable):
         written = super().replace(rows.unionByName(self.read_keys(neighbours)), cleared)
         return written.join(neighbours, self.key, "left_anti").select(rows.columns)
 
+    def _filter_for(self, wanted: DataFrame) -> Column | None:
+        """The wanted keys as a filter that reaches the scans, or None if they are many."""
+        keys = wanted.select(self.key).dropna().distinct().take(_FILTER_KEYS + 1)
+        return F.col(self.key).isin([key for (key,) in keys]) if len(keys) <= _FILTER_KEYS else None
+
+    def _entries(self, wanted: DataFrame | None, is_wanted: Column | None) -> DataFrame:
+        """A key's own entries tell which of them stand, so other keys are dropped first."""
+        version, number = self._saved(), F.col("version")
+        entries = self._keys(version).withColumnRenamed("_commit", "version")
+        if is_wanted is not None:
+            entries = entries.where(is_wanted)
+        elif wanted is not None:
+            entries = entries.join(wanted.select(self.key), self.key, "left_semi")
+        if replacing := [each.number for each in version.commits[1:] if each.kind == REPLACE]:
+            replaced_in = F.when(number.isin(replacing), number).otherwise(0)
+            newest = F.max(replaced_in).over(Window.partitionBy(self.key))
+            entries = entries.withColumn("_newest", newest).where("version >= _newest")
+        return entries.where("file IS NOT NULL").drop("_newest")
+
     def _write(self, commit: Commit, rows: DataFrame, cleared: DataFrame | None) -> None:
         folder = self._folder(commit)
         writer = self._in_slots(rows).write.options(**_OPTIONS[self.file_format])
@@ -113,7 +138,8 @@ class IndexedTable(SavedTable):
             named = counts.unionByName(cleared.select(self.key), allowMissingColumns=True)
             totals = F.max(file).alias("file"), F.zeroifnull(F.sum(n_rows)).alias("n_rows")
             entries = named.groupBy(self.key).agg(*totals)
-        entries.withColumn("version", F.lit(commit.number)).write.parquet(f"{folder}/manifest")
+        entries = entries.withColumn("version", F.lit(commit.number))
+        entries.sortWithinPartitions(self.key).write.parquet(f"{folder}/manifest")
 
     def _in_slots(self, rows: DataFrame) -> DataFrame:
         """Sort each task's rows, and give the keys that share a file the same ``slot``."""

@@ -27,6 +27,13 @@ def keys(spark, *panel_ids):
     return table(spark, "panel_id bigint", [(each,) for each in panel_ids])
 
 
+def scanned_rows(frame):
+    """Run a plan that is not adaptive, and count the rows that its scans decoded."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_files_keep_their_size_as_a_table_grows_tenfold(spark, workspace, file_format):
     saved, counts = workspace.indexed("t", file_format=file_format), []
@@ -56,6 +63,31 @@ def test_a_key_is_read_from_its_own_files_through_changes_and_merges(spark, work
     assert saved.read_keys(keys(spark, 3, 999)).collect() == []
 
 
+def test_reading_a_key_costs_no_more_as_a_table_grows_tenfold(spark, workspace):
+    saved, costs = workspace.indexed("t"), []
+    small_pages = {"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, small_pages):
+        for count in (4000, 40_000):
+            saved.overwrite(spark.range(count).selectExpr("id AS panel_id", "-id AS value"))
+            found = saved.read_keys(keys(spark, 1234))
+            costs.append(scanned_rows(found))
+            assert rows_of(found) == [(1234, -1234)]
+    assert costs[1] <= costs[0] <= 500
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_few_and_many_keys_are_read_as_the_whole_table_has_them(spark, workspace, file_format):
+    saved = workspace.indexed("t", file_format=file_format)
+    saved.overwrite(panels(spark, 90))
+    saved.append(panels(spark, 90, seed=1).where("panel_id % 2 = 0"))
+    saved.replace(panels(spark, 90, seed=2).where("panel_id % 3 = 0"), keys(spark, 4, 5, 7))
+    saved.append(panels(spark, 90, seed=3).where("panel_id % 5 = 0"))
+    whole = rows_of(saved.read())
+    for count in (0, 12, 80):
+        found = saved.read_keys(keys(spark, None, *range(count)))
+        assert rows_of(found) == [row for row in whole if row[0] < count]
+
+
 def test_with_whole_files_no_file_in_use_holds_a_replaced_row(spark, workspace):
     saved = workspace.indexed("t")
     saved.overwrite(panels(spark, 60))
