@@ -85,7 +85,8 @@ class TextProfile:
         self.words = Pieces(texts)
         self.hashes, self.owners = self.words.hashes(), self.words.owners()
         in_text = self.hashes + self.owners.view(np.uint64) * GOLDEN
-        trigrams = (np.roll(in_text, 2) * GOLDEN + np.roll(in_text, 1)) * GOLDEN + in_text
+        earlier = np.pad(in_text, (2, 0))
+        trigrams = (earlier[:-2] * GOLDEN + earlier[1:-1]) * GOLDEN + in_text
         self.word_gaps, self.trigram_gaps = _gaps(in_text), _gaps(scramble(trigrams))
 
     def measures(self) -> dict[str, np.ndarray]:

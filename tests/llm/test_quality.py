@@ -1,15 +1,20 @@
 """The junk here is prose that the tests corrupt on purpose."""
 
 import base64
+import math
 import random
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spreadloom.errors import NotConvergedError
-from spreadloom.llm.labellers import ABSTAIN, BAD, GOOD, LabelModel
+from spreadloom.llm import quality
+from spreadloom.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, LabelModel, TextProfile
 from spreadloom.llm.quality import classify_quality, drop_low_quality, fit_quality_model
-from tests.llm import brute
+from spreadloom.llm.words import Words
+from tests.llm import brute, brute_quality
 from tests.llm.corpora import in_order, numbered, odd_rows, prose, table
 
 CORRUPTIONS = (
@@ -28,6 +33,32 @@ def labelled(seeds):
         yield (text, True) if seed % 5 else (CORRUPTIONS[seed // 5 % 5](text.split()), False)
 
 
+def assorted_texts():
+    blob = base64.b64encode(random.Random(0).randbytes(500)).decode()
+    short = ["a", "go go go go", "ba ce ba ce", "Über 12 Äpfel!\n\nÜber 12 Äpfel!", "字" * 100]
+    return [*(text for text, _ in labelled(range(30))), *short, blob, f"see {blob[:60]} here"]
+
+
+@cache
+def word_hash(word):
+    return int(Words(pa.array([word])).hashes()[0])
+
+
+def feature_shares(text, n_features):
+    """How often a text has each feature, per word. Only the hashing is the library's."""
+    codes = []
+    for is_code, word, shape, word_gap, trigram_gap in brute_quality.traits(text):
+        recurring = quality._WORD_GAP + word_gap, quality._TRIGRAM_GAP + trigram_gap
+        plain = word_hash(word), int.from_bytes(shape), *recurring
+        codes.append([quality._CODE] * 4 if is_code else plain)
+    features = quality._feature(np.array(codes, np.uint64).ravel())
+    return np.bincount(features, minlength=n_features) / len(codes)
+
+
+def plain_score(shares, weights, bias):
+    return 1 / (1 + math.exp(-bias - (shares * weights).sum()))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [text for text, _ in labelled(range(600))]
@@ -48,6 +79,39 @@ def test_the_label_model_recovers_accuracies_without_labels():
     assert fitted.posterior(votes[:200]) == pytest.approx(expected)
 
 
+def test_a_text_is_measured_as_by_brute_force_whether_alone_or_among_others():
+    texts = assorted_texts()
+    together = TextProfile(pa.array([text.encode() for text in texts])).measures()
+    for number, text in enumerate(texts):
+        alone = TextProfile(pa.array([text.encode()])).measures()
+        expected = pytest.approx(brute_quality.measures(text))
+        assert {name: values[number] for name, values in together.items()} == expected
+        assert {name: values[0] for name, values in alone.items()} == expected
+
+
+def test_scores_equal_a_plain_sum_over_words(spark, model):
+    texts, (_, weights, bias) = assorted_texts(), model
+    result = sorted(classify_quality(table(spark, numbered(texts)), model).collect())
+    expected = [plain_score(feature_shares(text, len(weights)), weights, bias) for text in texts]
+    assert [row.quality_score for row in result] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_fitted_weights_leave_no_slope_in_the_plain_loss(spark):
+    texts = sorted(set(assorted_texts()))
+    labels, weights, bias = fit_quality_model(table(spark, numbered(texts)))
+    targets = [brute.posterior_of_good(brute_quality.votes(t, LABELLERS), *labels) for t in texts]
+    examples = list(zip((feature_shares(text, len(weights)) for text in texts), targets))
+    prior = np.zeros(len(weights))
+    for code, weight in quality._PRIOR_WEIGHTS.items():
+        prior[quality._feature(np.array([code]))] = weight
+
+    def slope(at):
+        errors = sum((plain_score(each, at, bias) - target) * each for each, target in examples)
+        return np.linalg.norm(errors + quality._RIDGE * (at - prior))
+
+    assert slope(weights) < 0.01 * slope(prior)
+
+
 def test_held_out_texts_are_told_apart_and_short_prose_is_kept(spark, model):
     texts, truth = zip(*labelled(range(1000, 1300)), *((prose(n, n), True) for n in range(1, 20)))
     result = sorted(classify_quality(table(spark, numbered(texts)), model).collect())
