@@ -3,7 +3,11 @@
 The rule keeps a count of the open windows at each fill level, and puts a piece where the sum of
 the squared counts comes out least. Windows thus stay spread over the levels, so nearly every piece
 finds one that it fills exactly. The corpus is dealt into shards, each of which is packed online
-in a random order. Only documents longer than a window are cut.
+in a random order.
+
+The rule cuts only documents longer than a window. Some lengths cannot be packed well that way, such
+as many copies of a text just over half a window. Given a limit on padding, a shard that ends above
+it pours its emptiest windows into the widest gaps of the others.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +71,58 @@ class SumOfSquaresPacker:
         return len(growth) - 1 - int(growth[::-1].argmin())
 
 
+class Placement(NamedTuple):
+    """Placed pieces: each one's document, its start and length there, its window and offset."""
+
+    owner: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    window: np.ndarray
+    offset: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Placement:
+        return Placement(*(field[chosen] for field in self))
+
+
+def place_documents(doc_tokens: np.ndarray, window: int) -> Placement:
+    """Cut documents into full windows and a rest, and place these in turn by the rule."""
+    n_pieces = -(-doc_tokens // window)
+    owners = np.repeat(np.arange(len(doc_tokens)), n_pieces)
+    starts = ranges(np.zeros_like(n_pieces), n_pieces) * window
+    lengths = np.minimum(doc_tokens[owners] - starts, window)
+    packer = SumOfSquaresPacker(window)
+    places = np.array([packer.place(length) for length in lengths.tolist()])
+    return Placement(owners, starts, lengths, *places.T)
+
+
+def limit_padding(pieces: Placement, window: int, max_padding: float) -> Placement:
+    """Give up the fewest windows that leave ``max_padding`` a token, or under one window in all.
+
+    Their pieces are laid end to end and cut where a gap is full, so a gap costs at most one cut.
+    Every other piece keeps its place, and the windows are numbered anew without holes.
+    """
+    levels = np.bincount(pieces.window, pieces.length).astype(np.int64)
+    needed = levels.sum() / window
+    n_kept = max(math.ceil(needed), int(min(needed * (1 + max_padding), len(levels))))
+    given_up, kept = np.split(np.argsort(levels, kind="stable"), [len(levels) - n_kept])
+    is_moved = np.isin(pieces.window, given_up)
+    moved = pieces.take(is_moved)
+
+    piece_edges, gap_edges = offsets_of(moved.length), offsets_of(window - levels[kept])
+    edges = np.union1d(piece_edges, gap_edges[gap_edges < piece_edges[-1]])
+    cuts = edges[:-1]
+    piece, gap = (np.searchsorted(each, cuts, "right") - 1 for each in (piece_edges, gap_edges))
+    poured = Placement(
+        owner=moved.owner[piece],
+        start=moved.start[piece] + cuts - piece_edges[piece],
+        length=np.diff(edges),
+        window=kept[gap],
+        offset=levels[kept[gap]] + cuts - gap_edges[gap],
+    )
+    joined = Placement(*map(np.concatenate, zip(pieces.take(~is_moved), poured)))
+    return joined._replace(window=np.searchsorted(np.sort(kept), joined.window))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: TokenizerFile,
@@ -73,11 +130,14 @@ def pack_documents(
     window: int = 2048,
     pad_id: int = 0,
     shard_bytes: int = SHARD_BYTES,
+    max_padding: float = math.inf,
 ) -> DataFrame:
     """Pack the ids of every whole text, followed by ``end_id``, into sequences of ``window`` ids.
 
     A long document gives full windows and a rest. A shard has about ``shard_bytes`` of text and
-    ends with some hundred open windows, so larger shards mean less padding.
+    ends with some hundred open windows, so larger shards mean less padding. With ``max_padding``,
+    further documents are cut until a shard has at most that much padding for each token, or less
+    than one window of it.
 
     Returns a row for each sequence: a unique ``sequence_id``, its ``n_tokens``, its ``ids`` as
     little-endian unsigned 32-bit integers, and its ``pieces`` in order. A piece has the ``doc_id``
@@ -90,6 +150,8 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
+    if not max_padding >= 0:
+        raise ValueError("the limit on padding is zero or more")
     encoder = tokenizer.for_tasks(docs.sparkSession)
     rows = docs.select(doc_id(), text_bytes())
     total = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
@@ -100,7 +162,7 @@ def pack_documents(
         return {"ids": pack(ids, offsets), "id_bytes": np.full(len(chunk), ids.itemsize)}
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Shard(pa.Table.from_batches(batches), end_id, window)
+        shard = _Shard(pa.Table.from_batches(batches), end_id, window, max_padding)
         step = math.ceil(_BATCH_TOKENS / window)
         for first, end in pairwise([*range(0, shard.n_windows, step), shard.n_windows]):
             numbers = {"sequence_id": np.arange(first, end) * shards + shard.number}
@@ -115,29 +177,23 @@ def pack_documents(
 class _Shard:
     """The documents of one shard, cut into pieces and placed; the pieces are in output order."""
 
-    def __init__(self, documents: pa.Table, end_id: int, window: int) -> None:
+    def __init__(self, documents: pa.Table, end_id: int, window: int, max_padding: float) -> None:
         documents = documents.sort_by([(name, "ascending") for name in ("draw", "doc_id", "ids")])
         self.number, self._end_id, self._window = documents["shard"][0].as_py(), end_id, window
         self._ids, offsets = unpack(documents["ids"], f"<u{documents['id_bytes'][0]}")
         doc_tokens = np.diff(offsets) + 1
-        n_pieces = -(-doc_tokens // window)
-        owners = np.repeat(np.arange(len(documents)), n_pieces)
-        starts = ranges(np.zeros_like(n_pieces), n_pieces) * window
-        lengths = np.minimum(doc_tokens[owners] - starts, window)
-
-        packer = SumOfSquaresPacker(window)
-        windows, places = np.array([packer.place(length) for length in lengths.tolist()]).T
-        order = np.lexsort((places, windows))
-        self.n_windows, self._firsts = packer.n_windows, offsets_of(np.bincount(windows))
-        self._sources = (offsets[owners] + starts)[order]
+        placed = limit_padding(place_documents(doc_tokens, window), window, max_padding)
+        placed = placed.take(np.lexsort((placed.offset, placed.window)))
+        self._firsts = offsets_of(np.bincount(placed.window))
+        self.n_windows, self._sources = len(self._firsts) - 1, offsets[placed.owner] + placed.start
         pieces = {
-            "doc_id": documents["doc_id"].combine_chunks().take(owners),
-            "start": starts,
-            "length": lengths,
-            "doc_tokens": doc_tokens[owners],
-            "offset": places,
+            "doc_id": documents["doc_id"].combine_chunks().take(placed.owner),
+            "start": placed.start,
+            "length": placed.length,
+            "doc_tokens": doc_tokens[placed.owner],
+            "offset": placed.offset,
         }
-        self._pieces = pa.record_batch(pieces).take(order)
+        self._pieces = pa.record_batch(pieces)
 
     def sequences(self, first: int, end: int, pad_id: int) -> dict:
         """The ``n_tokens``, ``ids`` and ``pieces`` of a range of windows."""

@@ -25,6 +25,7 @@ from spreadloom.shared import scratch_folder
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 4096
 END_ID = 1
+MAX_PADDING = 0.01
 
 _ID_BYTES = 4
 
@@ -141,7 +142,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         ids = F.substring("ids", piece.offset * _ID_BYTES + 1, piece.length * _ID_BYTES)
         return piece.withField("ids_crc32", F.crc32(ids))
 
-    sequences = pack_documents(read_table(spark, folder), training_tokenizer(), END_ID)
+    docs = read_table(spark, folder)
+    sequences = pack_documents(docs, training_tokenizer(), END_ID, max_padding=MAX_PADDING)
     pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
     return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"

@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spreadloom.llm.packing import SumOfSquaresPacker, pack_documents
+from spreadloom.llm.packing import (
+    SumOfSquaresPacker,
+    limit_padding,
+    pack_documents,
+    place_documents,
+)
 from spreadloom.llm.texts import with_draw
 from tests.llm import brute
 from tests.llm.corpora import numbered, odd_rows, table
@@ -35,6 +40,45 @@ def test_padding_is_under_one_percent_for_a_shard_of_ordinary_lengths():
     assert sum(lengths) > 0.99 * 2048 * packer.n_windows
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=60), st.sampled_from([0, 0.125, 0.5]))
+def test_limiting_padding_loses_no_token_and_cuts_once_a_window_at_most(doc_tokens, limit):
+    before = place_documents(np.array(doc_tokens), 12)
+    after = limit_padding(before, 12, limit)
+    read, filled = Counter(), Counter()
+    for owner, start, length in sorted(zip(after.owner, after.start, after.length)):
+        assert start == read[owner] and length > 0
+        read[owner] += length
+    for window, offset, length in sorted(zip(after.window, after.offset, after.length)):
+        assert offset == filled[window]
+        filled[window] += length
+    assert list(read.values()) == doc_tokens
+    assert list(filled) == list(range(len(filled))) and max(filled.values()) <= 12
+    assert 12 * len(filled) - sum(doc_tokens) <= max(11, limit * sum(doc_tokens))
+    assert len(after.owner) - len(before.owner) < len(filled)
+
+
+def test_a_shard_within_the_limit_stays_as_the_rule_packed_it():
+    placed = place_documents(np.random.default_rng(0).integers(1, 3000, 20_000), 2048)
+    assert np.array_equal(limit_padding(placed, 2048, 0.05), placed)
+
+
+def test_copies_just_over_half_a_window_are_cut_to_meet_the_limit(spark, tokenizer):
+    text = "a b c d e f g h i j"
+    docs = table(spark, numbered([text] * 200))
+    assert pack_documents(docs, tokenizer, END_ID, 20).count() == 200
+    sequences = pack_documents(docs, tokenizer, END_ID, 20, max_padding=0.01).collect()
+    assert len(sequences) == 111
+    pieces = sorted(
+        (doc_id, start, row.ids[4 * offset : 4 * (offset + length)])
+        for row in sequences
+        for doc_id, start, length, _, offset in row.pieces
+    )
+    ids = Tokenizer.from_buffer(tokenizer.definition).encode(text, add_special_tokens=False).ids
+    joined = np.frombuffer(b"".join(piece[2] for piece in pieces), "<u4")
+    assert joined.tolist() == [*ids, END_ID] * 200
+
+
 @pytest.mark.parametrize(("window", "shard_bytes"), [(100, 20_000), (2048, 1 << 25)])
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(odd_docs, tokenizer, window, shard_bytes):
     sequences = pack_documents(odd_docs, tokenizer, END_ID, window, PAD_ID, shard_bytes).collect()

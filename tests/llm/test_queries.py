@@ -96,6 +96,18 @@ def test_files_and_sequences_give_back_the_checksums_of_all_ids(answer, tokenize
     )
 
 
+def test_the_sample_corpus_is_packed_whole_within_the_limit(spark, sample_dir, tokenizer):
+    library = Tokenizer.from_buffer(tokenizer.definition)
+    texts = queries.read_table(spark, sample_dir).select("doc_id", "text").collect()
+    ids = {n: np.array([*library.encode(text or "").ids, 1], "<u4") for n, text in texts}
+    pieces, read = queries.packed_pieces(spark, sample_dir).collect(), Counter()
+    for doc_id, start, length, checksum, *_ in sorted(pieces):
+        assert (start, checksum) == (read[doc_id], zlib.crc32(ids[doc_id][start : start + length]))
+        read[doc_id] += length
+    assert read == {doc_id: len(each) for doc_id, each in ids.items()}
+    assert 2048 * len({piece.sequence_id for piece in pieces}) <= 1.01 * read.total()
+
+
 def test_the_mix_has_the_targets_of_sharing_again_and_again(answer):
     sizes, taken, result = Counter(), Counter(), answer(queries.source_mix)
     for _, text, source in odd_rows():
