@@ -57,34 +57,45 @@ def year_ranges(panel: DataFrame, metrics: Sequence[str] = HEADLINE_METRICS) ->
 
 
 def current_percentiles(panel: DataFrame, metrics: Sequence[str] = HEADLINE_METRICS) -> DataFrame:
-    """The rank of each metric's current value, and its median, in every trailing window."""
-    history = all_rows()
-    current = {f"{c}_current": F.last(c).over(history) for c in columns_of(metrics)}
+    """The rank of each metric's current value, and its median, in every trailing window.
+
+    A window holds at most a value a day, so it is ranked as one sorted array. Spark's ``median``
+    would keep a hash map for each on the heap, and need a row for every single value.
+    """
     windows = {f"in_{label}": in_last_years(years) for label, years in RANGE_YEARS.items()}
-    values = _by_metric(
-        with_as_of_date(panel).withColumns(current).withColumns(windows),
-        metrics,
-        lambda c: {"current_value": F.col(f"{c}_current")},
-        keep=list(windows),
-    )
-    figures = []
-    for label in RANGE_YEARS:
-        value = F.when(F.col(f"in_{label}"), F.col("value"))
-        n_at_most = F.count_if(value <= F.col("current_value") + NOISE)
-        figures.append(
-            F.struct(
-                F.lit(label).alias("range_label"),
-                denoise(F.max("current_value")).alias("current_value"),
-                F.count(value).alias("n_values"),
-                (n_at_most / F.count(value)).alias("percentile"),
-                denoise(F.median(value)).alias("median_value"),
+    aggregates, cells = [], []
+    for metric, c in zip(metrics, columns_of(metrics)):
+        aggregates.append(F.max_by(c, "obs_date").alias(f"{c}_current"))
+        for label in RANGE_YEARS:
+            inside = F.collect_list(F.when(F.col(f"in_{label}"), F.col(c)))
+            aggregates.append(F.sort_array(inside).alias(f"{c}_{label}"))
+            cells.append(
+                {
+                    "metric": metric,
+                    "range_label": label,
+                    "current": F.col(f"{c}_current"),
+                    "values": F.col(f"{c}_{label}"),
+                }
             )
-        )
+    current, count = F.col("current"), F.size("values")
+    n_at_most = F.size(F.filter("values", lambda value: value <= current + NOISE))
+    lower, upper = (F.get("values", F.shiftright(end, 1)) for end in (count - 1, count))
     return (
-        values.where(F.col("current_value").isNotNull())
-        .groupBy("panel_id", "metric")
-        .agg(F.array(*figures).alias("windows"))
-        .select("panel_id", "metric", F.inline("windows"))
+        with_as_of_date(panel)
+        .withColumns(windows)
+        .groupBy("panel_id")
+        .agg(*aggregates)
+        .select("panel_id", stack_rows(cells))
+        .where(current.isNotNull())
+        .select(
+            "panel_id",
+            "metric",
+            "range_label",
+            denoise(current).alias("current_value"),
+            count.cast("long").alias("n_values"),
+            (n_at_most / count).alias("percentile"),
+            denoise(lower / 2 + upper / 2).alias("median_value"),
+        )
     )
 
 
