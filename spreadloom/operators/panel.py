@@ -29,6 +29,7 @@ from spreadloom.functions.panel import (
 from spreadloom.operators.rolling import with_zscores
 from spreadloom.operators.runs import POSITIONS, with_positions
 from spreadloom.series import HEADLINE_METRICS, PANEL_COLUMNS, SPREADS, STANDARD_SERIES, columns_of
+from spreadloom.sizing import spread, stored_bytes
 
 
 def usable_rows(rows: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
@@ -42,7 +43,13 @@ def align(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> D
     The table is read once and never joined to itself: each date keeps every series' most recently
     fetched value, and that value stands only if it came with the series' newest snapshot.
     """
-    return newest_snapshots(last_sightings(sightings(observations, series)))
+    return newest_snapshots(panel_days(observations, series))
+
+
+def panel_days(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
+    """The last sightings, ready for ordered steps by panel in tasks of bounded size."""
+    days = last_sightings(sightings(observations, series))
+    return spread(days, stored_bytes(observations), *PANEL_KEYS)
 
 
 def sightings(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
@@ -91,7 +98,7 @@ def current_observations(observations: DataFrame) -> DataFrame:
         }
         for name, c in zip(STANDARD_SERIES, columns_of(STANDARD_SERIES))
     )
-    days = _with_newest(last_sightings(sightings(observations)))
+    days = _with_newest(panel_days(observations))
     return days.select("panel_id", "obs_date", cells).where("snapshot_date IS NOT NULL")
 
 

@@ -142,10 +142,14 @@ class IndexedTable(SavedTable):
         entries.sortWithinPartitions(self.key).write.parquet(f"{folder}/manifest")
 
     def _in_slots(self, rows: DataFrame) -> DataFrame:
-        """Sort each task's rows, and give the keys that share a file the same ``slot``."""
-        grouped = rows.repartition(self.key).sortWithinPartitions(self.key)
-        placed = grouped.withColumn("slot", F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
-        slot = F.floor(F.min("slot").over(Window.partitionBy(self.key)) / self._rows_per_file(rows))
+        """Sort each task's rows, and give the keys that share a file the same ``slot``.
+
+        Rows that are already partitioned by the key stay where they are, in however many tasks.
+        """
+        in_key = F.row_number().over(Window.partitionBy(self.key).orderBy(self.key)) - 1
+        in_task = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+        placed = rows.withColumn("slot", in_key)
+        slot = F.floor((in_task - F.col("slot")) / self._rows_per_file(rows))
         return placed.withColumn("slot", slot).sortWithinPartitions("slot", self.key, *self.order)
 
     def _rows_per_file(self, rows: DataFrame) -> float:

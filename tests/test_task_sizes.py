@@ -23,3 +23,33 @@ def test_percentiles_take_one_group_a_panel_and_no_map_of_values(spark):
     assert "median(" not in plan_text(ranks) and "percentile(" not in plan_text(ranks)
     longer = [(1, "IG_OAS", label, 2.0, 5, 0.6, 2.0) for label in ("20Y", "3Y", "5Y")]
     assert rows_of(ranks) == [(1, "IG_OAS", "1Y", 2.0, 4, 0.75, 1.5), *longer]
+
+
+def in_waves(spark, n_bytes, waves):
+    """Settings under which ``n_bytes`` are work for so many tasks on every core."""
+    tasks = waves * spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.spreadloom.taskBytes": str(n_bytes // tasks + 1)})
+
+
+@pytest.fixture
+def n_tasks(spark, odd_dir):
+    """How many tasks the odd observations need while they count as a large table."""
+    with in_waves(spark, os.path.getsize(f"{odd_dir}/observations.parquet"), 2):
+        yield 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "widening_at_risk",
+    ],
+)
+def test_the_tasks_of_ordered_steps_follow_the_size_of_the_input(spark, odd_dir, n_tasks, name):
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_text(QUERIES[name](spark, odd_dir))
+
+
+def test_panels_are_saved_by_the_tasks_that_built_them(spark, workspace, odd_dir, n_tasks):
+    aligned = panel.align(read_observations(spark, odd_dir), ["IG_OAS"])
+    placed = workspace.indexed("panel", order=["obs_date"])._in_slots(aligned)
+    assert plan_text(placed).count("Exchange") == 2
+    assert placed.rdd.getNumPartitions() == n_tasks
