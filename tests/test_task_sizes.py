@@ -53,3 +53,11 @@ def test_panels_are_saved_by_the_tasks_that_built_them(spark, workspace, odd_dir
     placed = workspace.indexed("panel", order=["obs_date"])._in_slots(aligned)
     assert plan_text(placed).count("Exchange") == 2
     assert placed.rdd.getNumPartitions() == n_tasks
+
+
+def test_series_reach_python_in_tasks_of_bounded_size(spark, odd_dir, n_tasks):
+    smoothed = QUERIES["ewma_volatility"](spark, odd_dir)
+    assert smoothed.rdd.getNumPartitions() == n_tasks
+    with settings(spark, {"spark.spreadloom.taskBytes": str(1 << 40)}):
+        expected = QUERIES["ewma_volatility"](spark, odd_dir).toArrow()
+    helpers.assert_same_table(smoothed.toArrow(), expected)
