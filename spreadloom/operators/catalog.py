@@ -11,6 +11,11 @@ from spreadloom.operators.panel import pivot_series
 from spreadloom.operators.snapshots import source_series, usable_sources
 from spreadloom.series import PANEL_COLUMNS, STANDARD_SERIES, kind_of
 from spreadloom.shared import spool
+from spreadloom.sizing import spread
+
+# The stored bytes that a parsed point counts as. Copies of a shared source compress to almost
+# nothing, so the points are counted instead of going by the size of their files.
+_POINT_BYTES = 6
 
 
 def standard_entries(catalog: DataFrame) -> DataFrame:
@@ -33,7 +38,9 @@ def resolve_entries(catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     )
     panel = Window.partitionBy("panel_id")
     usable_bit = F.when(F.col("is_usable"), series_bit()).otherwise(0)
-    return spool(entries, "entries").withColumns(
+    kept = spool(entries.withColumn("_n_points", F.array_size("points")), "entries")
+    n_points = kept.agg(F.sum("_n_points")).first()[0] or 0
+    return spread(kept.drop("_n_points"), n_points * _POINT_BYTES, "panel_id").withColumns(
         {
             "series_mask": F.bit_or(usable_bit).over(panel),
             "is_rejected": F.bool_or(F.coalesce("has_repeats", F.lit(False))).over(panel),

@@ -61,3 +61,13 @@ def test_series_reach_python_in_tasks_of_bounded_size(spark, odd_dir, n_tasks):
     with settings(spark, {"spark.spreadloom.taskBytes": str(1 << 40)}):
         expected = QUERIES["ewma_volatility"](spark, odd_dir).toArrow()
     helpers.assert_same_table(smoothed.toArrow(), expected)
+
+
+def test_every_copy_of_a_shared_source_counts_towards_the_tasks_of_a_build(spark):
+    files = helpers.raw_files(spark, ("X", "latest.csv", helpers.csv_text(*range(100))))
+    listed = helpers.catalog_of(spark, *[(number, "X", "IG_OAS") for number in range(50)])
+    with in_waves(spark, 50 * 100 * 6, 2):
+        aligned = catalog.align_entries(catalog.resolve_entries(listed, files))
+    assert plan_text(aligned).count("Exchange") == 1
+    assert aligned.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    assert rows_of(aligned.agg(F.count("*"), F.sum("ig_oas"))) == [(5000, 50 * 4950.0)]
