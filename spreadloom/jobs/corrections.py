@@ -11,13 +11,19 @@ from spreadloom.operators.panel import current_observations
 from spreadloom.operators.updates import POINT_KEYS, unusable_reason, winning_updates
 from spreadloom.sources.workspace import Workspace
 
+# A zone is some days of one group of panels, so the calendar bounds the number of zones.
+_ZONE_DAYS = 32
+_PANEL_GROUPS = 2039
+
 
 class CorrectedValues:
     """The table, and the date of the snapshot that each of its series starts from."""
 
     def __init__(self, workspace: Workspace) -> None:
         self.spark = workspace.spark
-        self.values = workspace.table("corrected/values", POINT_KEYS)
+        period = F.floor(F.unix_date("obs_date") / _ZONE_DAYS)
+        zone = period * _PANEL_GROUPS + F.pmod("panel_id", F.lit(_PANEL_GROUPS))
+        self.values = workspace.table("corrected/values", POINT_KEYS, zone)
         self.bases = workspace.table("corrected/bases")
         self.set_aside = workspace.table("corrected/set_aside", ["update_id"])
 
@@ -54,9 +60,7 @@ class CorrectedValues:
     def _changed_rows(self, updates: DataFrame) -> DataFrame:
         """The winners that neither their series' snapshot nor a stored update supersedes."""
         order = F.struct("published_at", "update_id")
-        # Updates concern recent dates, so most of the history need not enter the join.
-        in_reach = F.col("obs_date") >= updates.agg(F.min("obs_date")).scalar()
-        stored = self.values.read(F.col("snapshot_date"), order.alias("stored")).where(in_reach)
+        stored = self.values.read(F.col("snapshot_date"), order.alias("stored"))
         bases = self.bases.read().withColumnRenamed("snapshot_date", "base_date")
         predates_base = F.col("published_at").cast("date") < F.col("base_date")
         action = F.when(F.col("snapshot_date").isNull(), "inserted").otherwise("updated")
@@ -64,7 +68,7 @@ class CorrectedValues:
             winning_updates(updates)
             .join(bases, list(SERIES_KEYS), "left")
             .where(F.col("base_date").isNull() | ~predates_base)
-            .join(stored, POINT_KEYS, "left")
+            .join(self.values.near(stored, updates), POINT_KEYS, "left")
             .where(F.col("stored").isNull() | (order > F.col("stored")))
             .withColumn("action", action)
             .drop("base_date", "stored")

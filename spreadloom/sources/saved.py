@@ -40,10 +40,15 @@ class SavedTable:
     """A Parquet table. With ``keys``, the rows of a key can be replaced at the cost of those rows.
 
     The methods that write return the rows just written, read back from storage.
+
+    ``zone`` is a function of the keys with a bounded number of values. With it, reading shuffles
+    only the rows of those zones in which something was replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.keys = spark, path, list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), zone: Column | None = None
+    ) -> None:
+        self.spark, self.path, self.keys, self.zone = spark, path, list(keys), zone
         self.log = CommitLog(spark, path)
 
     def exists(self) -> bool:
@@ -82,6 +87,10 @@ class SavedTable:
     def read_if_saved(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
+    def near(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The ``rows`` that share a zone with one of the ``others``; all, if there are no zones."""
+        return rows if self.zone is None else self._join_zones(rows, others, "left_semi")
+
     def changes_since(self, version: int) -> Changes | None:
         """All that was replaced after a version; None if anything else, or nothing, was done."""
         now = self._saved()
@@ -132,10 +141,18 @@ class SavedTable:
             return rows
         if not self.keys:
             raise ValueError(f"rows of {self.path} were replaced; open it with its keys")
-        newest = self._keys(version._replace(commits=replacements)).groupBy(*self.keys)
-        newest = newest.agg(F.max("_commit").alias("_newest"))
+        replaced = self._keys(version._replace(commits=replacements))
+        newest = replaced.groupBy(*self.keys).agg(F.max("_commit").alias("_newest"))
         is_standing = F.col("_commit") >= F.coalesce("_newest", F.lit(0))
-        return rows.join(newest, self.keys, "left").where(is_standing).select(rows.columns)
+        checked = self.near(rows, replaced).join(newest, self.keys, "left")
+        standing = checked.where(is_standing).select(rows.columns)
+        if self.zone is None:
+            return standing
+        return standing.union(self._join_zones(rows, replaced, "left_anti"))
+
+    def _join_zones(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        zones = F.broadcast(others.select(self.zone.alias("_zone")).distinct())
+        return rows.join(zones, self.zone == F.col("_zone"), how)
 
     def _write(self, commit: Commit, rows: DataFrame, cleared: DataFrame | None) -> None:
         rows = rows.withColumn("_cleared", F.lit(False))

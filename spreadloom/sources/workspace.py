@@ -29,8 +29,8 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> SavedTable:
-        return SavedTable(self.spark, self.path(name), keys)
+    def table(self, name: str, keys: Sequence[str] = (), zone: Column | None = None) -> SavedTable:
+        return SavedTable(self.spark, self.path(name), keys, zone)
 
     def indexed(
         self,

@@ -71,3 +71,18 @@ def test_every_copy_of_a_shared_source_counts_towards_the_tasks_of_a_build(spark
     assert plan_text(aligned).count("Exchange") == 1
     assert aligned.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
     assert rows_of(aligned.agg(F.count("*"), F.sum("ig_oas"))) == [(5000, 50 * 4950.0)]
+
+
+def test_values_far_from_any_update_are_read_without_a_shuffle(spark, workspace):
+    values, at = CorrectedValues(workspace), helpers.moment(0)
+    values.reset(helpers.observed(spark, IG_OAS={day(-400): 1.0, day(1): 2.0, day(2): 3.0}))
+    updates = [(n, 1, "IG_OAS", day(n), 7.0, n == 2, at, at) for n in (1, 2, 300)]
+    values.apply(table(spark, "series_updates", updates))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        _, bypass = plan_text(values.read()).split("LeftAnti")
+        assert "Exchange" not in bypass.split("FileScan")[0]
+        assert rows_of(values.read(), "obs_date", "value", "action") == [
+            (day(-400), 1.0, "kept"),
+            (day(1), 7.0, "updated"),
+            (day(300), 7.0, "inserted"),
+        ]
