@@ -26,12 +26,11 @@ from spreadloom.functions.panel import (
     stack_rows,
     value_of,
 )
-from spreadloom.operators.joins import salted_lookup, sized_for_join
+from spreadloom.operators.joins import fits_broadcast, measured_bytes, salted_lookup, sized_for_join
 from spreadloom.operators.panel import (
     forward_fill,
-    last_sightings,
+    panel_days,
     pivot_series,
-    sightings,
     usable_rows,
     with_spreads,
 )
@@ -164,9 +163,10 @@ def history_as_of(history: DataFrame, day: date) -> DataFrame:
 def unit_slips(observations: DataFrame) -> DataFrame:
     """The snapshots in which most values jumped between percent and basis points."""
     steps = snapshot_steps(observations, RATE_SERIES).where("previous_snapshot IS NOT NULL")
+    steps = materialize(steps)
     n_common, n_up, n_down = _slip_counts()
     return (
-        compare_snapshots(fetched_rows(observations, RATE_SERIES), steps)
+        compare_snapshots(fetched_rows(_taking_steps(observations, steps), RATE_SERIES), steps)
         .groupBy(*SNAPSHOT_KEYS, "previous_snapshot")
         .agg(
             F.when(n_up > n_down, "to_bps").otherwise("to_percent").alias("direction"),
@@ -178,6 +178,18 @@ def unit_slips(observations: DataFrame) -> DataFrame:
     )
 
 
+def _taking_steps(observations: DataFrame, steps: DataFrame) -> DataFrame:
+    """Spare the shuffles those series that have one snapshot, and so nothing to compare it with.
+
+    If the other series are too many to broadcast, the comparison itself passes over these.
+    """
+    panels = steps.groupBy("panel_id").agg(F.bit_or("series_mask").alias("_compared"))
+    if not fits_broadcast(steps.sparkSession, measured_bytes(panels)):
+        return observations
+    is_compared = F.col("_compared").bitwiseAND(series_bit()) != 0
+    return observations.join(F.broadcast(panels), "panel_id").where(is_compared).drop("_compared")
+
+
 def periods_in_bps(slips: DataFrame) -> DataFrame:
     """The fetch days ``since`` and ``until`` which each series came in basis points.
 
@@ -211,7 +223,7 @@ def covered_history(observations: DataFrame) -> DataFrame:
         }
         for name, c in zip(STANDARD_SERIES, columns)
     )
-    days = last_sightings(sightings(observations)).withColumns(marks)
+    days = panel_days(observations).withColumns(marks)
     return days.select("panel_id", "obs_date", cells).where("snapshot_date IS NOT NULL")
 
 

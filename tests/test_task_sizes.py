@@ -86,3 +86,15 @@ def test_values_far_from_any_update_are_read_without_a_shuffle(spark, workspace)
             (day(1), 7.0, "updated"),
             (day(300), 7.0, "inserted"),
         ]
+
+
+@pytest.mark.parametrize(("limit", "n_compared"), [("1000", 2), ("0", 4)])
+def test_series_with_one_snapshot_are_not_shuffled_to_find_slips(spark, limit, n_compared):
+    rows = snapshot("IG_OAS", [1.0], fetched=day(5)) + snapshot("IG_OAS", [100.0])
+    rows += snapshot("HY_OAS", [3.0]) + snapshot("IG_OAS", [1.0], panel_id=2)
+    spy = mock.patch.object(revisions, "fetched_rows", wraps=revisions.fetched_rows)
+    with settings(spark, {BROADCAST_SETTING: limit}), spy as pivot:
+        slips = revisions.unit_slips(table(spark, "observations", rows))
+    (compared,) = [c.args[0] for c in pivot.call_args_list if c.args[0].sparkSession is spark]
+    assert compared.count() == n_compared
+    assert rows_of(slips, "panel_id", "series", "direction") == [(1, "IG_OAS", "to_bps")]
