@@ -8,6 +8,8 @@ small for the cluster are left to Spark's own choice. Results never depend on an
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,27 @@ def spread(rows: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def read_in_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Read files in splits small enough to be aggregated in memory.
+
+    A scan takes its split size from the session that opened it. So it is opened in a session of
+    its own and handed over as a view, which leaves the caller's other scans as they were.
+    """
+    rows = read(spark)
+    tasks = _task_count(spark, stored_bytes(rows))
+    if not tasks:
+        return rows
+    reader, view = spark.newSession(), f"spreadloom_{uuid.uuid4().hex}"
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    reader.conf.set("spark.sql.files.minPartitionNum", tasks)
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _task_count(spark: SparkSession, n_bytes: int) -> int | None:
     """Whole waves of tasks over all cores; None if one wave is enough."""
     cores = spark.sparkContext.defaultParallelism

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadloom.sizing import read_in_splits
+
 SCHEMAS = {
     "panels": "panel_id bigint, panel_name string, market string, sector string, family_id bigint",
     "observations": (
@@ -31,4 +33,8 @@ SCHEMAS = {
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+    return read_in_splits(spark, read) if name == "observations" else read(spark)

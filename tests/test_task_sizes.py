@@ -42,6 +42,7 @@ def n_tasks(spark, odd_dir):
     "name",
     [
         "widening_at_risk",
+        "calendar_gaps",
     ],
 )
 def test_the_tasks_of_ordered_steps_follow_the_size_of_the_input(spark, odd_dir, n_tasks, name):
@@ -98,3 +99,17 @@ def test_series_with_one_snapshot_are_not_shuffled_to_find_slips(spark, limit, n
     (compared,) = [c.args[0] for c in pivot.call_args_list if c.args[0].sparkSession is spark]
     assert compared.count() == n_compared
     assert rows_of(slips, "panel_id", "series", "direction") == [(1, "IG_OAS", "to_bps")]
+
+
+def test_a_large_table_is_read_in_small_splits_and_the_session_is_left_alone(spark, tmp_path):
+    path = tmp_path / "50% more" / "observations.parquet"
+    path.parent.mkdir()
+    rows = snapshot("IG_OAS", [number / 7 for number in range(4000)])
+    pq.write_table(helpers.arrow_table("observations", rows), path, row_group_size=50)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        with in_waves(spark, path.stat().st_size, 3):
+            observations = read_observations(spark, str(path.parent))
+        assert observations.rdd.getNumPartitions() >= 3 * cores
+        assert spark.read.parquet(str(path)).rdd.getNumPartitions() <= cores + 1
+        assert observations.sparkSession is spark and rows_of(observations) == rows
