@@ -44,6 +44,7 @@ def n_tasks(spark, odd_dir):
         "widening_at_risk",
         "calendar_gaps",
         "align_panel",
+        "asof_lookup",
     ],
 )
 def test_the_tasks_of_ordered_steps_follow_the_size_of_the_input(spark, odd_dir, n_tasks, name):
