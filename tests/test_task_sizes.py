@@ -46,6 +46,7 @@ def n_tasks(spark, odd_dir):
         "align_panel",
         "asof_lookup",
         "business_day_panel",
+        "monthly_bars",
     ],
 )
 def test_the_tasks_of_ordered_steps_follow_the_size_of_the_input(spark, odd_dir, n_tasks, name):
