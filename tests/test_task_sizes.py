@@ -117,3 +117,10 @@ def test_a_large_table_is_read_in_small_splits_and_the_session_is_left_alone(spa
         assert observations.rdd.getNumPartitions() >= 3 * cores
         assert spark.read.parquet(str(path)).rdd.getNumPartitions() <= cores + 1
         assert observations.sparkSession is spark and rows_of(observations) == rows
+
+
+def test_the_feed_is_reconciled_with_snapshots_folded_in_bounded_tasks(spark, odd_dir, n_tasks):
+    current = panel.current_observations(read_observations(spark, odd_dir))
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_text(current)
+    expected = helpers.duckdb_result(odd_dir, STATEMENTS["reconcile_update_feed"])
+    helpers.assert_same_table(QUERIES["reconcile_update_feed"](spark, odd_dir).toArrow(), expected)
