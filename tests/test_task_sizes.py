@@ -47,6 +47,7 @@ def n_tasks(spark, odd_dir):
         "asof_lookup",
         "business_day_panel",
         "monthly_bars",
+        "forward_fill",
     ],
 )
 def test_the_tasks_of_ordered_steps_follow_the_size_of_the_input(spark, odd_dir, n_tasks, name):
