@@ -49,6 +49,7 @@ def n_tasks(spark, odd_dir):
         "monthly_bars",
         "forward_fill",
         "trailing_windows",
+        "current_summary_extended",
     ],
 )
 def test_the_tasks_of_ordered_steps_follow_the_size_of_the_input(spark, odd_dir, n_tasks, name):
