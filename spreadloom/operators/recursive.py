@@ -10,8 +10,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from spreadloom.functions.numbers import NOISE, denoise, finite
@@ -106,11 +108,17 @@ def cheapest_split(values: np.ndarray, penalty: float) -> tuple[float, list[int]
 
 
 def _per_series(compute: Callable[[np.ndarray], tuple], schema: str) -> Column:
-    """Apply ``compute`` to each row's ``values``, giving a struct of the stated schema."""
+    """Apply ``compute`` to each row's ``values``, giving a struct of the stated schema.
+
+    Arrays stay in flat buffers both ways; a pandas UDF would box every number that it returns.
+    A NaN comes back as null.
+    """
     result = StructType.fromDDL(schema)
+    kind = to_arrow_type(result)
 
-    @F.pandas_udf(result)
-    def apply(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([compute(values) for values in batch], columns=result.names)
+    @F.arrow_udf(result)
+    def apply(batch: pa.Array) -> pa.Array:
+        rows = [compute(series.values.to_numpy(zero_copy_only=False)) for series in batch]
+        return pa.array(rows, kind, from_pandas=True)
 
     return apply("values")

@@ -1,6 +1,7 @@
 """Tasks and shuffles stay small as the tables grow, and the results stay what they were."""
 
 import os
+import tracemalloc
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadloom.jobs.corrections import CorrectedValues
-from spreadloom.operators import catalog, metrics, panel, revisions
+from spreadloom.operators import catalog, metrics, panel, recursive, revisions
 from spreadloom.operators.joins import BROADCAST_SETTING
 from spreadloom.plans.common import read_observations
 from tests import helpers
@@ -127,3 +128,24 @@ def test_the_feed_is_reconciled_with_snapshots_folded_in_bounded_tasks(spark, od
     assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_text(current)
     expected = helpers.duckdb_result(odd_dir, STATEMENTS["reconcile_update_feed"])
     helpers.assert_same_table(QUERIES["reconcile_update_feed"](spark, odd_dir).toArrow(), expected)
+
+
+def test_series_come_back_from_python_without_an_object_for_each_number(spark):
+    n_values = 200_000
+
+    def trace(values):
+        """The first batch starts the trace, and the second tells what returning the first took."""
+        if len(values) == n_values:
+            tracemalloc.start()
+            return values + 1, 0
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return values * float("nan"), peak
+
+    series = spark.range(2, numPartitions=1)
+    series = series.selectExpr(f"array_repeat(1D, if(id = 0, {n_values}, 1)) AS values")
+    result = recursive._per_series(trace, "numbers array<double>, peak bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        (first,), (second,) = series.select(result).collect()
+    assert (first.numbers, second.numbers) == ([2.0] * n_values, [None])
+    assert 8 * n_values <= second.peak < 16 * n_values
