@@ -64,10 +64,9 @@ def _publish(
     changed: DataFrame | None,
     should_stop: StopCheck | None = None,
 ) -> report.Report:
-    titled = panels.with_csv_header(rows)
     writers = {
         "summary_csv": lambda: report.publish_panels(workspace, rows, changed=changed),
-        "panel_csv": lambda: panels.panel_csv(workspace).renew(titled, changed),
+        "panel_csv": lambda: panels.save_csv_copy(workspace, rows, changed),
     }
 
     def write(name: str) -> object:

@@ -26,6 +26,7 @@ from spreadloom.operators.panel import (
 from spreadloom.operators.revisions import panel_changes
 from spreadloom.series import PANEL_COLUMNS, columns_of
 from spreadloom.shared import materialize
+from spreadloom.sizing import spread, stored_bytes
 from spreadloom.sources.indexed import IndexedTable
 from spreadloom.sources.saved import SavedTable
 from spreadloom.sources.workspace import Workspace
@@ -61,6 +62,12 @@ def with_csv_header(panel: DataFrame) -> DataFrame:
     return panel.select(PANEL_FIELDS).toDF(*_CSV_HEADER)
 
 
+def save_csv_copy(workspace: Workspace, saved: DataFrame, changed: DataFrame | None = None) -> None:
+    """Write saved rows as the whole CSV copy, or as that of the ``changed`` panels only."""
+    titled = spread(with_csv_header(saved), stored_bytes(saved), *PANEL_KEYS)
+    panel_csv(workspace).renew(titled, changed)
+
+
 def save_panel(workspace: Workspace, panel: DataFrame) -> DataFrame:
     """Overwrite the saved panel as Parquet and as CSV, and return the Parquet copy."""
     saved = saved_panel(workspace).overwrite(panel)

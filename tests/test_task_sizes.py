@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spreadloom import sizing
+from spreadloom.jobs import editions, panels
 from spreadloom.jobs.corrections import CorrectedValues
 from spreadloom.operators import catalog, metrics, panel, recursive, revisions
 from spreadloom.operators.joins import BROADCAST_SETTING
@@ -149,3 +151,32 @@ def test_series_come_back_from_python_without_an_object_for_each_number(spark):
         (first,), (second,) = series.select(result).collect()
     assert (first.numbers, second.numbers) == ([2.0] * n_values, [None])
     assert 8 * n_values <= second.peak < 16 * n_values
+
+
+@pytest.fixture
+def six_tasks(spark):
+    """In this session, every stored table counts as large and as work for six tasks."""
+
+    def count(session, n_bytes):
+        return 6 if session is spark and n_bytes else None
+
+    with mock.patch.object(sizing, "_task_count", count):
+        yield
+
+
+def fifty_panels(spark):
+    """A catalog of fifty panels that share one source, and its file of three values."""
+    listed = helpers.catalog_of(spark, *[(number, "X", "IG_OAS") for number in range(50)])
+    return listed, helpers.raw_files(spark, ("X", "latest.csv", helpers.csv_text(1, 2, 3)))
+
+
+def assert_fifty_panels_in_six_files(copy):
+    assert len(helpers.data_files(copy)) == 6
+    expected = [(number, day(n), float(n)) for number in range(50) for n in (1, 2, 3)]
+    assert rows_of(copy, *copy.columns[:3]) == expected
+
+
+def test_the_tasks_of_the_csv_export_follow_the_saved_panel(spark, workspace, six_tasks):
+    panels.assemble(workspace, *fifty_panels(spark))
+    editions.publish_all(workspace)
+    assert_fifty_panels_in_six_files(editions.read_export(workspace, "panel_csv"))
