@@ -112,7 +112,7 @@ def assemble(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> Dat
 def build(workspace: Workspace, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     """Assemble every panel and save both copies."""
     saved = assemble(workspace, catalog, chosen)
-    panel_csv(workspace).overwrite(with_csv_header(saved))
+    save_csv_copy(workspace, saved)
     return saved
 
 

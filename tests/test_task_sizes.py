@@ -180,3 +180,8 @@ def test_the_tasks_of_the_csv_export_follow_the_saved_panel(spark, workspace, si
     panels.assemble(workspace, *fifty_panels(spark))
     editions.publish_all(workspace)
     assert_fifty_panels_in_six_files(editions.read_export(workspace, "panel_csv"))
+
+
+def test_the_tasks_of_a_builds_csv_copy_follow_the_saved_panel(spark, workspace, six_tasks):
+    panels.build(workspace, *fifty_panels(spark))
+    assert_fifty_panels_in_six_files(panels.load_panel_csv(workspace))
