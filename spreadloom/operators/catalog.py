@@ -11,7 +11,7 @@ from spreadloom.operators.panel import pivot_series
 from spreadloom.operators.snapshots import source_series, usable_sources
 from spreadloom.series import PANEL_COLUMNS, STANDARD_SERIES, kind_of
 from spreadloom.shared import spool
-from spreadloom.sizing import spread
+from spreadloom.sizing import spread, stored_bytes
 
 # The stored bytes that a parsed point counts as. Copies of a shared source compress to almost
 # nothing, so the points are counted instead of going by the size of their files.
@@ -33,9 +33,8 @@ def resolve_entries(catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     The entries are kept by column, so a check of the flags neither reads nor shuffles ``points``.
     The result is partitioned by panel.
     """
-    entries = salted_lookup(
-        standard_entries(catalog), source_series(chosen), ["source_id"], "panel_id", "left"
-    )
+    listed, parsed = standard_entries(catalog), source_series(chosen)
+    entries = salted_lookup(listed, parsed, ["source_id"], "panel_id", "left", stored_bytes(chosen))
     panel = Window.partitionBy("panel_id")
     usable_bit = F.when(F.col("is_usable"), series_bit()).otherwise(0)
     kept = spool(entries.withColumn("_n_points", F.array_size("points")), "entries")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spreadloom.shared import materialize
+from spreadloom.sizing import spread
 
 BROADCAST_SETTING = "spark.spreadloom.broadcastBytes"
 _BROADCAST_BYTES = 16 << 20
@@ -37,7 +38,12 @@ def hinted_by_size(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def salted_lookup(
-    askers: DataFrame, answers: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    askers: DataFrame,
+    answers: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    n_bytes: int = 0,
 ) -> DataFrame:
     """Join many ``askers`` to the few ``answers`` of their key, spreading a hot key over all tasks.
 
@@ -45,10 +51,12 @@ def salted_lookup(
     that each pull in a large answer. Here askers are salted by a hash of ``salt_by``, and an answer
     is copied only to the salts that ask for it: a key with one asker is not copied at all.
     The askers are read twice, so costly ones should be materialized first.
+    Given the ``n_bytes`` that the answers were stored in, the join takes tasks in proportion.
     """
     salts = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = askers.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     copies = answers.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    salted, copies = (spread(side, n_bytes, *keys, "_salt") for side in (salted, copies))
     # The copies are as large as the result, which no estimate from file sizes can know.
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

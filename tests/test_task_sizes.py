@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spreadloom import sizing
 from spreadloom.jobs import editions, panels
 from spreadloom.jobs.corrections import CorrectedValues
+from spreadloom.jobs.store import SnapshotStore
 from spreadloom.operators import catalog, metrics, panel, recursive, revisions
 from spreadloom.operators.joins import BROADCAST_SETTING
 from spreadloom.plans.common import read_observations
@@ -185,3 +186,13 @@ def test_the_tasks_of_the_csv_export_follow_the_saved_panel(spark, workspace, si
 def test_the_tasks_of_a_builds_csv_copy_follow_the_saved_panel(spark, workspace, six_tasks):
     panels.build(workspace, *fifty_panels(spark))
     assert_fifty_panels_in_six_files(panels.load_panel_csv(workspace))
+
+
+def test_stored_sources_are_handed_to_their_panels_in_bounded_tasks(spark, workspace, six_tasks):
+    listed, files = fifty_panels(spark)
+    SnapshotStore(workspace).put(files)
+    with mock.patch.object(catalog, "spool", wraps=catalog.spool) as spool:
+        draft = panels.draft_panels(workspace, listed, listed.select("panel_id"))
+    (joined,) = [c.args[0] for c in spool.call_args_list if c.args[0].sparkSession is spark]
+    assert joined.rdd.getNumPartitions() == 6
+    assert_fifty_panels_in_six_files(panels.rebuild(workspace, draft))
