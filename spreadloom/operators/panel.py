@@ -1,9 +1,9 @@
 """From the history of snapshots to aligned, filled panels.
 
 ``observations`` holds every kept snapshot of every series, and one busy panel or one repeated row
-may be a large part of it. Each operator here therefore begins with an aggregation that Spark runs
-on the map side. What is left of a panel afterwards is at most one row per calendar day, and only
-then do a panel's rows meet in one task for the ordered steps.
+may be a large part of it. Each operator here therefore begins with an aggregation that many tasks
+share. What is left of a panel afterwards is about one row per calendar day, and only then do a
+panel's rows meet in one task for the ordered steps.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from spreadloom.functions.panel import (
 from spreadloom.operators.rolling import with_zscores
 from spreadloom.operators.runs import POSITIONS, with_positions
 from spreadloom.series import HEADLINE_METRICS, PANEL_COLUMNS, SPREADS, STANDARD_SERIES, columns_of
-from spreadloom.sizing import spread, stored_bytes
+from spreadloom.sizing import crowded_keys, is_large, spread, stored_bytes
+
+# A panel's observations are folded in lots of this many days, whose rows compress well together.
+_LOT_DAYS = 128
 
 
 def usable_rows(rows: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
@@ -47,28 +50,39 @@ def align(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> D
 
 
 def panel_days(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
-    """The last sightings, ready for ordered steps by panel in tasks of bounded size."""
-    days = last_sightings(sightings(observations, series))
-    return spread(days, stored_bytes(observations), *PANEL_KEYS)
+    """The last sightings, ready for ordered steps by panel in tasks of bounded size.
+
+    Spark merges partial aggregates in a fixed number of tasks, however large the table. So a large
+    one is dealt out first, while its rows are still narrow. A lot that would crowd its task is
+    folded in parts, one for each split that it was read from, and the parts are merged by panel.
+    """
+    n_bytes = stored_bytes(observations)
+    if not is_large(observations.sparkSession, n_bytes):
+        return last_sightings(sightings(observations, series))
+    keys = ["panel_id", "_lot"]
+    lot = F.floor(F.unix_date("obs_date") / _LOT_DAYS)
+    rows = _with_bits(observations, series).withColumn("_lot", lot)
+    is_crowded = crowded_keys(rows, *keys)
+    if is_crowded is not None:
+        rows = rows.withColumn("_part", F.when(is_crowded, F.spark_partition_id()))
+        keys.append("_part")
+    dealt = _widen(spread(rows, n_bytes, *keys), series, keys)
+    days = spread(last_sightings(dealt, keys).drop("_lot", "_part"), n_bytes, *PANEL_KEYS)
+    return days if is_crowded is None else last_sightings(days)
 
 
 def sightings(observations: DataFrame, series: Sequence[str] = STANDARD_SERIES) -> DataFrame:
     """Each observation as a wide row, whose ``<series>_seen`` is set for its own series only."""
-    columns = []
-    for name in series:
-        columns.append(f"value AS {name.lower()}")
-        columns.append(f"if(bit = {mask_of(name)}, snapshot_date, NULL) AS {name.lower()}_seen")
-    rows = usable_rows(observations, series).withColumn("bit", series_bit(series))
-    return rows.selectExpr("panel_id", "obs_date", *columns)
+    return _widen(_with_bits(observations, series), series, PANEL_KEYS)
 
 
-def last_sightings(rows: DataFrame) -> DataFrame:
+def last_sightings(rows: DataFrame, keys: Sequence[str] = PANEL_KEYS) -> DataFrame:
     """Fold sightings to one row per panel and date, keeping each series' most recent one."""
     latest = []
     for c in columns_of(held_by(rows, STANDARD_SERIES)):
         latest.append(F.expr(f"max_by({c}, {c}_seen) FILTER (WHERE {c}_seen IS NOT NULL) AS {c}"))
         latest.append(F.expr(f"max({c}_seen) FILTER (WHERE {c}_seen IS NOT NULL) AS {c}_seen"))
-    return rows.groupBy("panel_id", "obs_date").agg(*latest)
+    return rows.groupBy(*keys, "obs_date").agg(*latest)
 
 
 def newest_snapshots(days: DataFrame) -> DataFrame:
@@ -190,6 +204,19 @@ def pack_series(
     return packed.selectExpr(*keys, f"points.{date} AS dates", f"points.{value} AS values")
 
 
+def _with_bits(observations: DataFrame, series: Sequence[str]) -> DataFrame:
+    rows = usable_rows(observations, series).withColumn("bit", series_bit(series))
+    return rows.select("panel_id", "bit", "snapshot_date", "obs_date", "value")
+
+
+def _widen(rows: DataFrame, series: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    columns = []
+    for name in series:
+        columns.append(f"value AS {name.lower()}")
+        columns.append(f"if(bit = {mask_of(name)}, snapshot_date, NULL) AS {name.lower()}_seen")
+    return rows.selectExpr(*keys, "obs_date", *columns)
+
+
 def _with_newest(days: DataFrame) -> DataFrame:
     panel = all_rows()
     columns = columns_of(held_by(days, STANDARD_SERIES))

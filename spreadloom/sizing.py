@@ -12,7 +12,8 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spreadloom.shared import folder_bytes
 
@@ -20,6 +21,8 @@ TASK_BYTES_SETTING = "spark.spreadloom.taskBytes"
 
 _TASK_BYTES = 4 << 20
 _FILES_MEASURED = 16
+_VALUE_BYTES = 3
+_DRAWS_PER_TASK = 100
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -32,6 +35,11 @@ def stored_bytes(rows: DataFrame) -> int:
     return total * len(files) // len(measured)
 
 
+def is_large(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether so many stored bytes are work for more than one task on every core."""
+    return _task_count(spark, n_bytes) is not None
+
+
 def spread(rows: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
     """Partition rows by ``keys`` into enough tasks for the ``n_bytes`` that they were stored in.
 
@@ -42,6 +50,18 @@ def spread(rows: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def crowded_keys(values: DataFrame, *keys: str) -> Column | None:
+    """A test for the keys that alone hold more values than a task should; None if none does.
+
+    They are found in a sample of about a hundred rows a task, so there is at most one for each.
+    """
+    share = min(1.0, _DRAWS_PER_TASK * _VALUE_BYTES / _task_bytes(values.sparkSession))
+    digest = F.xxhash64(*keys)
+    counts = values.select(*keys).sample(share, seed=0).groupBy(digest).count()
+    crowded = [key for key, _ in counts.where(F.col("count") > _DRAWS_PER_TASK).collect()]
+    return digest.isin(crowded) if crowded else None
+
+
 def read_in_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """Read files in splits small enough to be aggregated in memory.
 
@@ -66,6 +86,9 @@ def read_in_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame
 def _task_count(spark: SparkSession, n_bytes: int) -> int | None:
     """Whole waves of tasks over all cores; None if one wave is enough."""
     cores = spark.sparkContext.defaultParallelism
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
-    waves = math.ceil(n_bytes / (task_bytes * cores))
+    waves = math.ceil(n_bytes / (_task_bytes(spark) * cores))
     return waves * cores if waves > 1 else None
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))

@@ -196,3 +196,35 @@ def test_stored_sources_are_handed_to_their_panels_in_bounded_tasks(spark, works
     (joined,) = [c.args[0] for c in spool.call_args_list if c.args[0].sparkSession is spark]
     assert joined.rdd.getNumPartitions() == 6
     assert_fifty_panels_in_six_files(panels.rebuild(workspace, draft))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "align_panel",
+    ],
+)
+def test_no_shuffle_of_a_large_table_has_a_fixed_task_count(spark, odd_dir, six_tasks, name):
+    result = QUERIES[name](spark, odd_dir)
+    plan = plan_text(result)
+    assert plan.count("Exchange") == plan.count(", 6), REPARTITION_BY_NUM") == 2
+    helpers.assert_same_table(result.toArrow(), helpers.duckdb_result(odd_dir, STATEMENTS[name]))
+
+
+def test_the_copies_of_one_row_in_a_large_table_are_folded_by_many_tasks(spark, tmp_path):
+    rows = snapshot("IG_OAS", [9.0, 9.0, 9.0], fetched=day(5)) + snapshot("IG_OAS", [1.0]) * 40_000
+    rows += snapshot("HY_OAS", [3.0, 4.0]) + snapshot("IG_OAS", [5.0], panel_id=2)
+    path = tmp_path / "observations.parquet"
+    pq.write_table(helpers.arrow_table("observations", rows), path, row_group_size=500)
+    small_splits = settings(spark, {"spark.sql.files.openCostInBytes": "1"})
+    spy = mock.patch.object(panel, "last_sightings", wraps=panel.last_sightings)
+    with small_splits, in_waves(spark, path.stat().st_size, 4), spy as fold:
+        aligned = panel.align(read_observations(spark, str(tmp_path)), ["IG_OAS", "HY_OAS"])
+    dealt = next(c.args[0] for c in fold.call_args_list if c.args[0].sparkSession is spark)
+    shares = dealt.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in shares.collect()) < len(rows) / 2
+    assert rows_of(aligned, "panel_id", "obs_date", "ig_oas", "hy_oas") == [
+        (1, day(1), 1.0, 3.0),
+        (1, day(2), None, 4.0),
+        (2, day(1), 5.0, None),
+    ]
