@@ -30,6 +30,7 @@ from spreadloom.series import (
     STANDARD_SERIES,
     UNIT_FACTORS,
 )
+from spreadloom.sizing import spread, stored_bytes
 
 WINDOW_KEYS = ["panel_id", "range_label", "unit"]
 VIEW_KEYS = [*WINDOW_KEYS, "bucket_names", "shade_recessions", "include_ig_hy"]
@@ -130,7 +131,8 @@ def values_as_of(requests: DataFrame, aligned: DataFrame) -> DataFrame:
         quoted_on = F.when(value_of(name).isNotNull(), F.col("obs_date"))
         carried[name.lower()] = F.last(value_of(name), ignorenulls=True).over(earlier)
         carried[f"{name}_date"] = F.max(quoted_on).over(earlier)
-    answers = aligned.unionByName(days, allowMissingColumns=True).withColumns(carried)
+    slotted = aligned.unionByName(days, allowMissingColumns=True)
+    answers = spread(slotted, stored_bytes(aligned), "panel_id").withColumns(carried)
     values = stack_rows(
         {
             "series": name,

@@ -228,3 +228,11 @@ def test_the_copies_of_one_row_in_a_large_table_are_folded_by_many_tasks(spark,
         (1, day(2), None, 4.0),
         (2, day(1), 5.0, None),
     ]
+
+
+def test_asked_days_are_filled_in_bounded_tasks(spark, odd_dir, six_tasks):
+    result = QUERIES["asof_lookup"](spark, odd_dir)
+    shuffle = plan_text(result).split("Union")[0].rsplit("Exchange", 1)[1]
+    assert ", 6), REPARTITION_BY_NUM" in shuffle
+    expected = helpers.duckdb_result(odd_dir, STATEMENTS["asof_lookup"])
+    helpers.assert_same_table(result.toArrow(), expected)
