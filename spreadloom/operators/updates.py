@@ -21,6 +21,7 @@ from spreadloom.operators.panel import (
 from spreadloom.operators.rolling import with_moments, zscore_of
 from spreadloom.series import GRADES, STANDARD_SERIES, STRETCHED_Z
 from spreadloom.shared import spool
+from spreadloom.sizing import spread, stored_bytes
 
 POINT_KEYS = [*SERIES_KEYS, "obs_date"]
 LATE_AFTER_SECONDS = 3600
@@ -63,6 +64,7 @@ def disagreements(observations: DataFrame, updates: DataFrame) -> DataFrame:
 
     Only updates published before the snapshot's day count, and a series is compared from the first
     date that one of them speaks of. Both sides are folded to a row per date before they meet.
+    They are paired by grouping, which unlike a join shares one shuffle with the step by series.
     """
     current = spool(current_observations(observations), "current")
     fetched = current.select(*SERIES_KEYS, "snapshot_date").distinct()
@@ -78,9 +80,13 @@ def disagreements(observations: DataFrame, updates: DataFrame) -> DataFrame:
         .when(~in_snapshot, "feed_only")
         .when(is_apart, "differs")
     )
+    sides = current.withColumnRenamed("value", "snapshot_value").unionByName(
+        feed, allowMissingColumns=True
+    )
     return (
-        current.withColumnRenamed("value", "snapshot_value")
-        .join(feed, POINT_KEYS, "full")
+        spread(sides, stored_bytes(observations) + stored_bytes(updates), *SERIES_KEYS)
+        .groupBy(*POINT_KEYS)
+        .agg(*[F.max(c).alias(c) for c in sides.columns if c not in POINT_KEYS])
         .withColumns({"verdict": verdict, "is_covered": F.max(in_feed).over(so_far(SERIES_KEYS))})
         .where("is_covered AND verdict IS NOT NULL")
         .select(*POINT_KEYS, "verdict", "snapshot_value", "feed_value", "update_id")

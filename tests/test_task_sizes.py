@@ -238,3 +238,11 @@ def test_asked_days_are_filled_in_bounded_tasks(spark, odd_dir, six_tasks):
     assert ", 6), REPARTITION_BY_NUM" in shuffle
     expected = helpers.duckdb_result(odd_dir, STATEMENTS["asof_lookup"])
     helpers.assert_same_table(result.toArrow(), expected)
+
+
+def test_snapshots_meet_the_feed_in_one_shuffle_of_bounded_tasks(spark, odd_dir, six_tasks):
+    result = QUERIES["reconcile_update_feed"](spark, odd_dir)
+    pairing = plan_text(result).split("Union")[0]
+    assert pairing.count("Exchange") == pairing.count(", 6), REPARTITION_BY_NUM") == 1
+    expected = helpers.duckdb_result(odd_dir, STATEMENTS["reconcile_update_feed"])
+    helpers.assert_same_table(result.toArrow(), expected)
