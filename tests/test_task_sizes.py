@@ -246,3 +246,10 @@ def test_snapshots_meet_the_feed_in_one_shuffle_of_bounded_tasks(spark, odd_dir,
     assert pairing.count("Exchange") == pairing.count(", 6), REPARTITION_BY_NUM") == 1
     expected = helpers.duckdb_result(odd_dir, STATEMENTS["reconcile_update_feed"])
     helpers.assert_same_table(result.toArrow(), expected)
+
+
+def test_a_panel_from_any_origin_gets_its_csv_copy_in_bounded_tasks(spark, workspace, six_tasks):
+    rows = [row for number in range(50) for row in snapshot("IG_OAS", [1.0, 2.0, 3.0], number)]
+    aligned = panel.align(table(spark, "observations", rows))
+    panels.save_panel(workspace, panel.complete_panel(aligned))
+    assert_fifty_panels_in_six_files(panels.load_panel_csv(workspace))
