@@ -18,6 +18,7 @@ from spreadloom.functions.panel import (
 )
 from spreadloom.operators.runs import runs
 from spreadloom.series import GRADES, RATING_BUCKETS, legend_label, range_years, unit_factor
+from spreadloom.sizing import spread, stored_bytes
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ def chart_points(positioned: DataFrame, charts: Sequence[Chart]) -> DataFrame:
 def shaded_spans(points: DataFrame, keys: Sequence[str] = tuple(CHART_KEYS)) -> DataFrame:
     """The intervals to shade, from the points that lie in a recession."""
     shaded = points.where("in_recession").select(*keys, "obs_date", "row_no", "next_date")
-    return runs(shaded.repartition(*keys).distinct(), keys).drop("last_date", "n_rows")
+    by_chart = spread(shaded.repartition(*keys), stored_bytes(points), *keys)
+    return runs(by_chart.distinct(), keys).drop("last_date", "n_rows")
 
 
 def line_figures(value: Column) -> dict[str, Column]:

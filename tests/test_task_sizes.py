@@ -12,7 +12,7 @@ from spreadloom import sizing
 from spreadloom.jobs import editions, panels
 from spreadloom.jobs.corrections import CorrectedValues
 from spreadloom.jobs.store import SnapshotStore
-from spreadloom.operators import catalog, metrics, panel, recursive, revisions
+from spreadloom.operators import catalog, charts, metrics, panel, recursive, revisions
 from spreadloom.operators.joins import BROADCAST_SETTING
 from spreadloom.plans.common import read_observations
 from tests import helpers
@@ -253,3 +253,13 @@ def test_a_panel_from_any_origin_gets_its_csv_copy_in_bounded_tasks(spark, works
     aligned = panel.align(table(spark, "observations", rows))
     panels.save_panel(workspace, panel.complete_panel(aligned))
     assert_fifty_panels_in_six_files(panels.load_panel_csv(workspace))
+
+
+def test_the_tasks_of_the_shading_follow_the_saved_points(spark, workspace, six_tasks):
+    columns = "panel_id bigint, chart string, obs_date date, row_no int, next_date date"
+    rows = [(1, "main", day(n), n, day(n + 1), n in (2, 3)) for n in range(1, 6)] * 2
+    points = table(spark, f"{columns}, in_recession boolean", rows)
+    spans = charts.shaded_spans(workspace.table("points").overwrite(points))
+    plan = plan_text(spans)
+    assert plan.count("Exchange") == plan.count(", 6), REPARTITION_BY_NUM") == 1
+    assert rows_of(spans) == [(1, "main", day(2), day(4), False)]
