@@ -205,6 +205,7 @@ def test_stored_sources_are_handed_to_their_panels_in_bounded_tasks(spark, works
         "business_day_panel",
         "monthly_bars",
         "forward_fill",
+        "trailing_windows",
     ],
 )
 def test_no_shuffle_of_a_large_table_has_a_fixed_task_count(spark, odd_dir, six_tasks, name):
