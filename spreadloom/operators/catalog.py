@@ -16,6 +16,8 @@ from spreadloom.sizing import spread, stored_bytes
 # The stored bytes that a parsed point counts as. Copies of a shared source compress to almost
 # nothing, so the points are counted instead of going by the size of their files.
 _POINT_BYTES = 6
+# So many points are worth another core, though their shuffle is small enough for Spark to merge it.
+_CORE_POINTS = 50_000
 
 
 def standard_entries(catalog: DataFrame) -> DataFrame:
@@ -30,16 +32,21 @@ def resolve_entries(catalog: DataFrame, chosen: DataFrame) -> DataFrame:
     ``series_mask``, and ``is_rejected`` if any of the panel's files has a date twice: there is no
     telling which of the two values is meant.
 
-    The entries are kept by column, so a check of the flags neither reads nor shuffles ``points``.
-    The result is partitioned by panel.
+    A series travels as two flat arrays, ``dates`` and ``values``, which cost less than a struct for
+    each point. The entries are kept by column, so a check of the flags neither reads nor shuffles
+    those. The result is partitioned by panel.
     """
-    listed, parsed = standard_entries(catalog), source_series(chosen)
+    flat = {"dates": F.col("points.obs_date"), "values": F.col("points.value")}
+    listed = standard_entries(catalog)
+    parsed = source_series(chosen).withColumns(flat).drop("points")
     entries = salted_lookup(listed, parsed, ["source_id"], "panel_id", "left", stored_bytes(chosen))
     panel = Window.partitionBy("panel_id")
     usable_bit = F.when(F.col("is_usable"), series_bit()).otherwise(0)
-    kept = spool(entries.withColumn("_n_points", F.array_size("points")), "entries")
+    kept = spool(entries.withColumn("_n_points", F.array_size("dates")), "entries")
     n_points = kept.agg(F.sum("_n_points")).first()[0] or 0
-    return spread(kept.drop("_n_points"), n_points * _POINT_BYTES, "panel_id").withColumns(
+    cores = min(n_points // _CORE_POINTS + 1, kept.sparkSession.sparkContext.defaultParallelism)
+    by_panel = kept.drop("_n_points").repartition(cores, "panel_id")
+    return spread(by_panel, n_points * _POINT_BYTES, "panel_id").withColumns(
         {
             "series_mask": F.bit_or(usable_bit).over(panel),
             "is_rejected": F.bool_or(F.coalesce("has_repeats", F.lit(False))).over(panel),
@@ -49,7 +56,8 @@ def resolve_entries(catalog: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def entry_rows(entries: DataFrame) -> DataFrame:
     """One row per resolved entry and date, for the panels that are not rejected."""
-    return entries.where(~F.col("is_rejected")).select("*", F.inline("points")).drop("points")
+    points = F.inline(F.arrays_zip("dates", "values")).alias("obs_date", "value")
+    return entries.where(~F.col("is_rejected")).select("*", points).drop("dates", "values")
 
 
 def align_entries(entries: DataFrame) -> DataFrame:

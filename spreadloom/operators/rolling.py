@@ -40,10 +40,10 @@ class RowFrame:
         group = f"PARTITION BY {', '.join(keys)}"
         block = f"(row_number() OVER ({group} ORDER BY obs_date) - 1) div {self.size} AS _block"
         later = f"{group}, _block ORDER BY obs_date DESC {_UP_TO} 1 PRECEDING"
-        tails = [
-            f"lag(_rest_{n}, {self.size}) OVER ({group} ORDER BY _block, obs_date) AS _tail_{n}"
-            for n in aggregates
-        ]
+        history, tails = f"{group} ORDER BY _block, obs_date", []
+        for n, (function, *_) in aggregates.items():
+            if_empty = "0" if function == "count" else "NULL"
+            tails.append(f"lag(_rest_{n}, {self.size}, {if_empty}) OVER ({history}) AS _tail_{n}")
         rests = rows.selectExpr("*", block).selectExpr("*", *_over(later, aggregates, "_rest"))
         return rests.selectExpr("*", *tails)
 
@@ -108,7 +108,7 @@ def zscore_of(column: str) -> Column:
     """The z-score of a column that went through ``with_moments``; null on a constant frame."""
     offset, std = f"({column} - {column}_mean)", f"{column}_std"
     score = f"if(abs({offset}) <= {NOISE}, 0, {offset} / {std})"
-    return F.expr(f"if({std} > {NOISE} AND NOT isnan({std}), {score}, NULL)")
+    return F.expr(f"if(nanvl({std}, 0) > {NOISE}, {score}, NULL)")
 
 
 def with_zscores(
@@ -194,11 +194,15 @@ def _over(window: str, aggregates: Aggregates, prefix: str, argument: str = "{}"
 
 
 def _with_weights(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the frame's count, the tail's share of it, and the gap between the halves' means."""
+    """Add the frame's count, the tail's share of it, and the gap between the halves' means.
+
+    Spark puts the whole merge of all columns in one method, and the JVM compiles none of more than
+    8,000 bytes. So these expressions, and those built on them, test for null only where they must.
+    """
     counts, weights = [], []
     for c in columns:
         gap = f"_tail_{c} - _head_{c}"
-        counts.append(f"_head_{c}_n + nvl(_tail_{c}_n, 0) AS {c}_n")
+        counts.append(f"_head_{c}_n + _tail_{c}_n AS {c}_n")
         weights.append(f"nvl(try_divide(_tail_{c}_n, {c}_n), 0) AS _share_{c}")
         weights.append(f"if(abs({gap}) > {_SAME_MEAN} * abs(_head_{c}), {gap}, 0) AS _gap_{c}")
     return halves.selectExpr("*", *counts).selectExpr("*", *weights)

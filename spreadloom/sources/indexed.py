@@ -145,8 +145,10 @@ class IndexedTable(SavedTable):
         """Sort each task's rows, and give the keys that share a file the same ``slot``.
 
         Rows that are already partitioned by the key stay where they are, in however many tasks.
+        They are counted in the order they come in, which takes no sort if that is by the key too.
         """
-        in_key = F.row_number().over(Window.partitionBy(self.key).orderBy(self.key)) - 1
+        so_far = Window.partitionBy(self.key).rowsBetween(Window.unboundedPreceding, 0)
+        in_key = F.count("*").over(so_far) - 1
         in_task = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
         placed = rows.withColumn("slot", in_key)
         slot = F.floor((in_task - F.col("slot")) / self._rows_per_file(rows))
